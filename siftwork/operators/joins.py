@@ -76,7 +76,7 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     joined = left.join(right.withColumn("_matched", F.lit(True)), [*on, *TILE], how)
     # A key with several right stripes has matches, so an empty stripe must not add an unmatched row.
     whole = joined.where(F.col("_matched") | (F.col("_right_stripes") == 1))
-    return whole.drop("_matched", "_right_stripes", *TILE)
+    return whole.drop("_matched", "_left_stripes", "_right_stripes", *TILE)
 
 
 def _broadcast_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

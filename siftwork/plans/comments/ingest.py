@@ -62,7 +62,7 @@ def convert_comment_dump(spark: SparkSession, dump_path: str, out_dir: str | Non
     """
     workspace = Workspace(spark, out_dir)
     parsed = checkpoint(parse_dump(spread(read_lines(spark, dump_path))))
-    parsed.where(~F.col("accepted")).select("raw_line").write.text(workspace.next_version("rejected"))
+    workspace.write("rejected", parsed.where(~F.col("accepted")).select("raw_line").write.text)
     comments = scrubbed(parsed.where("accepted").select(*COMMENT_FIELDS))
     workspace.export("comments", comments)
     return comments

@@ -111,7 +111,7 @@ def rate_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     means = {setting: None if None in by_fold else fmean(by_fold) for setting, by_fold in errors.items()}
     best = min(errors, key=lambda setting: (means[setting] or 0.0, setting.rounds, setting.rate))
-    examples.fit(best.regressor(), default=0.0).save(Workspace(spark, out_dir).next_version("model"))
+    Workspace(spark, out_dir).write("model", examples.fit(best.regressor(), default=0.0).save)
     return small_table(
         spark,
         [(setting.rate, setting.rounds, errors[setting], means[setting], setting == best) for setting in errors],

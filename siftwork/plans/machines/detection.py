@@ -68,7 +68,7 @@ def malware_detection_models(
     estimators = {"logistic": logistic(), "forest": forest(), "boosted": boosting.classifier()}
     train = Examples.of(rows.where(is_train), LABEL)
     predictors = dict(zip(estimators, in_parallel(spark, train.fit, estimators.values())))
-    predictors["boosted"].save(workspace.next_version("model"))
+    workspace.write("model", predictors["boosted"].save)
 
     scored = (
         checkpoint(with_scores(rows, predictors).drop("features"))
@@ -98,8 +98,7 @@ def pruned_model_importance(
     rows = with_features(with_subsets(machines, [KEY], is_labelled()), features)
     boosting = Boosting(depth=6, rate=0.08, rounds=rounds, min_leaf_rows=50)
     predictor = fit_on_train(rows, LABEL, boosting.classifier())
-    model_path = workspace.next_version("model")
-    predictor.save(model_path)
+    model_path = workspace.write("model", predictor.save)
 
     counts = {} if predictor.is_constant else split_counts(spark, model_path)
     splits = dict.fromkeys(candidates, 0) | {features[number]: count for number, count in counts.items()}
@@ -165,7 +164,7 @@ def train_detection_model(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Fit and save the `model` that scores arriving machines; returns its probabilities for the known ones."""
     machines = with_subsets(read_machines(spark, data_dir), [KEY], is_labelled(), VALID_SHARE)
     predictor = fit_portable_detector(machines)
-    predictor.save(Workspace(spark, out_dir).next_version("model"))
+    Workspace(spark, out_dir).write("model", predictor.save)
     return predictor.score(spread(machines)).select(KEY, "subset", "probability")
 
 

@@ -112,7 +112,7 @@ def visitor_revenue_prediction(
     boosting = Boosting(depth=5, rate=0.05, rounds=rounds)
     log_revenue = F.log1p(F.greatest("revenue", F.lit(0.0)))
     predictor = fit_on_train(visits, log_revenue, boosting.regressor(), default=0.0)
-    predictor.save(workspace.next_version("model"))
+    workspace.write("model", predictor.save)
 
     is_valid = F.col("subset") == "valid"
     visitors = checkpoint(

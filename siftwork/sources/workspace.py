@@ -40,7 +40,7 @@ class Workspace:
     """The output folder of a job: `<root>/<name>/v000001`, `v000002` and so on.
 
     Nothing is ever overwritten or removed. Every write opens the next version, and a version counts
-    once Spark has marked it with `_SUCCESS`. So readers never see half a table, a job may read one
+    once it is marked with `_SUCCESS`. So readers never see half a table, a job may read one
     version while it writes the next, and a stopped job resumes from its last finished stage.
     One job at a time may write to a workspace.
     """
@@ -52,10 +52,13 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _on_file_system(self, location: str) -> tuple:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
     def _glob(self, pattern: str) -> list[str]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(pattern))
-        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
-        return [status.getPath().toString() for status in found or ()]
+        file_system, path = self._on_file_system(self.path(pattern))
+        return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
     def finished(self, name: str) -> list[str]:
         """The finished versions of `name`, which may be a glob pattern."""
@@ -65,18 +68,19 @@ class Workspace:
         """The folder of the newest finished version of `name`."""
         return max(self.finished(name), key=_version_number, default=None)
 
-    def next_version(self, name: str) -> str:
-        """An unused folder for `name`, numbered after all earlier attempts, finished or not."""
+    def write(self, name: str, writer: Callable[[str], None]) -> str:
+        """Let `writer` fill a new version of `name`, mark that as finished, and return its folder."""
         number = 1 + max(map(_version_number, self._glob(f"{name}/{ANY_VERSION}")), default=0)
         folder = self.path(f"{name}/v{number:0{VERSION_DIGITS}d}")
-        log.info("writing %s", folder)
+        writer(folder)
+        file_system, marker = self._on_file_system(f"{folder}/_SUCCESS")
+        file_system.createNewFile(marker)
+        log.info("wrote %s", folder)
         return folder
 
     def save(self, name: str, table: DataFrame) -> DataFrame:
         """Write `table` as Parquet and return it as read from there."""
-        folder = self.next_version(name)
-        table.write.parquet(folder)
-        return self.spark.read.schema(table.schema).parquet(folder)
+        return self.spark.read.schema(table.schema).parquet(self.write(name, table.write.parquet))
 
     def load(self, name: str) -> DataFrame | None:
         """The newest saved version of a table, if there is one."""
@@ -90,9 +94,7 @@ class Workspace:
 
     def export(self, name: str, table: DataFrame) -> str:
         """Write `table` as CSV with a header and return its folder."""
-        folder = self.next_version(name)
-        write_csv(table, folder)
-        return folder
+        return self.write(name, lambda folder: write_csv(table, folder))
 
     def export_all(self, **tables: DataFrame) -> list[str]:
         """Export several tables side by side, each under its keyword."""
@@ -100,7 +102,7 @@ class Workspace:
 
     def publish(self, table_name: str, table: DataFrame) -> DataFrame:
         """Point the catalog's `table_name` at a new version of the data; older files stay in place."""
-        table.write.saveAsTable(table_name, "parquet", "overwrite", path=self.next_version(table_name))
+        self.write(table_name, lambda folder: table.write.saveAsTable(table_name, "parquet", "overwrite", path=folder))
         return self.spark.table(table_name)
 
 
