@@ -53,7 +53,8 @@ def zeros(size: int) -> Column:
 def divided(vector: ColumnOrName, divisor: Column) -> Column:
     """Every element over `divisor`; the vector itself if the divisor is 0."""
     values = named(vector)
-    return bind(divisor, lambda by: F.when(by != 0, F.transform(values, lambda x: x / by)).otherwise(values))
+    divisors = F.array_repeat(F.when(divisor == 0, 1.0).otherwise(divisor), F.size(values))
+    return F.zip_with(values, divisors, lambda x, by: x / by)
 
 
 def unit_length(vector: ColumnOrName) -> Column:

@@ -1,5 +1,7 @@
 """Fuzzy similarity of two texts, from 0 to 100. Every score is 0 if either text is null or empty."""
 
+from itertools import filterfalse
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -7,78 +9,70 @@ from pyspark.sql import functions as F
 
 from siftwork.functions.columns import ColumnOrName
 from siftwork.functions.strings import or_empty
-from siftwork.functions.subsequence import anchored_window_length, best_window_length, common_lengths
+from siftwork.functions.subsequence import Aligner
+
+SCORES = ("plain", "partial", "sort", "set")
 
 
-def _subsequence_lengths(first: pa.Array, second: pa.Array) -> pa.Array:
-    encoded = pa.concat_arrays([first, second]).dictionary_encode()
-    first_text, second_text = np.split(encoded.indices.to_numpy(), 2)
-    return pa.array(common_lengths(encoded.dictionary.to_pylist(), first_text, second_text))
+def _numbered(left: pa.Array, right: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """A batch's distinct texts and each pair's two positions among them, so that a text is prepared once."""
+    encoded = pa.concat_arrays([left, right]).dictionary_encode()
+    return encoded.dictionary.to_pylist(), *np.split(encoded.indices.to_numpy(), 2)
 
 
-def _in_common(first: Column, second: Column) -> Column:
-    return F.arrow_udf(_subsequence_lengths, "int")(first, second)
+def _score(common: np.ndarray, summed_lengths: np.ndarray) -> np.ndarray:
+    return np.rint(200 * common / np.maximum(summed_lengths, 1)).astype(np.int32)
 
 
-def _score(common: Column, summed_lengths: Column) -> Column:
-    return F.bround(common * 200.0 / F.greatest(summed_lengths, F.lit(1))).cast("int")
+def _plain_scores(aligner: Aligner, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return _score(aligner.whole(first, second), aligner.lengths[first] + aligner.lengths[second])
 
 
-def _in_order(word_array: Column) -> Column:
-    return F.array_join(F.sort_array(word_array), " ")
+def _set_scores(texts: list[str], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """All three strings start with the shared words, so only the two remainders need aligning."""
+    word_sets = [dict.fromkeys(sorted(text.split())) for text in texts]
+    sides = zip(np.concatenate([first, second]), np.concatenate([second, first]))
+    rests = Aligner([" ".join(filterfalse(word_sets[b].__contains__, word_sets[a])) for a, b in sides])
+    rest_a, rest_b = np.split(rests.lengths, 2)
+    lead = np.array([len(" ".join(words)) for words in word_sets])[first] - rest_a
+    shared = np.where(rest_a > 0, np.maximum(lead - 1, 0), lead)
+    with_space, shorter_rest = shared + (shared > 0), np.minimum(rest_a, rest_b)
+    shared_against_side = _score(shared, shared + np.where(shorter_rest > 0, with_space + shorter_rest, shared))
+    common = with_space + rests.whole(*np.split(np.arange(len(rests.texts)), 2))
+    return np.maximum(shared_against_side, _score(common, 2 * with_space + rest_a + rest_b))
 
 
 def plain_score(first: ColumnOrName, second: ColumnOrName) -> Column:
     """200 * longest common subsequence / summed lengths, in code points, rounded half to even."""
-    a, b = or_empty(first), or_empty(second)
-    return _score(_in_common(a, b), F.length(a) + F.length(b))
-
-
-def partial_score(first: ColumnOrName, second: ColumnOrName, exhaustive: bool = True) -> Column:
-    """The plain score of the shorter text against the best equally long stretch of the longer.
-
-    Finding the best stretch takes cubic time. For long texts, `exhaustive=False` scores the one stretch
-    that lines up the longest common substring, which gives a lower bound in quadratic time.
-    """
-    window_length = best_window_length if exhaustive else anchored_window_length
 
     @F.arrow_udf("int")
-    def window_lengths(left: pa.Array, right: pa.Array) -> pa.Array:
-        pairs = zip(left.to_pylist(), right.to_pylist())
-        return pa.array([window_length(*sorted(pair, key=len)) for pair in pairs], pa.int32())
-
-    a, b = or_empty(first), or_empty(second)
-    return _score(window_lengths(a, b), 2 * F.least(F.length(a), F.length(b)))
+    def score_pairs(left: pa.Array, right: pa.Array) -> pa.Array:
+        texts, a, b = _numbered(left, right)
+        return pa.array(_plain_scores(Aligner(texts), a, b))
 
+    return score_pairs(or_empty(first), or_empty(second))
 
-def sort_score(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """The plain score after sorting the words of each text. Words must be joined by single spaces."""
-    return plain_score(*(_in_order(F.split(or_empty(text), " ")) for text in (first, second)))
 
+def fuzzy_scores(first: ColumnOrName, second: ColumnOrName, exhaustive: bool = True) -> dict[str, Column]:
+    """Four scores of two texts whose words are joined by single spaces.
 
-def set_score(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """The best plain score among the sorted shared words alone and followed by either side's other words.
+    plain    as in `plain_score`
+    partial  the shorter text against the best equally long stretch of the longer
+    sort     the plain score after sorting each text's words
+    set      the best plain score among the sorted shared words, alone or followed by either side's others
 
-    All three strings start with the shared words, so only the two remainders need aligning.
-    Words must be joined by single spaces.
+    Finding the best stretch takes cubic time. For long texts, `exhaustive=False` scores the one stretch
+    that lines up the longest common substring, which gives a lower bound in quadratic time.
     """
-    a, b = (F.split(or_empty(text), " ") for text in (first, second))
-    shared = F.length(F.array_join(F.array_intersect(a, b), " "))
-    rest_a, rest_b = _in_order(F.array_except(a, b)), _in_order(F.array_except(b, a))
-    length_a, length_b = F.length(rest_a), F.length(rest_b)
-    shorter_rest = F.least(length_a, length_b)
-    lead = F.when(shared > 0, shared + 1).otherwise(0)
-    shared_against_side = _score(shared, shared + lead + shorter_rest)
-    side_against_side = _score(lead + _in_common(rest_a, rest_b), 2 * lead + length_a + length_b)
-    one_side_is_shared = F.when((shared > 0) & (shorter_rest == 0), 100)
-    return F.greatest(one_side_is_shared, shared_against_side, side_against_side)
-
 
-def fuzzy_scores(first: ColumnOrName, second: ColumnOrName, exhaustive: bool = True) -> dict[str, Column]:
-    """The `plain`, `partial`, `sort` and `set` scores of two normalised texts."""
-    return {
-        "plain": plain_score(first, second),
-        "partial": partial_score(first, second, exhaustive),
-        "sort": sort_score(first, second),
-        "set": set_score(first, second),
-    }
+    @F.arrow_udf(", ".join(f"`{name}` int" for name in SCORES))
+    def score_pairs(left: pa.Array, right: pa.Array) -> pa.Array:
+        texts, a, b = _numbered(left, right)
+        given, in_order = Aligner(texts), Aligner([" ".join(sorted(text.split())) for text in texts])
+        window = given.best_window(a, b) if exhaustive else given.anchored_window(a, b)
+        partial = _score(window, 2 * np.minimum(given.lengths[a], given.lengths[b]))
+        scores = [_plain_scores(given, a, b), partial, _plain_scores(in_order, a, b), _set_scores(texts, a, b)]
+        return pa.StructArray.from_arrays(scores, SCORES)
+
+    scored = score_pairs(or_empty(first), or_empty(second))
+    return {name: scored[name] for name in SCORES}

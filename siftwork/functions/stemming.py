@@ -1,8 +1,7 @@
 """Suffix stripping after M. F. Porter, "An algorithm for suffix stripping", Program 14(3), 1980."""
 
 import re
-from collections.abc import Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 from siftwork.functions.columns import ColumnOrName, named
 
 STEMMABLE = re.compile("[a-z]{3,}")
-STEMS_CACHED_PER_TASK = 200_000
 
 # The paper's suffix tables for steps 1a, 2, 3 and 4, each with its replacement.
 PLURALS = {"sses": "ss", "ies": "i", "ss": "ss", "s": ""}
@@ -78,15 +76,13 @@ def porter_stem(word: str) -> str:
 
 
 def stemmed_text(word_array: ColumnOrName) -> Column:
-    """The stems of a non-null array of words, joined by spaces. A task stems each distinct word once."""
+    """The stems of a non-null array of words, joined by spaces. A batch stems each distinct word once."""
 
     @F.arrow_udf("string")
-    def join_stems(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        stem = lru_cache(STEMS_CACHED_PER_TASK)(porter_stem)
-        for batch in batches:
-            encoded = batch.flatten().dictionary_encode()
-            stems = pa.array(map(stem, encoded.dictionary.to_pylist()), pa.string()).take(encoded.indices)
-            offsets = pc.subtract(batch.offsets, batch.offsets[0])
-            yield pc.binary_join(pa.ListArray.from_arrays(offsets, stems), " ")
+    def join_stems(texts: pa.Array) -> pa.Array:
+        encoded = texts.flatten().dictionary_encode()
+        stems = pa.array(map(porter_stem, encoded.dictionary.to_pylist()), pa.string()).take(encoded.indices)
+        offsets = pc.subtract(texts.offsets, texts.offsets[0])
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, stems), " ")
 
     return join_stems(named(word_array))

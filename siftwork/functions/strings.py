@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from siftwork.functions.columns import ColumnOrName, named
 
-# Unicode letters, digits and the underscore. Naming a-z first spares most characters the Unicode lookup.
-WORD_CHARACTERS = r"a-z\p{L}\p{N}_"
+WORD_CHARACTERS = r"\p{L}\p{N}_"
 
 # The ideographic space is the last white space character in Unicode.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
@@ -33,7 +32,7 @@ def matches(column: ColumnOrName, pattern: str) -> Column:
 def words(column: ColumnOrName, keep_case: bool = False, min_length: int = 1) -> Column:
     """The maximal runs of Unicode letters, digits and `_`, lower-cased unless `keep_case`."""
     text = named(column) if keep_case else F.lower(named(column))
-    return matches(text, f"[{WORD_CHARACTERS}]{{{min_length},}}+")
+    return matches(text, f"[{WORD_CHARACTERS}]{{{min_length},}}")
 
 
 def tokens(column: ColumnOrName) -> Column:
@@ -48,7 +47,7 @@ def normalize(column: ColumnOrName) -> Column:
 
 def without_punctuation(column: ColumnOrName) -> Column:
     """The lower-cased text with nothing but letters, digits and white space left."""
-    return F.regexp_replace(F.lower(named(column)), r"(?U)[^a-z \p{L}\p{N}\s]+", "")
+    return F.regexp_replace(F.lower(named(column)), r"(?U)[^\p{L}\p{N}\s]+", "")
 
 
 def join_fields(columns: Sequence[ColumnOrName], sep: str = " ") -> Column:

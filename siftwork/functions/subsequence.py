@@ -1,23 +1,19 @@
 """Longest common subsequences for the rows of one Arrow batch; Spark has no such expression.
 
 The recurrence is the bit-parallel one of H. Hyyrö, "Bit-parallel LCS-length computation
-revisited", 2004: one bit per character of one text, one step per character of the other.
+revisited", 2004: one bit per character of the shorter text, one step per character of the longer.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
 
-MACHINE_WORD = 64
-MASKS_CACHED_PER_BATCH = 512
-
-
-def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts' code points end to end, with the start and the length of each text."""
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
-    return points, np.cumsum(lengths) - lengths, lengths
+LIMB_BITS = 63
+FULL_LIMB = np.uint64((1 << LIMB_BITS) - 1)
+MIN_PAIRS_TOGETHER = 64
+MAX_STEPS_TOGETHER = 8_192
+MASKS_CACHED = 512
 
 
 def _position_masks(text: str) -> dict[str, int]:
@@ -27,77 +23,8 @@ def _position_masks(text: str) -> dict[str, int]:
     return masks
 
 
-def _common_length(masks: Mapping[str, int], width: int, other: Iterable[str]) -> int:
-    state = all_bits = (1 << width) - 1
-    for mask in filter(None, map(masks.get, other)):
-        hits = state & mask
-        state = (state + hits) | (state - hits)
-    return width - (state & all_bits).bit_count()
-
-
-def _in_machine_words(texts: Sequence[str], short: np.ndarray, long: np.ndarray) -> np.ndarray:
-    """Step all pairs together in NumPy; each `short` text must fit one machine word."""
-    patterns, pattern_of_pair = np.unique(short, return_inverse=True)
-    letters, letter_starts, pattern_lengths = code_points([texts[index] for index in patterns])
-    points, starts, lengths = code_points(texts)
-    alphabet = np.unique(letters)
-    slot = np.zeros(int(points.max()) + 1, np.int32)
-    slot[alphabet] = np.arange(1, len(alphabet) + 1)
-    stride, symbols = len(alphabet) + 1, slot[points]
-
-    owner = np.repeat(np.arange(len(patterns)), pattern_lengths)
-    bits = np.uint64(1) << (np.arange(len(letters)) - letter_starts[owner]).astype(np.uint64)
-    masks = np.zeros(len(patterns) * stride, np.uint64)
-    np.bitwise_or.at(masks, owner * stride + slot[letters], bits)
-
-    # With the longest texts first, the pairs that still have characters left are always a leading slice.
-    order = np.argsort(-lengths[long])
-    rows, cursors, steps = pattern_of_pair[order] * stride, starts[long][order], lengths[long][order]
-    state = np.full(len(order), np.iinfo(np.uint64).max)
-    for step, active in enumerate(np.searchsorted(-steps, -np.arange(steps[0]))):
-        live = state[:active]
-        hits = live & masks[rows[:active] + symbols[cursors[:active] + step]]
-        np.bitwise_or(live + hits, live - hits, out=live)
-    result = np.empty(len(order), np.int32)
-    result[order] = np.bitwise_count(~state)
-    return result
-
-
-def common_lengths(texts: Sequence[str], first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of `texts[first[i]]` and `texts[second[i]]`."""
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    in_order = lengths[first] <= lengths[second]
-    short, long = np.where(in_order, first, second), np.where(in_order, second, first)
-    result = lengths[short].astype(np.int32)
-    undecided = (result > 0) & (short != long)
-    narrow = undecided & (result <= MACHINE_WORD)
-    if narrow.any():
-        result[narrow] = _in_machine_words(texts, short[narrow], long[narrow])
-    masks_of = lru_cache(MASKS_CACHED_PER_BATCH)(_position_masks)
-    for pair in np.flatnonzero(undecided & ~narrow):
-        longer = texts[long[pair]]
-        result[pair] = _common_length(masks_of(longer), len(longer), texts[short[pair]])
-    return result
-
-
-def best_window_length(short: str, long: str) -> int:
-    """The most that `short` has in common with any equally long stretch of `long`."""
-    if short in long:
-        return len(short)
-    masks, width = _position_masks(short), len(short)
-    best = start = 0
-    while start + width <= len(long):
-        length = _common_length(masks, width, long[start : start + width])
-        best = max(best, length)
-        # A shift by one gains at most one character, so nearer windows cannot beat the best.
-        start += best - length + 1
-    return best
-
-
-def anchored_window_length(short: str, long: str) -> int:
-    """What `short` has in common with the stretch of `long` aligned on their longest common substring."""
-    if short in long:
-        return len(short)
+def _anchor(short: str, long: str) -> int:
+    """Where to lay `short` on `long` so that their longest common substring lines up."""
     start = anchor = size = 0
     while start + size < len(short):
         end, skip = start + size + 1, size // 2
@@ -107,5 +34,93 @@ def anchored_window_length(short: str, long: str) -> int:
             anchor, size = start, size + 1
         else:
             start += 1
-    offset = min(max(long.find(short[anchor : anchor + size]) - anchor, 0), len(long) - len(short))
-    return _common_length(_position_masks(short), len(short), long[offset : offset + len(short)])
+    return min(max(long.find(short[anchor : anchor + size]) - anchor, 0), len(long) - len(short))
+
+
+class Aligner:
+    """Aligns pairs of a batch's texts. Pairs are given as two arrays of positions in `texts`."""
+
+    def __init__(self, texts: Sequence[str]):
+        self.texts = texts
+        self.lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        numbering = np.cumsum(np.bincount(points, minlength=1) > 0, dtype=np.int32)
+        self.symbols, self.alphabet_size = numbering[points] - 1, int(numbering[-1])
+        self._masks_of = lru_cache(MASKS_CACHED)(_position_masks)
+
+    def whole(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The length of the longest common subsequence of each pair."""
+        short, long = self._by_length(first, second)
+        return self._common(short, long, np.zeros(len(long), np.int64), self.lengths[long])
+
+    def best_window(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The most that the shorter text has in common with any equally long stretch of the longer."""
+        short, long = self._by_length(first, second)
+        width = self.lengths[short]
+        best, start = np.zeros_like(width), np.zeros_like(width)
+        while (left := np.flatnonzero((best < width) & (start + width <= self.lengths[long]))).size:
+            found = self._common(short[left], long[left], start[left], width[left])
+            best[left] = np.maximum(best[left], found)
+            # A shift by one gains at most one character, so nearer windows cannot beat the best.
+            start[left] += best[left] - found + 1
+        return best
+
+    def anchored_window(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The same for one stretch only: the one that lines up the longest common substring."""
+        short, long = self._by_length(first, second)
+        offsets = [0 if a == b else _anchor(self.texts[a], self.texts[b]) for a, b in zip(short, long)]
+        return self._common(short, long, np.array(offsets, np.int64), self.lengths[short])
+
+    def _by_length(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        in_order = self.lengths[first] <= self.lengths[second]
+        return np.where(in_order, first, second), np.where(in_order, second, first)
+
+    def _common(self, short: np.ndarray, long: np.ndarray, offset: np.ndarray, width: np.ndarray) -> np.ndarray:
+        """Many pairs of modest length step together in NumPy; the others use Python's unbounded integers."""
+        result = self.lengths[short]
+        undecided = (result > 0) & (short != long)
+        together = np.flatnonzero(undecided & ((result // LIMB_BITS + 1) * width <= MAX_STEPS_TOGETHER))
+        if len(together) >= MIN_PAIRS_TOGETHER:
+            pairs = together[np.argsort(-width[together])]
+            result[pairs] = self._step_together(short[pairs], self.starts[long[pairs]] + offset[pairs], width[pairs])
+            undecided[pairs] = False
+        for pair in np.flatnonzero(undecided):
+            stretch = self.texts[long[pair]][offset[pair] : offset[pair] + width[pair]]
+            result[pair] = self._step_alone(self.texts[short[pair]], stretch)
+        return result
+
+    def _step_alone(self, short: str, long: str) -> int:
+        state = all_bits = (1 << len(short)) - 1
+        for mask in filter(None, map(self._masks_of(short).get, long)):
+            hits = state & mask
+            state = (state + hits) | (state ^ hits)
+        return len(short) - (state & all_bits).bit_count()
+
+    def _step_together(self, short: np.ndarray, cursors: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """One limb of bits at a time. `steps` falls, so the pairs with characters left are a leading slice."""
+        result, pairs, carries = np.zeros(len(short), np.int64), np.arange(len(short)), {}
+        for first_bit in range(0, self.lengths[short].max(), LIMB_BITS):
+            kept = np.flatnonzero(self.lengths[short[pairs]] > first_bit)
+            pairs, cursors, steps = pairs[kept], cursors[kept], steps[kept]
+            masks, rows = self._limb_masks(short[pairs], first_bit)
+            state = np.full(len(pairs), FULL_LIMB)
+            for step, active in enumerate(np.searchsorted(-steps, -np.arange(steps[0])).tolist()):
+                live = state[:active]
+                hits = live & masks.take(rows[:active] + self.symbols[step:].take(cursors[:active]))
+                summed = live + hits
+                if first_bit:
+                    summed += carries[step].take(kept[:active])
+                carries[step] = summed > FULL_LIMB
+                np.bitwise_or(summed & FULL_LIMB, live ^ hits, out=live)
+            result[pairs] += LIMB_BITS - np.bitwise_count(state)
+        return result
+
+    def _limb_masks(self, short: np.ndarray, first_bit: int) -> tuple[np.ndarray, np.ndarray]:
+        """A flat table of where each symbol stands in one limb of each text, and each pair's row in it."""
+        texts, row_of_pair = np.unique(short, return_inverse=True)
+        row, bit = np.nonzero(np.arange(LIMB_BITS) < self.lengths[texts, None] - first_bit)
+        masks = np.zeros(len(texts) * self.alphabet_size, np.uint64)
+        cells = row * self.alphabet_size + self.symbols[self.starts[texts][row] + first_bit + bit]
+        np.add.at(masks, cells, np.uint64(1) << bit.astype(np.uint64))
+        return masks, row_of_pair * self.alphabet_size

@@ -20,7 +20,9 @@ def with_clusters(rows: DataFrame, vector: str, clusters: int, iterations: int =
         return stored.withColumn("cluster", F.lit(0))
     points = stored.withColumn("_point", array_to_vector(vector))
     # The block solver fails when there are fewer distinct points than clusters.
-    means = KMeans(featuresCol="_point", predictionCol="cluster", k=clusters, maxIter=iterations, solver="row", seed=SEED)
+    means = KMeans(
+        featuresCol="_point", predictionCol="cluster", k=clusters, maxIter=iterations, solver="row", seed=SEED
+    )
     return means.fit(points).transform(points).drop("_point")
 
 

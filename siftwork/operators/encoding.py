@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from siftwork.functions.columns import ColumnOrName, distinct_names, named
 from siftwork.functions.numbers import finite
-from siftwork.operators.joins import join_for
+from siftwork.operators.joins import join_for_parts_of
 from siftwork.operators.ordering import ranked
 from siftwork.operators.reshaping import MAX_COLUMNS, long_text
 from siftwork.sizing import collect_bounded
@@ -75,7 +75,7 @@ class OrdinalCodes:
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
         self.columns = list(columns)
         self.table = checkpoint(ranked(_levels(rows, columns), ["value"], ["column_name"], "code", start=0))
-        self._join = join_for(self.table)
+        self._join = join_for_parts_of(self.table)
 
     def apply(self, rows: DataFrame, into: Sequence[str]) -> DataFrame:
         """Add the code of each fitted column under the matching name; null for null and unseen values."""
@@ -85,16 +85,16 @@ class OrdinalCodes:
             rows = self._join(keyed, codes, ["_level"], "left").drop("_level")
         return rows
 
-    def apply_binary(self, rows: DataFrame, into: str) -> DataFrame:
-        """Add all columns' codes, counted from 1 and 0 if null or unseen, as one array of binary digits."""
+    def apply_binary(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Add each code, from 1 and 0 if null or unseen, in binary digits; also return their columns' names."""
         sizes = dict(self.table.groupBy("column_name").count().collect())
-        names = [f"_code_{position}" for position in range(len(self.columns))]
-        digits = [
-            F.getbit(F.coalesce(F.col(name) + 1, F.lit(0)), F.lit(bit)).cast("int")
-            for column, name in zip(self.columns, names)
+        codes = [f"_code_{position}" for position in range(len(self.columns))]
+        digits = {
+            f"{column}_bit_{bit}": F.getbit(F.coalesce(F.col(code) + 1, F.lit(0)), F.lit(bit)).cast("int")
+            for column, code in zip(self.columns, codes)
             for bit in reversed(range(sizes.get(column, 1).bit_length()))
-        ]
-        return self.apply(rows, names).withColumn(into, F.array(*digits)).drop(*names)
+        }
+        return self.apply(rows, codes).withColumns(digits).drop(*codes), list(digits)
 
 
 @dataclass(frozen=True)

@@ -4,15 +4,20 @@ Prefer native expressions where they exist: every hook moves its input to Python
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, islice
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from siftwork.functions.columns import named
 
+GROUPS_PER_BATCH = 10_000
+
+Reducer = Callable[[pd.Series], object]
+
 
 def apply_scalar(
     rows: DataFrame, columns: Sequence[str], function: Callable[..., pd.Series], dtype: str, into: str
@@ -35,33 +40,41 @@ def apply_table(rows: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame
     return rows.mapInPandas(per_task, schema)
 
 
+def _reduce_runs(batches: Iterator[pa.RecordBatch], summarise: Reducer, merge: Reducer) -> Iterator[tuple]:
+    """(*keys, summary) for each run of equal keys in sorted batches whose last column holds the values."""
+
+    def pieces() -> Iterator[tuple[tuple, object]]:
+        for batch in batches:
+            values, start = batch.columns[-1].to_pandas(), 0
+            for key, members in groupby(zip(*(column.to_pylist() for column in batch.columns[:-1]))):
+                end = start + sum(1 for _ in members)
+                yield key, summarise(values.iloc[start:end])
+                start = end
+
+    for key, run in groupby(pieces(), key=lambda piece: piece[0]):
+        summaries = [summary for _, summary in run]
+        yield *key, summaries[0] if len(summaries) == 1 else merge(pd.Series(summaries))
+
+
 def apply_aggregate(
-    rows: DataFrame,
-    keys: Sequence[str],
-    column: str,
-    summarise: Callable[[pd.Series], object],
-    merge: Callable[[pd.Series], object],
-    dtype: str,
-    into: str,
+    rows: DataFrame, keys: Sequence[str], column: str, summarise: Reducer, merge: Reducer, dtype: str, into: str
 ) -> DataFrame:
     """One value per group, in two steps so that no task ever holds a whole group.
 
-    Before the shuffle, `summarise` reduces the part of a group that lies in one batch to a value of
-    `dtype`. After it, `merge` reduces a group's summaries to one.
+    `summarise` reduces any part of a group's values to one value of `dtype`, before the shuffle.
+    `merge` reduces several such summaries, in any order, to one.
     """
-    selected = rows.select(*map(named, keys), named(column).alias(into))
-    schema = selected.withColumn(into, F.lit(None).cast(dtype)).schema
-    summary_type = to_arrow_type(schema[into].dataType)
+    grouping = [named(key) for key in keys]
+    values = rows.select(*grouping, named(column).alias(into))
+    schema = values.withColumn(into, F.lit(None).cast(dtype)).schema
+    layout = to_arrow_schema(schema)
 
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(list(keys), use_threads=False).aggregate([(into, "list")])
-            summaries = [summarise(part.values.to_pandas()) for part in groups[f"{into}_list"]]
-            summary = pa.array(summaries, summary_type, from_pandas=True)
-            yield from groups.select(list(keys)).append_column(into, summary).to_batches()
+    def reduced(table: DataFrame, first_step: Reducer) -> DataFrame:
+        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            results = _reduce_runs(batches, first_step, merge)
+            while chunk := list(islice(results, GROUPS_PER_BATCH)):
+                yield pa.record_batch(list(zip(*chunk)), schema=layout)
 
-    @F.pandas_udf(dtype)
-    def per_group(summaries: pd.Series) -> object:
-        return merge(summaries)
+        return table.sortWithinPartitions(*grouping).mapInArrow(per_task, schema)
 
-    return selected.mapInArrow(per_task, schema).groupBy(*map(named, keys)).agg(per_group(into).alias(into))
+    return reduced(reduced(values, summarise).repartition(*grouping), merge)

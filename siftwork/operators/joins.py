@@ -2,35 +2,38 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.functions.columns import named
-from siftwork.sizing import fits_broadcast
+from siftwork.sizing import fits_broadcast, shuffle_partitions
 from siftwork.sources.workspace import checkpoint
 
-HOT_KEY_ROWS_SETTING = "spark.siftwork.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 500_000
+HOT_KEY_ROWS_SETTING = "spark.siftwork.minHotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 5_000
+MAX_STRIPE_ROWS = 1_000_000
+STRIPES_PER_TASK = 8
 TILE = ("_left_stripe", "_right_stripe")
-PAIR_TILE_ROWS = 64
-PAIRS_PER_TASK = 500_000
+PAIR_TILE_ROWS = 16
+PAIRS_PER_TASK = 50_000
 MAX_PAIR_TASKS = 200_000
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int) -> DataFrame:
-    """The keys with more than `tile_rows` rows on either side, and into how many stripes to cut each side."""
-    sides = [
-        table.select(F.struct(*map(named, on)).alias("_key"), F.lit(is_left).alias("is_left"))
-        for table, is_left in ((left, True), (right, False))
+def _key_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    key, is_left = F.struct(*map(named, on)).alias("_key"), F.col("is_left")
+    keys = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    return keys.groupBy("_key").agg(F.count_if(is_left).alias("left"), F.count_if(~is_left).alias("right"))
+
+
+def _hot_keys(sizes: DataFrame, stripe_rows: Column) -> DataFrame:
+    """The keys with more than `stripe_rows` rows on either side, and into how many stripes to cut each side."""
+    stripes = [
+        F.greatest(F.ceil(F.col(side) / stripe_rows), F.lit(1)).cast("int").alias(f"_{side}_stripes")
+        for side in ("left", "right")
     ]
-    stripes = {
-        name: F.greatest(F.ceil(F.count_if(side) / tile_rows), F.lit(1)).cast("int")
-        for name, side in (("_left_stripes", F.col("is_left")), ("_right_stripes", ~F.col("is_left")))
-    }
-    counted = sides[0].union(sides[1]).groupBy("_key").agg(*[n.alias(name) for name, n in stripes.items()])
-    return checkpoint(counted.where(F.greatest(*stripes) > 1))
+    return checkpoint(sizes.where(F.greatest("left", "right") > stripe_rows).select("_key", *stripes))
 
 
 def _assign_tiles(
@@ -59,17 +62,26 @@ def tile(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int) -
     Each side of a large key is cut into stripes of about `tile_rows` rows, and a row is repeated once
     per stripe of the other side. Keys that are small on both sides form a single tile.
     """
-    left, right = _assign_tiles(left, right, on, _hot_keys(left, right, on, tile_rows))
+    hot = _hot_keys(_key_sizes(left, right, on), F.lit(tile_rows))
+    if hot.isEmpty():
+        single_tile = dict.fromkeys(TILE, F.lit(0))
+        return left.withColumns(single_tile), right.withColumns(single_tile)
+    left, right = _assign_tiles(left, right, on, hot)
     return left.drop("_right_stripes"), right.drop("_left_stripes")
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """An inner or left shuffle join that spreads keys that are hot on either side over many tasks."""
+    """An inner or left shuffle join that spreads keys that are hot on either side over many tasks.
+
+    A key is hot if it holds a noticeable part of one task's fair share of the rows.
+    """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
-    tile_rows = int(left.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    right = right.dropna(subset=list(on))
-    hot = _hot_keys(left, right, on, tile_rows)
+    spark, right = left.sparkSession, right.dropna(subset=list(on))
+    sizes = _key_sizes(left, right, on)
+    share = F.sum(F.col("left") + F.col("right")) / (STRIPES_PER_TASK * shuffle_partitions(spark))
+    fewest = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot = _hot_keys(sizes, sizes.agg(F.greatest(F.lit(fewest), F.least(share, F.lit(MAX_STRIPE_ROWS)))).scalar())
     if hot.isEmpty():
         return left.join(right, list(on), how)
     left, right = _assign_tiles(left, right, on, hot)
@@ -83,17 +95,17 @@ def _broadcast_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
     return left.join(F.broadcast(right), list(on), how)
 
 
-def join_for(table: DataFrame) -> Join:
-    """Measure `table` once and return the join that suits it, or any part of it, as the right side."""
-    return _broadcast_join if fits_broadcast(table) else salted_join
-
-
 def enrich(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `table` to `rows`: broadcast if it is measured to be small, else shuffled with hot keys salted.
 
     Measuring evaluates `table`, so checkpoint one that is costly to compute.
     """
-    return join_for(table)(rows, table, on, how)
+    return (_broadcast_join if fits_broadcast(table) else salted_join)(rows, table, on, how)
+
+
+def join_for_parts_of(table: DataFrame) -> Join:
+    """`enrich` for several filtered parts of one table. If the whole is small, no part is measured again."""
+    return _broadcast_join if fits_broadcast(table) else enrich
 
 
 def semi_join_any(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 Estimators read the columns `features` and `label`. Their own output columns never leak into results.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
@@ -13,16 +13,17 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import HashingTF, SQLTransformer, StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import HashingTF, SQLTransformer, StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from siftwork.functions.columns import ColumnOrName, named
 from siftwork.functions.lists import divided, total
 from siftwork.functions.numbers import finite
+from siftwork.functions.vectors import as_dense_vector, vector_size, with_vector
 from siftwork.operators.ordering import exact_quantiles
 from siftwork.operators.profiling import frequencies
 from siftwork.operators.reshaping import long_numbers
@@ -34,18 +35,24 @@ from siftwork.sources.workspace import checkpoint
 MISSING = -1e30
 CELLS_PER_SMALL_TASK = 250_000
 CELLS_PER_LARGE_TASK = 16_000_000
+ROOMY_HASH_BUCKETS = 1 << 14
+MIN_GAIN_PER_TREE = 0.001
 SEED = 7
 OUTPUTS = {"predictionCol": "_prediction", "probabilityCol": "_probabilities", "rawPredictionCol": "_margins"}
 
 
 def with_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the vector `features` for tree models: the scalar columns in order, then the array columns."""
-    arrays = [name for name in columns if isinstance(rows.schema[name].dataType, ArrayType)]
-    scalars = F.array(*[named(name) for name in columns if name not in arrays]).cast("array<double>")
-    filled = F.transform(scalars, lambda value: F.coalesce(finite(value), F.lit(MISSING)))
-    return rows.withColumn(
-        "features", array_to_vector(F.concat(filled, *[named(name).cast("array<double>") for name in arrays]))
-    )
+    """Add the vector `features`: the numeric columns in order, with missing ones marked, then the vector columns.
+
+    The result is sparse where that is smaller, as it is for level flags and term weights.
+    """
+    vectors = [name for name in columns if isinstance(rows.schema[name].dataType, VectorUDT)]
+    scalars = [name for name in columns if name not in vectors]
+    numbers = F.array(*map(named, scalars)).cast("array<double>")
+    filled = rows.withColumn("_scalars", F.transform(numbers, lambda value: F.coalesce(finite(value), F.lit(MISSING))))
+    assembler = VectorAssembler(inputCols=["_scalars", *vectors], outputCol="features")
+    assembled = assembler.transform(as_dense_vector(filled, "_scalars", len(scalars))).drop("_scalars")
+    return with_vector(assembled, "features", F.col("features"), vector_size(assembled, "features"))
 
 
 def with_hashed_terms(rows: DataFrame, terms: Column, buckets: int) -> DataFrame:
@@ -55,9 +62,14 @@ def with_hashed_terms(rows: DataFrame, terms: Column, buckets: int) -> DataFrame
 
 
 def hash_buckets(rows: DataFrame, terms: Column, at_most: int = 1 << 18) -> int:
-    """A power of two that leaves room for the estimated number of distinct terms."""
+    """A power of two that suits the estimated number of distinct terms.
+
+    Large vocabularies get fewer buckets than terms. Most terms are rare, so sharing does little harm,
+    while Spark stores a model with many unused buckets sparsely and then scores it far more slowly.
+    """
     distinct = rows.select(F.explode(terms).alias("term")).agg(F.approx_count_distinct("term")).collect()[0][0]
-    return min(at_most, 2 << distinct.bit_length())
+    room = 1 << distinct.bit_length()
+    return min(at_most, max(min(2 * room, ROOMY_HASH_BUCKETS), room // 4))
 
 
 @dataclass(frozen=True)
@@ -91,8 +103,10 @@ class Boosting:
             OUTPUTS["rawPredictionCol"]
         )
 
-    def regressor(self) -> GBTRegressor:
-        return GBTRegressor(**self._parameters())
+    def regressor(self, stop_on: str | None = None) -> GBTRegressor:
+        """Rows that the boolean column `stop_on` marks are not learned from: boosting ends when they stop gaining."""
+        regressor = GBTRegressor(**self._parameters(), validationTol=MIN_GAIN_PER_TREE)
+        return regressor.setValidationIndicatorCol(stop_on) if stop_on else regressor
 
 
 def logistic(penalty: float = 0.001, iterations: int = 30, standardize: bool = True) -> LogisticRegression:
@@ -152,23 +166,25 @@ class Examples:
 
     rows: DataFrame
     count: int
-    width: int
-    least_label: float | None
-    greatest_label: float | None
+    mean_label: float | None
+    varied: bool | None
 
     @classmethod
     def of(cls, rows: DataFrame, label: ColumnOrName, keep: Sequence[str] = ()) -> "Examples":
-        """Take `features`, the label and the `keep` columns, in as many tasks as their size is worth."""
-        stored = cls._measured(checkpoint(rows.select("features", named(label).cast("double").alias("label"), *keep)))
-        cells, cores = stored.count * stored.width, rows.sparkSession.sparkContext.defaultParallelism
+        """Take `features`, the label and the `keep` columns, in no more tasks than their size is worth."""
+        stored = checkpoint(rows.select("features", named(label).cast("double").alias("label"), *keep))
+        examples = cls._measured(stored)
+        cells, cores = examples.count * examples.width, rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(1, min(cells // CELLS_PER_SMALL_TASK, cores), cells // CELLS_PER_LARGE_TASK)
-        return replace(stored, rows=stored.rows.coalesce(tasks))
+        return replace(examples, rows=stored.coalesce(tasks))
 
     @classmethod
     def _measured(cls, rows: DataFrame) -> "Examples":
-        width = F.coalesce(F.size(vector_to_array(F.first("features"))), F.lit(0))
-        figures = rows.agg(F.count("*"), F.when(F.count("*") > 0, width).otherwise(0), F.min("label"), F.max("label"))
-        return cls(rows, *figures.collect()[0])
+        return cls(rows, *rows.agg(F.count("*"), F.avg("label"), F.min("label") < F.max("label")).collect()[0])
+
+    @property
+    def width(self) -> int:
+        return vector_size(self.rows, "features")
 
     def where(self, condition: Column) -> "Examples":
         return self._measured(self.rows.where(condition))
@@ -177,10 +193,10 @@ class Examples:
         return self._measured(self.rows.withColumn("label", label.cast("double")))
 
     def fit(self, estimator: Estimator, default: float = 0.5) -> Predictor:
-        """Fit on these rows. If all share one label, predict that label; without rows, predict `default`."""
-        if self.least_label == self.greatest_label:
-            return Predictor.constant(default if self.count == 0 else self.least_label)
-        return Predictor(estimator.fit(self.rows))
+        """Fit on these rows. With one label or no features, predict the mean label; without rows, `default`."""
+        if self.varied and self.width:
+            return Predictor(estimator.fit(self.rows))
+        return Predictor.constant(self.mean_label if self.count else default)
 
 
 def fit_on_train(rows: DataFrame, label: ColumnOrName, estimator: Estimator, default: float = 0.5) -> Predictor:
@@ -188,6 +204,20 @@ def fit_on_train(rows: DataFrame, label: ColumnOrName, estimator: Estimator, def
     return Examples.of(rows.where(F.col("subset") == "train"), label).fit(estimator, default)
 
 
+def fit_with_early_stopping(rows: DataFrame, label: ColumnOrName, settings: Iterable[Boosting]) -> list[Predictor]:
+    """Fit boosted regressors side by side on subset 'train'; subset 'valid' only decides when each stops."""
+    labelled = rows.where(F.col("subset") != "test").withColumn("held_out", F.col("subset") == "valid")
+    examples = Examples.of(labelled, label, keep=["held_out"])
+    train = examples.where(~F.col("held_out"))
+
+    def fit(boosting: Boosting) -> Predictor:
+        if train.varied and train.width and train.count < examples.count:
+            return examples.fit(boosting.regressor(stop_on="held_out"))
+        return train.fit(boosting.regressor(), default=0.0)
+
+    return in_parallel(rows.sparkSession, fit, settings)
+
+
 def with_scores(rows: DataFrame, predictors: Mapping[str, Predictor]) -> DataFrame:
     """Add one column per named model, all in the same pass over the rows."""
     for name, predictor in predictors.items():
@@ -213,8 +243,8 @@ def multiclass_probabilities(
     examples: Examples, rows: DataFrame, classes: int, estimator: Estimator, into: str
 ) -> DataFrame:
     """Add an array of class probabilities from one multi-class model of labels 0 to `classes - 1`."""
-    if examples.least_label == examples.greatest_label:
-        shares = [float(n == examples.least_label) if examples.count else 1 / classes for n in range(classes)]
+    if not examples.varied:
+        shares = [float(n == examples.mean_label) if examples.count else 1 / classes for n in range(classes)]
         return rows.withColumn(into, F.lit(shares).cast("array<double>"))
     labelled = examples.rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
     scored = estimator.fit(labelled).transform(rows)

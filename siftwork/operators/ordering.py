@@ -32,12 +32,6 @@ def _sum_of_earlier_ranges(subtotal: str) -> Column:
     return F.coalesce(F.sum(subtotal).over(earlier), F.lit(0))
 
 
-def _with_offsets(ranged: DataFrame, offsets: DataFrame) -> DataFrame:
-    offsets = checkpoint(offsets)
-    joined = ranged.join(F.broadcast(offsets) if fits_broadcast(offsets) else offsets, list(RANGE))
-    return joined.drop(*RANGE)
-
-
 def ranked(
     rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = (), into: str = "place", start: int = 1
 ) -> DataFrame:
@@ -45,8 +39,10 @@ def ranked(
     ranged = _in_ranges(rows, by, order)
     sizes = ranged.groupBy(*RANGE).agg(F.count("*").alias("size"), F.min("_position").alias("first"))
     offsets = sizes.select(*RANGE, (_sum_of_earlier_ranges("size") - F.col("first") + start).alias("_offset"))
-    place = (F.col("_position") + F.col("_offset")).alias(into)
-    return _with_offsets(ranged, offsets).select(*map(named, rows.columns), place)
+    # Without groups there is one offset per partition; with groups their number has to be measured.
+    offsets = checkpoint(offsets) if by else offsets
+    joined = ranged.join(F.broadcast(offsets) if not by or fits_broadcast(offsets) else offsets, list(RANGE))
+    return joined.select(*map(named, rows.columns), (F.col("_position") + F.col("_offset")).alias(into))
 
 
 def running_totals(
@@ -62,7 +58,7 @@ def running_totals(
     )
     within = Window.partitionBy(*RANGE).orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumns({f"_within_{column}": F.sum(column).over(within) for column in columns})
-    return _with_offsets(local, offsets).select(
+    return local.join(offsets, list(RANGE)).select(
         *map(named, rows.columns),
         *[(F.col(f"_before_{name}") + F.col(f"_within_{name}")).alias(f"{name}_so_far") for name in columns],
         *[f"{column}_total" for column in columns],

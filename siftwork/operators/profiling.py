@@ -130,8 +130,8 @@ def prune_uninformative(rows: DataFrame, profile: DataFrame) -> DataFrame:
 
 
 def varying_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
-    """The numeric columns that are not the same in every row; being missing counts as a value."""
-    tests = [(F.min(v) < F.max(v)) | F.count(v).between(1, F.count("*") - 1) for v in map(finite, columns)]
+    """The numeric columns that hold at least two different finite values."""
+    tests = [F.min(value) < F.max(value) for value in map(finite, columns)]
     return [column for column, varies in zip(columns, rows.agg(*tests).collect()[0]) if varies]
 
 

@@ -66,8 +66,8 @@ def most_similar_earlier_papers(papers: DataFrame, quantile: float) -> DataFrame
 
     A candidate is an earlier paper of the same set; its score sums the similarities of four whole fields.
     """
-    lowered = papers.select("pmid", "paper_set", "pub_date", *[F.lower(field).alias(field) for field in COMPARED_FIELDS])
-    stored = checkpoint(lowered)
+    lowered = [F.lower(field).alias(field) for field in COMPARED_FIELDS]
+    stored = checkpoint(papers.select("pmid", "paper_set", "pub_date", *lowered))
     score = sum(plain_score(field, f"other_{field}") for field in COMPARED_FIELDS)
     chosen = F.when(F.col("chosen"), F.struct("score", "other_pmid"))
     lists = (

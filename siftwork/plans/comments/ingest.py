@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwork.functions.columns import with_computed
-from siftwork.functions.json_text import is_boolean, is_string, json_tokens, token_text
+from siftwork.functions.json_text import json_fields
 from siftwork.functions.numbers import parse_integer
 from siftwork.sizing import spread
 from siftwork.sources.delimited import read_lines, read_well_formed_csv
@@ -24,14 +24,25 @@ COMMENT_FIELDS = {
 }
 FREE_TEXT_FIELDS = ("author", "body", "author_flair_css_class", "author_flair_text", "link_id", "parent_id")
 
+# Where the JSON type decides the outcome, a field is read as a variant; all others are read as text.
+VARIANT_FIELDS = ("author", "body", "link_id", "edited")
+DUMP_SCHEMA = {name: "variant" if name in VARIANT_FIELDS else "string" for name in COMMENT_FIELDS}
+EDIT_TIME = r'"edited"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+
+
+def _is_a(value: Column, json_type: str) -> Column:
+    return F.schema_of_variant(value).eqNullSafe(json_type)
+
 
 def _field(record: Column, name: str, dtype: str) -> Column:
-    token = record[name]
-    if dtype != "string":
-        return parse_integer(token_text(token), dtype)
+    value = record[name]
+    text = value.cast("string")
     if name == "edited":
-        return F.when(is_boolean(token), F.initcap(token)).otherwise(token_text(token))
-    return token_text(token)
+        # A variant respells fractional numbers, so those are taken from the line itself.
+        is_fractional = F.schema_of_variant(value).rlike("^(DECIMAL|DOUBLE)")
+        as_written = F.when(is_fractional, F.regexp_extract("raw_line", EDIT_TIME, 1))
+        return F.when(_is_a(value, "BOOLEAN"), F.initcap(text)).otherwise(F.coalesce(as_written, text))
+    return text if dtype == "string" else parse_integer(text, dtype)
 
 
 def parse_dump(lines: DataFrame) -> DataFrame:
@@ -41,10 +52,10 @@ def parse_dump(lines: DataFrame) -> DataFrame:
     A number that is no integer of its column's type becomes null and does not reject the line.
     """
     record = F.col("_record")
-    accepted = (is_string(record["author"]) & is_string(record["body"]) & is_string(record["link_id"])).eqNullSafe(True)
+    accepted = _is_a(record["author"], "STRING") & _is_a(record["body"], "STRING") & _is_a(record["link_id"], "STRING")
     fields = {name: _field(record, name, dtype) for name, dtype in COMMENT_FIELDS.items()}
     return (
-        with_computed(lines, _record=json_tokens("raw_line", list(COMMENT_FIELDS)))
+        with_computed(lines, _record=json_fields("raw_line", DUMP_SCHEMA))
         .withColumns({**fields, "accepted": accepted, "raw_line": F.when(~accepted, F.col("raw_line"))})
         .drop("_record")
     )

@@ -19,7 +19,7 @@ def _paragraphs(comments: pd.DataFrame) -> pd.DataFrame:
 
 def _wrapped_lines(paragraphs: pd.Series) -> pd.Series:
     wrapper = textwrap.TextWrapper(SCREEN_WIDTH, break_on_hyphens=False)
-    return paragraphs.fillna("").map(lambda paragraph: len(wrapper.wrap(paragraph)))
+    return paragraphs.fillna("").map(wrapper.wrap).map(len)
 
 
 def author_screen_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from siftwork.operators.reshaping import numeric_columns
 from siftwork.operators.splits import with_subsets
 from siftwork.operators.statistics import correlations
 from siftwork.plans.leads.features import AMOUNTS, is_labelled, lead_features, read_leads
+from siftwork.sizing import spread
 from siftwork.sources.workspace import Workspace, checkpoint
 
 # The response curves: the greatest gain of each, and the effort and the incentive that reach 63% of it.
@@ -23,8 +24,8 @@ MAX_EFFORT, INCENTIVE_SCALE = 10, 400_000
 
 def _score_leads(leads: DataFrame, features: Sequence[str], boosting: Boosting, keep: Sequence[str] = ()) -> DataFrame:
     """Split the leads, learn approval from the training part, and give every lead a `probability`."""
-    examples = with_features(leads, features).select("lead_id", "approved", *keep, "features")
-    split = with_subsets(checkpoint(examples), ["lead_id"], is_labelled())
+    examples = checkpoint(with_features(leads, features).select("lead_id", "approved", *keep, "features"))
+    split = with_subsets(examples, ["lead_id"], is_labelled())
     return checkpoint(fit_on_train(split, "approved", boosting.classifier()).score(split).drop("features"))
 
 
@@ -86,7 +87,7 @@ def lead_incentive_prediction(
     flags = LevelFlags.fit(leads, ["source_category", "city_category", "primary_bank_type"])
     boosting = Boosting(depth=6, rate=0.087, rounds=rounds, min_leaf_rows=100)
     scored = (
-        _score_leads(flags.apply(leads), [*AMOUNTS, "var1", *flags.names], boosting)
+        _score_leads(flags.apply(spread(leads)), [*AMOUNTS, "var1", *flags.names], boosting)
         .withColumn("effort", effort_for(F.col("probability")))
         .withColumn("incentive", incentive_for(F.col("effort")))
     )
@@ -102,9 +103,10 @@ def binary_coded_risk_prediction(
     """
     leads = read_leads(spark, data_dir)
     categories = ["gender", "city_category", "employer_category1", "primary_bank_code", "lead_source"]
-    coded = OrdinalCodes(leads.where(is_labelled()), categories).apply_binary(leads, "bits")
-    features = ["monthly_income", "existing_emi", "loan_amount", "interest_rate", "var1", "bits"]
-    scored = _score_leads(coded, features, Boosting(depth=6, rate=0.087, rounds=rounds, min_leaf_rows=100), ["bits"])
+    coded, bits = OrdinalCodes(leads.where(is_labelled()), categories).apply_binary(spread(leads))
+    features = [*bits, "monthly_income", "existing_emi", "loan_amount", "interest_rate", "var1"]
+    boosting = Boosting(depth=6, rate=0.087, rounds=rounds, min_leaf_rows=100)
+    scored = _score_leads(coded.withColumn("bits", F.array(*bits)), features, boosting, keep=["bits"])
     return _deliver(Workspace(spark, out_dir), scored, ["probability"])
 
 
@@ -122,7 +124,7 @@ def balanced_cutoff_prediction(
         "city_number": F.regexp_extract("city_code", r"\ACT([0-9]+)\z", 1).try_cast("int"),
         "gender_code": F.when(F.col("gender") == "Male", 1).when(F.col("gender") == "Female", 2),
     }
-    coded = OrdinalCodes(leads, categories).apply(leads, codes).withColumns(recoded)
+    coded = OrdinalCodes(leads, categories).apply(spread(leads), codes).withColumns(recoded)
     features = [*recoded, *numeric_columns(leads, exclude=["approved"]), *codes]
     boosting = Boosting(depth=depth, rate=0.09, rounds=rounds, min_leaf_rows=100)
     scored = _score_leads(coded, features, boosting, keep=list(recoded))

@@ -10,6 +10,7 @@ from siftwork.functions.columns import named
 from siftwork.functions.dates import parse_day_first_date
 from siftwork.functions.numbers import finite, flag
 from siftwork.operators.encoding import LevelFlags, OrdinalCodes, hot_levels
+from siftwork.sizing import spread
 from siftwork.sources.delimited import read_csv
 from siftwork.sources.tables import SCHEMAS, read_table
 from siftwork.sources.workspace import Workspace, checkpoint
@@ -58,7 +59,7 @@ def _derived(as_of: str) -> dict[str, Column]:
 def lead_features(leads: DataFrame, as_of: str = AS_OF) -> tuple[DataFrame, list[str]]:
     """The wide table of `lead_id`, features, `hot_levels` and `approved`, and the features' names."""
     flags, derived = LevelFlags.fit(leads, FLAGGED_COLUMNS), _derived(as_of)
-    coded = OrdinalCodes(leads, list(CODED_COLUMNS)).apply(leads, list(CODED_COLUMNS.values()))
+    coded = OrdinalCodes(leads, list(CODED_COLUMNS)).apply(spread(leads), list(CODED_COLUMNS.values()))
     wide = flags.apply(coded).withColumns({**derived, **{amount: finite(amount) for amount in AMOUNTS}})
     names = [*CODED_COLUMNS.values(), *derived, *AMOUNTS, *flags.names]
     table = wide.select("lead_id", *map(named, names), hot_levels(FLAGGED_COLUMNS).alias("hot_levels"), "approved")

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from siftwork.functions.numbers import finite, flag
 from siftwork.operators.encoding import LevelFlags
 from siftwork.operators.ensembles import blend, compare_with_blend
-from siftwork.operators.models import Boosting, Examples, partial_dependence, with_features, with_scores
+from siftwork.operators.models import (
+    Boosting,
+    Examples,
+    fit_with_early_stopping,
+    partial_dependence,
+    with_features,
+    with_scores,
+)
 from siftwork.operators.profiling import varying_columns
 from siftwork.operators.splits import folds, with_subsets
 from siftwork.operators.statistics import (
@@ -19,7 +26,6 @@ from siftwork.operators.statistics import (
 )
 from siftwork.operators.tuning import grid_fold_errors
 from siftwork.plans.leads.features import read_leads
-from siftwork.session import in_parallel
 from siftwork.sizing import small_table, spread
 from siftwork.sources.delimited import read_csv
 from siftwork.sources.workspace import Workspace, checkpoint
@@ -46,7 +52,7 @@ def _leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_flags(leads: DataFrame) -> tuple[DataFrame, list[str]]:
     flags = LevelFlags.fit(leads, CATEGORIES)
-    return flags.apply(leads), [*NUMBERS, *flags.names]
+    return flags.apply(spread(leads)), [*NUMBERS, *flags.names]
 
 
 def _linear_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -84,11 +90,10 @@ def blended_rate_regression(
         "rate_c": Boosting(depth=3, rate=0.6, rounds=rounds, feature_share=0.7),
     }
     flagged, candidates = _with_flags(_leads(spark, data_dir))
-    features = varying_columns(flagged, candidates) or candidates
+    features = varying_columns(flagged, candidates)
     leads = with_features(with_subsets(flagged, ["lead_id"], F.col(RATE).isNotNull()), features)
-    train = Examples.of(leads.where(F.col("subset") == "train"), RATE)
-    predictors = in_parallel(spark, lambda boosting: train.fit(boosting.regressor(), default=0.0), settings.values())
-    scored = checkpoint(with_scores(leads, dict(zip(settings, predictors))).select("lead_id", "subset", RATE, *settings))
+    predictors = dict(zip(settings, fit_with_early_stopping(leads, RATE, settings.values())))
+    scored = checkpoint(with_scores(leads, predictors).select("lead_id", "subset", RATE, *settings))
 
     workspace, test = Workspace(spark, out_dir), scored.where(F.col("subset") == "test")
     files = workspace.export_all(**{name: test.select("lead_id", F.col(name).alias(RATE)) for name in settings})
@@ -124,4 +129,4 @@ def rate_partial_dependence(spark: SparkSession, data_dir: str, rounds: int = 10
     leads, features = _with_flags(_leads(spark, data_dir).dropna(subset=RATE))
     boosting = Boosting(depth=4, rate=0.3, rounds=rounds)
     predictor = Examples.of(with_features(leads, features), RATE).fit(boosting.regressor(), default=0.0)
-    return partial_dependence(predictor, spread(leads), features, swept=["monthly_income", "loan_period", "var1"])
+    return partial_dependence(predictor, leads, features, swept=["monthly_income", "loan_period", "var1"])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwork.functions.numbers import flag
+from siftwork.functions.vectors import as_dense_vector
 from siftwork.operators.encoding import Scaler
 from siftwork.operators.ensembles import majority_vote
 from siftwork.operators.metrics import auc_report, classification_report
@@ -23,6 +24,7 @@ from siftwork.operators.models import (
     with_features,
     with_scores,
 )
+from siftwork.operators.profiling import varying_columns
 from siftwork.operators.splits import folds, with_subsets
 from siftwork.operators.statistics import redundant_columns
 from siftwork.operators.tuning import cross_validated_classes, fold_accuracies
@@ -60,8 +62,9 @@ def malware_detection_models(
     split = with_subsets(flagged, [KEY], is_labelled(), VALID_SHARE, by=LABEL)
     is_train, is_test = F.col("subset") == "train", F.col("subset") == "test"
     scaler = Scaler.fit(split.where(is_train), kept_numbers(machines))
-    prepared = split.withColumns({"scaled": scaler.scaled(), "missing": scaler.missing_flags()})
-    rows = checkpoint(with_features(prepared, [*flags, "scaled", "missing"]).select(KEY, LABEL, "subset", "features"))
+    numbers = split.withColumn("numbers", F.concat(scaler.scaled(), scaler.missing_flags()))
+    prepared = as_dense_vector(numbers, "numbers", 2 * len(scaler.moments))
+    rows = checkpoint(with_features(prepared, [*flags, "numbers"]).select(KEY, LABEL, "subset", "features"))
     names = [*flags, *scaler.moments, *(f"{column}_is_missing" for column in scaler.moments)]
 
     boosting = Boosting(depth=depth, rate=0.03, rounds=rounds, min_leaf_rows=50)
@@ -93,9 +96,10 @@ def pruned_model_importance(
     """
     workspace, machines = Workspace(spark, out_dir), read_machines(spark, data_dir)
     candidates = numeric_features(machines)
-    rejected = redundant_columns(spread(machines.where(is_labelled())), candidates)
-    features = [column for column in candidates if column not in rejected]
-    rows = with_features(with_subsets(machines, [KEY], is_labelled()), features)
+    labelled = machines.where(is_labelled())
+    rejected = redundant_columns(spread(labelled), candidates)
+    features = [column for column in varying_columns(labelled, candidates) if column not in rejected]
+    rows = with_features(spread(with_subsets(machines, [KEY], is_labelled())), features)
     boosting = Boosting(depth=6, rate=0.08, rounds=rounds, min_leaf_rows=50)
     predictor = fit_on_train(rows, LABEL, boosting.classifier())
     model_path = workspace.write("model", predictor.save)
@@ -121,8 +125,9 @@ def machine_cross_validation(spark: SparkSession, data_dir: str, trees: int = 40
     """Estimate a random forest's accuracy by stratified three-fold cross-validation."""
     labelled = read_machines(spark, data_dir).where(is_labelled())
     screens = {f"screen_{level}": flag(F.col("smart_screen") == level) for level in KEPT_LEVELS["smart_screen"]}
-    rows = with_features(labelled.withColumns(screens), [*numeric_features(labelled), *screens])
-    examples = Examples.of(rows.withColumn("fold", folds(labelled, [KEY], FOLDS, by=LABEL)), LABEL, [KEY, LABEL, "fold"])
+    rows = with_features(spread(labelled).withColumns(screens), [*numeric_features(labelled), *screens])
+    with_folds = rows.withColumn("fold", folds(labelled, [KEY], FOLDS, by=LABEL))
+    examples = Examples.of(with_folds, LABEL, keep=[KEY, LABEL, "fold"])
     predictions = checkpoint(cross_validated_classes(examples, FOLDS, lambda: forest(trees)))
 
     accuracies = fold_accuracies(predictions)

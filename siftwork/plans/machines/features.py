@@ -8,6 +8,7 @@ from siftwork.operators.encoding import LevelFlags, Scaler, collapse_levels, hot
 from siftwork.operators.reshaping import numeric_columns
 from siftwork.operators.splits import folds, holdout, round_half_up
 from siftwork.session import in_parallel
+from siftwork.sizing import spread
 from siftwork.sources.tables import read_table
 from siftwork.sources.workspace import Workspace
 
@@ -57,7 +58,7 @@ def with_level_flags(machines: DataFrame) -> tuple[DataFrame, list[str]]:
     """Collapse rare levels and add a 0/1 column per remaining level; also return the flags' names."""
     collapsed = machines.withColumns({name: collapse_levels(name, keep) for name, keep in KEPT_LEVELS.items()})
     flags = LevelFlags.fit(collapsed, CATEGORIES)
-    return flags.apply(collapsed), flags.names
+    return flags.apply(spread(collapsed)), flags.names
 
 
 def check_same_features(train: DataFrame, test: DataFrame) -> None:

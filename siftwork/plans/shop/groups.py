@@ -7,12 +7,12 @@ from siftwork.operators.clustering import with_clusters, with_topics
 from siftwork.operators.embeddings import WORD_VECTOR_SIZE, train_word_vectors
 from siftwork.operators.pooling import VectorTable
 from siftwork.plans.shop.catalog import current_products
-from siftwork.sizing import spread
+from siftwork.sizing import partition_by_key
 from siftwork.sources.workspace import Workspace, checkpoint
 
 CLUSTERS = 30
 TOPICS = 50
-TOPIC_PASSES = 8
+TOPIC_PASSES = 3
 
 
 def _words() -> Column:
@@ -20,7 +20,7 @@ def _words() -> Column:
 
 
 def _texts(catalog: DataFrame) -> DataFrame:
-    return checkpoint(spread(catalog.select("id", "search_text")))
+    return checkpoint(partition_by_key(catalog.select("id", "search_text"), "id"))
 
 
 def cluster_products(catalog: DataFrame) -> DataFrame:

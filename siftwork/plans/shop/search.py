@@ -12,7 +12,7 @@ from siftwork.operators.ordering import ranked, top_k
 from siftwork.plans.shop import intents
 from siftwork.plans.shop.catalog import AMOUNTS, current_products
 from siftwork.plans.shop.groups import cluster_products, find_topics
-from siftwork.session import in_parallel
+from siftwork.session import side_by_side
 from siftwork.sizing import partition_by_key
 from siftwork.sources.workspace import Workspace, checkpoint
 
@@ -138,12 +138,12 @@ def product_search(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     workspace = Workspace(spark, out_dir)
     catalog = workspace.keep("catalog", lambda: current_products(spark, data_dir))
     asked, search = intents.read_phrases(spark, data_dir), Search.over(catalog)
-    stages = (
+    clusters, topics, detected = side_by_side(
+        spark,
         lambda: workspace.keep("clusters", lambda: cluster_products(catalog).select("id", "cluster")),
         lambda: workspace.keep("topics", lambda: find_topics(catalog)).select("id", "topic"),
         lambda: search.detect(asked),
     )
-    clusters, topics, detected = in_parallel(spark, lambda stage: stage(), stages)
     workspace.export("intents", enrich(asked.select("*", intents.page()), detected, ["query"]))
 
     grouped = checkpoint(catalog.join(clusters, "id", "left").join(topics, "id", "left"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from siftwork.functions.columns import named
 from siftwork.functions.lists import divided, unit_length
 from siftwork.functions.strings import words
+from siftwork.functions.vectors import as_dense_vector, vector_size
 from siftwork.operators import text
 from siftwork.operators.embeddings import WORD_VECTOR_SIZE, train_word_vectors, with_latent_components
 from siftwork.operators.lexicon import (
@@ -17,7 +18,7 @@ from siftwork.operators.lexicon import (
 )
 from siftwork.operators.pooling import VectorTable
 from siftwork.operators.reshaping import expand_array
-from siftwork.session import in_parallel
+from siftwork.session import side_by_side
 from siftwork.sizing import spread
 from siftwork.sources.tables import read_table
 from siftwork.sources.word_vectors import LEXICON_VECTOR_SIZE, parse_word_vectors, read_word_vectors
@@ -33,12 +34,13 @@ def read_texts(spark: SparkSession, data_dir: str, corpus: str | None = None) ->
 
 def with_common_features(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add the `COMMON_FEATURES`; word vectors and term weights are learned from these texts, without labels."""
-    steps = (
+    vectors, counted = side_by_side(
+        texts.sparkSession,
         lambda: VectorTable(train_word_vectors(texts, words("body")), WORD_VECTOR_SIZE),
-        lambda: with_word_list_counts(text.with_tfidf_array(texts, ["text_id"], "body"), "body", lexicon),
+        lambda: with_word_list_counts(text.with_tfidf(texts, ["text_id"], "body"), "body", lexicon),
     )
-    vectors, counted = in_parallel(texts.sparkSession, lambda step: step(), steps)
-    return text.with_style_features(vectors.mean(counted, words("body"), "mean_vector"), "body")
+    pooled = as_dense_vector(vectors.mean(counted, words("body"), "mean_vector"), "mean_vector", WORD_VECTOR_SIZE)
+    return text.with_style_features(pooled, "body").fillna(0.0, "words_per_sentence")
 
 
 def text_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +58,9 @@ def text_tfidf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def passage_lsa(spark: SparkSession, data_dir: str, dimensions: int = 20) -> DataFrame:
     """Reduce the passages' TF-IDF matrix to 20 latent dimensions by truncated SVD."""
     passages = read_texts(spark, data_dir, "passage").select("text_id", "body")
-    rows, width = text.with_tfidf_rows(passages, ["text_id"], "body", "row")
-    return with_latent_components(checkpoint(rows.drop("body")), "row", width, dimensions, "components")
+    matrix = checkpoint(text.with_tfidf(passages, ["text_id"], "body").drop("body"))
+    width = vector_size(matrix, "tfidf")
+    return with_latent_components(matrix, F.unwrap_udt("tfidf"), width, dimensions, "components").drop("tfidf")
 
 
 def text_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwork.functions.numbers import flag
+from siftwork.functions.vectors import as_dense_vector
 from siftwork.operators.lexicon import SentimentScorer, lexicon_tags, with_tag_counts
 from siftwork.operators.metrics import auc_report, balanced_cutoff, classification_report, roc_curve, roc_summary
 from siftwork.operators.models import Boosting, Examples, fit_on_train, with_features
@@ -30,8 +31,9 @@ def _is_labelled() -> Column:
 
 def _tweets_with_features(spark: SparkSession, data_dir: str, workspace: Workspace) -> DataFrame:
     lexicon = read_table(spark, data_dir, "lexicon")
-    tweets = SentimentScorer(lexicon).apply(read_texts(spark, data_dir, "tweet").select("text_id", "body", LABEL), "body")
-    tagged = checkpoint(with_tag_counts(tweets, "body", lexicon, list(lexicon_tags(lexicon))))
+    scorer, tags = SentimentScorer(lexicon), lexicon_tags(lexicon)
+    tweets = scorer.apply(read_texts(spark, data_dir, "tweet").select("text_id", "body", LABEL), "body")
+    tagged = checkpoint(as_dense_vector(with_tag_counts(tweets, "body", lexicon, list(tags)), "tag_counts", len(tags)))
     table = workspace.save("features", with_common_features(tagged, lexicon))
     return with_features(table, ["sentiment", "subjectivity", "tag_counts", *COMMON_FEATURES])
 

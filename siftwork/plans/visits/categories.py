@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siftwork.functions.columns import ColumnOrName, with_computed
 from siftwork.functions.dates import TIME_PARTS, epoch_time
-from siftwork.functions.json_text import json_tokens, token_text
+from siftwork.functions.json_text import json_fields
 from siftwork.functions.strings import Rule, cross, first_rule_label
 from siftwork.operators.encoding import OTHERS
 from siftwork.sizing import spread
@@ -57,9 +57,9 @@ def start_parts() -> dict[str, Column]:
 
 def _grouped_visits(spark: SparkSession, data_dir: str, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """The visits with their traffic groups and a column for each of the given keys of their JSON columns."""
-    parsed = {column: json_tokens(column, names) for column, names in keys.items()}
+    parsed = {column: json_fields(column, dict.fromkeys(names, "string")) for column, names in keys.items()}
     visits = with_computed(spread(read_table(spark, data_dir, "visits")), **parsed)
-    fields = {name: token_text(F.col(column)[name]) for column, names in keys.items() for name in names}
+    fields = {name: F.col(column)[name] for column, names in keys.items() for name in names}
     return visits.withColumns(fields).withColumns(traffic_groups("browser", "adContent", "source"))
 
 

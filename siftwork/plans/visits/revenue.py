@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siftwork.functions.columns import named, with_computed
-from siftwork.functions.json_text import json_tokens, token_text
+from siftwork.functions.json_text import json_fields
 from siftwork.functions.numbers import log_or_zero, parse_number
 from siftwork.operators.encoding import LevelFlags, OrdinalCodes
 from siftwork.operators.metrics import regression_errors
@@ -19,8 +19,8 @@ from siftwork.sources.workspace import Workspace, checkpoint
 
 def _visits_with_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = spread(read_table(spark, data_dir, "visits"))
-    parsed = with_computed(visits, revenue=json_tokens("totals", ["transactionRevenue"])["transactionRevenue"])
-    return parsed.withColumn("revenue", parse_number(token_text(F.col("revenue"))))
+    parsed = with_computed(visits, totals=json_fields("totals", {"transactionRevenue": "string"}))
+    return parsed.withColumn("revenue", parse_number(F.col("totals.transactionRevenue")))
 
 
 def _clipped_total(column: str) -> Column:

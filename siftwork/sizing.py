@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -12,9 +13,12 @@ from siftwork.functions.columns import named
 
 BROADCAST_LIMIT_SETTING = "spark.siftwork.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
-BYTES_PER_TASK = 32 << 20
+MIN_BYTES_PER_TASK = 32 << 10
+FULL_BYTES_PER_TASK = 16 << 20
+MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 8 << 20, 128 << 20
 ROW_OVERHEAD_BYTES = 16
 WORD_BYTES = 8
+SPARSE_ENTRY_BYTES = 12
 
 
 def _payload_bytes(field: StructField) -> Column | None:
@@ -26,6 +30,8 @@ def _payload_bytes(field: StructField) -> Column | None:
         return None
     if isinstance(dtype, ArrayType) and isinstance(dtype.elementType, NumericType):
         return F.array_size(value).cast("long") * WORD_BYTES
+    if isinstance(dtype, VectorUDT):
+        return F.array_size(F.unwrap_udt(value)["values"]).cast("long") * SPARSE_ENTRY_BYTES
     return F.octet_length(value.cast("string"))
 
 
@@ -56,18 +62,28 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _wanted_tasks(table: DataFrame) -> int:
-    """The number of tasks that the optimizer's size estimate for `table` calls for."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) // BYTES_PER_TASK
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's guess: good enough to choose a number of tasks, but never to allow a broadcast."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Give every core a share of a small input before costly per-row work.
+    """Give idle cores a share of a modest scan before costly per-row work.
 
-    An input that is large enough to occupy the cluster by itself is returned as is, without a shuffle.
+    A scan that already occupies most cores, or is too small to be worth a second task, is not shuffled.
+    Size alone cannot tell: a Parquet file splits only between row groups.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table if _wanted_tasks(table) >= cores else table.repartition(cores)
+    size, cores = _estimated_bytes(table), table.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // MIN_BYTES_PER_TASK, cores)
+    if tasks <= 1 or size >= cores * MAX_SPLIT_BYTES:
+        return table
+    if size > MIN_SPLIT_BYTES and table.select(F.spark_partition_id()).distinct().count() > cores // 2:
+        return table
+    return table.repartition(tasks)
 
 
 def partition_by_key(table: DataFrame, *key: str) -> DataFrame:
@@ -76,7 +92,7 @@ def partition_by_key(table: DataFrame, *key: str) -> DataFrame:
     The partition count is explicit because rows fan out afterwards: adaptive execution would
     otherwise merge partitions by their size before the fan-out.
     """
-    spark = table.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(spark.sparkContext.defaultParallelism, min(_wanted_tasks(table), configured))
-    return table.repartition(tasks, *map(named, key))
+    size, spark = _estimated_bytes(table), table.sparkSession
+    for_cores = min(size // MIN_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    for_size = min(size // FULL_BYTES_PER_TASK, shuffle_partitions(spark))
+    return table.repartition(max(1, for_cores, for_size), *map(named, key))

@@ -13,7 +13,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 def arriving_files(spark: SparkSession, inbox: str, schema: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land anywhere below `inbox`, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(inbox)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.schema(schema).parquet(inbox)
 
 
 def catch_up(writer: DataStreamWriter, workspace: Workspace, state_partitions: int | None = None) -> None:

@@ -12,7 +12,8 @@ COMMENTS = [
 ]
 
 JSON_LINES = [
-    '{"author":"a,b","body":"x,\\ny\\r\\u00e9 \\"q\\": 1","link_id":"l","score":"-7","created_utc":"+12","edited":true}',
+    '{"author":"a,b","body":"x,\\ny\\r\\u00e9 \\"q\\": 1","link_id":"l",'
+    '"score":"-7","created_utc":"+12","edited":true}',
     '{"author":"a","body":"not,splendid","link_id":"l","score":2147483648,"created_utc":1.0,"edited":1.50}',
     '{"author":"a","body":"","link_id":"","score":" 5","controversiality":true,"edited":"true","parent_id":12}',
     ' { "body" : "b" , "author" : "first" , "author" : "last", "link_id" : "l", "x" : {"score": [1, -2e3]} } ',

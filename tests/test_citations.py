@@ -28,7 +28,8 @@ def stems(folder):
 
 
 def test_stems(spark, data_dir):
-    assert_rows(citations.paper_text_stems(spark, data_dir), [(pmid, *texts) for pmid, texts in stems(data_dir).items()])
+    expected = [(pmid, *texts) for pmid, texts in stems(data_dir).items()]
+    assert_rows(citations.paper_text_stems(spark, data_dir), expected)
 
 
 def test_title_scores(spark, data_dir):
@@ -55,16 +56,19 @@ def test_pair_features_on_whole_texts(spark, small_dir, tmp_path):
     assert {"shared_authors", "date_diff", *result.columns} == set(exported(tmp_path, "pair_features").columns)
 
 
-def test_recommendations_lie_above_the_quantile(spark, data_dir, tmp_path):
-    papers, expected = [paper for paper in read_rows(data_dir, "papers") if paper["ref_list"] is None], []
+def recommendations(folder):
+    def score(a, b):
+        return sum(plain.ratio((a[field] or "").lower(), (b[field] or "").lower()) for field in COMPARED_FIELDS)
+
+    papers = [paper for paper in read_rows(folder, "papers") if paper["ref_list"] is None]
     for paper in papers:
-        scores = sorted(
-            (sum(plain.ratio((paper[f] or "").lower(), (other[f] or "").lower()) for f in COMPARED_FIELDS), other["pmid"])
-            for other in earlier(paper, papers)
-        )
-        cut = np.quantile([score for score, _ in scores] or [0], 0.99)
-        expected.append((paper["pmid"], len(scores), [pmid for score, pmid in scores if score > cut]))
+        scores = sorted((score(paper, other), other["pmid"]) for other in earlier(paper, papers))
+        cut = np.quantile([value for value, _ in scores] or [0], 0.99)
+        yield paper["pmid"], len(scores), [pmid for value, pmid in scores if value > cut]
 
+
+def test_recommendations_lie_above_the_quantile(spark, data_dir, tmp_path):
+    expected = list(recommendations(data_dir))
     write_csv(read_table(spark, data_dir, "papers"), str(tmp_path / "papers"), sep="\t")
     assert_rows(citations.recommend_citations(spark, str(tmp_path / "papers"), tmp_path / "out"), expected)
     lists = exported(tmp_path / "out", "submission").set_index("pmid").ref_list.to_dict()
@@ -74,7 +78,8 @@ def test_recommendations_lie_above_the_quantile(spark, data_dir, tmp_path):
 def test_link_classifier_splits_by_citing_paper_and_finds_links(spark, large_dir, tmp_path):
     result = frame_of(citations.citation_link_classifier(spark, large_dir, tmp_path))
     sides = result.groupby("pmid").subset.agg(["nunique", "first"])
-    assert (sides["nunique"] == 1).all() and (result.label.isna() == (result.subset == "test")).all()
+    assert (sides["nunique"] == 1).all()
+    assert (result.label.isna() == (result.subset == "test")).all()
     assert (sides["first"] == "train").sum() == (sides["first"] != "test").sum() * 4 // 5
     valid = result[result.subset == "valid"]
     assert auc(valid.label, valid.probability) >= 0.65

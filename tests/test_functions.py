@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from siftwork.functions.columns import distinct_names
 from siftwork.functions.similarity import fuzzy_scores
 from siftwork.functions.stemming import porter_stem
-from siftwork.functions.subsequence import anchored_window_length, best_window_length, common_lengths
+from siftwork.functions.subsequence import MIN_PAIRS_TOGETHER, Aligner
 from siftwork.sizing import small_table
 from tests import plain
 from tests.support import assert_rows
@@ -38,23 +38,21 @@ def test_short_and_foreign_words_are_not_stemmed(word):
     assert porter_stem(word) == word
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(TEXTS, min_size=1, max_size=6), st.integers(60, 68))
-def test_subsequence_lengths_on_both_sides_of_a_machine_word(texts, length):
-    texts = [*texts, (texts[0] * length)[:length]]
-    first, second = np.indices((len(texts), len(texts))).reshape(2, -1)
-    expected = [plain.subsequence_lengths(texts[a], [texts[b]])[0] for a, b in zip(first, second)]
-    assert common_lengths(texts, first, second).tolist() == expected
-
-
-@settings(deadline=None, database=None)
-@given(TEXTS, TEXTS)
-def test_window_lengths(a, b):
-    short, long = sorted((a, b), key=len)
-    windows = [long[start : start + len(short)] for start in range(len(long) - len(short) + 1)]
-    best = max(plain.subsequence_lengths(short, windows))
-    substring = SequenceMatcher(None, short, long, autojunk=False).find_longest_match().size
-    assert substring <= anchored_window_length(short, long) <= best == best_window_length(short, long)
+@pytest.mark.parametrize("copies", [1, MIN_PAIRS_TOGETHER])
+@settings(deadline=None, database=None, max_examples=40)
+@given(texts=st.lists(TEXTS, min_size=1, max_size=4), length=st.integers(60, 68) | st.integers(124, 130))
+def test_alignments_alone_and_together_across_limb_borders(copies, texts, length):
+    texts = [*texts, (texts[0] * length)[:length], (texts[-1] * 140)[-140:]]
+    first, second = np.tile(np.indices((len(texts), len(texts))).reshape(2, -1), copies)
+    aligner = Aligner(texts)
+    methods = (aligner.whole, aligner.best_window, aligner.anchored_window)
+    found = zip(first, second, *(align(first, second) for align in methods))
+    for a, b, whole, best, anchored in set(found):
+        short, long = sorted((texts[a], texts[b]), key=len)
+        windows = [long[start : start + len(short)] for start in range(len(long) - len(short) + 1)]
+        assert whole == plain.subsequence_lengths(short, [long])[0]
+        assert best == max(plain.subsequence_lengths(short, windows))
+        assert SequenceMatcher(None, short, long, autojunk=False).find_longest_match().size <= anchored <= best
 
 
 def test_fuzzy_scores_of_awkward_pairs(spark):

@@ -60,7 +60,7 @@ def test_variance_inflation_matches_least_squares(spark, data_dir):
 
 
 def test_variance_inflation_is_null_for_dependent_columns(spark, data_dir, tmp_path):
-    rows = [{**lead, "emi": lead["loan_amount"] and lead["loan_amount"] / 7} for lead in read_rows(data_dir, "loan_leads")]
+    rows = [{**row, "emi": row["loan_amount"] and row["loan_amount"] / 7} for row in read_rows(data_dir, "loan_leads")]
     assert frame_of(leads.lead_variance_inflation(spark, write_tables(tmp_path, loan_leads=rows))).vif.isna().all()
 
 
@@ -107,13 +107,15 @@ def test_joint_density_is_a_mean_of_product_kernels(spark, small_dir):
         values = table.loc[table.source_category == point.source_category, columns]
         widths = values.std() * len(values) ** (-1 / 6)
         distances = ((values - [point.loan_amount_at, point.interest_rate_at]) / widths) ** 2
-        assert point.density == pytest.approx(np.exp(-distances.sum(axis=1) / 2).mean() / (2 * math.pi * widths.prod()), rel=1e-9, abs=0)
+        expected = np.exp(-distances.sum(axis=1) / 2).mean() / (2 * math.pi * widths.prod())
+        assert point.density == pytest.approx(expected, rel=1e-9, abs=0)
 
 
 def test_holdout_splits_are_exact_fair_and_repeatable(spark, data_dir, tmp_path):
     result = leads.lead_holdout_splits(spark, data_dir)
     table = frame_of(result).merge(read_frame(data_dir, "loan_leads")).sort_values("lead_id")
-    assert table.approved.isin([0, 1]).all() and (table.exact_subset == "train").sum() == len(table) * 4 // 5
+    assert table.approved.isin([0, 1]).all()
+    assert (table.exact_subset == "train").sum() == len(table) * 4 // 5
     groups = [group for column in ("approved", "source_category") for _, group in table.groupby(column)]
     for group in [table, table[: len(table) // 2], *groups]:
         for split in (group.exact_subset, group.chance_subset):
@@ -126,8 +128,10 @@ def checked_predictions(job, spark, folder, out_dir, least_auc):
     table = read_frame(folder, "loan_leads")
     result = frame_of(job(spark, folder, out_dir)).merge(table, on="lead_id")
     labelled, valid = result.approved.isin([0, 1]), result[result.subset == "valid"]
-    assert len(result) == len(table) and result.probability.between(0, 1).all()
-    assert ((result.subset == "test") == ~labelled).all() and (result.subset == "train").sum() == labelled.sum() * 4 // 5
+    assert len(result) == len(table)
+    assert result.probability.between(0, 1).all()
+    assert ((result.subset == "test") == ~labelled).all()
+    assert (result.subset == "train").sum() == labelled.sum() * 4 // 5
     assert exported(out_dir, "validation").auc[0] == pytest.approx(auc(valid.approved, valid.probability))
     assert auc(valid.approved, valid.probability) >= least_auc
     assert set(exported(out_dir, "submission").lead_id) == set(result.lead_id[~labelled])
@@ -168,15 +172,18 @@ def test_balanced_cutoff_prediction(spark, large_dir, tmp_path):
     valid = result[result.subset == "valid"]
     positive, negative = (valid.probability[valid.approved == label].to_numpy() for label in (1, 0))
     cutoff = min(valid.probability.unique(), key=lambda t: (abs((positive >= t).mean() - (negative < t).mean()), -t))
-    assert set(result.cutoff) == {cutoff} and (result.predicted == (result.probability > cutoff)).all()
+    assert set(result.cutoff) == {cutoff}
+    assert (result.predicted == (result.probability > cutoff)).all()
     assert result.gender_code.equals(result.gender.map({"Male": 1, "Female": 2}))
     assert result.city_number.equals(result.city_code.str.removeprefix("CT").astype(float))
 
 
 def test_blend_beats_the_mean_by_far(spark, large_dir, tmp_path):
-    result = frame_of(leads.blended_rate_regression(spark, large_dir, tmp_path)).merge(read_frame(large_dir, "loan_leads"))
+    predictions = frame_of(leads.blended_rate_regression(spark, large_dir, tmp_path))
+    result = predictions.merge(read_frame(large_dir, "loan_leads"))
     models, valid = result[["rate_a", "rate_b", "rate_c"]], result[result.subset == "valid"]
-    assert np.allclose(result.blended, models.mean(axis=1)) and len(models.T.drop_duplicates()) == 3
+    assert np.allclose(result.blended, models.mean(axis=1))
+    assert len(models.T.drop_duplicates()) == 3
     assert ((valid.blended - valid.interest_rate) ** 2).mean() ** 0.5 < 0.6 * valid.interest_rate.std()
     submitted = exported(tmp_path, "submission").set_index("lead_id").interest_rate
     assert submitted.to_dict() == pytest.approx(result[result.subset == "test"].set_index("lead_id").blended.to_dict())
@@ -184,7 +191,8 @@ def test_blend_beats_the_mean_by_far(spark, large_dir, tmp_path):
 
 def test_grid_search_picks_the_lowest_error(spark, data_dir, tmp_path):
     result = frame_of(leads.rate_grid_search(spark, data_dir, tmp_path))
-    assert len(result) == 6 and np.allclose(result.mean_rmse, np.stack(result.fold_rmse).mean(axis=1))
+    assert len(result) == 6
+    assert np.allclose(result.mean_rmse, np.stack(result.fold_rmse).mean(axis=1))
     assert result.mean_rmse[result.is_best].tolist() == [result.mean_rmse.min()]
     assert result.mean_rmse.min() < 0.6 * read_frame(data_dir, "loan_leads").interest_rate.std()
     assert Workspace(spark, tmp_path).latest("model")
@@ -193,7 +201,8 @@ def test_grid_search_picks_the_lowest_error(spark, data_dir, tmp_path):
 def test_partial_dependence_falls_with_the_grade(spark, data_dir):
     rated = read_frame(data_dir, "loan_leads").dropna(subset="interest_rate")
     result = frame_of(leads.rate_partial_dependence(spark, data_dir)).sort_values("point")
-    assert len(result) == 30 and set(result.n) == {len(rated)}
+    assert len(result) == 30
+    assert set(result.n) == {len(rated)}
     for feature, curve in result.groupby("feature"):
         assert np.allclose(curve.grid_value, np.linspace(*rated[feature].quantile([0.05, 0.95]), 10))
     by_grade = result.mean_prediction[result.feature == "var1"].tolist()

@@ -44,18 +44,21 @@ def test_k_best_by_analysis_of_variance(spark, data_dir):
     for row in result.itertuples():
         values = table[row.feature].dropna()
         within = ((values - values.groupby(table[LABEL]).transform("mean")) ** 2).sum()
-        assert row.n == len(values) and math.isnan(row.f_score) == (within == 0)
+        assert row.n == len(values)
+        assert math.isnan(row.f_score) == (within == 0)
         if within:
             f_score = (((values - values.mean()) ** 2).sum() - within) / within * (row.n - 2)
             assert (row.f_score, row.p_value) == pytest.approx((f_score, f_tail(f_score, row.n - 2)), abs=1e-7)
-    assert result.place.tolist() == list(range(1, 19)) and result.selected.tolist() == [True] * 5 + [False] * 13
+    assert result.place.tolist() == list(range(1, 19))
+    assert result.selected.tolist() == [True] * 5 + [False] * 13
     assert result.f_score.fillna(-1).is_monotonic_decreasing
 
 
 def test_k_best_by_chi_squared(spark, data_dir):
     table = read_frame(data_dir, "machines").query(f"{LABEL} in (0, 1)")
     result = frame_of(machines.machine_chi_squared_features(spark, data_dir)).set_index("feature")
-    assert math.isnan(result.chi_squared["is_beta"]) and result.selected.sum() == 5
+    assert math.isnan(result.chi_squared["is_beta"])
+    assert result.selected.sum() == 5
     for feature in ("is_gamer", "av_products_installed", "core_count"):
         classes = table.groupby(LABEL)[feature].agg(["sum", "count"])
         expected = classes["count"] * table[feature].mean()
@@ -73,7 +76,8 @@ def test_pruned_table_lacks_the_useless_columns(spark, data_dir, tmp_path):
 def test_train_and_test_tables_share_their_features(spark, data_dir, tmp_path):
     flags = machines.machine_feature_table(spark, data_dir, tmp_path).first().n_flags
     train, test = (Workspace(spark, tmp_path).load(name) for name in ("train", "test"))
-    assert train.columns == [*test.columns, LABEL] and len(test.columns) == 1 + 12 + flags
+    assert train.columns == [*test.columns, LABEL]
+    assert len(test.columns) == 1 + 12 + flags
     assert train.count() + test.count() == len(read_rows(data_dir, "machines"))
     with pytest.raises(ValueError):
         check_same_features(train, test.drop("ram_mb"))
@@ -84,7 +88,8 @@ def test_folds_and_holdout_keep_class_shares(spark, data_dir, tmp_path):
     table = frame_of(result)
     for _, members in table.groupby(LABEL):
         sizes = np.bincount(members.fold, minlength=3)
-        assert (members.subset == "valid").sum() == (33 * len(members) + 50) // 100 and np.ptp(sizes) <= 1
+        assert (members.subset == "valid").sum() == (33 * len(members) + 50) // 100
+        assert np.ptp(sizes) <= 1
     assert len(table.groupby(["subset", "fold"])) == 6
     reordered = write_tables(tmp_path, machines=reversed(read_rows(data_dir, "machines")))
     assert_rows(machines.machine_stratified_folds(spark, reordered), rows_of(result))
@@ -93,7 +98,8 @@ def test_folds_and_holdout_keep_class_shares(spark, data_dir, tmp_path):
 def test_all_three_detection_models_learn(spark, large_dir, tmp_path):
     table = read_frame(large_dir, "machines")
     result = frame_of(machines.malware_detection_models(spark, large_dir, tmp_path)).merge(table[[KEY, LABEL]])
-    assert len(result) == 3 * len(table) and (result.groupby(KEY).subset.nunique() == 1).all()
+    assert len(result) == 3 * len(table)
+    assert (result.groupby(KEY).subset.nunique() == 1).all()
     reported = exported(tmp_path, "auc").set_index(["model", "subset"]).auc
     for model, valid in result[result.subset == "valid"].groupby("model"):
         assert reported[model, "valid"] == pytest.approx(auc(valid[LABEL], valid.probability))
@@ -109,12 +115,14 @@ def test_split_counts_skip_redundant_columns(spark, large_dir, tmp_path):
     matrix = numbers(read_frame(large_dir, "machines").dropna(subset=LABEL)).corr()
     assert set(result.index[result.rejected]) == set(matrix.columns[(np.triu(matrix.fillna(0), 1) > 0.9).any(axis=0)])
     assert result.n_splits[result.rejected].sum() == result.n_splits["is_beta"] == 0
-    assert result.n_splits[["av_products_installed", "ram_mb"]].min() > 0 and result.importance.sum() == pytest.approx(1)
+    assert result.n_splits[["av_products_installed", "ram_mb"]].min() > 0
+    assert result.importance.sum() == pytest.approx(1)
     assert exported(tmp_path, "importances").importance.is_monotonic_decreasing
 
 
 def test_cross_validation_reports_each_folds_accuracy(spark, large_dir):
     result = frame_of(machines.machine_cross_validation(spark, large_dir))
     accuracy = (result.predicted == result[LABEL]).groupby(result.fold).mean()
-    assert np.allclose(result.fold_accuracy, accuracy[result.fold]) and np.allclose(result.mean_accuracy, accuracy.mean())
+    assert np.allclose(result.fold_accuracy, accuracy[result.fold])
+    assert np.allclose(result.mean_accuracy, accuracy.mean())
     assert accuracy.mean() >= 0.59

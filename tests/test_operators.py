@@ -29,8 +29,8 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_enrich_equals_a_plain_join(spark, skewed, any_size, how):
     left = skewed.select("key", "value")
-    copies = [(0, "copy")] * 70 + [(2, str(number)) for number in range(45)] + [(4, "one"), (None, "null")] + [(99, "x")] * 30
-    right = small_table(spark, copies, "key bigint, name string").coalesce(1)
+    hot = [(0, "copy")] * 70 + [(2, str(number)) for number in range(45)] + [(99, "unmatched")] * 30
+    right = small_table(spark, [*hot, (4, "one"), (None, "null")], "key bigint, name string").coalesce(1)
     assert_rows(enrich(left, right, ["key"], how), rows_of(left.join(right, "key", how)))
 
 
@@ -41,7 +41,8 @@ def test_tiles_of_a_hot_key_stay_small(skewed):
 
 def test_prior_pairs_are_found_once_each(skewed, any_size):
     records = rows_of(skewed)
-    expected = [(a, b) for a, key, late in records for b, other, early in records if key is not None and key == other and early < late]
+    keyed = [record for record in records if record[1] is not None]
+    expected = [(a, b) for a, key, late in keyed for b, other, early in keyed if key == other and early < late]
     assert_rows(prior_pairs(skewed, ["key"], "value").select("id", "other_id"), expected)
 
 
@@ -84,7 +85,8 @@ def test_closest_terms_are_exact_across_tiles(spark, monkeypatch):
     words = sorted({"".join(generator.choices("aaab!\N{GRINNING FACE}", k=length)) for length in lengths})
     terms = small_table(spark, [("g", word, 0.6) for word in words], "kind string, term string, cutoff double")
     found = matching.closest_terms(terms, terms.selectExpr("kind", "term AS candidate"), "kind", 3, allow_equal=False)
-    assert_rows(found, [("g", word, *match) for word in words for match in plain.closest(word, set(words) - {word}, 0.6, 3)])
+    expected = [("g", word, *match) for word in words for match in plain.closest(word, set(words) - {word}, 0.6, 3)]
+    assert_rows(found, expected)
 
 
 def test_quartile_estimates_have_nearly_the_right_rank(spark):
@@ -111,7 +113,8 @@ def test_classification_report_gives_zero_for_empty_divisors(spark):
 def test_log_loss_is_clipped(spark):
     scored = small_table(spark, [("a", 0.5), ("a", 0.5), ("b", 0.0)], "label string, p double")
     overall = (2 * np.log(2) + np.log(1e15)) / 3
-    assert_rows(log_loss_by_class(scored, "p", "label"), [("a", 2, np.log(2), overall), ("b", 1, np.log(1e15), overall)])
+    expected = [("a", 2, np.log(2), overall), ("b", 1, np.log(1e15), overall)]
+    assert_rows(log_loss_by_class(scored, "p", "label"), expected)
 
 
 def test_blend_uses_the_predictions_that_a_key_has(spark):
@@ -148,7 +151,8 @@ def test_later_trials_follow_earlier_scores():
     rising = [trial for trial, _ in adaptive_search(space, lambda trial: trial["rate"], 30)]
     falling = [trial for trial, _ in adaptive_search(space, lambda trial: -trial["rate"], 30)]
     assert len({tuple(trial.values()) for trial in rising}) == 30
-    assert np.median([t["rate"] for t in rising]) > 0.3 and np.median([t["rate"] for t in falling]) < 0.05
+    assert np.median([t["rate"] for t in rising]) > 0.3
+    assert np.median([t["rate"] for t in falling]) < 0.05
 
 
 def test_collecting_too_much_fails_and_never_truncates(spark):

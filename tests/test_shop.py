@@ -1,5 +1,6 @@
 import re
 from collections import defaultdict
+from itertools import groupby
 from xml.etree import ElementTree
 
 import numpy as np
@@ -85,6 +86,11 @@ class PlainSearch:
             similarity = plain.ratio(self.queries[key], self.products[product]["search_text"].lower())
             yield key, product, tier, similarity + 10 * len(met & {"l2_category", "custom_label_2"})
 
+    def best(self, count):
+        ordered = sorted(self.scored(), key=lambda match: (match[0], match[2] != "strict", -match[3], match[1]))
+        for key, matches in groupby(ordered, key=lambda match: match[0]):
+            yield from ((key, place, *match[1:]) for place, match in zip(range(1, count + 1), matches))
+
 
 def test_feed_lines_become_flat_rows(spark, data_dir, tmp_path):
     expected = [row.values() for row in feed_rows(data_dir)]
@@ -99,7 +105,8 @@ def test_catalog_is_the_same_however_the_feed_is_delivered(spark, data_dir, tmp_
 
     lines = read_rows(data_dir, "source_lines")
     for number, delivery in enumerate([lines[1::2], lines[::2], lines[1::2]]):
-        merged = shop.product_catalog(spark, write_tables(tmp_path / str(number), source_lines=delivery), tmp_path / "out")
+        folder = write_tables(tmp_path / str(number), source_lines=delivery)
+        merged = shop.product_catalog(spark, folder, tmp_path / "out")
     assert_rows(merged, expected)
 
 
@@ -168,17 +175,22 @@ def test_clusters_are_compact_and_follow_categories(spark, large_dir):
     vectors, clusters = np.stack(result.vector), np.sort(result.cluster.unique())
     means = np.stack([vectors[result.cluster == cluster].mean(axis=0) for cluster in clusters])
     nearest = clusters[np.linalg.norm(vectors[:, None] - means, axis=2).argmin(axis=1)]
-    assert sorted(result.id) == sorted(products) and vectors.shape[1] == 40
-    assert 20 <= len(clusters) <= 30 and (nearest == result.cluster).mean() >= 0.9
+    assert sorted(result.id) == sorted(products)
+    assert vectors.shape[1] == 40
+    assert 20 <= len(clusters) <= 30
+    assert (nearest == result.cluster).mean() >= 0.9
     assert category_lift(result, "cluster", products) > 1.5
 
 
 def test_topics_follow_categories(spark, large_dir):
     result, products = frame_of(shop.product_topics(spark, large_dir)), catalog(large_dir)
     weights = np.stack(result.weights)
-    assert weights.shape == (len(products), 50) and (weights >= 0).all()
-    assert weights.sum(axis=1) == pytest.approx(1) and (weights.argmax(axis=1) == result.topic).all()
-    assert result.topic.nunique() >= 5 and category_lift(result, "topic", products) > 1.5
+    assert weights.shape == (len(products), 50)
+    assert (weights >= 0).all()
+    assert weights.sum(axis=1) == pytest.approx(1)
+    assert (weights.argmax(axis=1) == result.topic).all()
+    assert result.topic.nunique() >= 5
+    assert category_lift(result, "topic", products) > 1.5
 
 
 def test_a_catalog_without_words_still_gets_clusters_and_topics(spark, tmp_path):

@@ -11,7 +11,8 @@ from tests.support import assert_rows
 
 @pytest.mark.parametrize("sep", [",", "\t"])
 def test_csv_round_trip_is_exact(spark, tmp_path, sep):
-    values = [None, "", " ", " padded ", '"', '""', 'a,"b"\t', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#x", "null", "\n"]
+    line_breaks = ["a\nb", "a\r\nb", "a\rb", "\n"]
+    values = [None, "", " ", " padded ", '"', '""', 'a,"b"\t', "\\", '\\"', "#x", "null", *line_breaks]
     rows = [(a, b) for a in values for b in values]
     write_csv(small_table(spark, rows, "a string, b string"), str(tmp_path / "out"), sep)
     assert_rows(read_csv(spark, str(tmp_path / "out"), "a string, b string", sep, multiline=True), rows)
@@ -32,7 +33,8 @@ def test_an_unfinished_version_is_neither_read_nor_touched(spark, tmp_path):
     assert_rows(workspace.keep("stage", lambda: spark.range(5)), [(0,)])
     workspace.save("stage", workspace.load("stage").union(spark.range(1)))
     assert_rows(workspace.load("stage"), [(0,), (0,)])
-    assert leftover.exists() and workspace.latest("stage").endswith("v000003")
+    assert leftover.exists()
+    assert workspace.latest("stage").endswith("v000003")
 
 
 def test_a_cluster_must_name_a_shared_folder():

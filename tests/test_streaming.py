@@ -1,6 +1,5 @@
 """Each stream is stopped, loses the record of its last batch as in a crash, and is run again."""
 
-from collections import defaultdict
 from datetime import date
 from pathlib import Path
 
@@ -31,7 +30,8 @@ def test_daily_figures_count_late_and_repeated_rows(spark, tmp_path):
     result = run_with_a_crash(
         lambda **paths: streaming.update_daily_figures(spark, **paths), rows, SCHEMAS["forum_comments"], tmp_path
     )
-    assert_rows(result, [(date(1970, 1, 10), 3, 1, 7, 3.0), (date(1970, 1, 1), 1, None, None, None), (None, 2, 4, 4, 4.0)])
+    days = [(date(1970, 1, 10), 3, 1, 7, 3.0), (date(1970, 1, 1), 1, None, None, None), (None, 2, 4, 4, 4.0)]
+    assert_rows(result, days)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
@@ -40,7 +40,10 @@ def test_dump_lines_are_appended_once(spark, small_dir, tmp_path):
     good = '{"author": "a,b", "body": "not,splendid", "link_id": "l", "score": "3", "created_utc": 86400}'
     rows = [{"line_id": number, "raw_line": line} for number, line in enumerate([good, good, "", good, good[:-1]])]
     result = run_with_a_crash(
-        lambda **paths: streaming.ingest_arriving_dumps(spark, data_dir=small_dir, **paths), rows, LINES_SCHEMA, tmp_path
+        lambda **paths: streaming.ingest_arriving_dumps(spark, data_dir=small_dir, **paths),
+        rows,
+        LINES_SCHEMA,
+        tmp_path,
     )
     assert_rows(result, [(number, "ab", "l", 3, date(1970, 1, 2), -0.45, 0.5) for number in (0, 1, 3)])
     rejected = read_appended(Workspace(spark, tmp_path / "out"), "rejected", LINES_SCHEMA)
@@ -48,21 +51,13 @@ def test_dump_lines_are_appended_once(spark, small_dir, tmp_path):
 
 
 def test_each_phrase_is_answered_once(spark, small_dir, tmp_path):
-    candidates = defaultdict(list)
-    for phrase, product, tier, score in PlainSearch(spark, small_dir).scored():
-        candidates[phrase].append((product, tier, score))
-    expected = [
-        (phrase, place, *match)
-        for phrase, matches in candidates.items()
-        for place, match in enumerate(sorted(matches, key=lambda m: (m[1] != "strict", -m[2], m[0]))[:5], start=1)
-    ]
     result = run_with_a_crash(
         lambda **paths: streaming.answer_arriving_phrases(spark, data_dir=small_dir, **paths),
         read_rows(small_dir, "search_phrases"),
         SCHEMAS["search_phrases"],
         tmp_path,
     )
-    assert_rows(result, expected)
+    assert_rows(result, PlainSearch(spark, small_dir).best(5))
 
 
 def test_a_loaded_model_scores_as_it_did_before_saving(spark, data_dir, tmp_path):

@@ -14,17 +14,19 @@ def corpus(folder, name):
     return read_frame(folder, "labelled_texts").query(f"corpus == '{name}'").set_index("text_id")
 
 
-def test_pooled_vectors_ignore_unknown_words(spark, data_dir, tmp_path, any_size):
-    lexicon, expected = read_rows(data_dir, "lexicon"), []
-    vectors = plain.lexicon_vectors(lexicon)
-    for text in read_rows(data_dir, "labelled_texts"):
+def pooled_vectors(folder):
+    vectors = plain.lexicon_vectors(read_rows(folder, "lexicon"))
+    for text in read_rows(folder, "labelled_texts"):
         known = [vectors[word] for word in plain.words(text["body"]) if word in vectors]
         total = sum(known, np.zeros(40))
         mean, unit = total / (len(known) or 1), total / (np.linalg.norm(total) or 1)
-        expected.append((text["text_id"], len(known), mean.tolist(), unit.tolist()))
-    lines = "\n".join(f"{entry['word']} {entry['vector_text'] or ''}" for entry in lexicon)
+        yield text["text_id"], len(known), mean.tolist(), unit.tolist()
+
+
+def test_pooled_vectors_ignore_unknown_words(spark, data_dir, tmp_path, any_size):
+    lines = "\n".join(f"{entry['word']} {entry['vector_text'] or ''}" for entry in read_rows(data_dir, "lexicon"))
     (tmp_path / "vectors.txt").write_text(lines, encoding="utf-8")
-    assert_rows(texts.pool_text_vectors(spark, data_dir, str(tmp_path / "vectors.txt")), expected)
+    assert_rows(texts.pool_text_vectors(spark, data_dir, str(tmp_path / "vectors.txt")), pooled_vectors(data_dir))
 
 
 @pytest.mark.parametrize("direct_width", [embeddings.MAX_DIRECT_WIDTH, 200])
@@ -45,11 +47,13 @@ def test_every_word_gets_a_vector(spark, small_dir):
     counts = Counter(word for text in read_rows(small_dir, "labelled_texts") for word in plain.words(text["body"]))
     result = frame_of(texts.text_word_vectors(spark, small_dir))
     assert sorted(zip(result.word, result.n)) == sorted(counts.items())
-    assert np.stack(result.vector).shape[1] == 40 and np.allclose(np.linalg.norm(np.stack(result.vector), axis=1), 1)
+    assert np.stack(result.vector).shape[1] == 40
+    assert np.allclose(np.linalg.norm(np.stack(result.vector), axis=1), 1)
 
 
 def test_words_used_alike_end_up_close(spark, large_dir):
-    result = frame_of(texts.text_word_vectors(spark, large_dir)).query("n >= 100").merge(read_frame(large_dir, "lexicon"))
+    frequent = frame_of(texts.text_word_vectors(spark, large_dir)).query("n >= 100")
+    result = frequent.merge(read_frame(large_dir, "lexicon"))
     side = np.array([("positive" in lists) - ("negative" in lists) for lists in map(list, result.word_lists)])
     cosines, agreement = np.stack(result.vector) @ np.stack(result.vector).T, np.triu(np.outer(side, side), 1)
     assert cosines[agreement == 1].mean() > cosines[agreement == -1].mean()
@@ -59,7 +63,9 @@ def author_probabilities(job, spark, folder, out_dir):
     """The validation passages' probabilities by author, and their true authors."""
     passages, result = corpus(folder, "passage"), frame_of(job(spark, folder, out_dir))
     table = result.pivot(index=["subset", "text_id"], columns="author", values="probability")
-    assert table.shape == (len(passages), 3) and np.allclose(table.sum(axis=1), 1) and (table >= 0).all(axis=None)
+    assert table.shape == (len(passages), 3)
+    assert np.allclose(table.sum(axis=1), 1)
+    assert (table >= 0).all(axis=None)
     assert exported(out_dir, "submission").shape == (passages.author.isna().sum(), 4)
     valid = table.loc["valid"]
     truth = passages.author[valid.index]
@@ -71,7 +77,8 @@ def author_probabilities(job, spark, folder, out_dir):
 def test_boosted_author_identification(spark, large_dir, tmp_path):
     valid, _, loss = author_probabilities(texts.author_identification, spark, large_dir, tmp_path)
     known = corpus(large_dir, "passage").author.count()
-    assert loss < 0.95 and len(valid) == known - known * 4 // 5
+    assert loss < 0.95
+    assert len(valid) == known - known * 4 // 5
 
 
 def test_dense_network_identifies_authors(spark, large_dir, tmp_path):
@@ -89,8 +96,10 @@ def test_tweet_sentiment_prediction(spark, large_dir, tmp_path):
     tweets = corpus(large_dir, "tweet")
     result = frame_of(texts.tweet_sentiment_prediction(spark, large_dir, tmp_path)).join(tweets, on="text_id")
     valid = result[result.subset == "valid"]
-    assert len(result) == len(tweets) and auc(valid.sentiment_label, valid.probability) >= 0.7
-    assert result.cutoff[0] in set(valid.probability) and (result.predicted == (result.probability >= result.cutoff)).all()
+    assert len(result) == len(tweets)
+    assert auc(valid.sentiment_label, valid.probability) >= 0.7
+    assert result.cutoff[0] in set(valid.probability)
+    assert (result.predicted == (result.probability >= result.cutoff)).all()
     wrong = result[(result.subset != "test") & (result.predicted != result.sentiment_label)]
     assert set(exported(tmp_path, "misclassified", lineterminator="\n").text_id) == set(wrong.text_id)
 
@@ -98,7 +107,8 @@ def test_tweet_sentiment_prediction(spark, large_dir, tmp_path):
 def test_adaptive_search_beats_the_commoner_label(spark, large_dir, tmp_path):
     result = frame_of(texts.tweet_adaptive_search(spark, large_dir, tmp_path)).sort_values("trial")
     labels = corpus(large_dir, "tweet").sentiment_label
-    assert result.trial.tolist() == list(range(1, 7)) and len(list((tmp_path / "trials").iterdir())) == 6
+    assert result.trial.tolist() == list(range(1, 7))
+    assert len(list((tmp_path / "trials").iterdir())) == 6
     assert result.best_so_far.equals(result.mean_accuracy.cummax())
     assert result.index[result.is_best].tolist() == [result.mean_accuracy.idxmax()]
     assert result.mean_accuracy.max() > labels.value_counts(normalize=True).max()
@@ -113,7 +123,8 @@ def test_toxicity_from_quoted_multiline_csv(spark, large_dir, tmp_path):
     table = texts.predict_toxicity(spark, str(tmp_path / "train.csv"), str(tmp_path / "test.csv"), tmp_path / "out")
     result = frame_of(table).set_index("text_id")
     valid = result[result.subset == "valid"]
-    assert sorted(result.index) == sorted(talk.index) and len(valid) == -(-len(train) // 10)
+    assert sorted(result.index) == sorted(talk.index)
+    assert len(valid) == -(-len(train) // 10)
     assert set(result.threat) == {0.0}
     scores = [auc(train[label][valid.index], valid[label]) for label in TOXICITY_LABELS if label != "threat"]
     assert np.mean(scores) >= 0.8

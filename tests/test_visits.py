@@ -34,7 +34,8 @@ def test_flattening_keeps_every_value_as_written(spark, data_dir, tmp_path):
 
     wide = frame_of(Workspace(spark, tmp_path).load("flat_visits"))
     fields = wide.drop(columns=[column for column in table[0] if column not in JSON_COLUMNS])
-    assert len(wide) == len(table) and not set(JSON_COLUMNS) & set(wide.columns)
+    assert len(wide) == len(table)
+    assert not set(JSON_COLUMNS) & set(wide.columns)
     assert fields.notna().sum().sum() == len(expected)
 
 
@@ -63,7 +64,7 @@ def test_routes_count_absence_as_a_level(spark, data_dir):
     ("given", "groups"),
     [
         (("Chrome", "Google Ad", "mail.google.example"), ("chrome", "google", "google")),
-        (("Chrome Beta", "Placememnt ad", "Finance.yahoo.example"), ("mobile browser", "placement", "finance.yahoo.example")),
+        (("Chrome Beta", "Placememnt ad", "Finance.mail"), ("mobile browser", "placement", "finance.mail")),
         (("(not set)", "Banana ad", "webmail.example"), ("(not set)", "banana ad", "mail")),
         (("Lynx", "Sale", "blog.example"), ("others", "others", "others")),
     ],
@@ -82,7 +83,8 @@ def test_crosses_are_null_if_either_side_is(spark, data_dir):
     expected = []
     for visit in read_rows(data_dir, "visits"):
         field = {name: value for column in JSON_COLUMNS for name, value in flat(visit, column).items()}.get
-        browser, ad = grouped(field("device_browser"), BROWSER_RULES), grouped(field("traffic_source_adContent"), AD_RULES)
+        browser = grouped(field("device_browser"), BROWSER_RULES)
+        ad = grouped(field("traffic_source_adContent"), AD_RULES)
         source, country = grouped(field("traffic_source_source"), SOURCE_RULES), field("geo_network_country")
         category, system = field("device_deviceCategory"), field("device_operatingSystem")
         channel, seconds = visit["channel_grouping"], visit["visit_start_time"]
@@ -103,7 +105,8 @@ def test_crosses_are_null_if_either_side_is(spark, data_dir):
 def test_revenue_prediction_ranks_held_out_visitors(spark, large_dir, tmp_path):
     result = frame_of(visits.visitor_revenue_prediction(spark, large_dir, tmp_path))
     table = read_rows(large_dir, "visits")
-    revenues = [plain.number(flat(v, "totals").get("totals_transactionRevenue")) for v in table if v["dataset"] == "train"]
+    totals = [flat(visit, "totals") for visit in table if visit["dataset"] == "train"]
+    revenues = [plain.number(cell.get("totals_transactionRevenue")) for cell in totals]
     paying = sum(revenue is not None for revenue in revenues)
 
     valid, test = result[result.subset == "valid"], result[result.subset == "test"]
