@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,9 @@ DEFAULT_HOT_KEY_ROWS = 5_000
 MAX_STRIPE_ROWS = 1_000_000
 STRIPES_PER_TASK = 8
 TILE = ("_left_stripe", "_right_stripe")
-PAIR_TILE_ROWS = 16
-PAIRS_PER_TASK = 50_000
+MIN_PAIR_TILE_ROWS = 16
+PAIR_TILES_PER_TASK = 16
+PAIRS_PER_TASK = 100_000
 MAX_PAIR_TASKS = 200_000
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
@@ -144,8 +146,9 @@ def prior_pairs(records: DataFrame, group: Sequence[str], time: str) -> DataFram
     pairs = records.groupBy(*group).count().agg(F.sum(size * size / 2)).collect()[0][0] or 0
     cores = records.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, min(int(pairs / PAIRS_PER_TASK), MAX_PAIR_TASKS))
+    tile_rows = max(MIN_PAIR_TILE_ROWS, math.isqrt(int(2 * pairs / (tasks * PAIR_TILES_PER_TASK))))
 
     on = [*group, *TILE]
-    later, earlier = (side.repartition(tasks, *on) for side in tile(records, records, group, PAIR_TILE_ROWS))
+    later, earlier = (side.repartition(tasks, *on) for side in tile(records, records, group, tile_rows))
     paired = later.join(as_other(earlier, keep=on).hint("merge"), on)
     return paired.where(named(f"other_{time}") < named(time)).drop(*TILE)

@@ -3,18 +3,23 @@
 Embeddings, sentiment, word lists and tag counts are all this one operation with different tables.
 """
 
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.functions.columns import ColumnOrName, named
-from siftwork.functions.lists import divided, zeros
+from siftwork.functions.lists import divided
 from siftwork.operators.joins import salted_join
-from siftwork.sizing import fits_broadcast
+from siftwork.sizing import broadcast_limit, fits_broadcast, row_bytes
 from siftwork.sources.workspace import checkpoint
 
+SUMS = ("total", "weighted")
+
 
 def _as_lists(matrix: np.ndarray) -> pa.Array:
     rows, size = matrix.shape
@@ -33,57 +38,85 @@ def _pool_batch(vocabulary: pa.Array, dimensions: np.ndarray, words: pa.Array, *
     ]
     counts = pa.array(np.bincount(row, minlength=len(words)), pa.int32())
     fields = [counts, *(_as_lists(matrix.astype(float)) for matrix in sums)]
-    return pa.StructArray.from_arrays(fields, ["n", "total", "weighted"][: len(fields)])
+    return pa.StructArray.from_arrays(fields, ["n", *SUMS[: len(sums)]])
+
+
+def _pooled_in_task(shared: Broadcast, arrays: list[Column]) -> Column:
+    @F.arrow_udf(", ".join(["n int", *(f"{name} array<double>" for name in SUMS[: len(arrays)])]))
+    def pool_words(*batches: pa.Array) -> pa.Array:
+        return _pool_batch(*shared.value, *batches)
+
+    return pool_words(*arrays)
 
 
 class VectorTable:
     """A table of unique `word`s, each with a `vector` of `size` doubles.
 
-    If it is measured to fit the broadcast limit, tasks pool their own rows in Arrow batches and no text
-    is exploded or shuffled. A larger table is joined to the exploded words, with frequent words salted.
+    If it is measured to fit the broadcast limit, tasks pool their own rows in Arrow batches and no text is
+    exploded or shuffled. Of a larger table, the most frequent words are still pooled that way. They make
+    up most of any text, and only the occurrences of the others go through a join.
     """
 
     def __init__(self, table: DataFrame, size: int):
         self.size = size
         self.table = checkpoint(table.select("word", F.col("vector").cast("array<double>")))
-        self._shared = None
-        if fits_broadcast(self.table):
-            local = self.table.toArrow()
-            dimensions = local["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size).T.copy()
-            self._shared = table.sparkSession.sparkContext.broadcast((local["word"].combine_chunks(), dimensions))
-
-    def pool(
-        self, rows: DataFrame, words: ColumnOrName, into: str, weights: ColumnOrName | None = None
-    ) -> DataFrame:
+        self._whole = self._broadcast(self.table) if fits_broadcast(self.table) else None
+
+    def pool(self, rows: DataFrame, words: ColumnOrName, into: str, weights: ColumnOrName | None = None) -> DataFrame:
         """Add a struct of `n`, the occurrences of known words, and `total`, the sum of their vectors.
 
         With `weights`, an array of doubles parallel to `words`, it also holds the `weighted` sum.
         """
         arrays = [named(words), *([] if weights is None else [named(weights)])]
-        if self._shared is None:
-            return self._pool_by_join(rows, arrays, into)
-        shared = self._shared
-
-        @F.arrow_udf("n int, total array<double>" + ", weighted array<double>" * (weights is not None))
-        def pool_words(*batches: pa.Array) -> pa.Array:
-            return _pool_batch(*shared.value, *batches)
-
-        return rows.withColumn(into, pool_words(*arrays))
+        if self._whole is None:
+            return self._pool_in_two_parts(rows, arrays, into)
+        return rows.withColumn(into, _pooled_in_task(self._whole, arrays))
 
     def mean(self, rows: DataFrame, words: ColumnOrName, into: str) -> DataFrame:
         """Add the mean vector of the known words; zeros without any."""
         pooled = named(into)
         return self.pool(rows, words, into).withColumn(into, divided(pooled["total"], pooled["n"]))
 
-    def _pool_by_join(self, rows: DataFrame, arrays: list[Column], into: str) -> DataFrame:
+    def _broadcast(self, part: DataFrame) -> Broadcast:
+        local = part.toArrow()
+        dimensions = local["vector"].combine_chunks().flatten().to_numpy().reshape(-1, self.size).T.copy()
+        return part.sparkSession.sparkContext.broadcast((local["word"].combine_chunks(), dimensions))
+
+    def _frequent_part(self, occurrences: DataFrame) -> DataFrame:
+        """The entries of the most frequent words, taken in doubling bands of frequency while they fit the limit."""
+        bands = occurrences.groupBy("word").agg(F.floor(F.log2(F.count("*"))).alias("band"))
+        banded = checkpoint(self.table.join(bands, "word"))
+        sizes = sorted(banded.groupBy("band").agg(F.sum(row_bytes(self.table))).collect(), reverse=True)
+        limit = broadcast_limit(banded.sparkSession)
+        fitting = [band for (band, _), used in zip(sizes, accumulate(size for _, size in sizes)) if used <= limit]
+        return banded.where(F.col("band").isin(fitting)).drop("band")
+
+    def _pool_in_two_parts(self, rows: DataFrame, arrays: list[Column], into: str) -> DataFrame:
         numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
         zipped = F.arrays_zip(*[array.alias(name) for array, name in zip(arrays, ("word", "weight"))])
-        hits = salted_join(numbered.select("_row", F.inline(zipped)), self.table, ["word"], "inner")
-        factors = dict(zip(("total", "weighted"), ("1", "weight")[: len(arrays)]))
+        occurrences = numbered.select("_row", F.inline(zipped))
+        frequent = self._frequent_part(occurrences)
+
+        factors = dict(zip(SUMS[: len(arrays)], ("1", "weight")))
         sums = [
             F.array(*[F.expr(f"sum({factor} * vector[{index}])") for index in range(self.size)]).alias(name)
             for name, factor in factors.items()
         ]
-        pooled = hits.groupBy("_row").agg(F.struct(F.count("*").cast("int").alias("n"), *sums).alias(into))
-        nothing = F.struct(F.lit(0).alias("n"), *[zeros(self.size).alias(name) for name in factors])
-        return numbered.join(pooled, "_row", "left").withColumn(into, F.coalesce(into, nothing)).drop("_row")
+        others = occurrences.join(F.broadcast(frequent.select("word")), "word", "left_anti")
+        rare = (
+            salted_join(others, self.table, ["word"], "inner")
+            .groupBy("_row")
+            .agg(F.struct(F.count("*").cast("int").alias("n"), *sums).alias("_rare"))
+        )
+
+        first, second = named(into), F.col("_rare")
+        added = F.struct(
+            (first["n"] + second["n"]).alias("n"),
+            *[F.zip_with(first[name], second[name], lambda x, y: x + y).alias(name) for name in factors],
+        )
+        return (
+            numbered.join(rare, "_row", "left")
+            .withColumn(into, _pooled_in_task(self._broadcast(frequent), arrays))
+            .withColumn(into, F.when(second.isNull(), first).otherwise(added))
+            .drop("_row", "_rare")
+        )

@@ -1,6 +1,7 @@
 """How authors lay out their comments. Also the worked example of plugging pandas code into a job."""
 
-import textwrap
+import re
+from unicodedata import east_asian_width
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from siftwork.sizing import spread
 from siftwork.sources.tables import read_table
 
 SCREEN_WIDTH = 80
+NON_ASCII = re.compile(r"[^\x00-\x7f]")
 
 
 def _paragraphs(comments: pd.DataFrame) -> pd.DataFrame:
@@ -17,9 +19,13 @@ def _paragraphs(comments: pd.DataFrame) -> pd.DataFrame:
     return split[["author", "paragraph"]].explode("paragraph")
 
 
+def _display_width(text: str) -> int:
+    """East Asian characters and emoji take two cells; Spark has no function for that."""
+    return len(text) + sum(east_asian_width(character) in "WF" for character in NON_ASCII.findall(text))
+
+
 def _wrapped_lines(paragraphs: pd.Series) -> pd.Series:
-    wrapper = textwrap.TextWrapper(SCREEN_WIDTH, break_on_hyphens=False)
-    return paragraphs.fillna("").map(wrapper.wrap).map(len)
+    return (paragraphs.fillna("").map(_display_width) + SCREEN_WIDTH - 1) // SCREEN_WIDTH
 
 
 def author_screen_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,10 @@ def visit_category_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     browser, category, system, source = "browser_group", "deviceCategory", "operatingSystem", "source_group"
     source_country = cross(source, "country")
+
+    def crosses_of(place: Column) -> Column:
+        return F.array(*[cross(place, other) for other in (browser, category, system, source)])
+
     derived = {
         **start_parts(),
         "source_country": source_country,
@@ -88,7 +92,7 @@ def visit_category_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
         "os_channel": cross(system, "channel_grouping"),
         "ad_source_country": cross("ad_group", source_country),
         "medium_source_country": cross("medium", source_country),
-        "grid": F.array(*[cross(place, other) for place in PLACES for other in (browser, category, system, source)]),
+        "grid": F.flatten(F.transform(F.array(*PLACES), crosses_of)),
     }
     visits = _grouped_visits(spark, data_dir, keys)
     return visits.select("row_id", *[value.alias(name) for name, value in derived.items()])

@@ -35,16 +35,23 @@ def _payload_bytes(field: StructField) -> Column | None:
     return F.octet_length(value.cast("string"))
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """The approximate size of each row in memory."""
+    payloads = [F.coalesce(size, F.lit(0)) for size in map(_payload_bytes, table.schema) if size is not None]
+    return sum(payloads, F.lit(ROW_OVERHEAD_BYTES + WORD_BYTES * len(table.columns)).cast("long"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(table: DataFrame, growth: int = 1) -> bool:
     """Measure `table` with one aggregation and compare it with the session's broadcast limit.
 
     `growth` is how many times larger the structure is that executors will build from it.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    payloads = [size for size in map(_payload_bytes, table.schema) if size is not None]
-    rows, *payload = table.agg(F.count("*"), *map(F.sum, payloads)).collect()[0]
-    fixed = rows * (ROW_OVERHEAD_BYTES + WORD_BYTES * len(table.columns))
-    return growth * (fixed + sum(size or 0 for size in payload)) <= limit
+    measured = table.agg(F.sum(row_bytes(table))).collect()[0][0] or 0
+    return growth * measured <= broadcast_limit(table.sparkSession)
 
 
 def collect_bounded(table: DataFrame, limit: int, what: str) -> list[Row]:

@@ -3,12 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from siftwork.operators.joins import HOT_KEY_ROWS_SETTING
 from siftwork.session import build_session
-from siftwork.sizing import BROADCAST_LIMIT_SETTING
 from siftwork.sources.tables import SCHEMAS
 from tests.odd_rows import ODD_ROWS
-from tests.support import read_rows, settings, write_tables
+from tests.support import SIZES, read_rows, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +15,9 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -53,14 +53,8 @@ def large_dir(data_root):
     return str(data_root / "sf0.1")
 
 
-@pytest.fixture(params=["small tables", "large tables"])
+@pytest.fixture(params=SIZES)
 def any_size(request, spark):
-    """Run a test as it is, and again as if no table could be broadcast and many keys were hot."""
-    as_if_large = {
-        BROADCAST_LIMIT_SETTING: "0",
-        HOT_KEY_ROWS_SETTING: "20",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, as_if_large if request.param == "large tables" else {}):
+    """Run a test as it is, and again as if its tables were large."""
+    with settings(spark, SIZES[request.param]):
         yield

@@ -2,6 +2,7 @@
 
 import inspect
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -10,8 +11,21 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from siftwork.operators.joins import HOT_KEY_ROWS_SETTING
+from siftwork.sizing import BROADCAST_LIMIT_SETTING
 from siftwork.sources.tables import SCHEMAS
 
+# Session settings under which small tables take the paths of large ones: no broadcasts, and many hot keys.
+SIZES = {
+    "small tables": {},
+    "large tables": {
+        BROADCAST_LIMIT_SETTING: "0",
+        HOT_KEY_ROWS_SETTING: "20",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    },
+}
+
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -57,8 +71,18 @@ def exported(out_dir, name, **options):
     return pd.concat([part for part in parts if len(part)] or parts[:1], ignore_index=True)
 
 
+def run_together(spark, jobs, data_dir):
+    """Run many short jobs at once to save time; each future holds a job's Arrow table or its error."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), job) for name, job in jobs.items()}
+
+
+def _as_arrow(table):
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
 def rows_of(table):
-    return [tuple(row.values()) for row in table.toArrow().to_pylist()]
+    return [tuple(row.values()) for row in _as_arrow(table).to_pylist()]
 
 
 def frame_of(table):
@@ -97,9 +121,9 @@ def assert_matches_sql(table, sql, data_dir):
     with duckdb.connect() as database:
         for file in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(file)).create_view(file.stem)
-        expected = database.sql(sql)
-        assert table.columns == expected.columns
-        assert_rows(table, expected.fetchall())
+        result, expected = _as_arrow(table), database.sql(sql)
+        assert result.column_names == expected.columns
+        assert_rows(result, expected.fetchall())
 
 
 @contextmanager

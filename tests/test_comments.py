@@ -1,7 +1,8 @@
+import math
 import re
-import textwrap
 from collections import Counter
 from pathlib import Path
+from unicodedata import east_asian_width
 
 import pytest
 
@@ -90,5 +91,6 @@ def test_user_functions_compose(spark, data_dir):
     expected = Counter()
     for comment in read_rows(data_dir, "forum_comments"):
         paragraphs = (comment["body"] or "").splitlines()
-        expected[comment["author"]] += sum(len(textwrap.wrap(p, 80, break_on_hyphens=False)) for p in paragraphs)
+        widths = [sum(2 if east_asian_width(c) in ("W", "F") else 1 for c in paragraph) for paragraph in paragraphs]
+        expected[comment["author"]] += sum(math.ceil(width / 80) for width in widths)
     assert_rows(comments.author_screen_lines(spark, data_dir), expected.items())

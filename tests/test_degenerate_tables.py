@@ -6,7 +6,7 @@ import pytest
 
 from siftwork.cli import jobs
 from tests.odd_rows import ODD_ROWS
-from tests.support import frame_of, sql_file, write_tables
+from tests.support import run_together, sql_file, write_tables
 
 
 def needs_only_tables(job):
@@ -18,13 +18,13 @@ JOBS = {name: job for name, job in jobs().items() if needs_only_tables(job) and
 
 
 @pytest.fixture(scope="module", params=["no rows", "odd rows"])
-def degenerate_dir(request, tmp_path_factory):
+def results(request, spark, tmp_path_factory):
     tables = ODD_ROWS if request.param == "odd rows" else dict.fromkeys(ODD_ROWS, [])
-    return write_tables(tmp_path_factory.mktemp("degenerate"), **tables)
+    return run_together(spark, JOBS, write_tables(tmp_path_factory.mktemp("degenerate"), **tables))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_finishes(spark, degenerate_dir, name):
-    result = frame_of(JOBS[name](spark, degenerate_dir))
+def test_job_finishes(results, name):
+    result = results[name].result().to_pandas()
     if "probability" in result:
         assert result.probability.between(0, 1).all()

@@ -11,12 +11,13 @@ from siftwork.operators.ensembles import compare_with_blend, majority_vote
 from siftwork.operators.joins import TILE, enrich, prior_pairs, tile
 from siftwork.operators.metrics import auc_report, classification_report, log_loss_by_class
 from siftwork.operators.ordering import above_group_quantile, exact_quantiles, ranked, running_totals
+from siftwork.operators.pooling import VectorTable
 from siftwork.operators.profiling import estimate_quartiles, frequencies
 from siftwork.operators.text import align_embeddings, encode_sequences
 from siftwork.operators.tuning import Range, adaptive_search
-from siftwork.sizing import collect_bounded, small_table
+from siftwork.sizing import BROADCAST_LIMIT_SETTING, collect_bounded, small_table
 from tests import plain
-from tests.support import assert_rows, frame_of, rows_of
+from tests.support import assert_rows, frame_of, rows_of, settings
 
 
 @pytest.fixture
@@ -89,6 +90,19 @@ def test_closest_terms_are_exact_across_tiles(spark, monkeypatch):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("limit", [0, 200, 10_000])
+def test_pooling_is_the_same_however_much_is_broadcast(spark, limit):
+    generator = random.Random(2)
+    vectors = {letter: np.array([position, 1.0]) for position, letter in enumerate("abcdefghij")}
+    texts = [generator.choices("a" * 40 + "b" * 12 + "cdefghijxxx", k=length) for length in range(20)]
+    rows = small_table(spark, [(text, [0.5] * len(text)) for text in texts], "words array<string>, w array<double>")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+        table = VectorTable(small_table(spark, vectors.items(), "word string, vector array<double>"), 2)
+        pooled = table.pool(rows, "words", "pooled", weights="w").select("words", "pooled.*")
+    totals = [sum((vectors.get(word, 0) for word in text), np.zeros(2)) for text in texts]
+    assert_rows(pooled, [(text, total[1], total.tolist(), (total / 2).tolist()) for text, total in zip(texts, totals)])
+
+
 def test_quartile_estimates_have_nearly_the_right_rank(spark):
     values = spark.range(100_000, numPartitions=7).selectExpr("id", "double(NULL) AS empty")
     estimates = {name: figures for name, *figures in rows_of(estimate_quartiles(values, ["id", "empty"]))}

@@ -4,18 +4,21 @@ import pytest
 
 from siftwork.cli import jobs
 from siftwork.sources.tables import SCHEMAS
-from tests.support import assert_matches_sql, sql_file, write_tables
+from tests.support import SIZES, assert_matches_sql, run_together, settings, sql_file, write_tables
 
 STATED_IN_SQL = {name: job for name, job in jobs().items() if sql_file(job).exists()}
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_its_sql(spark, data_dir, any_size, name):
-    job = STATED_IN_SQL[name]
-    assert_matches_sql(job(spark, data_dir), sql_file(job).read_text(), data_dir)
+@pytest.fixture(scope="module", params=[*SIZES, "empty tables"])
+def folder_and_results(request, spark, data_dir, tmp_path_factory):
+    folder = data_dir
+    if request.param == "empty tables":
+        folder = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+    with settings(spark, SIZES.get(request.param, {})):
+        return folder, run_together(spark, STATED_IN_SQL, folder)
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_its_sql_on_empty_tables(spark, tmp_path, name):
-    job, empty = STATED_IN_SQL[name], write_tables(tmp_path, **dict.fromkeys(SCHEMAS, []))
-    assert_matches_sql(job(spark, empty), sql_file(job).read_text(), empty)
+def test_job_matches_its_sql(folder_and_results, name):
+    folder, results = folder_and_results
+    assert_matches_sql(results[name].result(), sql_file(STATED_IN_SQL[name]).read_text(), folder)
