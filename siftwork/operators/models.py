@@ -98,10 +98,18 @@ class Boosting:
         }
 
     def classifier(self) -> GBTClassifier:
-        classifier = GBTClassifier(**self._parameters())
-        return classifier.setProbabilityCol(OUTPUTS["probabilityCol"]).setRawPredictionCol(
-            OUTPUTS["rawPredictionCol"]
-        )
+        trees = GBTClassifier(**self._parameters())
+        return trees.setProbabilityCol(OUTPUTS["probabilityCol"]).setRawPredictionCol(OUTPUTS["rawPredictionCol"])
+
+    def calibrated_classifier(self) -> Pipeline:
+        """The same ranking, with a logistic curve fitted to its margins (Platt, 1999).
+
+        Spark does not start boosting from the base rate, so a short ensemble overrates a rare class.
+        Use this where the probability itself is used, and not only its order.
+        """
+        trees = GBTClassifier(**{**self._parameters(), "predictionCol": ""}).setProbabilityCol("")
+        curve = logistic(penalty=0.0).setFeaturesCol("_tree_margins")
+        return Pipeline(stages=[trees.setRawPredictionCol("_tree_margins"), curve])
 
     def regressor(self, stop_on: str | None = None) -> GBTRegressor:
         """Rows that the boolean column `stop_on` marks are not learned from: boosting ends when they stop gaining."""

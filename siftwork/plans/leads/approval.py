@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +23,11 @@ MAX_GAIN_PERCENT, EFFORT_SCALE = 20, 5
 MAX_EFFORT, INCENTIVE_SCALE = 10, 400_000
 
 
-def _score_leads(leads: DataFrame, features: Sequence[str], boosting: Boosting, keep: Sequence[str] = ()) -> DataFrame:
+def _score_leads(leads: DataFrame, features: Sequence[str], model: Estimator, keep: Sequence[str] = ()) -> DataFrame:
     """Split the leads, learn approval from the training part, and give every lead a `probability`."""
     examples = checkpoint(with_features(leads, features).select("lead_id", "approved", *keep, "features"))
     split = with_subsets(examples, ["lead_id"], is_labelled())
-    return checkpoint(fit_on_train(split, "approved", boosting.classifier()).score(split).drop("features"))
+    return checkpoint(fit_on_train(split, "approved", model).score(split).drop("features"))
 
 
 def _subset(scored: DataFrame, name: str) -> DataFrame:
@@ -52,7 +53,7 @@ def loan_approval_prediction(
     workspace, leads = Workspace(spark, out_dir), read_leads(spark, data_dir)
     table, features = lead_features(leads)
     boosting = Boosting(depth=3, rate=0.001, rounds=rounds, row_share=0.9, feature_share=0.7)
-    scored = _score_leads(workspace.save("features", table), features, boosting)
+    scored = _score_leads(workspace.save("features", table), features, boosting.classifier())
 
     datasets = leads.withColumn("dataset", F.when(is_labelled(), "train").otherwise("test"))
     pairs = correlations(datasets, numeric_columns(leads, exclude=["approved"]), by=["dataset"])
@@ -87,7 +88,7 @@ def lead_incentive_prediction(
     flags = LevelFlags.fit(leads, ["source_category", "city_category", "primary_bank_type"])
     boosting = Boosting(depth=6, rate=0.087, rounds=rounds, min_leaf_rows=100)
     scored = (
-        _score_leads(flags.apply(spread(leads)), [*AMOUNTS, "var1", *flags.names], boosting)
+        _score_leads(flags.apply(spread(leads)), [*AMOUNTS, "var1", *flags.names], boosting.calibrated_classifier())
         .withColumn("effort", effort_for(F.col("probability")))
         .withColumn("incentive", incentive_for(F.col("effort")))
     )
@@ -106,7 +107,8 @@ def binary_coded_risk_prediction(
     coded, bits = OrdinalCodes(leads.where(is_labelled()), categories).apply_binary(spread(leads))
     features = [*bits, "monthly_income", "existing_emi", "loan_amount", "interest_rate", "var1"]
     boosting = Boosting(depth=6, rate=0.087, rounds=rounds, min_leaf_rows=100)
-    scored = _score_leads(coded.withColumn("bits", F.array(*bits)), features, boosting, keep=["bits"])
+    with_bits = coded.withColumn("bits", F.array(*bits))
+    scored = _score_leads(with_bits, features, boosting.calibrated_classifier(), keep=["bits"])
     return _deliver(Workspace(spark, out_dir), scored, ["probability"])
 
 
@@ -127,7 +129,7 @@ def balanced_cutoff_prediction(
     coded = OrdinalCodes(leads, categories).apply(spread(leads), codes).withColumns(recoded)
     features = [*recoded, *numeric_columns(leads, exclude=["approved"]), *codes]
     boosting = Boosting(depth=depth, rate=0.09, rounds=rounds, min_leaf_rows=100)
-    scored = _score_leads(coded, features, boosting, keep=list(recoded))
+    scored = _score_leads(coded, features, boosting.classifier(), keep=list(recoded))
 
     curve = checkpoint(roc_curve(_subset(scored, "valid"), "approved", "probability"))
     cutoff = balanced_cutoff(curve)

@@ -11,7 +11,7 @@ from siftwork.functions.numbers import flag
 from siftwork.functions.vectors import as_dense_vector
 from siftwork.operators.encoding import Scaler
 from siftwork.operators.ensembles import majority_vote
-from siftwork.operators.metrics import auc_report, classification_report
+from siftwork.operators.metrics import auc_report, classification_report, confusion_matrix
 from siftwork.operators.models import (
     Boosting,
     Examples,
@@ -54,8 +54,8 @@ def malware_detection_models(
 ) -> DataFrame:
     """Train and compare logistic, forest and boosted detection models, then score every machine.
 
-    Writes `class_scores` and `auc` per model and subset, the forest's `importances`, the boosted `model`,
-    and its `submission`.
+    Writes `confusion`, `class_scores` and `auc` per model and subset, the forest's `importances`, the
+    boosted `model`, and its `submission`.
     """
     workspace, machines = Workspace(spark, out_dir), read_machines(spark, data_dir)
     flagged, flags = with_level_flags(machines)
@@ -78,9 +78,11 @@ def malware_detection_models(
         .unpivot([KEY, LABEL, "subset"], list(predictors), "model", "probability")
         .withColumn("predicted", flag(F.col("probability") > 0.5))
     )
+    judged, by = scored.where(~is_test), ["model", "subset"]
     workspace.export_all(
-        class_scores=classification_report(scored.where(~is_test), LABEL, "predicted", by=["model", "subset"]),
-        auc=auc_report(scored.where(~is_test), LABEL, by=["model", "subset"]),
+        confusion=confusion_matrix(judged, LABEL, "predicted", by),
+        class_scores=classification_report(judged, LABEL, "predicted", by),
+        auc=auc_report(judged, LABEL, "probability", by),
         importances=feature_importances(spark, predictors["forest"], names),
         submission=scored.where(is_test & (F.col("model") == "boosted")).select(KEY, "probability"),
     )

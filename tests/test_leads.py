@@ -147,6 +147,7 @@ def test_approval_prediction(spark, large_dir, tmp_path):
 
 def test_incentive_prediction(spark, large_dir, tmp_path):
     result = checked_predictions(leads.lead_incentive_prediction, spark, large_dir, tmp_path, 0.65)
+    assert result.probability.mean() == pytest.approx(result.approved.mean(), rel=0.15)
     assert (result.effort.isna() == (result.probability <= 1 / 21)).all()
 
 
