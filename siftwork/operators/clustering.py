@@ -10,7 +10,7 @@ from siftwork.functions.lists import argmax, total
 from siftwork.operators.models import SEED, hash_buckets
 from siftwork.sources.workspace import checkpoint
 
-MAX_TOPIC_VOCABULARY = 1 << 16
+MIN_TOPIC_BUCKETS, MAX_TOPIC_BUCKETS = 1 << 11, 1 << 16
 
 
 def with_clusters(rows: DataFrame, vector: str, clusters: int, iterations: int = 20) -> DataFrame:
@@ -32,7 +32,7 @@ def with_topics(rows: DataFrame, words: Column, topics: int, passes: int) -> Dat
     Words are hashed, so the model's size is bounded although no word is left out. A document without
     words gets equal shares.
     """
-    buckets = hash_buckets(rows, words, MAX_TOPIC_VOCABULARY)
+    buckets = hash_buckets(rows, words, MIN_TOPIC_BUCKETS, MAX_TOPIC_BUCKETS)
     hashing = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=buckets)
     counted = checkpoint(hashing.transform(rows.withColumn("_words", words)).drop("_words"))
     weights = equal_shares = F.array_repeat(F.lit(1 / topics), topics)

@@ -1,4 +1,4 @@
-"""Supervised learning with Spark ML: feature assembly, fitting, scoring, saving and inspection.
+"""Supervised learning with Spark ML: feature assembly, fitting, scoring and saving.
 
 Estimators read the columns `features` and `label`. Their own output columns never leak into results.
 """
@@ -17,25 +17,20 @@ from pyspark.ml.feature import HashingTF, SQLTransformer, StandardScaler, Vector
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.functions.columns import ColumnOrName, named
 from siftwork.functions.lists import divided, total
 from siftwork.functions.numbers import finite
 from siftwork.functions.vectors import as_dense_vector, vector_size, with_vector
-from siftwork.operators.ordering import exact_quantiles
-from siftwork.operators.profiling import frequencies
-from siftwork.operators.reshaping import long_numbers
 from siftwork.session import in_parallel
-from siftwork.sizing import small_table
 from siftwork.sources.workspace import checkpoint
 
 # Below every real value, so that a tree can give missing values a branch of their own.
 MISSING = -1e30
 CELLS_PER_SMALL_TASK = 250_000
 CELLS_PER_LARGE_TASK = 16_000_000
-ROOMY_HASH_BUCKETS = 1 << 14
 MIN_GAIN_PER_TREE = 0.001
 SEED = 7
 OUTPUTS = {"predictionCol": "_prediction", "probabilityCol": "_probabilities", "rawPredictionCol": "_margins"}
@@ -61,15 +56,14 @@ def with_hashed_terms(rows: DataFrame, terms: Column, buckets: int) -> DataFrame
     return hashing.transform(rows.withColumn("_terms", terms)).drop("_terms")
 
 
-def hash_buckets(rows: DataFrame, terms: Column, at_most: int = 1 << 18) -> int:
-    """A power of two that suits the estimated number of distinct terms.
+def hash_buckets(rows: DataFrame, terms: Column, at_least: int = 1 << 14, at_most: int = 1 << 18) -> int:
+    """A power of two between a quarter and half of the estimated number of distinct terms, within bounds.
 
-    Large vocabularies get fewer buckets than terms. Most terms are rare, so sharing does little harm,
-    while Spark stores a model with many unused buckets sparsely and then scores it far more slowly.
+    Most terms are rare, so sharing buckets does little harm, while Spark stores a model with many unused
+    buckets sparsely and then scores it far more slowly.
     """
     distinct = rows.select(F.explode(terms).alias("term")).agg(F.approx_count_distinct("term")).collect()[0][0]
-    room = 1 << distinct.bit_length()
-    return min(at_most, max(min(2 * room, ROOMY_HASH_BUCKETS), room // 4))
+    return min(at_most, max(at_least, (1 << distinct.bit_length()) // 4))
 
 
 @dataclass(frozen=True)
@@ -257,47 +251,3 @@ def multiclass_probabilities(
     labelled = examples.rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
     scored = estimator.fit(labelled).transform(rows)
     return scored.select(*map(named, rows.columns), vector_to_array("_probabilities").alias(into))
-
-
-def feature_importances(spark: SparkSession, predictor: Predictor, names: Sequence[str]) -> DataFrame:
-    """Each feature's share of a tree ensemble's impurity gain, highest first; equal without any split."""
-    shares = [] if predictor.is_constant else predictor.model.featureImportances.toArray().tolist()
-    if not any(shares):
-        shares = [1 / len(names)] * len(names)
-    ranking = sorted(zip(names, shares, strict=True), key=lambda feature: -feature[1])
-    return small_table(spark, ranking, "feature string, importance double").coalesce(1)
-
-
-def split_counts(spark: SparkSession, model_path: str) -> dict[int, int]:
-    """How often a saved tree ensemble splits on each feature number, from the node table it was saved as."""
-    nodes = spark.read.parquet(f"{model_path}/stages/*/data")
-    feature = F.col("nodeData.split.featureIndex")
-    return dict(nodes.where(feature >= 0).groupBy(feature).count().collect())
-
-
-def partial_dependence(
-    predictor: Predictor, rows: DataFrame, columns: Sequence[str], swept: Sequence[str], points: int = 10
-) -> DataFrame:
-    """The mean prediction over all rows as each `swept` feature runs from its 5% to its 95% quantile.
-
-    `columns` are the model's features. All sweeps share one scan and one aggregation.
-    """
-    counts = frequencies(long_numbers(rows, swept), ["column_name"])
-    grid = [
-        F.struct(
-            F.lit(feature).alias("feature"),
-            F.lit(point).alias("point"),
-            F.lit(high if point == points - 1 else low + point * (high - low) / (points - 1)).alias("grid_value"),
-        )
-        for feature, low, high in exact_quantiles(counts, ["column_name"], {"low": 0.05, "high": 0.95}).collect()
-        for point in range(points)
-    ]
-    settings = F.array(*grid).cast("array<struct<feature: string, point: int, grid_value: double>>")
-    altered = rows.select(*map(named, columns), F.inline(settings)).withColumns(
-        {name: F.when(F.col("feature") == name, F.col("grid_value")).otherwise(named(name)) for name in swept}
-    )
-    return (
-        predictor.score(with_features(altered, columns), "prediction")
-        .groupBy("feature", "point", "grid_value")
-        .agg(F.count("*").alias("n"), F.avg("prediction").alias("mean_prediction"))
-    )

@@ -85,7 +85,7 @@ def recommend_citations(
     spark: SparkSession, papers_path: str, out_dir: str | None = None, quantile: float = 0.99
 ) -> DataFrame:
     """Predict the references of the papers without a list in tab-separated files; writes `submission`."""
-    papers = read_csv(spark, papers_path, SCHEMAS["papers"], sep="\t", multiline=True)
+    papers = read_csv(spark, papers_path, SCHEMAS["papers"], sep="\t")
     recommended = checkpoint(most_similar_earlier_papers(papers.where(F.col("ref_list").isNull()), quantile))
     Workspace(spark, out_dir).export("submission", recommended.select("pmid", as_list_literal("cited")))
     return recommended

@@ -75,8 +75,8 @@ def build_lead_features(
     """
     schema = StructType.fromDDL(SCHEMAS["loan_leads"])
     unlabelled = StructType([field for field in schema if field.name != "approved"])
-    train = read_csv(spark, train_path, schema, multiline=True)
-    test = read_csv(spark, test_path, unlabelled, multiline=True)
+    train = read_csv(spark, train_path, schema)
+    test = read_csv(spark, test_path, unlabelled)
     table, _ = lead_features(checkpoint(train.unionByName(test, allowMissingColumns=True)), as_of)
     saved = Workspace(spark, out_dir).save("features", table)
     return saved.select("lead_id", *CODED_COLUMNS.values(), *_derived(as_of), "hot_levels")

@@ -8,14 +8,8 @@ from pyspark.sql import functions as F
 from siftwork.functions.numbers import finite, flag
 from siftwork.operators.encoding import LevelFlags
 from siftwork.operators.ensembles import blend, compare_with_blend
-from siftwork.operators.models import (
-    Boosting,
-    Examples,
-    fit_with_early_stopping,
-    partial_dependence,
-    with_features,
-    with_scores,
-)
+from siftwork.operators.inspection import partial_dependence
+from siftwork.operators.models import Boosting, Examples, fit_with_early_stopping, with_features, with_scores
 from siftwork.operators.profiling import varying_columns
 from siftwork.operators.splits import folds, with_subsets
 from siftwork.operators.statistics import (
@@ -97,7 +91,7 @@ def blended_rate_regression(
 
     workspace, test = Workspace(spark, out_dir), scored.where(F.col("subset") == "test")
     files = workspace.export_all(**{name: test.select("lead_id", F.col(name).alias(RATE)) for name in settings})
-    written = read_csv(spark, files, f"lead_id string, {RATE} double", multiline=True)
+    written = read_csv(spark, files, f"lead_id string, {RATE} double")
     valid = scored.where(F.col("subset") == "valid").unpivot(["lead_id", RATE], list(settings), "model", "predicted")
     workspace.export_all(
         submission=blend(written, ["lead_id"], RATE),

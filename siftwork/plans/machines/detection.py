@@ -11,16 +11,15 @@ from siftwork.functions.numbers import flag
 from siftwork.functions.vectors import as_dense_vector
 from siftwork.operators.encoding import Scaler
 from siftwork.operators.ensembles import majority_vote
+from siftwork.operators.inspection import feature_importances, split_counts
 from siftwork.operators.metrics import auc_report, classification_report, confusion_matrix
 from siftwork.operators.models import (
     Boosting,
     Examples,
     Predictor,
-    feature_importances,
     fit_on_train,
     forest,
     logistic,
-    split_counts,
     with_features,
     with_scores,
 )

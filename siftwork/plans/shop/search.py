@@ -24,7 +24,7 @@ BONUS_FACETS = ("l2_category", "custom_label_2")
 
 
 def _amount_band(amount: Column) -> Column:
-    """Amounts in doubling bands, which turns a range condition into a short list of equality keys."""
+    """Doubling bands turn a range of amounts into a short list of equality keys. Null is in the highest band."""
     return F.floor(F.least(F.log2(amount + 1), F.lit(HIGHEST_AMOUNT_BAND)))
 
 
@@ -46,14 +46,16 @@ class Search:
     def detect(self, asked: DataFrame) -> DataFrame:
         """Each product query's intents: a `facet` with a `value`, or a measure as facet with `low` and `high`.
 
-        A query without intents has one row with a null facet.
+        `n_conditions` counts a query's distinct facets. A query without any has one row with a null facet.
         """
         queries = checkpoint(intents.product_queries(asked))
         named_values = intents.facet_matches(queries, self.values).unionByName(
             intents.category_matches(queries, self.values).drop("similarity")
         )
         ranges = intents.with_amount_range(queries).withColumnRenamed("measure", "facet")
-        return checkpoint(queries.join(named_values.unionByName(ranges, allowMissingColumns=True), "query", "left"))
+        found = queries.join(named_values.unionByName(ranges, allowMissingColumns=True), "query", "left")
+        n_conditions = F.size(F.collect_set("facet").over(Window.partitionBy("query")))
+        return checkpoint(found.withColumn("n_conditions", n_conditions))
 
     def retrieve(self, detected: DataFrame) -> DataFrame:
         """The products (`id`) that meet all ('strict') or some ('relaxed') conditions of each `query`.
@@ -65,11 +67,7 @@ class Search:
         facet, amount = F.col("facet"), F.col("amount")
         bands = F.sequence(_amount_band(F.coalesce("low", F.lit(0.0))), _amount_band(F.col("high")))
         keys = F.when(facet.isin(*AMOUNTS), bands.cast("array<string>")).otherwise(F.array("value"))
-        conditions = (
-            detected.withColumn("n_conditions", F.size(F.collect_set(facet).over(Window.partitionBy("query"))))
-            .fillna(ANY, ["facet", "value"])
-            .withColumn("value", F.explode(keys))
-        )
+        conditions = detected.fillna(ANY, ["facet", "value"]).withColumn("value", F.explode(keys))
 
         def posting(name: str, value: Column, number: Column | None = None) -> Column:
             return F.struct(F.lit(name), value, F.lit(number)).cast(POSTING)
@@ -82,7 +80,7 @@ class Search:
         products = partition_by_key(self.catalog, "id").select("id", F.inline(postings))
         within_bounds = amount.between(F.coalesce("low", amount), F.coalesce("high", amount))
         return (
-            enrich(products, checkpoint(conditions), ["facet", "value"], "inner")
+            enrich(products, conditions, ["facet", "value"], "inner")
             .where(~facet.isin(*AMOUNTS) | within_bounds)
             .groupBy("id", "query", "n_conditions")
             .agg(

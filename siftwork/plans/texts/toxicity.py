@@ -26,8 +26,8 @@ def predict_toxicity(spark: SparkSession, train_path: str, test_path: str, out_d
     A comment can be several kinds at once, so each label has its own logistic model; all six share
     the hashed words as features. Writes `validation` and `submission`.
     """
-    train = read_csv(spark, train_path, TRAIN_SCHEMA, multiline=True)
-    test = read_csv(spark, test_path, TEST_SCHEMA, multiline=True)
+    train = read_csv(spark, train_path, TRAIN_SCHEMA)
+    test = read_csv(spark, test_path, TEST_SCHEMA)
     comments = checkpoint(spread(train.unionByName(test, allowMissingColumns=True)))
     labelled = reduce(and_, [F.col(label).isin(0, 1) for label in TOXICITY_LABELS])
     split = with_subsets(comments, ["text_id"], labelled, valid_share=0.1)

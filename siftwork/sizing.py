@@ -73,7 +73,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's guess: good enough to choose a number of tasks, but never to allow a broadcast."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
@@ -84,7 +84,7 @@ def spread(table: DataFrame) -> DataFrame:
     A scan that already occupies most cores, or is too small to be worth a second task, is not shuffled.
     Size alone cannot tell: a Parquet file splits only between row groups.
     """
-    size, cores = _estimated_bytes(table), table.sparkSession.sparkContext.defaultParallelism
+    size, cores = estimated_bytes(table), table.sparkSession.sparkContext.defaultParallelism
     tasks = min(size // MIN_BYTES_PER_TASK, cores)
     if tasks <= 1 or size >= cores * MAX_SPLIT_BYTES:
         return table
@@ -99,7 +99,7 @@ def partition_by_key(table: DataFrame, *key: str) -> DataFrame:
     The partition count is explicit because rows fan out afterwards: adaptive execution would
     otherwise merge partitions by their size before the fan-out.
     """
-    size, spark = _estimated_bytes(table), table.sparkSession
+    size, spark = estimated_bytes(table), table.sparkSession
     for_cores = min(size // MIN_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
     for_size = min(size // FULL_BYTES_PER_TASK, shuffle_partitions(spark))
     return table.repartition(max(1, for_cores, for_size), *map(named, key))

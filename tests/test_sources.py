@@ -4,9 +4,10 @@ import pytest
 
 from siftwork.cli import main
 from siftwork.sizing import small_table
+from siftwork.sources import delimited
 from siftwork.sources.delimited import read_csv, write_csv
 from siftwork.sources.workspace import Workspace, shared_root
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 
 @pytest.mark.parametrize("sep", [",", "\t"])
@@ -15,7 +16,18 @@ def test_csv_round_trip_is_exact(spark, tmp_path, sep):
     values = [None, "", " ", " padded ", '"', '""', 'a,"b"\t', "\\", '\\"', "#x", "null", *line_breaks]
     rows = [(a, b) for a in values for b in values]
     write_csv(small_table(spark, rows, "a string, b string"), str(tmp_path / "out"), sep)
-    assert_rows(read_csv(spark, str(tmp_path / "out"), "a string, b string", sep, multiline=True), rows)
+    assert_rows(read_csv(spark, str(tmp_path / "out"), "a string, b string", sep), rows)
+
+
+@pytest.mark.parametrize(("value", "is_split"), [('a,"b"', True), ("a\nb", False)])
+def test_large_csv_files_are_split_unless_a_value_spans_lines(spark, tmp_path, monkeypatch, value, is_split):
+    rows = [(number, value) for number in range(500)]
+    write_csv(small_table(spark, rows, "a int, b string").coalesce(1), str(tmp_path / "out"))
+    monkeypatch.setattr(delimited, "MAX_SPLIT_BYTES", 1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        table = read_csv(spark, str(tmp_path / "out"), "a int, b string")
+        assert_rows(table, rows)
+        assert (table.rdd.getNumPartitions() > 1) == is_split
 
 
 def test_csv_types_can_be_inferred(spark, tmp_path):
