@@ -77,16 +77,17 @@ def frequencies(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def estimate_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Quartiles from one pass with a mergeable sketch, off by at most 0.1% of the rows."""
-    sketched = (
-        long_numbers(rows, columns)
-        .groupBy("column_name")
-        .agg(
-            F.count("value").alias("n"),
-            F.percentile_approx("value", list(QUARTILES.values()), SKETCH_ACCURACY).alias("quartiles"),
+    probabilities = F.lit(list(QUARTILES.values()))
+    sketches = [
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.count(value).alias("n"),
+            F.percentile_approx(value, probabilities, SKETCH_ACCURACY).alias("quartiles"),
         )
-    )
-    complete = for_every_column(sketched, columns).fillna(0, "n")
-    return complete.select("column_name", "n", *expand_array(F.col("quartiles"), list(QUARTILES)))
+        for column, value in zip(columns, map(finite, columns))
+    ]
+    per_column = rows.agg(F.array(*sketches).alias("sketches")).select(F.inline("sketches"))
+    return per_column.select("column_name", "n", *expand_array(F.col("quartiles"), list(QUARTILES)))
 
 
 def profile_columns(

@@ -27,7 +27,7 @@ def machine_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def machine_quartile_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of every numeric column in one pass, for a quick look at a very large table."""
     machines = read_machines(spark, data_dir)
-    return estimate_quartiles(machines, numeric_features(machines))
+    return estimate_quartiles(spread(machines), numeric_features(machines))
 
 
 def machine_column_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

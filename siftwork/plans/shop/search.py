@@ -92,9 +92,10 @@ class Search:
 
     def score(self, detected: DataFrame, *product_columns: str) -> DataFrame:
         """The retrieved products with `base_score`: text similarity plus the bonuses for category and label."""
-        texts = self.catalog.select("id", F.lower("search_text").alias("text"), *product_columns)
+        by_id = partition_by_key(self.catalog, "id")
+        texts = by_id.select("id", F.lower("search_text").alias("text"), *product_columns)
         base_score = plain_score("query", "text") + F.col("facet_bonus")
-        matches = self.retrieve(detected).join(partition_by_key(texts, "id"), "id")
+        matches = self.retrieve(detected).join(texts, "id")
         return matches.select("query", "id", "tier", base_score.alias("base_score"), *product_columns)
 
     def best_products(self, phrases: DataFrame, count: int) -> DataFrame:

@@ -27,11 +27,11 @@ def parse_xml_lines(lines: DataFrame, row_tag: str, tags: Sequence[str]) -> Data
     document = StructType().add(row_tag, ArrayType(record)).add("_malformed", StringType())
     name = re.escape(row_tag)
     line = F.col("raw_line")
-    candidates = lines.where(line.rlike(rf"(?s)\A\s*<{name}(?:(?:\s[^<>]*)?/|[\s>].*</{name}\s*)>\s*\z"))
+    spans_line = line.rlike(rf"(?s)\A\s*<{name}(?:(?:\s[^<>]*)?/|[\s>].*</{name}\s*)>\s*\z")
 
     # The parser stops at the end of the root element, so a wrapper makes it check the whole line.
-    wrapped = F.concat(F.lit("<line>"), line, F.lit("</line>"))
-    parsed = with_computed(candidates, _document=F.from_xml(wrapped, document, PARSER_OPTIONS))
+    wrapped = F.when(spans_line, F.concat(F.lit("<line>"), line, F.lit("</line>")))
+    parsed = with_computed(lines, _document=F.from_xml(wrapped, document, PARSER_OPTIONS))
     records = F.col("_document")[row_tag]
     complete = parsed.where(F.col("_document._malformed").isNull() & (F.array_size(records) == 1))
     first_record, absent = records[0], F.lit("")
