@@ -1,4 +1,6 @@
+import inspect
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -6,7 +8,7 @@ import pytest
 from siftwork.session import build_session
 from siftwork.sources.tables import SCHEMAS
 from tests.odd_rows import ODD_ROWS
-from tests.support import SIZES, read_rows, settings, write_tables
+from tests.support import SIZES, read_rows, run_together, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +18,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -53,6 +56,18 @@ def large_dir(data_root):
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="module")
+def trained(request, spark, large_dir, tmp_path_factory):
+    """Runs the module's `MODEL_JOBS` on the large tables all at once; maps a job to its result and output folder."""
+    folders = {job: tmp_path_factory.mktemp(job.__name__) for job in request.module.MODEL_JOBS}
+    bound = {
+        job: partial(job, out_dir=folder) if "out_dir" in inspect.signature(job).parameters else job
+        for job, folder in folders.items()
+    }
+    results = run_together(spark, bound, large_dir)
+    return lambda job: (results[job].result().to_pandas(), folders[job])
+
+
 @pytest.fixture(params=SIZES)
 def any_size(request, spark):
     """Run a test as it is, and again as if its tables were large."""

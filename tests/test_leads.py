@@ -14,6 +14,14 @@ from siftwork.sizing import small_table
 from siftwork.sources.workspace import Workspace
 from tests.support import assert_rows, auc, exported, frame_of, read_frame, read_rows, rows_of, write_tables
 
+MODEL_JOBS = (
+    leads.loan_approval_prediction,
+    leads.lead_incentive_prediction,
+    leads.binary_coded_risk_prediction,
+    leads.balanced_cutoff_prediction,
+    leads.blended_rate_regression,
+)
+
 
 def linear_inputs(folder):
     table = read_frame(folder, "loan_leads").dropna(subset=["interest_rate", "employer_category2", *NUMBERS])
@@ -124,9 +132,10 @@ def test_holdout_splits_are_exact_fair_and_repeatable(spark, data_dir, tmp_path)
     assert_rows(leads.lead_holdout_splits(spark, reordered), rows_of(result))
 
 
-def checked_predictions(job, spark, folder, out_dir, least_auc):
+def checked_predictions(job, trained, folder, least_auc):
     table = read_frame(folder, "loan_leads")
-    result = frame_of(job(spark, folder, out_dir)).merge(table, on="lead_id")
+    returned, out_dir = trained(job)
+    result = returned.merge(table, on="lead_id")
     labelled, valid = result.approved.isin([0, 1]), result[result.subset == "valid"]
     assert len(result) == len(table)
     assert result.probability.between(0, 1).all()
@@ -138,15 +147,16 @@ def checked_predictions(job, spark, folder, out_dir, least_auc):
     return result
 
 
-def test_approval_prediction(spark, large_dir, tmp_path):
-    result = checked_predictions(leads.loan_approval_prediction, spark, large_dir, tmp_path, 0.62)
+def test_approval_prediction(trained, large_dir):
+    result = checked_predictions(leads.loan_approval_prediction, trained, large_dir, 0.62)
+    _, out_dir = trained(leads.loan_approval_prediction)
     assert (result.predicted == (result.probability > 0.5)).all()
-    assert set(exported(tmp_path, "profile").dataset) == {"train", "test"}
-    assert (exported(tmp_path, "correlated_columns").correlation > 0.9).all()
+    assert set(exported(out_dir, "profile").dataset) == {"train", "test"}
+    assert (exported(out_dir, "correlated_columns").correlation > 0.9).all()
 
 
-def test_incentive_prediction(spark, large_dir, tmp_path):
-    result = checked_predictions(leads.lead_incentive_prediction, spark, large_dir, tmp_path, 0.65)
+def test_incentive_prediction(trained, large_dir):
+    result = checked_predictions(leads.lead_incentive_prediction, trained, large_dir, 0.65)
     assert result.probability.mean() == pytest.approx(result.approved.mean(), rel=0.15)
     assert (result.effort.isna() == (result.probability <= 1 / 21)).all()
 
@@ -158,8 +168,8 @@ def test_effort_and_incentive(spark):
     assert_rows(chances.withColumn("incentive", incentive_for(F.col("effort"))), expected)
 
 
-def test_binary_coded_prediction(spark, large_dir, tmp_path):
-    result = checked_predictions(leads.binary_coded_risk_prediction, spark, large_dir, tmp_path, 0.65)
+def test_binary_coded_prediction(trained, large_dir):
+    result = checked_predictions(leads.binary_coded_risk_prediction, trained, large_dir, 0.65)
     digits = pd.Series("", result.index)
     for column in ("gender", "city_category", "employer_category1", "primary_bank_code", "lead_source"):
         levels = sorted(result[column][result.subset != "test"].dropna().unique())
@@ -168,8 +178,8 @@ def test_binary_coded_prediction(spark, large_dir, tmp_path):
     assert ["".join(map(str, bits)) for bits in result.bits] == digits.tolist()
 
 
-def test_balanced_cutoff_prediction(spark, large_dir, tmp_path):
-    result = checked_predictions(leads.balanced_cutoff_prediction, spark, large_dir, tmp_path, 0.55)
+def test_balanced_cutoff_prediction(trained, large_dir):
+    result = checked_predictions(leads.balanced_cutoff_prediction, trained, large_dir, 0.55)
     valid = result[result.subset == "valid"]
     positive, negative = (valid.probability[valid.approved == label].to_numpy() for label in (1, 0))
     cutoff = min(valid.probability.unique(), key=lambda t: (abs((positive >= t).mean() - (negative < t).mean()), -t))
@@ -179,14 +189,14 @@ def test_balanced_cutoff_prediction(spark, large_dir, tmp_path):
     assert result.city_number.equals(result.city_code.str.removeprefix("CT").astype(float))
 
 
-def test_blend_beats_the_mean_by_far(spark, large_dir, tmp_path):
-    predictions = frame_of(leads.blended_rate_regression(spark, large_dir, tmp_path))
+def test_blend_beats_the_mean_by_far(trained, large_dir):
+    predictions, out_dir = trained(leads.blended_rate_regression)
     result = predictions.merge(read_frame(large_dir, "loan_leads"))
     models, valid = result[["rate_a", "rate_b", "rate_c"]], result[result.subset == "valid"]
     assert np.allclose(result.blended, models.mean(axis=1))
     assert len(models.T.drop_duplicates()) == 3
     assert ((valid.blended - valid.interest_rate) ** 2).mean() ** 0.5 < 0.6 * valid.interest_rate.std()
-    submitted = exported(tmp_path, "submission").set_index("lead_id").interest_rate
+    submitted = exported(out_dir, "submission").set_index("lead_id").interest_rate
     assert submitted.to_dict() == pytest.approx(result[result.subset == "test"].set_index("lead_id").blended.to_dict())
 
 

@@ -9,6 +9,8 @@ from siftwork.plans.machines.features import KEY, LABEL, check_same_features
 from siftwork.sources.workspace import Workspace
 from tests.support import assert_rows, auc, exported, frame_of, read_frame, read_rows, rows_of, write_tables
 
+MODEL_JOBS = (machines.malware_detection_models, machines.pruned_model_importance, machines.machine_cross_validation)
+
 
 def numbers(table):
     return table.select_dtypes("number").drop(columns=LABEL)
@@ -95,33 +97,35 @@ def test_folds_and_holdout_keep_class_shares(spark, data_dir, tmp_path):
     assert_rows(machines.machine_stratified_folds(spark, reordered), rows_of(result))
 
 
-def test_all_three_detection_models_learn(spark, large_dir, tmp_path):
+def test_all_three_detection_models_learn(trained, large_dir):
+    returned, out_dir = trained(machines.malware_detection_models)
     table = read_frame(large_dir, "machines")
-    result = frame_of(machines.malware_detection_models(spark, large_dir, tmp_path)).merge(table[[KEY, LABEL]])
+    result = returned.merge(table[[KEY, LABEL]])
     assert len(result) == 3 * len(table)
     assert (result.groupby(KEY).subset.nunique() == 1).all()
-    reported = exported(tmp_path, "auc").set_index(["model", "subset"]).auc
+    reported = exported(out_dir, "auc").set_index(["model", "subset"]).auc
     for model, valid in result[result.subset == "valid"].groupby("model"):
         assert reported[model, "valid"] == pytest.approx(auc(valid[LABEL], valid.probability))
         assert reported[model, "valid"] >= 0.62
         assert ((valid[LABEL].value_counts() - 0.33 * table[LABEL].value_counts()).abs() <= 1).all()
-    assert len(exported(tmp_path, "class_scores")) == 12
-    assert exported(tmp_path, "importances").importance.sum() == pytest.approx(1)
-    assert len(exported(tmp_path, "submission")) == table[LABEL].isna().sum()
+    assert len(exported(out_dir, "class_scores")) == 12
+    assert exported(out_dir, "importances").importance.sum() == pytest.approx(1)
+    assert len(exported(out_dir, "submission")) == table[LABEL].isna().sum()
 
 
-def test_split_counts_skip_redundant_columns(spark, large_dir, tmp_path):
-    result = frame_of(machines.pruned_model_importance(spark, large_dir, tmp_path)).set_index("feature")
+def test_split_counts_skip_redundant_columns(trained, large_dir):
+    returned, out_dir = trained(machines.pruned_model_importance)
+    result = returned.set_index("feature")
     matrix = numbers(read_frame(large_dir, "machines").dropna(subset=LABEL)).corr()
     assert set(result.index[result.rejected]) == set(matrix.columns[(np.triu(matrix.fillna(0), 1) > 0.9).any(axis=0)])
     assert result.n_splits[result.rejected].sum() == result.n_splits["is_beta"] == 0
     assert result.n_splits[["av_products_installed", "ram_mb"]].min() > 0
     assert result.importance.sum() == pytest.approx(1)
-    assert exported(tmp_path, "importances").importance.is_monotonic_decreasing
+    assert exported(out_dir, "importances").importance.is_monotonic_decreasing
 
 
-def test_cross_validation_reports_each_folds_accuracy(spark, large_dir):
-    result = frame_of(machines.machine_cross_validation(spark, large_dir))
+def test_cross_validation_reports_each_folds_accuracy(trained):
+    result, _ = trained(machines.machine_cross_validation)
     accuracy = (result.predicted == result[LABEL]).groupby(result.fold).mean()
     assert np.allclose(result.fold_accuracy, accuracy[result.fold])
     assert np.allclose(result.mean_accuracy, accuracy.mean())

@@ -11,7 +11,9 @@ from siftwork.plans.shop.catalog import AMOUNTS, FEED_TAGS, SEARCH_FIELDS
 from siftwork.plans.shop.intents import EXACT_FACETS, FUZZY_FACET_CUTOFFS, GENDER_RULES
 from siftwork.sources.workspace import Workspace
 from tests import plain
-from tests.support import assert_rows, exported, feed_lines, frame_of, read_rows, rows_of, write_tables
+from tests.support import assert_rows, exported, feed_lines, read_rows, rows_of, write_tables
+
+MODEL_JOBS = (shop.product_clusters, shop.product_topics)
 
 
 def feed_rows(folder):
@@ -170,8 +172,9 @@ def category_lift(frame, group, products):
     return (pairs(group, "category") / pairs(group)) / (pairs("category") / pairs("everything"))
 
 
-def test_clusters_are_compact_and_follow_categories(spark, large_dir):
-    result, products = frame_of(shop.product_clusters(spark, large_dir)), catalog(large_dir)
+def test_clusters_are_compact_and_follow_categories(trained, large_dir):
+    result, _ = trained(shop.product_clusters)
+    products = catalog(large_dir)
     vectors, clusters = np.stack(result.vector), np.sort(result.cluster.unique())
     means = np.stack([vectors[result.cluster == cluster].mean(axis=0) for cluster in clusters])
     nearest = clusters[np.linalg.norm(vectors[:, None] - means, axis=2).argmin(axis=1)]
@@ -182,8 +185,9 @@ def test_clusters_are_compact_and_follow_categories(spark, large_dir):
     assert category_lift(result, "cluster", products) > 1.5
 
 
-def test_topics_follow_categories(spark, large_dir):
-    result, products = frame_of(shop.product_topics(spark, large_dir)), catalog(large_dir)
+def test_topics_follow_categories(trained, large_dir):
+    result, _ = trained(shop.product_topics)
+    products = catalog(large_dir)
     weights = np.stack(result.weights)
     assert weights.shape == (len(products), 50)
     assert (weights >= 0).all()

@@ -9,6 +9,15 @@ from siftwork.plans.texts.toxicity import TOXICITY_LABELS
 from tests import plain
 from tests.support import assert_rows, auc, exported, frame_of, read_frame, read_rows
 
+MODEL_JOBS = (
+    texts.tweet_adaptive_search,
+    texts.tweet_sentiment_prediction,
+    texts.author_identification,
+    texts.author_dense_network,
+    texts.author_sequence_classifier,
+    texts.text_word_vectors,
+)
+
 
 def corpus(folder, name):
     return read_frame(folder, "labelled_texts").query(f"corpus == '{name}'").set_index("text_id")
@@ -51,17 +60,18 @@ def test_every_word_gets_a_vector(spark, small_dir):
     assert np.allclose(np.linalg.norm(np.stack(result.vector), axis=1), 1)
 
 
-def test_words_used_alike_end_up_close(spark, large_dir):
-    frequent = frame_of(texts.text_word_vectors(spark, large_dir)).query("n >= 100")
+def test_words_used_alike_end_up_close(trained, large_dir):
+    returned, _ = trained(texts.text_word_vectors)
+    frequent = returned.query("n >= 100")
     result = frequent.merge(read_frame(large_dir, "lexicon"))
     side = np.array([("positive" in lists) - ("negative" in lists) for lists in map(list, result.word_lists)])
     cosines, agreement = np.stack(result.vector) @ np.stack(result.vector).T, np.triu(np.outer(side, side), 1)
     assert cosines[agreement == 1].mean() > cosines[agreement == -1].mean()
 
 
-def author_probabilities(job, spark, folder, out_dir):
-    """The validation passages' probabilities by author, and their true authors."""
-    passages, result = corpus(folder, "passage"), frame_of(job(spark, folder, out_dir))
+def author_probabilities(job, trained, folder):
+    """The validation passages' probabilities by author, their true authors, and the log loss."""
+    passages, (result, out_dir) = corpus(folder, "passage"), trained(job)
     table = result.pivot(index=["subset", "text_id"], columns="author", values="probability")
     assert table.shape == (len(passages), 3)
     assert np.allclose(table.sum(axis=1), 1)
@@ -74,45 +84,47 @@ def author_probabilities(job, spark, folder, out_dir):
     return valid, truth, loss
 
 
-def test_boosted_author_identification(spark, large_dir, tmp_path):
-    valid, _, loss = author_probabilities(texts.author_identification, spark, large_dir, tmp_path)
+def test_boosted_author_identification(trained, large_dir):
+    valid, _, loss = author_probabilities(texts.author_identification, trained, large_dir)
     known = corpus(large_dir, "passage").author.count()
     assert loss < 0.95
     assert len(valid) == known - known * 4 // 5
 
 
-def test_dense_network_identifies_authors(spark, large_dir, tmp_path):
-    valid, truth, _ = author_probabilities(texts.author_dense_network, spark, large_dir, tmp_path)
+def test_dense_network_identifies_authors(trained, large_dir):
+    valid, truth, _ = author_probabilities(texts.author_dense_network, trained, large_dir)
     assert (valid.idxmax(axis=1) == truth).mean() >= 0.55
 
 
-def test_sequence_classifier_identifies_authors(spark, large_dir, tmp_path):
-    valid, truth, _ = author_probabilities(texts.author_sequence_classifier, spark, large_dir, tmp_path)
+def test_sequence_classifier_identifies_authors(trained, large_dir):
+    valid, truth, _ = author_probabilities(texts.author_sequence_classifier, trained, large_dir)
     assert (valid.idxmax(axis=1) == truth).mean() >= 0.55
     assert ((truth.value_counts() - 0.1 * corpus(large_dir, "passage").author.value_counts()).abs() <= 1).all()
 
 
-def test_tweet_sentiment_prediction(spark, large_dir, tmp_path):
+def test_tweet_sentiment_prediction(trained, large_dir):
+    returned, out_dir = trained(texts.tweet_sentiment_prediction)
     tweets = corpus(large_dir, "tweet")
-    result = frame_of(texts.tweet_sentiment_prediction(spark, large_dir, tmp_path)).join(tweets, on="text_id")
+    result = returned.join(tweets, on="text_id")
     valid = result[result.subset == "valid"]
     assert len(result) == len(tweets)
     assert auc(valid.sentiment_label, valid.probability) >= 0.7
     assert result.cutoff[0] in set(valid.probability)
     assert (result.predicted == (result.probability >= result.cutoff)).all()
     wrong = result[(result.subset != "test") & (result.predicted != result.sentiment_label)]
-    assert set(exported(tmp_path, "misclassified", lineterminator="\n").text_id) == set(wrong.text_id)
+    assert set(exported(out_dir, "misclassified", lineterminator="\n").text_id) == set(wrong.text_id)
 
 
-def test_adaptive_search_beats_the_commoner_label(spark, large_dir, tmp_path):
-    result = frame_of(texts.tweet_adaptive_search(spark, large_dir, tmp_path)).sort_values("trial")
+def test_adaptive_search_beats_the_commoner_label(trained, large_dir):
+    returned, out_dir = trained(texts.tweet_adaptive_search)
+    result = returned.sort_values("trial")
     labels = corpus(large_dir, "tweet").sentiment_label
     assert result.trial.tolist() == list(range(1, 7))
-    assert len(list((tmp_path / "trials").iterdir())) == 6
+    assert len(list((out_dir / "trials").iterdir())) == 6
     assert result.best_so_far.equals(result.mean_accuracy.cummax())
     assert result.index[result.is_best].tolist() == [result.mean_accuracy.idxmax()]
     assert result.mean_accuracy.max() > labels.value_counts(normalize=True).max()
-    assert len(exported(tmp_path, "submission")) == labels.isna().sum()
+    assert len(exported(out_dir, "submission")) == labels.isna().sum()
 
 
 def test_toxicity_from_quoted_multiline_csv(spark, large_dir, tmp_path):
