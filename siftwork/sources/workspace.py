@@ -52,12 +52,8 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _on_file_system(self, location: str) -> tuple:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
     def _glob(self, pattern: str) -> list[str]:
-        file_system, path = self._on_file_system(self.path(pattern))
+        file_system, path = _on_file_system(self.spark, self.path(pattern))
         return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
     def finished(self, name: str) -> list[str]:
@@ -73,7 +69,7 @@ class Workspace:
         number = 1 + max(map(_version_number, self._glob(f"{name}/{ANY_VERSION}")), default=0)
         folder = self.path(f"{name}/v{number:0{VERSION_DIGITS}d}")
         writer(folder)
-        file_system, marker = self._on_file_system(f"{folder}/_SUCCESS")
+        file_system, marker = _on_file_system(self.spark, f"{folder}/_SUCCESS")
         file_system.createNewFile(marker)
         log.info("wrote %s", folder)
         return folder
@@ -106,5 +102,30 @@ class Workspace:
         return self.spark.table(table_name)
 
 
+class Scratch:
+    """Compressed intermediate tables in a new shared folder of their own, which is removed when the block ends.
+
+    Whatever the block hands on must not read them, so checkpoint it or save it elsewhere.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._workspace = Workspace(spark)
+
+    def save(self, table: DataFrame) -> DataFrame:
+        return self._workspace.save(uuid.uuid4().hex, table)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        file_system, own_folder = _on_file_system(self._workspace.spark, self._workspace.root)
+        file_system.delete(own_folder, True)
+
+
+def _on_file_system(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def _version_number(folder: str) -> int:
     return int(folder.rpartition("/v")[2])
