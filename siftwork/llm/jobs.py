@@ -1,5 +1,7 @@
 """Jobs that apply each operator to the whole table `documents` in `data_dir`."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,11 @@ from siftwork.llm.bpe import BpeCodec
 from siftwork.llm.decontamination import contamination_report
 from siftwork.llm.documents import keyed_texts, read_corpus
 from siftwork.llm.exact_dedup import exact_duplicates
+from siftwork.llm.near_dedup import near_duplicates
+from siftwork.llm.pii import replace_personal_data
 from siftwork.llm.quality import QualityModel
 from siftwork.llm.sharding import assign_shards
+from siftwork.llm.substring_dedup import remove_repeats
 from siftwork.llm.token_ledger import TokenLedger
 from siftwork.llm.token_store import TokenStore
 from siftwork.llm.tokenizing import BYTE_BPE, ID_BYTES, WORD_BPE
@@ -17,6 +22,15 @@ from siftwork.sources.workspace import Workspace
 RECORD_HEADER_BYTES = 16
 # The only metadata that the quality jobs use is a size class, so no source or language is judged by its name.
 SIZE_CLASS = "floor(log2(1 + coalesce(octet_length(text), 0)))"
+SURROGATE_KEY_SETTING, PUBLIC_SURROGATE_KEY = "spark.siftwork.surrogates.secret", "public"
+
+log = logging.getLogger(__name__)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str, window: int = 35) -> DataFrame:
+    """Remove all passages of `window` or more words that occur twice; report counts and a digest of what is left."""
+    cleaned = remove_repeats(read_corpus(spark, data_dir), window)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def token_store(
@@ -57,12 +71,29 @@ def ring_sharding(spark: SparkSession, data_dir: str, shards: int = 40) -> DataF
     return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def near_dedup(spark: SparkSession, data_dir: str, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
+    """Give every document its class of near duplicates, and mark the one that stays of each class."""
+    return near_duplicates(read_corpus(spark, data_dir), threshold, shingle_words).drop("text_hash")
+
+
 def decontamination(spark: SparkSession, data_dir: str, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """Tell for every document whether it contains an item of the table `benchmark`."""
     docs, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
     return contamination_report(docs, benchmark, threshold=threshold, shingle_words=shingle_words)
 
 
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the personal data in every document by consistent surrogates.
+
+    The key is the setting `spark.siftwork.surrogates.secret`. Without it a public key is used, which lets anyone
+    confirm a guess of an original value.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_SURROGATE_KEY)
+    if key == PUBLIC_SURROGATE_KEY:
+        log.warning("%s is not set, so surrogates are made with a public key", SURROGATE_KEY_SETTING)
+    return replace_personal_data(read_corpus(spark, data_dir), key)
+
+
 def held_out() -> Column:
     """The third of the ids whose labels are kept for judging a model."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
