@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -13,16 +13,18 @@ from siftwork.session import build_session
 
 AREAS = (comments, visits, shop, citations, news, leads, machines, texts, streaming)
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs() -> Jobs:
     """Every job by name. A job takes a session and its own parameters, and returns its result table."""
     return {name: getattr(area, name) for area in AREAS for name in area.__all__}
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="siftwork", description="Run one job and show or store its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -39,9 +41,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    job, folder = jobs()[options.pop("job")], options.pop("result")
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    offered = offered or jobs()
+    options = vars(_parser(offered).parse_args(arguments))
+    job, folder = offered[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("siftwork").setLevel(logging.INFO)
     result = job(build_session(), **options)
