@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from siftwork.functions.columns import with_computed
 from siftwork.functions.json_text import json_fields
 from siftwork.functions.numbers import parse_integer
+from siftwork.session import side_by_side
 from siftwork.sizing import spread
 from siftwork.sources.delimited import read_lines, read_well_formed_csv
-from siftwork.sources.workspace import Workspace, checkpoint
+from siftwork.sources.workspace import Workspace
 
 COMMENT_FIELDS = {
     "author": "string",
@@ -27,7 +28,7 @@ FREE_TEXT_FIELDS = ("author", "body", "author_flair_css_class", "author_flair_te
 # Where the JSON type decides the outcome, a field is read as a variant; all others are read as text.
 VARIANT_FIELDS = ("author", "body", "link_id", "edited")
 DUMP_SCHEMA = {name: "variant" if name in VARIANT_FIELDS else "string" for name in COMMENT_FIELDS}
-EDIT_TIME = r'"edited"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+EDIT_TIME = r'("edited"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
 
 
 def _is_a(value: Column, json_type: str) -> Column:
@@ -38,9 +39,10 @@ def _field(record: Column, name: str, dtype: str) -> Column:
     value = record[name]
     text = value.cast("string")
     if name == "edited":
-        # A variant respells fractional numbers, so those are taken from the line itself.
+        # The parser respells fractional numbers, so such a line is read again with its edit times in quotes.
         is_fractional = F.schema_of_variant(value).rlike("^(DECIMAL|DOUBLE)")
-        as_written = F.when(is_fractional, F.regexp_extract("raw_line", EDIT_TIME, 1))
+        quoted = F.regexp_replace("raw_line", EDIT_TIME, '$1"$2"')
+        as_written = F.when(is_fractional, F.from_json(quoted, "edited string")["edited"])
         return F.when(_is_a(value, "BOOLEAN"), F.initcap(text)).otherwise(F.coalesce(as_written, text))
     return text if dtype == "string" else parse_integer(text, dtype)
 
@@ -72,10 +74,12 @@ def convert_comment_dump(spark: SparkSession, dump_path: str, out_dir: str | Non
     Writes `comments` and `rejected`, and returns the comments.
     """
     workspace = Workspace(spark, out_dir)
-    parsed = checkpoint(parse_dump(spread(read_lines(spark, dump_path))))
-    workspace.write("rejected", parsed.where(~F.col("accepted")).select("raw_line").write.text)
+    parsed = parse_dump(spread(read_lines(spark, dump_path)))
+    rejected = parsed.where(~F.col("accepted")).select("raw_line")
     comments = scrubbed(parsed.where("accepted").select(*COMMENT_FIELDS))
-    workspace.export("comments", comments)
+    side_by_side(
+        spark, lambda: workspace.write("rejected", rejected.write.text), lambda: workspace.export("comments", comments)
+    )
     return comments
 
 

@@ -11,11 +11,12 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These affect speed only: every job gives the same result in a session with Spark's defaults.
+# These affect only speed and disk use: every job gives the same result in a session with Spark's defaults.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -28,6 +29,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session of its own that differs from `spark` in `settings`, so that concurrent jobs never see them."""
+    own = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if value != own.conf.get(name, None)}
+    for name, value in {**inherited, **settings}.items():
+        if own.conf.isModifiable(name) or name.startswith("spark.siftwork."):
+            own.conf.set(name, value)
+    return own
+
+
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark work side by side and return the results in the order of `items`.
 

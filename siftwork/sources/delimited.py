@@ -10,7 +10,6 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from siftwork.functions.columns import named
 from siftwork.functions.numbers import parse_integer
-from siftwork.sizing import MAX_SPLIT_BYTES, estimated_bytes
 
 Paths = str | Sequence[str]
 
@@ -35,23 +34,17 @@ def write_csv(table: DataFrame, path: str, sep: str = ",") -> None:
     table.write.options(**QUOTED_FORMAT, sep=sep, lineSep="\n").csv(path)
 
 
-def _must_read_files_whole(lines: DataFrame) -> bool:
-    """A quoted line break keeps a file from being split. Only large files are worth searching for one."""
-    if estimated_bytes(lines) <= len(lines.inputFiles()) * MAX_SPLIT_BYTES:
-        return True
-    return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-
-
-def read_csv(spark: SparkSession, paths: Paths, schema: StructType | str | None = None, sep: str = ",") -> DataFrame:
+def read_csv(
+    spark: SparkSession, paths: Paths, schema: StructType | str | None = None, sep: str = ",", multiline: bool = False
+) -> DataFrame:
     """Read CSV files or shards with a header as one table; types are inferred without a `schema`.
 
-    A header that disagrees with the schema is an error. Quoted values may hold line breaks, but then
-    each file is read by one task, so such data should come in many files.
+    Each line is a record, whatever ends it, and large files are split among tasks. Set `multiline` if quoted
+    values may hold line breaks; a file is then read by one task and must keep to one kind of line end.
+    A malformed record, or a header that disagrees with the schema, is an error whichever columns are used.
     """
-    multiline = _must_read_files_whole(spark.read.text(_as_list(paths)))
-    reader = spark.read.options(
-        **QUOTED_FORMAT, sep=sep, multiLine=multiline, nullValue=NEVER_IN_TEXT, enforceSchema=False
-    )
+    strict = {"mode": "FAILFAST", "columnPruning": False, "enforceSchema": False}
+    reader = spark.read.options(**QUOTED_FORMAT, **strict, sep=sep, multiLine=multiline, nullValue=NEVER_IN_TEXT)
     return reader.csv(_as_list(paths), schema=schema, inferSchema=schema is None)
 
 

@@ -3,7 +3,7 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +56,10 @@ class Workspace:
         file_system, path = _on_file_system(self.spark, self.path(pattern))
         return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
+    def _mark(self, folder: str, marker: str) -> None:
+        file_system, path = _on_file_system(self.spark, f"{folder}/{marker}")
+        file_system.createNewFile(path)
+
     def finished(self, name: str) -> list[str]:
         """The finished versions of `name`, which may be a glob pattern."""
         return [marker.removesuffix("/_SUCCESS") for marker in self._glob(f"{name}/{ANY_VERSION}/_SUCCESS")]
@@ -69,8 +73,7 @@ class Workspace:
         number = 1 + max(map(_version_number, self._glob(f"{name}/{ANY_VERSION}")), default=0)
         folder = self.path(f"{name}/v{number:0{VERSION_DIGITS}d}")
         writer(folder)
-        file_system, marker = _on_file_system(self.spark, f"{folder}/_SUCCESS")
-        file_system.createNewFile(marker)
+        self._mark(folder, "_SUCCESS")
         log.info("wrote %s", folder)
         return folder
 
@@ -88,6 +91,19 @@ class Workspace:
         saved = self.load(name)
         return self.save(name, build()) if saved is None else saved
 
+    def merge_once(self, name: str, delivery: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+        """Replace the table `name` by `merge(table)`, unless a finished version already holds this `delivery`."""
+        marker = f"_MERGED_{delivery}"
+        holders = {path.removesuffix(f"/{marker}") for path in self._glob(f"{name}/{ANY_VERSION}/{marker}")}
+
+        def write(folder: str) -> None:
+            merge(self.load(name)).write.parquet(folder)
+            self._mark(folder, marker)
+
+        if holders.isdisjoint(self.finished(name)):
+            self.write(name, write)
+        return self.load(name)
+
     def export(self, name: str, table: DataFrame) -> str:
         """Write `table` as CSV with a header and return its folder."""
         return self.write(name, lambda folder: write_csv(table, folder))
@@ -96,9 +112,10 @@ class Workspace:
         """Export several tables side by side, each under its keyword."""
         return in_parallel(self.spark, lambda named_table: self.export(*named_table), tables.items())
 
-    def publish(self, table_name: str, table: DataFrame) -> DataFrame:
-        """Point the catalog's `table_name` at a new version of the data; older files stay in place."""
-        self.write(table_name, lambda folder: table.write.saveAsTable(table_name, "parquet", "overwrite", path=folder))
+    def publish(self, table_name: str, table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """Point the catalog's `table_name` at a new, partitioned version of the data; older files stay in place."""
+        writer = table.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+        self.write(table_name, lambda folder: writer.saveAsTable(table_name, "parquet", "overwrite", path=folder))
         return self.spark.table(table_name)
 
 

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -21,7 +21,7 @@ def parse_xml_lines(lines: DataFrame, row_tag: str, tags: Sequence[str]) -> Data
     """Replace `raw_line` by one text column per tag, named without the tag's namespace prefix.
 
     Only lines that are exactly one well-formed `row_tag` element are kept. A column holds the
-    trimmed text of the first child of that name, or '' if there is none.
+    trimmed text of the first child of that name, without any nested tags, or '' if there is none.
     """
     record = StructType([StructField(tag, ArrayType(StringType())) for tag in tags])
     document = StructType().add(row_tag, ArrayType(record)).add("_malformed", StringType())
@@ -34,11 +34,11 @@ def parse_xml_lines(lines: DataFrame, row_tag: str, tags: Sequence[str]) -> Data
     parsed = with_computed(lines, _document=F.from_xml(wrapped, document, PARSER_OPTIONS))
     records = F.col("_document")[row_tag]
     complete = parsed.where(F.col("_document._malformed").isNull() & (F.array_size(records) == 1))
-    first_record, absent = records[0], F.lit("")
-    return complete.select(
-        *[named(column) for column in lines.columns if column != "raw_line"],
-        *[
-            strip(F.coalesce(F.get(first_record[tag], 0), absent)).alias(tag.rpartition(":")[2])
-            for tag in tags
-        ],
-    )
+
+    def text_of(tag: str) -> Column:
+        # `from_xml` leaves nested markup in a string. The much slower XPath is asked only where that may be so.
+        value = F.coalesce(F.get(records[0][tag], 0), F.lit(""))
+        content = F.xpath_string(line, F.lit(f"/*/*[name() = '{tag}']"))
+        return strip(F.when(value.contains("<"), content).otherwise(value)).alias(tag.rpartition(":")[2])
+
+    return complete.select(*[named(column) for column in lines.columns if column != "raw_line"], *map(text_of, tags))

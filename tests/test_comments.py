@@ -70,7 +70,7 @@ def test_csv_keeps_the_same_well_formed_lines_whatever_is_selected(spark, data_d
 def test_publishing_twice_leaves_the_same_table(spark, small_dir, tmp_path):
     first = rows_of(comments.comment_sentiment_table(spark, small_dir, tmp_path, table_name="published"))
     assert_rows(comments.comment_sentiment_table(spark, small_dir, tmp_path, table_name="published"), first)
-    added = ["created_date", "sentiment", "subjectivity"]
+    added = ["sentiment", "subjectivity", "created_date"]
     assert spark.table("published").columns == ["comment_id", *COMMENT_FIELDS, *added]
 
 
@@ -94,3 +94,20 @@ def test_user_functions_compose(spark, data_dir):
         widths = [sum(2 if east_asian_width(c) in ("W", "F") else 1 for c in paragraph) for paragraph in paragraphs]
         expected[comment["author"]] += sum(math.ceil(width / 80) for width in widths)
     assert_rows(comments.author_screen_lines(spark, data_dir), expected.items())
+
+
+def test_nested_keys_and_trailing_objects_do_not_fool_the_parser(spark, tmp_path):
+    rest = '"author":"a","body":"b","link_id":"l"'
+    lines = [
+        f'{{"media":{{"edited":7}},{rest},"edited":1500000000.0}}',
+        f'{{{rest}}},{{"_end_of_input":true}}',
+        f'{{{rest}}},{{"_end_of_input":true}}] trailing',
+    ]
+    result = comments.convert_comment_dump(spark, write_lines(tmp_path / "dump.json", lines))
+    assert_rows(result.select("edited"), [("1500000000.0",)])
+
+
+def test_a_query_for_one_day_reads_only_that_day(spark, small_dir, tmp_path, capsys):
+    comments.comment_sentiment_table(spark, small_dir, tmp_path, "by_day")
+    spark.table("by_day").where("created_date = DATE '2018-01-05'").explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*created_date", capsys.readouterr().out)

@@ -1,12 +1,14 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from siftwork.cli import main
+from siftwork.session import with_settings
 from siftwork.sizing import small_table
-from siftwork.sources import delimited
 from siftwork.sources.delimited import read_csv, write_csv
-from siftwork.sources.workspace import Workspace, shared_root
+from siftwork.sources.workspace import Scratch, Workspace, shared_root
+from siftwork.sources.xml_lines import parse_xml_lines
 from tests.support import assert_rows, settings
 
 
@@ -16,18 +18,41 @@ def test_csv_round_trip_is_exact(spark, tmp_path, sep):
     values = [None, "", " ", " padded ", '"', '""', 'a,"b"\t', "\\", '\\"', "#x", "null", *line_breaks]
     rows = [(a, b) for a in values for b in values]
     write_csv(small_table(spark, rows, "a string, b string"), str(tmp_path / "out"), sep)
-    assert_rows(read_csv(spark, str(tmp_path / "out"), "a string, b string", sep), rows)
+    assert_rows(read_csv(spark, str(tmp_path / "out"), "a string, b string", sep, multiline=True), rows)
 
 
-@pytest.mark.parametrize(("value", "is_split"), [('a,"b"', True), ("a\nb", False)])
-def test_large_csv_files_are_split_unless_a_value_spans_lines(spark, tmp_path, monkeypatch, value, is_split):
-    rows = [(number, value) for number in range(500)]
-    write_csv(small_table(spark, rows, "a int, b string").coalesce(1), str(tmp_path / "out"))
-    monkeypatch.setattr(delimited, "MAX_SPLIT_BYTES", 1000)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        table = read_csv(spark, str(tmp_path / "out"), "a int, b string")
-        assert_rows(table, rows)
-        assert (table.rdd.getNumPartitions() > 1) == is_split
+def test_plain_csv_is_split_and_keeps_all_rows_with_mixed_line_ends(spark, tmp_path):
+    ends = ["\r\n", "\n", "\n"]
+    lines = ["a,b\r\n", *(f'{number},"x,""y"""{ends[number % 3]}' for number in range(500))]
+    (tmp_path / "in.csv").write_text("".join(lines), newline="")
+    for split_bytes, is_split in (("1000", True), ("128m", False)):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            table = read_csv(spark, str(tmp_path / "in.csv"), "a int, b string")
+            assert_rows(table, [(number, 'x,"y"') for number in range(500)])
+            assert (table.rdd.getNumPartitions() > 1) == is_split
+
+
+def test_stray_quotes_do_not_hide_a_quoted_line_break(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('a,b,c,d\n1,5" disk,"x\ny",7" z\n')
+    table = read_csv(spark, str(tmp_path / "in.csv"), "a int, b string, c string, d string", multiline=True)
+    assert_rows(table, [(1, '5" disk', "x\ny", '7" z')])
+
+
+@pytest.mark.parametrize(
+    ("text", "multiline"),
+    [('a,b,c\n1,"x\ny",z\n', False), ("a,b,c\n1,x,y,z\n", False), ("a,b,c\r\n1,x,y\r\n2,x,y\n3,x,y\n", True)],
+)
+def test_a_malformed_record_fails_whichever_columns_are_used(spark, tmp_path, text, multiline):
+    (tmp_path / "in.csv").write_text(text, newline="")
+    table = read_csv(spark, str(tmp_path / "in.csv"), "a int, b string, c string", multiline=multiline)
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        table.select("b").collect()
+
+
+def test_xml_text_loses_nested_tags_but_keeps_escaped_ones(spark):
+    line = "<item><a> soft <b>red</b> silk</a><g:b>x<br/>y</g:b><c>&lt;b&gt;</c><d><![CDATA[<i>d</i>]]></d><a/></item>"
+    parsed = parse_xml_lines(small_table(spark, [[line]], "raw_line string"), "item", ["a", "g:b", "c", "d"])
+    assert_rows(parsed, [("soft red silk", "xy", "<b>", "<i>d</i>")])
 
 
 def test_csv_types_can_be_inferred(spark, tmp_path):
@@ -49,6 +74,22 @@ def test_an_unfinished_version_is_neither_read_nor_touched(spark, tmp_path):
     assert workspace.latest("stage").endswith("v000003")
 
 
+def test_scratch_tables_are_removed_and_nothing_else(spark):
+    kept = Workspace(spark).save("kept", spark.range(1))
+    with Scratch(spark) as scratch:
+        file = Path(scratch.save(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.exists() and kept.count() == 1
+
+
+def test_a_session_of_its_own_inherits_settings_and_leaks_none(spark):
+    with settings(spark, {"spark.siftwork.broadcastLimitBytes": "5", "spark.sql.session.timeZone": "Asia/Tokyo"}):
+        own = with_settings(spark, {"spark.sql.shuffle.partitions": "2"})
+    names = ("spark.siftwork.broadcastLimitBytes", "spark.sql.session.timeZone", "spark.sql.shuffle.partitions")
+    assert [own.conf.get(name) for name in names] == ["5", "Asia/Tokyo", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
