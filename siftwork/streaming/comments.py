@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from siftwork.functions.dates import epoch_date
 from siftwork.operators.lexicon import SentimentScorer
 from siftwork.plans.comments.ingest import parse_dump, scrubbed
+from siftwork.session import with_settings
 from siftwork.sizing import small_table, spread
 from siftwork.sources.tables import SCHEMAS, read_table
 from siftwork.sources.workspace import Workspace, checkpoint
@@ -15,7 +16,8 @@ DAYS_SCHEMA = "created_date date, n_comments bigint, min_score int, max_score in
 LINES_SCHEMA = "line_id bigint, raw_line string"
 PUBLISHED_SCHEMA = """line_id bigint, author string, link_id string, score int, created_date date,
     sentiment double, subjectivity double"""
-DAY_STATE_PARTITIONS = 2
+# The state is one row per day, however much input there is.
+DAY_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "2"}
 
 
 def update_daily_figures(spark: SparkSession, inbox: str, out_dir: str, files_per_batch: int = 1000) -> DataFrame:
@@ -26,7 +28,7 @@ def update_daily_figures(spark: SparkSession, inbox: str, out_dir: str, files_pe
     """
     workspace = Workspace(spark, out_dir)
     days = (
-        arriving_files(spark, inbox, SCHEMAS["forum_comments"], files_per_batch)
+        arriving_files(with_settings(spark, DAY_STATE_SETTINGS), inbox, SCHEMAS["forum_comments"], files_per_batch)
         .groupBy(epoch_date("created_utc").alias("created_date"))
         .agg(
             F.count("*").alias("n_comments"),
@@ -44,7 +46,7 @@ def update_daily_figures(spark: SparkSession, inbox: str, out_dir: str, files_pe
         unchanged = known.join(changed, known["created_date"].eqNullSafe(changed["created_date"]), "left_anti")
         workspace.save("days", unchanged.unionByName(changed).hint("rebalance"))
 
-    catch_up(days.writeStream.outputMode("update").foreachBatch(upsert), workspace, DAY_STATE_PARTITIONS)
+    catch_up(days.writeStream.outputMode("update").foreachBatch(upsert), workspace)
     return current()
 
 

@@ -8,8 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from siftwork.sizing import small_table
 from siftwork.sources.workspace import Workspace
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def arriving_files(spark: SparkSession, inbox: str, schema: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land anywhere below `inbox`, as a stream with a declared schema."""
@@ -17,19 +15,9 @@ def arriving_files(spark: SparkSession, inbox: str, schema: str, files_per_batch
     return reader.schema(schema).parquet(inbox)
 
 
-def catch_up(writer: DataStreamWriter, workspace: Workspace, state_partitions: int | None = None) -> None:
-    """Process all input that the workspace's `progress` log has not seen, then return.
-
-    `state_partitions` suits a stream whose state stays small however much input there is. A stream copies
-    the session's settings when it starts, so the session gets its own value back at once.
-    """
-    settings = workspace.spark.conf
-    configured = settings.get(SHUFFLE_PARTITIONS)
-    settings.set(SHUFFLE_PARTITIONS, state_partitions or configured)
-    try:
-        query = writer.option("checkpointLocation", workspace.path("progress")).trigger(availableNow=True).start()
-    finally:
-        settings.set(SHUFFLE_PARTITIONS, configured)
+def catch_up(writer: DataStreamWriter, workspace: Workspace) -> None:
+    """Process all input that the workspace's `progress` log has not seen, then return."""
+    query = writer.option("checkpointLocation", workspace.path("progress")).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
