@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siftwork.functions.numbers import finite
 from siftwork.operators.profiling import for_every_column
@@ -15,26 +17,73 @@ from siftwork.sizing import small_table
 
 RANK_TOLERANCE = 1e-12
 COEFFICIENT_TIE = 1e-9
+CANCELLATION = 1e-4
+PAIR_MOMENTS = ("n", "mean_x", "mean_y", "variance_x", "variance_y", "covariance")
+
+
+def _masked_moments(values: np.ndarray) -> np.ndarray:
+    """Four matrices over the rows that have both columns i and j: count, mean and variance of i, and covariance."""
+    centre = np.ma.median(np.ma.masked_invalid(values), axis=0).filled(0.0)
+    present, shifted = (~np.isnan(values)).astype(float), np.nan_to_num(values - centre)
+    n = present.T @ present
+    mean, square, product = np.array([shifted.T @ present, shifted.T**2 @ present, shifted.T @ shifted]) / n.clip(1)
+    mean, variance, covariance = mean + centre[:, None], square - mean**2, product - mean * mean.T
+    # Where a pair's rows lie far from the column's centre, too many digits cancel; such pairs are done alone.
+    for i, j in np.argwhere(variance < CANCELLATION * square):
+        both = values[:, [i, j]][present[:, i] * present[:, j] > 0]
+        mean[i, j] = both[0, 0] + np.mean(both[:, 0] - both[0, 0])
+        (variance[i, j], covariance[i, j]), (covariance[j, i], _) = np.cov((both - both[0]).T, bias=True)
+    return np.array([n, mean, variance, covariance])
+
+
+def _merged_moments(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    n, gap = first[0] + second[0], second[1] - first[1]
+    share = second[0] / n.clip(1)
+    variance, covariance = (1 - share) * first[2:] + share * second[2:] + share * (1 - share) * gap * [gap, gap.T]
+    return np.array([n, np.where(share == 1, second[1], first[1] + share * gap), variance, covariance])
 
 
 def _pair_moments(
     rows: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Count, means and centred sums of products for each numbered `pair` of columns, over rows with both."""
-    firsts, seconds = (F.expr(f"array({', '.join(map(str, side))})") for side in zip(*pairs))
-    values, pair = F.col("values"), F.col("pair")
-    observations = (
-        rows.select(*by, F.array(*map(finite, columns)).alias("values"))
-        .withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))))
-        .select(*by, pair, values[firsts[pair]].alias("x"), values[seconds[pair]].alias("y"))
-        .where("x IS NOT NULL AND y IS NOT NULL")
-    )
-    return observations.groupBy(*by, "pair").agg(
-        F.count("*").alias("n"),
-        F.avg("x").alias("mean_x"),
-        F.var_pop("x").alias("variance_x"),
-        F.var_pop("y").alias("variance_y"),
-        F.covar_pop("x", "y").alias("covariance"),
+    """The `PAIR_MOMENTS` of each numbered `pair` of columns, over the rows that have both.
+
+    Each task multiplies out all pairs at once and sends one row per pair, so no input row is ever repeated.
+    """
+    x, y = np.array(pairs).T
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, merged = {}, {}
+        for batch in batches:
+            values = batch["_values"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), len(columns))
+            groups = batch["_group"].dictionary_encode()
+            for number, group in enumerate(groups.dictionary.to_pylist()):
+                members = np.flatnonzero(groups.indices.to_numpy() == number)
+                part = _masked_moments(values[members])
+                merged[group] = _merged_moments(merged[group], part) if group in merged else part
+                keys[group] = {name: pa.repeat(batch[name][members[0]], len(x)) for name in by}
+        for group, (n, mean, variance, covariance) in merged.items():
+            cells = (n[x, y], mean[x, y], mean[y, x], variance[x, y], variance[y, x], covariance[x, y])
+            yield pa.record_batch({**keys[group], "pair": np.arange(len(x)), **dict(zip(PAIR_MOMENTS, cells))})
+
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("n") * value) / F.sum("n")
+
+    def pooled(within: str, a: str, b: str) -> Column:
+        gap_a, gap_b = F.col(f"gap_{a}"), F.col(f"gap_{b}")
+        return mean(F.col(within) + gap_a * gap_b) - mean(gap_a) * mean(gap_b)
+
+    group = F.to_json(F.struct(F.lit(0), *by)).alias("_group")
+    figures = StructType.fromDDL("pair long, " + ", ".join(f"{name} double" for name in PAIR_MOMENTS))
+    packed = rows.select(*by, group, F.array(*map(finite, columns)).alias("_values"))
+    parts = packed.mapInArrow(summarise, StructType([*rows.select(*by).schema, *figures]))
+    tasks = Window.partitionBy(*by, "pair")
+    gaps = {f"gap_{side}": F.col(f"mean_{side}") - F.max_by(f"mean_{side}", "n").over(tasks) for side in "xy"}
+    return parts.where(F.col("n") > 0).withColumns(gaps).groupBy(*by, "pair").agg(
+        F.sum("n").cast("long").alias("n"),
+        mean(F.col("mean_x")).alias("mean_x"),
+        *[pooled(f"variance_{side}", side, side).alias(f"variance_{side}") for side in "xy"],
+        pooled("covariance", "x", "y").alias("covariance"),
     )
 
 
