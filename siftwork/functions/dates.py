@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from siftwork.functions.columns import ColumnOrName, named
+from siftwork.functions.columns import ColumnOrName, bind, named
 
 SECONDS_PER_DAY = 86_400
 LAST_SECOND_OF_9999 = 253_402_300_799
 
 # Log times are all written in one zone, with or without its offset, so the offset carries no information.
 LOG_TIME = r"\A((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2})(?:\+5:30)?\z"
+ZONED_TIME = (
+    r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2})(Z|GMT|([+-])([0-9]{1,2}):([0-5][0-9]))?\z"
+)
+MAX_OFFSET_SECONDS = 18 * 3_600
 DAY_FIRST_DATE = r"\A[0-9]{2}/[0-9]{2}/[0-9]{2}\z"
 
 TIME_PARTS = {
@@ -24,17 +28,47 @@ TIME_PARTS = {
 }
 
 
-def epoch_date(column: ColumnOrName) -> Column:
-    """The UTC day of epoch seconds; null outside the years 1970 to 9999."""
-    seconds = named(column)
-    day = F.date_from_unix_date((seconds / SECONDS_PER_DAY).try_cast("int"))
-    return F.when(seconds.between(0, LAST_SECOND_OF_9999), day)
+def within_calendar(seconds: ColumnOrName) -> Column:
+    """Epoch seconds, or null outside the UTC years 1970 to 9999."""
+    return F.when(named(seconds).between(0, LAST_SECOND_OF_9999), named(seconds))
 
 
-def epoch_time(column: ColumnOrName) -> Column:
-    """The UTC wall-clock time of epoch seconds; null outside the years 1970 to 9999."""
-    since_midnight = F.make_dt_interval(secs=named(column) % SECONDS_PER_DAY)
-    return epoch_date(column).cast("timestamp_ntz") + since_midnight
+def epoch_date(column: ColumnOrName, zone: str = "UTC") -> Column:
+    """The day in `zone` of epoch seconds; null outside the UTC years 1970 to 9999."""
+    if zone != "UTC":
+        return epoch_time(column, zone).cast("date")
+    return F.date_from_unix_date((within_calendar(column) / SECONDS_PER_DAY).cast("int"))
+
+
+def epoch_time(column: ColumnOrName, zone: str = "UTC") -> Column:
+    """The wall-clock time in `zone` of epoch seconds; null outside the UTC years 1970 to 9999."""
+    utc = epoch_date(column).cast("timestamp_ntz") + F.make_dt_interval(secs=named(column) % SECONDS_PER_DAY)
+    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+
+
+def parse_instant(column: ColumnOrName, zone: str = "UTC", formats: Sequence[str] = ()) -> Column:
+    """The epoch seconds of a text, trimmed of spaces; null if it is unreadable.
+
+    It may be `dd/MM/yy`, or `yyyy-MM-dd HH:mm:ss` with `T` or a space and an optional `Z`, `GMT` or offset up to
+    18:00, or follow one of the Spark datetime patterns in `formats`. Without an offset it is a clock time in
+    `zone`, and a time that the clocks repeat or skip takes the offset from before the change.
+    """
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+
+    def instant(text: Column) -> Column:
+        clock, suffix, sign, hours, minutes = (F.regexp_extract(text, ZONED_TIME, group) for group in range(1, 6))
+        others = [F.to_timestamp_ntz(_readable(text, pattern), F.lit(pattern)) for pattern in formats]
+        wall = F.coalesce(clock.try_cast("timestamp_ntz"), parse_day_first_date(text).cast("timestamp_ntz"), *others)
+        size = F.coalesce(3_600 * hours.try_cast("int") + 60 * minutes.try_cast("int"), F.lit(0))
+        offset = F.when(size <= MAX_OFFSET_SECONDS, F.when(sign == "-", -size).otherwise(size))
+        in_zone = seconds_between(epoch, F.convert_timezone(F.lit(zone), F.lit("UTC"), wall))
+        return F.when(suffix == "", in_zone).otherwise(seconds_between(epoch, wall) - offset)
+
+    return bind(F.trim(named(column)), instant)
+
+
+def _readable(text: Column, pattern: str) -> Column:
+    return F.when(F.try_to_timestamp(text, F.lit(pattern)).isNotNull(), text)
 
 
 def parse_log_time(column: ColumnOrName) -> Column:
