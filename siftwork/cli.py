@@ -8,10 +8,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from siftwork import streaming
-from siftwork.plans import citations, comments, leads, machines, news, shop, texts, visits
+from siftwork.plans import citations, comments, leads, machines, news, shop, texts, timeline, visits
 from siftwork.session import build_session
 
-AREAS = (comments, visits, shop, citations, news, leads, machines, texts, streaming)
+AREAS = (comments, visits, shop, citations, news, leads, machines, texts, timeline, streaming)
+OPTION_KINDS = {int: {"type": int}, float: {"type": float}, bool: {"action": argparse.BooleanOptionalAction}}
 
 Jobs = Mapping[str, Callable[..., DataFrame]]
 
@@ -32,7 +33,7 @@ def _parser(offered: Jobs) -> argparse.ArgumentParser:
             required = parameter.default is inspect.Parameter.empty
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
-                type=parameter.annotation if parameter.annotation in (int, float) else str,
+                **OPTION_KINDS.get(parameter.annotation, {}),
                 required=required,
                 default=None if required else parameter.default,
                 help=None if required or parameter.default is None else f"default: {parameter.default}",

@@ -1,17 +1,17 @@
 """Unsupervised grouping of documents: k-means on dense vectors and latent Dirichlet topics."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.functions.lists import argmax, total
-from siftwork.operators.models import SEED, hash_buckets
+from siftwork.operators.models import SEED
+from siftwork.operators.text import with_word_counts
 from siftwork.sources.workspace import checkpoint
 
-MIN_TOPIC_BUCKETS, MAX_TOPIC_BUCKETS = 1 << 11, 1 << 16
-
 
 def with_clusters(rows: DataFrame, vector: str, clusters: int, iterations: int = 20) -> DataFrame:
     """Add the k-means `cluster` of an array column; fewer occur if there are fewer distinct vectors."""
@@ -26,15 +26,13 @@ def with_clusters(rows: DataFrame, vector: str, clusters: int, iterations: int =
     return means.fit(points).transform(points).drop("_point")
 
 
-def with_topics(rows: DataFrame, words: Column, topics: int, passes: int) -> DataFrame:
+def with_topics(rows: DataFrame, key: Sequence[str], words: Column, topics: int, passes: int) -> DataFrame:
     """Add each document's topic shares (`weights`) and its first most probable `topic`.
 
-    Words are hashed, so the model's size is bounded although no word is left out. A document without
-    words gets equal shares.
+    Every word keeps its own identity, so the fitted model takes 8 bytes per topic and distinct word in each
+    executor. A document without words gets equal shares.
     """
-    buckets = hash_buckets(rows, words, MIN_TOPIC_BUCKETS, MAX_TOPIC_BUCKETS)
-    hashing = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=buckets)
-    counted = checkpoint(hashing.transform(rows.withColumn("_words", words)).drop("_words"))
+    counted = checkpoint(with_word_counts(rows, key, words, "_counts"))
     weights = equal_shares = F.array_repeat(F.lit(1 / topics), topics)
     if not counted.isEmpty():
         # Every pass sees all documents, so early steps need none of the default damping.

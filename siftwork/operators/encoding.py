@@ -1,17 +1,17 @@
 """Encoders that turn categories and raw numbers into model input."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwork.functions.columns import ColumnOrName, distinct_names, named
-from siftwork.functions.numbers import finite
-from siftwork.operators.joins import join_for_parts_of
+from siftwork.functions.columns import ColumnOrName, named
+from siftwork.functions.numbers import finite, parse_number
+from siftwork.functions.vectors import sparse_vector, with_vector
+from siftwork.operators.joins import enrich, enrich_all
 from siftwork.operators.ordering import ranked
-from siftwork.operators.reshaping import MAX_COLUMNS, long_text
-from siftwork.sizing import collect_bounded
+from siftwork.operators.reshaping import long_text, wide_tables, with_sparse_vector
 from siftwork.sources.workspace import checkpoint
 
 OTHERS = "others"
@@ -43,30 +43,60 @@ def encoding_route(levels: Column, is_number: Column) -> Column:
     )
 
 
-@dataclass(frozen=True)
+def with_routed_fields(rows: DataFrame, key: str, fields: DataFrame, routes: DataFrame, into: str) -> DataFrame:
+    """Add a sparse vector of each row's `fields` (`key`, `column_name`, `value`), encoded as their `route` says.
+
+    A 'number' is parsed, 'flags' have a position per level, and 'codes' number the levels from 1. Absent fields
+    are 0 and those of other routes are left out. No field becomes a column, so there may be any number of them.
+    """
+    route, value = F.col("route"), F.col("value")
+    levels = enrich(fields.select("column_name", "value").dropna().distinct(), routes, ["column_name"], "inner")
+    coded = ranked(levels.where(route.isin("number", "flags", "codes")), ["value"], ["column_name"], "code")
+    number = F.when(route == "number", parse_number(value)).when(route == "flags", 1).otherwise(F.col("code"))
+    slot = F.struct("column_name", F.when(route == "flags", value).alias("level"))
+    coded = checkpoint(coded.select("column_name", "value", number.alias("number"), slot.alias("slot")))
+    slots = checkpoint(ranked(coded.select("slot").distinct(), ["slot"], into="index", start=0))
+    table = checkpoint(enrich(coded.dropna(subset="number"), slots, ["slot"], "inner").drop("slot"))
+    cells = enrich(fields, table, ["column_name", "value"], "inner").withColumn("value", F.col("number"))
+    return with_sparse_vector(rows, [key], cells, slots.count(), into)
+
+
+def _with_codes(rows: DataFrame, table: DataFrame, columns: Sequence[str], into: Sequence[str]) -> DataFrame:
+    levels = {f"_level_{name}": named(column).cast("string") for column, name in zip(columns, into, strict=True)}
+    lookups = [
+        (table.where(F.col("column_name") == column).select("value", "code").toDF(level, name), [level])
+        for column, name, level in zip(columns, into, levels)
+    ]
+    return enrich_all(rows.withColumns(levels), lookups, parts_of=table).drop(*levels)
+
+
 class LevelFlags:
-    """One-hot encoding. `levels` maps a flag's name to its column and level; null and unseen set no flag."""
+    """One-hot encoding; null and unseen values set no flag. The table of levels stays distributed."""
 
-    levels: Mapping[str, tuple[str, str]]
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        self.columns = list(columns)
+        self.table = checkpoint(ranked(_levels(rows, columns), ["column_name", "value"], into="code", start=0))
+        self.count = self.table.count()
 
-    @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "LevelFlags":
-        """Find the levels of all columns in one pass."""
-        what = "levels to flag; use ordinal codes for such columns"
-        found = sorted(map(tuple, collect_bounded(_levels(rows, columns), MAX_COLUMNS, what)))
-        names = distinct_names((f"{column}_{level}" for column, level in found), taken=rows.columns)
-        return cls(dict(zip(names, found)))
+    def names(self) -> DataFrame:
+        """The flags' names, `<column>_<level>`, in the order of their positions."""
+        return self.table.orderBy("code").select(F.concat_ws("_", "column_name", "value").alias("name"))
+
+    def with_vector(self, rows: DataFrame, into: str = "levels") -> DataFrame:
+        """Add all flags as one sparse vector."""
+        codes, size = [f"_code_{number}" for number in range(len(self.columns))], max(self.count, 1)
+        positions = F.array_compact(F.array(*codes))
+        flags = F.map_from_entries(F.transform(F.sort_array(positions), lambda code: F.struct(code, F.lit(1.0))))
+        coded = _with_codes(rows, self.table, self.columns, codes)
+        return with_vector(coded, into, sparse_vector(flags, size), size).drop(*codes)
+
+    def wide(self, table: str, rows: DataFrame, kept: Sequence[str]) -> Iterator[tuple[str, DataFrame]]:
+        """The `kept` columns and a 0/1 column per level, as `wide_tables`."""
 
-    @property
-    def names(self) -> list[str]:
-        return list(self.levels)
+        def flags(names: Column) -> Column:
+            return F.transform(names, lambda name: F.array_contains("_hot", name).cast("int"))
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add one 0/1 column per level."""
-        text = {column: named(column).cast("string") for column in {c for c, _ in self.levels.values()}}
-        return rows.withColumns(
-            {name: text[column].eqNullSafe(level).cast("int") for name, (column, level) in self.levels.items()}
-        )
+        return wide_tables(table, rows.withColumn("_hot", hot_levels(self.columns)), kept, self.names(), flags)
 
 
 class OrdinalCodes:
@@ -75,15 +105,10 @@ class OrdinalCodes:
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
         self.columns = list(columns)
         self.table = checkpoint(ranked(_levels(rows, columns), ["value"], ["column_name"], "code", start=0))
-        self._join = join_for_parts_of(self.table)
 
     def apply(self, rows: DataFrame, into: Sequence[str]) -> DataFrame:
         """Add the code of each fitted column under the matching name; null for null and unseen values."""
-        for column, name in zip(self.columns, into, strict=True):
-            codes = self.table.where(F.col("column_name") == column).select("value", "code").toDF("_level", name)
-            keyed = rows.withColumn("_level", named(column).cast("string"))
-            rows = self._join(keyed, codes, ["_level"], "left").drop("_level")
-        return rows
+        return _with_codes(rows, self.table, self.columns, into)
 
     def apply_binary(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """Add each code, from 1 and 0 if null or unseen, in binary digits; also return their columns' names."""

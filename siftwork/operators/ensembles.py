@@ -28,14 +28,13 @@ def compare_with_blend(
 
 
 def majority_vote(votes: DataFrame, key: Sequence[str], label: str = "label") -> DataFrame:
-    """Each key's number of 0/1 votes, how many are 1, and the more frequent label; 0 wins a tie."""
-    n_votes, n_ones = F.count("*"), F.count_if(named(label) == 1)
-    return (
-        votes.dropna(subset=label)
-        .groupBy(*key)
-        .agg(
-            n_votes.cast("int").alias("n_votes"),
-            n_ones.cast("int").alias("n_ones"),
-            (2 * n_ones > n_votes).cast("int").alias(label),
-        )
+    """Each key's number of votes and its most frequent label, of any type; the lowest wins a tie.
+
+    `votes` maps each label that the key received to its count. A null is no vote.
+    """
+    counts = votes.dropna(subset=label).groupBy(*key, label).agg(F.count("*").cast("int").alias("_n"))
+    return counts.groupBy(*key).agg(
+        F.sum("_n").cast("int").alias("n_votes"),
+        F.map_from_entries(F.collect_list(F.struct(label, "_n"))).alias("votes"),
+        F.min(F.struct(-F.col("_n"), label))[label].alias(label),
     )

@@ -1,12 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.functions.columns import named
+from siftwork.operators.ordering import ranked
 from siftwork.sizing import fits_broadcast, shuffle_partitions
 from siftwork.sources.workspace import checkpoint
 
@@ -20,7 +21,7 @@ PAIR_TILES_PER_TASK = 16
 PAIRS_PER_TASK = 100_000
 MAX_PAIR_TASKS = 200_000
 
-Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+Lookup = tuple[DataFrame, Sequence[str]]
 
 
 def _key_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -72,15 +73,18 @@ def tile(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int) -
     return left.drop("_right_stripes"), right.drop("_left_stripes")
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left", left_keys: DataFrame | None = None
+) -> DataFrame:
     """An inner or left shuffle join that spreads keys that are hot on either side over many tasks.
 
-    A key is hot if it holds a noticeable part of one task's fair share of the rows.
+    A key is hot if it holds a noticeable part of one task's fair share of the rows. Keys are counted in
+    `left_keys`, if given: a table that is cheaper to read than `left` and has the same hot keys.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
     spark, right = left.sparkSession, right.dropna(subset=list(on))
-    sizes = _key_sizes(left, right, on)
+    sizes = _key_sizes(left if left_keys is None else left_keys, right, on)
     share = F.sum(F.col("left") + F.col("right")) / (STRIPES_PER_TASK * shuffle_partitions(spark))
     fewest = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     hot = _hot_keys(sizes, sizes.agg(F.greatest(F.lit(fewest), F.least(share, F.lit(MAX_STRIPE_ROWS)))).scalar())
@@ -93,21 +97,28 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     return whole.drop("_matched", "_left_stripes", "_right_stripes", *TILE)
 
 
-def _broadcast_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    return left.join(F.broadcast(right), list(on), how)
+def enrich_all(
+    rows: DataFrame, lookups: Sequence[Lookup], how: str = "left", parts_of: DataFrame | None = None
+) -> DataFrame:
+    """Join tables to `rows`, each on its columns: broadcast if measured to be small, else with hot keys salted.
 
-
-def enrich(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `table` to `rows`: broadcast if it is measured to be small, else shuffled with hot keys salted.
-
-    Measuring evaluates `table`, so checkpoint one that is costly to compute.
+    The keys of all large joins are read from `rows` in one pass beforehand, so each join runs once. Measuring
+    evaluates a table, so checkpoint one that is costly. If all are `parts_of` a small table, only that is measured.
     """
-    return (_broadcast_join if fits_broadcast(table) else salted_join)(rows, table, on, how)
+    all_small = parts_of is not None and fits_broadcast(parts_of)
+    small = [all_small or fits_broadcast(table) for table, _ in lookups]
+    shuffled_on = [on for (_, on), fits in zip(lookups, small) if not fits]
+    keys = rows
+    if len(shuffled_on) > 1:
+        keys = checkpoint(rows.select(*map(named, sorted({column for on in shuffled_on for column in on}))))
+    for (table, on), fits in zip(lookups, small):
+        rows = rows.join(F.broadcast(table), list(on), how) if fits else salted_join(rows, table, on, how, keys)
+    return rows
 
 
-def join_for_parts_of(table: DataFrame) -> Join:
-    """`enrich` for several filtered parts of one table. If the whole is small, no part is measured again."""
-    return _broadcast_join if fits_broadcast(table) else enrich
+def enrich(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """`enrich_all` for one table."""
+    return enrich_all(rows, [(table, on)], how)
 
 
 def semi_join_any(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -115,12 +126,12 @@ def semi_join_any(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> D
 
     One equi-join per column: an OR inside a join condition would compare every row with every key.
     """
-    marked = rows.withColumn("_found", F.lit(False))
-    for column in columns:
-        values = checkpoint(keys.select(named(column)).distinct()).withColumn("_hit", F.lit(True))
-        marked = enrich(marked, values, [column])
-        marked = marked.withColumn("_found", F.coalesce("_hit", "_found")).drop("_hit")
-    return marked.where("_found").select(*map(named, rows.columns))
+    hits = [f"_hit_{number}" for number in range(len(columns))]
+    lookups = [
+        (checkpoint(keys.select(named(column)).distinct()).withColumn(hit, F.lit(True)), [column])
+        for column, hit in zip(columns, hits)
+    ]
+    return enrich_all(rows, lookups).where(F.coalesce(*hits)).select(*map(named, rows.columns))
 
 
 def rows_occurring_once(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -137,18 +148,22 @@ def as_other(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def prior_pairs(records: DataFrame, group: Sequence[str], time: str) -> DataFrame:
     """Pair each record with every strictly earlier one (`other_...`) of its group. Nulls pair with nothing.
 
-    The result is quadratic in a group's size by definition, so groups are cut into small tiles and the
-    number of tasks follows the number of pairs. Only records are shuffled: pairs flow from the join
-    straight into whatever scores or writes them.
+    The result is quadratic in a group's size by definition. So each group is cut into stripes in order of time,
+    and a stripe meets only itself and those before it; the number of tasks follows the number of pairs. Only
+    records are shuffled: pairs flow from the join straight into whatever scores or writes them.
     """
-    records = records.dropna(subset=[*group, time])
-    size = F.col("count").cast("double")
-    pairs = records.groupBy(*group).count().agg(F.sum(size * size / 2)).collect()[0][0] or 0
+    records = ranked(records.dropna(subset=[*group, time]), [time], group, "_place", start=0)
+    sizes = checkpoint(records.groupBy(*group).agg(F.count("*").alias("_size")))
+    pairs = sizes.agg(F.sum(F.col("_size") ** 2 / 2)).collect()[0][0] or 0
     cores = records.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, min(int(pairs / PAIRS_PER_TASK), MAX_PAIR_TASKS))
-    tile_rows = max(MIN_PAIR_TILE_ROWS, math.isqrt(int(2 * pairs / (tasks * PAIR_TILES_PER_TASK))))
-
-    on = [*group, *TILE]
-    later, earlier = (side.repartition(tasks, *on) for side in tile(records, records, group, tile_rows))
+    stripe_rows = max(MIN_PAIR_TILE_ROWS, math.isqrt(int(pairs / (tasks * PAIR_TILES_PER_TASK))))
+
+    own, last = (F.floor(rows / stripe_rows) for rows in (F.col("_place"), F.col("_size") - 1))
+    placed, on = enrich(records, sizes, group, "inner"), [*group, *TILE]
+    later, earlier = (
+        placed.withColumns(dict(zip(TILE, stripes))).drop("_place", "_size").repartition(tasks, *on)
+        for stripes in ((own, F.explode(F.sequence(F.lit(0), own))), (F.explode(F.sequence(own, last)), own))
+    )
     paired = later.join(as_other(earlier, keep=on).hint("merge"), on)
     return paired.where(named(f"other_{time}") < named(time)).drop(*TILE)

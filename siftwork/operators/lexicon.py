@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from siftwork.functions.numbers import finite, ratio_or_zero
 from siftwork.functions.stemming import stemmed_text
 from siftwork.functions.strings import tokens, without_punctuation, words
+from siftwork.operators.joins import salted_join
 from siftwork.operators.pooling import VectorTable
 from siftwork.operators.reshaping import column_headings
-from siftwork.sizing import collect_bounded
+from siftwork.sizing import fits_broadcast
+from siftwork.sources.workspace import checkpoint
 
 NEGATIONS = ("not", "no", "never")
 NEGATION_FACTOR = -0.5
-MAX_STOP_WORDS = 100_000
+STOP_SET_GROWTH = 16
 WORD_LISTS = ("us", "gb", "english", "stop", "positive", "negative")
 WORD_LIST_COUNTS = ("n_us", "n_gb", "n_non_english", "n_stop", "n_positive", "n_negative")
 
@@ -90,10 +92,22 @@ def with_tag_counts(rows: DataFrame, text: str, lexicon: DataFrame, tags: Sequen
     return pooled.withColumn("tag_counts", F.col("tag_counts.total").cast("array<int>"))
 
 
+def _without_stop_words(rows: DataFrame, lists: Mapping[str, str], stops: DataFrame) -> DataFrame:
+    """Add each of the word `lists`, without stop words, under its key: in place if they are few, else by a join."""
+    if fits_broadcast(stops, STOP_SET_GROWTH):
+        remover = StopWordsRemover(inputCols=[*lists.values()], outputCols=[*lists], caseSensitive=True)
+        return remover.setStopWords([row.word for row in stops.collect()]).transform(rows)
+    numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+    used = numbered.select("_row", F.explode(F.array_distinct(F.concat(*lists.values()))).alias("word"))
+    found = salted_join(used, stops, ["word"], "inner").groupBy("_row").agg(F.collect_set("word").alias("_stops"))
+    own_stops = F.coalesce("_stops", F.array())
+    kept = {name: F.filter(source, lambda word: ~F.array_contains(own_stops, word)) for name, source in lists.items()}
+    return numbered.join(found, "_row", "left").withColumns(kept).drop("_row", "_stops")
+
+
 def with_stems(rows: DataFrame, columns: Mapping[str, str], lexicon: DataFrame) -> DataFrame:
     """Add, under each key of `columns`, the named text lower-cased, without stop words and stemmed."""
-    stops = [row.word for row in collect_bounded(stop_words(lexicon), MAX_STOP_WORDS, "stop words")]
     every, kept = ([f"_{stage}_{name}" for name in columns] for stage in ("every", "kept"))
-    remover = StopWordsRemover(inputCols=every, outputCols=kept, stopWords=stops, caseSensitive=True)
-    filtered = remover.transform(rows.withColumns(dict(zip(every, map(words, columns.values())))))
+    split = rows.withColumns(dict(zip(every, map(words, columns.values()))))
+    filtered = _without_stop_words(split, dict(zip(kept, every)), stop_words(lexicon))
     return filtered.withColumns(dict(zip(columns, map(stemmed_text, kept)))).drop(*every, *kept)

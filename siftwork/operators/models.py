@@ -3,7 +3,8 @@
 Estimators read the columns `features` and `label`. Their own output columns never leak into results.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+import logging
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
@@ -24,6 +25,8 @@ from siftwork.functions.columns import ColumnOrName, named
 from siftwork.functions.lists import divided, total
 from siftwork.functions.numbers import finite
 from siftwork.functions.vectors import as_dense_vector, vector_size, with_vector
+from siftwork.operators.metrics import auc_report, log_loss, regression_errors
+from siftwork.operators.splits import chance_holdout
 from siftwork.session import in_parallel
 from siftwork.sources.workspace import checkpoint
 
@@ -32,9 +35,14 @@ MISSING = -1e30
 CELLS_PER_SMALL_TASK = 250_000
 CELLS_PER_LARGE_TASK = 16_000_000
 MIN_GAIN_PER_TREE = 0.001
+TERM_BUCKETS = 1 << 18
+WATCHED_SHARE = 0.15
+FIRST_LENGTH, MIN_GAIN_PER_DOUBLING = 10, 0.005
 SEED = 7
 OUTPUTS = {"predictionCol": "_prediction", "probabilityCol": "_probabilities", "rawPredictionCol": "_margins"}
 
+log = logging.getLogger(__name__)
+
 
 def with_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the vector `features`: the numeric columns in order, with missing ones marked, then the vector columns.
@@ -50,22 +58,12 @@ def with_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_vector(assembled, "features", F.col("features"), vector_size(assembled, "features"))
 
 
-def with_hashed_terms(rows: DataFrame, terms: Column, buckets: int) -> DataFrame:
+def with_hashed_terms(rows: DataFrame, terms: Column, buckets: int = TERM_BUCKETS) -> DataFrame:
     """Add the sparse vector `features` of the terms present, hashed so that no vocabulary is collected."""
     hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=buckets, binary=True)
     return hashing.transform(rows.withColumn("_terms", terms)).drop("_terms")
 
 
-def hash_buckets(rows: DataFrame, terms: Column, at_least: int = 1 << 14, at_most: int = 1 << 18) -> int:
-    """A power of two between a quarter and half of the estimated number of distinct terms, within bounds.
-
-    Most terms are rare, so sharing buckets does little harm, while Spark stores a model with many unused
-    buckets sparsely and then scores it far more slowly.
-    """
-    distinct = rows.select(F.explode(terms).alias("term")).agg(F.approx_count_distinct("term")).collect()[0][0]
-    return min(at_most, max(at_least, (1 << distinct.bit_length()) // 4))
-
-
 @dataclass(frozen=True)
 class Boosting:
     """Settings of gradient-boosted trees. Spark runs one job per tree level, so cost is depth times rounds."""
@@ -110,9 +108,20 @@ class Boosting:
         regressor = GBTRegressor(**self._parameters(), validationTol=MIN_GAIN_PER_TREE)
         return regressor.setValidationIndicatorCol(stop_on) if stop_on else regressor
 
+    def fit_classifier(self, examples: "Examples", calibrated: bool = False) -> "Predictor":
+        """Boost until the ranking of the watched examples stops improving, for at most `rounds` rounds."""
+        kind = Boosting.calibrated_classifier if calibrated else Boosting.classifier
+        return fit_until_converged(examples, lambda n: kind(replace(self, rounds=n)), self.rounds, ranking_error)
 
-def logistic(penalty: float = 0.001, iterations: int = 30, standardize: bool = True) -> LogisticRegression:
-    """Logistic regression with a ridge penalty; multinomial for more than two classes.
+    def fit_regressor(self, examples: "Examples") -> "Predictor":
+        """Boost until the squared error of the watched examples stops falling, for at most `rounds` rounds."""
+        return fit_until_converged(
+            examples, lambda n: replace(self, rounds=n).regressor(), self.rounds, squared_error, default=0.0
+        )
+
+
+def logistic(penalty: float = 0.001, iterations: int = 100, standardize: bool = True) -> LogisticRegression:
+    """Logistic regression with a ridge penalty, run until its loss settles; multinomial beyond two classes.
 
     Turn `standardize` off for word flags, or the rarest words would be penalised least.
     """
@@ -206,6 +215,57 @@ def fit_on_train(rows: DataFrame, label: ColumnOrName, estimator: Estimator, def
     return Examples.of(rows.where(F.col("subset") == "train"), label).fit(estimator, default)
 
 
+def training_examples(rows: DataFrame, label: ColumnOrName, key: Sequence[str]) -> Examples:
+    """The rows of subset 'train'. Those of a random slice of the keys are `watched`, to judge convergence."""
+    train = rows.where(F.col("subset") == "train")
+    return Examples.of(train.withColumn("watched", chance_holdout(key, WATCHED_SHARE) == "valid"), label, ["watched"])
+
+
+def ranking_error(scored: DataFrame) -> float:
+    """One minus the AUC of a classifier's output."""
+    return 1 - auc_report(scored.withColumn("probability", vector_to_array("_probabilities")[1]), "label").first().auc
+
+
+def squared_error(scored: DataFrame) -> float | None:
+    """The mean squared error of a regressor's output; None without rows."""
+    return regression_errors(scored, "label", "_prediction").first().mse
+
+
+def class_loss(scored: DataFrame) -> float:
+    """The log loss of a multi-class model's output."""
+    return log_loss(scored, vector_to_array("_probabilities")[F.col("label").cast("int")]).first().log_loss
+
+
+def fit_until_converged(
+    examples: Examples,
+    estimator: Callable[[int], Estimator],
+    ceiling: int,
+    error: Callable[[DataFrame], float],
+    default: float = 0.5,
+) -> Predictor:
+    """The best `estimator(length)` as the length of training doubles, until that stops paying or meets `ceiling`.
+
+    Models learn from the examples that are not `watched` and are judged on the others. Doubling pays if it lowers
+    the `error` by more than their sampling noise. Judging whole doublings, and not single steps, is not misled by
+    one poor tree or a small learning rate; and all the shorter fits together cost less than the last.
+    """
+    length = min(FIRST_LENGTH, ceiling)
+    if length == ceiling or not examples.width:
+        return examples.fit(estimator(length), default)
+    learning, watched = examples.where(~F.col("watched")), examples.where(F.col("watched"))
+    if not (learning.varied and watched.varied):
+        return examples.fit(estimator(length), default)
+
+    enough, fits = 1 - max(MIN_GAIN_PER_DOUBLING, watched.count**-0.5), []
+    while True:
+        predictor = learning.fit(estimator(length))
+        fits.append((error(predictor.model.transform(watched.rows)), predictor))
+        log.info("error %.5g after training for %d steps", fits[-1][0], length)
+        if length == ceiling or (len(fits) > 1 and fits[-1][0] >= enough * fits[-2][0]):
+            return min(fits, key=lambda fit: fit[0])[1]
+        length = min(2 * length, ceiling)
+
+
 def fit_with_early_stopping(rows: DataFrame, label: ColumnOrName, settings: Iterable[Boosting]) -> list[Predictor]:
     """Fit boosted regressors side by side on subset 'train'; subset 'valid' only decides when each stops."""
     labelled = rows.where(F.col("subset") != "test").withColumn("held_out", F.col("subset") == "valid")
@@ -233,7 +293,7 @@ def one_vs_rest_probabilities(
     """Add an array of class probabilities from one boosted model per class, scaled to sum to 1."""
 
     def fit(number: int) -> Predictor:
-        return examples.relabelled(F.col("label") == number).fit(boosting.classifier())
+        return boosting.fit_classifier(examples.relabelled(F.col("label") == number))
 
     names = [f"_class_{number}" for number in range(classes)]
     scored = with_scores(rows, dict(zip(names, in_parallel(rows.sparkSession, fit, range(classes)))))
@@ -242,12 +302,12 @@ def one_vs_rest_probabilities(
 
 
 def multiclass_probabilities(
-    examples: Examples, rows: DataFrame, classes: int, estimator: Estimator, into: str
+    examples: Examples, rows: DataFrame, classes: int, fit: Callable[[Examples], Predictor], into: str
 ) -> DataFrame:
     """Add an array of class probabilities from one multi-class model of labels 0 to `classes - 1`."""
     if not examples.varied:
         shares = [float(n == examples.mean_label) if examples.count else 1 / classes for n in range(classes)]
         return rows.withColumn(into, F.lit(shares).cast("array<double>"))
     labelled = examples.rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
-    scored = estimator.fit(labelled).transform(rows)
+    scored = fit(replace(examples, rows=labelled)).model.transform(rows)
     return scored.select(*map(named, rows.columns), vector_to_array("_probabilities").alias(into))

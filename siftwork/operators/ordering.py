@@ -15,6 +15,7 @@ from siftwork.sizing import fits_broadcast
 from siftwork.sources.workspace import checkpoint
 
 RANGE = ("_group", "_range")
+PARTIAL_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def _in_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -66,7 +67,12 @@ def running_totals(
 
 
 def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:
-    """The first `k` rows of each group with their `place`. Each task keeps only `k` before the shuffle."""
+    """The first `k` rows of each group with their `place`.
+
+    Each task keeps only `k` before the shuffle. Spark stops doing so for a large `k`; ranges are ranked then.
+    """
+    if k > int(rows.sparkSession.conf.get(PARTIAL_LIMIT_SETTING)):
+        return ranked(rows, order, by).where(F.col("place") <= k).withColumn("place", F.col("place").cast("int"))
     place = F.row_number().over(Window.partitionBy(*map(named, by)).orderBy(*map(named, order)))
     return rows.withColumn("place", place).where(F.col("place") <= k)
 

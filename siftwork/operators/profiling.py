@@ -1,6 +1,7 @@
 """Column profiles and frequency tables. The number of scans does not grow with the number of columns."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from siftwork.functions.columns import named
 from siftwork.functions.numbers import finite
 from siftwork.operators.ordering import exact_quantiles, top_k
 from siftwork.operators.reshaping import (
-    column_headings,
+    column_groups,
     expand_array,
     long_numbers,
     long_text,
@@ -136,13 +137,14 @@ def varying_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     return [column for column, varies in zip(columns, rows.agg(*tests).collect()[0]) if varies]
 
 
-def crosstab(rows: DataFrame, down: str, across: str, means: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Cross-tabulate two text columns, as a long table with `n` and means, and as a wide table of counts.
+def crosstab(
+    rows: DataFrame, down: str, across: str, means: Sequence[str] = ()
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Cross-tabulate two text columns: a long table with `n` and means, and wide `counts` by column group.
 
     Combinations that never occur are included, with a count of 0.
     """
     complete = rows.dropna(subset=[down, across])
-    headings = column_headings(complete.select(across), taken=[down])
     figures = F.struct(F.count("*").alias("n"), *[F.avg(finite(name)).alias(f"mean_{name}") for name in means])
     lines = (
         complete.groupBy(down, across)
@@ -150,11 +152,19 @@ def crosstab(rows: DataFrame, down: str, across: str, means: Sequence[str] = ())
         .groupBy(down)
         .agg(F.map_from_entries(F.collect_list(F.struct(across, "cell"))).alias("cells"))
     )
-    cells = F.col("cells")
-    long = (
-        lines.withColumn(across, F.explode(F.lit(list(headings)).cast("array<string>")))
-        .select(down, across, cells[named(across)].alias("cell"))
-        .select(down, across, "cell.*")
-    )
-    wide = lines.select(down, *[cells[level]["n"].alias(name) for level, name in headings.items()])
-    return long.fillna(0, "n"), wide.fillna(0)
+    cells, long, wide = F.col("cells"), [], {}
+    for table, headings in column_groups("counts", complete.select(across), taken=[down]):
+        levels = lines.withColumn(across, F.explode(F.lit(list(headings)).cast("array<string>")))
+        long.append(levels.select(down, across, cells[named(across)].alias("cell")).select(down, across, "cell.*"))
+        wide[table] = lines.select(down, *[cells[level]["n"].alias(name) for level, name in headings.items()]).fillna(0)
+    return reduce(DataFrame.union, long).fillna(0, "n"), wide
+
+
+def group_modes(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key its number of rows `n` and each column's most frequent value; the lowest wins a tie, null never.
+
+    Values are counted before they are compared, so a key may have any number of rows and distinct values.
+    """
+    counts = rows.groupingSets([[*key, column] for column in columns], *key, *columns).agg(F.count("*").alias("_n"))
+    best = [F.min(F.when(named(name).isNotNull(), F.struct(-F.col("_n"), name)))[name].alias(name) for name in columns]
+    return counts.groupBy(*key).agg(F.expr(f"sum(_n) div {len(columns)}").alias("n"), *best)

@@ -1,16 +1,18 @@
 """Between wide and long tables. In long form, one scan and one shuffle serve any number of columns."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from siftwork.functions.columns import distinct_names, named
+from siftwork.functions.columns import distinct_names, named, with_computed
 from siftwork.functions.numbers import finite
-from siftwork.sizing import collect_bounded
+from siftwork.functions.vectors import sparse_vector, with_vector
+from siftwork.sizing import partition_by_key
 
-MAX_COLUMNS = 20_000
+COLUMNS_PER_TABLE = 1_000
 
 
 def numeric_columns(rows: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -39,12 +41,62 @@ def long_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return _long(rows, {column: finite(column) for column in columns}, keep, "double")
 
 
+def _in_order(names: DataFrame) -> Iterator[str]:
+    return (row.name for row in names.toDF("name").dropna().distinct().orderBy("name").toLocalIterator())
+
+
+def _headings(names: Sequence[str], taken: Sequence[str]) -> dict[str, str]:
+    return dict(zip(names, distinct_names(names, taken=[*taken, ""])))
+
+
 def column_headings(names: DataFrame, taken: Sequence[str] = ()) -> dict[str, str]:
-    """Map the distinct texts of a one-column table, in order, to the column names they get in a wide one."""
-    found = sorted(row[0] for row in collect_bounded(names.dropna().distinct(), MAX_COLUMNS, "columns"))
-    return dict(zip(found, distinct_names(found, taken=[*taken, ""])))
+    """Map the distinct texts of a one-column table, in order, to the column names they get in a wide one.
+
+    This suits names that a fitted model holds anyway, such as its classes. For others use `wide_tables`.
+    """
+    return _headings(list(_in_order(names)), taken)
+
+
+def column_groups(table: str, names: DataFrame, taken: Sequence[str] = ()) -> Iterator[tuple[str, dict[str, str]]]:
+    """The `column_headings` in groups of bounded size, for the tables `<table>`, `<table>_2` and so on."""
+    remaining = _in_order(names)
+    yield table, _headings(list(islice(remaining, COLUMNS_PER_TABLE)), taken)
+    for number in count(2):
+        if not (group := list(islice(remaining, COLUMNS_PER_TABLE))):
+            return
+        yield f"{table}_{number}", _headings(group, taken)
+
+
+def wide_tables(
+    table: str, rows: DataFrame, kept: Sequence[str], names: DataFrame, cells: Callable[[Column], Column]
+) -> Iterator[tuple[str, DataFrame]]:
+    """A wide table with a column per name, however many there are, as one named table per column group.
+
+    `cells` turns an array of names into a row's array of values. The first table also has the `kept` columns,
+    and the others have the first of those as their key.
+    """
+    for part, headings in column_groups(table, names, kept):
+        values = with_computed(rows, _cells=cells(F.lit(list(headings)).cast("array<string>")))
+        leading = kept if part == table else kept[:1]
+        yield part, values.select(*map(named, leading), *expand_array(F.col("_cells"), list(headings.values())))
 
 
 def expand_array(array: Column, names: Sequence[str]) -> list[Column]:
     """One named column per element."""
     return [F.get(array, position).alias(name) for position, name in enumerate(names)]
+
+
+def with_sparse_vector(
+    rows: DataFrame,
+    key: Sequence[str],
+    cells: DataFrame,
+    size: int,
+    into: str,
+    scale: Callable[[Column], Column] = named,
+) -> DataFrame:
+    """Add each row's `cells` (`key`, `index`, `value`) as a sparse vector; `scale` may rework its array of values."""
+    entry, size = F.struct(F.col("index").cast("int"), F.col("value").cast("double")), max(size, 1)
+    entries = cells.groupBy(*key).agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias(into))
+    joined = partition_by_key(rows, *key).join(entries, list(key), "left")
+    scaled = F.map_from_arrays(F.map_keys(named(into)), scale(F.map_values(named(into))))
+    return with_vector(joined, into, sparse_vector(F.coalesce(scaled, F.create_map()), size), size)

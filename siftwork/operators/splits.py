@@ -3,10 +3,10 @@
 A row's fate depends on a seeded hash of its key, never on order or partitioning. For exact sizes,
 a few counting passes find the hash values at which to cut. The result is a plain column expression:
 rows are never sorted or shuffled, and the same split applies to any table or stream with the key.
+Stratified splits have cuts for each of any number of classes, so those stay in a table that is joined.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.functions.columns import named
+from siftwork.operators.joins import enrich
+from siftwork.operators.ordering import running_totals
 from siftwork.sizing import collect_bounded
+from siftwork.sources.workspace import checkpoint
 
 DRAW_BITS = 62
 BITS_PER_PASS = 10
-MAX_CLASSES = 200
 SPLIT_SEED, FOLD_SEED, CHANCE_SEED = 1, 2, 3
 
 
@@ -29,9 +31,8 @@ def _draw(key: Sequence[str], seed: int) -> Column:
 
 @dataclass
 class _Cut:
-    """The search for a threshold: `missing` more draws of `stratum`, from `threshold` up, belong below it."""
+    """The search for a threshold: `missing` more draws, from `threshold` up, belong below it."""
 
-    stratum: object
     missing: int
     threshold: int = 0
     undecided: int = 0
@@ -47,69 +48,69 @@ class _Cut:
             self.threshold = (bucket + 1) << shift
 
 
-def _histograms(draws: DataFrame, shift: int, searches: int) -> dict[object, list[tuple[int, int]]]:
-    counted = draws.groupBy("stratum", F.shiftright("draw", shift).alias("bucket")).count()
-    rows = collect_bounded(counted, searches << BITS_PER_PASS, "hash buckets; stratify by fewer classes")
-    histograms = defaultdict(list)
-    for stratum, bucket, size in sorted(rows, key=lambda row: row.bucket):
-        histograms[stratum].append((bucket, size))
-    return histograms
-
-
-def _parts(
-    population: DataFrame, key: Sequence[str], cut_after: Callable[[int], list[int]], by: str | None, seed: int
-) -> Column:
-    """The part, from 0, of each key when a class of n keys is shuffled and cut after `cut_after(n)` keys."""
-    stratum, draw = named(by) if by else F.lit(0), _draw(key, seed)
-    draws = population.select(stratum.alias("stratum"), draw.alias("draw"))
-    shift = DRAW_BITS - BITS_PER_PASS
-    histograms = _histograms(draws, shift, MAX_CLASSES)
-    cuts = open_cuts = [
-        _Cut(value, position)
-        for value, buckets in histograms.items()
-        for position in cut_after(sum(size for _, size in buckets))
-    ]
+def _histogram(draws: DataFrame, shift: int, searches: int) -> list[tuple[int, int]]:
+    counted = draws.groupBy(F.shiftright("draw", shift)).count()
+    return sorted(map(tuple, collect_bounded(counted, searches << BITS_PER_PASS, "hash buckets")))
+
+
+def _parts(population: DataFrame, key: Sequence[str], cut_after: Callable[[int], list[int]], seed: int) -> Column:
+    """The part, from 0, of each key when the n keys are shuffled and cut after `cut_after(n)` keys."""
+    draw, shift = _draw(key, seed), DRAW_BITS - BITS_PER_PASS
+    draws = population.select(draw.alias("draw"))
+    histogram = _histogram(draws, shift, 1)
+    cuts = open_cuts = [_Cut(position) for position in cut_after(sum(size for _, size in histogram))]
     while True:
         for cut in open_cuts:
-            cut.narrow(histograms[cut.stratum], shift)
+            cut.narrow(histogram, shift)
         open_cuts = [cut for cut in open_cuts if cut.missing]
         if not open_cuts or shift == 0:
             break
         undecided = draws.where(F.shiftright("draw", shift).isin([c.threshold >> shift for c in open_cuts]))
         few_left = max(cut.undecided for cut in open_cuts) <= 1 << BITS_PER_PASS
         shift = 0 if few_left else max(shift - BITS_PER_PASS, 0)
-        histograms = _histograms(undecided, shift, MAX_CLASSES * len(open_cuts))
-    passed = [(stratum.eqNullSafe(cut.stratum) & (draw >= cut.threshold)).cast("int") for cut in cuts]
-    return sum(passed, F.lit(0))
-
-
-def round_half_up(value: Fraction) -> int:
-    return math.floor(value + Fraction(1, 2))
+        histogram = _histogram(undecided, shift, len(open_cuts))
+    return sum([(draw >= cut.threshold).cast("int") for cut in cuts], F.lit(0))
 
 
-def holdout(
-    population: DataFrame,
-    key: Sequence[str],
-    valid_share: float = 0.2,
-    by: str | None = None,
-    rounding: Callable[[Fraction], int] = math.ceil,
-    seed: int = SPLIT_SEED,
-) -> Column:
-    """'valid' for exactly `valid_share` of the keys, rounded, within each class of `by`; else 'train'.
-
-    `population` must hold one row per key.
-    """
+def _with_stratified_parts(
+    rows: DataFrame, population: DataFrame, draw: Column, by: str, part_at: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Add `_part`: `part_at` a key's place, from 0, among the shuffled keys of its class and their number."""
+    stratum = F.struct(named(by)).alias("_class")
+    draws = population.select(stratum, draw.alias("draw"), F.lit(1).alias("n"))
+    placed = running_totals(draws, ["draw"], ["n"], ["_class"])
+    part = part_at(F.col("n_so_far") - 1, F.col("n_total")).cast("int").alias("part")
+    starts = placed.groupBy("_class", part).agg(F.min("draw").alias("draw"))
+    cuts = checkpoint(starts.groupBy("_class").agg(F.collect_list(F.struct("draw", "part")).alias("_cuts")))
+    passed = F.array_max(F.filter("_cuts", lambda cut: cut["draw"] <= draw))["part"]
+    return enrich(rows.select("*", stratum), cuts, ["_class"]).withColumn("_part", passed).drop("_class", "_cuts")
+
+
+def holdout(population: DataFrame, key: Sequence[str], valid_share: float = 0.2, seed: int = SPLIT_SEED) -> Column:
+    """'valid' for exactly `valid_share` of the keys, rounded up; else 'train'. `population` has a row per key."""
     share = Fraction(str(valid_share))
-    part = _parts(population, key, lambda size: [rounding(share * size)], by, seed)
+    part = _parts(population, key, lambda size: [math.ceil(share * size)], seed)
     return F.when(part == 0, "valid").otherwise("train")
 
 
 def with_subsets(
     rows: DataFrame, key: Sequence[str], labelled: Column, valid_share: float = 0.2, by: str | None = None
 ) -> DataFrame:
-    """Add `subset`: an exact hold-out split of the `labelled` rows, and 'test' for all others."""
-    split = holdout(rows.where(labelled), key, valid_share, by)
-    return rows.withColumn("subset", F.when(labelled, split).otherwise("test"))
+    """Add `subset`: an exact hold-out split of the `labelled` rows, and 'test' for all others.
+
+    With `by`, the share holds within each class, rounded to the nearest row.
+    """
+    population, share = rows.where(labelled), Fraction(str(valid_share))
+
+    def trains(place: Column, size: Column) -> Column:
+        return (2 * place + 1) * share.denominator > 2 * share.numerator * size
+
+    if by is None:
+        split = holdout(population, key, valid_share)
+    else:
+        rows = _with_stratified_parts(rows, population, _draw(key, SPLIT_SEED), by, trains)
+        split = F.when(F.col("_part") == 0, "valid").otherwise("train")
+    return rows.withColumn("subset", F.when(labelled, split).otherwise("test")).drop("_part")
 
 
 def chance_holdout(key: Sequence[str], valid_share: float = 0.2, seed: int = CHANCE_SEED) -> Column:
@@ -117,8 +118,12 @@ def chance_holdout(key: Sequence[str], valid_share: float = 0.2, seed: int = CHA
     return F.when(_draw(key, seed) < int(valid_share * 2**DRAW_BITS), "valid").otherwise("train")
 
 
-def folds(
-    population: DataFrame, key: Sequence[str], count: int, by: str | None = None, seed: int = FOLD_SEED
-) -> Column:
-    """A fold from 0 to `count - 1`; within each class of `by`, fold sizes differ by at most 1."""
-    return _parts(population, key, lambda size: [size * fold // count for fold in range(1, count)], by, seed)
+def folds(population: DataFrame, key: Sequence[str], count: int, seed: int = FOLD_SEED) -> Column:
+    """A fold from 0 to `count - 1`; fold sizes differ by at most 1."""
+    return _parts(population, key, lambda size: [size * fold // count for fold in range(1, count)], seed)
+
+
+def with_stratified_folds(rows: DataFrame, key: Sequence[str], count: int, by: str) -> DataFrame:
+    """Add a `fold` from 0 to `count - 1`; within each class of `by`, fold sizes differ by at most 1."""
+    parts = _with_stratified_parts(rows, rows, _draw(key, FOLD_SEED), by, lambda place, n: F.floor(place * count / n))
+    return parts.withColumnRenamed("_part", "fold")

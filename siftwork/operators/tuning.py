@@ -1,24 +1,27 @@
 """Cross-validation and parameter search. Examples carry a `fold` column; folds are fitted side by side."""
 
-import math
 import random
+from collections import ChainMap
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from itertools import product
+from statistics import fmean
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.functions.numbers import flag
-from siftwork.operators.metrics import regression_errors
-from siftwork.operators.models import Boosting, Examples
+from siftwork.operators.models import Boosting, Examples, squared_error
 from siftwork.session import in_parallel
 
 EXPLORING_TRIALS = 3
 STEP_SCALE = 0.25
 
+# Given training examples, held-out examples and some settings, the held-out error under each setting.
+Evaluate = Callable[[Examples, Examples, list[dict]], list[float | None]]
+
 
 def cross_validated_classes(examples: Examples, folds: int, estimator: Callable[[], Estimator]) -> DataFrame:
     """Every example with the class `predicted` by a model that learned from the other folds only."""
@@ -37,30 +40,48 @@ def fold_accuracies(predictions: DataFrame) -> dict[int, float]:
     return dict(sorted(predictions.groupBy("fold").agg(right).collect()))
 
 
-def grid_fold_errors(
-    examples: Examples, folds: int, base: Boosting, rates: Sequence[float], rounds: Sequence[int]
-) -> dict[Boosting, list[float | None]]:
-    """The RMSE on each fold of boosted regressors with every learning rate and number of rounds.
+def grid_search(
+    examples: Examples, folds: int, grid: Mapping[str, Sequence], evaluate: Evaluate, shared: Sequence[str] = ()
+) -> list[tuple[dict, list[float | None]]]:
+    """Every combination of the `grid`, in order, with its error on each fold.
 
-    A shorter ensemble is the start of a longer one, so one fit per rate and fold serves all lengths.
+    Settings that differ only in the `shared` parameters are evaluated together, so that one fit can serve them.
     """
+    settings, groups = [dict(zip(grid, values)) for values in product(*grid.values())], {}
+    for setting in settings:
+        groups.setdefault(tuple(value for name, value in setting.items() if name not in shared), []).append(setting)
+
+    def run(case: tuple[list[dict], int]) -> dict[tuple, float | None]:
+        group, fold = case
+        errors = evaluate(examples.where(F.col("fold") != fold), examples.where(F.col("fold") == fold), group)
+        return {(*setting.values(), fold): error for setting, error in zip(group, errors, strict=True)}
+
+    found = ChainMap(*in_parallel(examples.rows.sparkSession, run, product(groups.values(), range(folds))))
+    return [(setting, [found[*setting.values(), fold] for fold in range(folds)]) for setting in settings]
+
+
+def mean_error(by_fold: Sequence[float | None]) -> float | None:
+    """None if some fold had no rows."""
+    return None if None in by_fold else fmean(by_fold)
+
+
+def estimator_errors(estimator: Callable[..., Estimator], error: Callable[[DataFrame], float | None]) -> Evaluate:
+    """Evaluates any Spark ML estimator, built anew from each setting's keywords."""
+
+    def evaluate(train: Examples, held_out: Examples, settings: list[dict]) -> list[float | None]:
+        return [error(train.fit(estimator(**setting), 0.0).model.transform(held_out.rows)) for setting in settings]
+
+    return evaluate
+
 
-    def errors_by_length(case: tuple[float, int]) -> list[float | None]:
-        rate, fold = case
-        held_out = examples.where(F.col("fold") == fold)
-        estimator = replace(base, rate=rate, rounds=max(rounds)).regressor()
-        predictor = examples.where(F.col("fold") != fold).fit(estimator, default=0.0)
-        if predictor.is_constant or not held_out.count:
-            scored = predictor.score(held_out.rows, "prediction")
-            return [regression_errors(scored, "label", "prediction").collect()[0].rmse] * max(rounds)
-        return [math.sqrt(error) for error in predictor.model.evaluateEachIteration(held_out.rows, "squared")]
-
-    cases = list(product(rates, range(folds)))
-    errors = dict(zip(cases, in_parallel(examples.rows.sparkSession, errors_by_length, cases)))
-    return {
-        replace(base, rate=rate, rounds=length): [errors[rate, fold][length - 1] for fold in range(folds)]
-        for rate, length in product(rates, rounds)
-    }
+def boosting_errors(train: Examples, held_out: Examples, settings: list[dict]) -> list[float | None]:
+    """The squared errors of `Boosting` regressors that share all but `rounds`: each is the start of the longest."""
+    if not (train.varied and train.width and held_out.count):
+        one_by_one = estimator_errors(lambda **setting: Boosting(**setting).regressor(), squared_error)
+        return one_by_one(train, held_out, settings)
+    longest = Boosting(**max(settings, key=lambda setting: setting["rounds"]))
+    by_length = train.fit(longest.regressor()).model.evaluateEachIteration(held_out.rows, "squared")
+    return [by_length[setting["rounds"] - 1] for setting in settings]
 
 
 @dataclass(frozen=True)

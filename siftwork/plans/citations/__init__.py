@@ -3,6 +3,7 @@
 from siftwork.plans.citations.classifier import citation_link_classifier
 from siftwork.plans.citations.pairs import citation_integrity, citation_list_lengths, citation_pair_labels
 from siftwork.plans.citations.similarity import (
+    citation_cosine_scores,
     citation_pair_features,
     paper_text_stems,
     recommend_citations,
@@ -10,6 +11,7 @@ from siftwork.plans.citations.similarity import (
 )
 
 __all__ = [
+    "citation_cosine_scores",
     "citation_integrity",
     "citation_link_classifier",
     "citation_list_lengths",

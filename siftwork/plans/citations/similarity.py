@@ -1,17 +1,21 @@
-"""Fuzzy similarity between papers, and reference lists predicted from it alone."""
+"""Similarity between papers, in spelling and in content, and reference lists predicted from it alone."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwork.functions.lists import total, unit_length
 from siftwork.functions.similarity import fuzzy_scores, plain_score
-from siftwork.functions.strings import normalize
+from siftwork.functions.strings import join_fields, normalize, words
 from siftwork.operators.joins import prior_pairs
 from siftwork.operators.lexicon import with_stems
 from siftwork.operators.ordering import above_group_quantile
+from siftwork.operators.pooling import VectorTable
+from siftwork.operators.text import tfidf
 from siftwork.plans.citations.pairs import PAIR, labelled_pairs
 from siftwork.sizing import spread
 from siftwork.sources.delimited import read_csv
 from siftwork.sources.tables import SCHEMAS, read_table
+from siftwork.sources.word_vectors import LEXICON_VECTOR_SIZE, parse_word_vectors
 from siftwork.sources.workspace import Workspace, checkpoint
 
 TEXT_FIELDS = {"abstract": "abstract", "title": "article_title", "full_text": "full_text"}
@@ -61,6 +65,27 @@ def citation_pair_features(spark: SparkSession, data_dir: str, out_dir: str | No
     return features.drop("shared_authors", "date_diff")
 
 
+def citation_cosine_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the papers of every labelled pair by the cosines of their TF-IDF weights and mean word vectors.
+
+    Each paper's whole text is reduced to two unit vectors once, so no text travels with the pairs.
+    """
+    papers = spread(read_table(spark, data_dir, "papers")).withColumn("text", join_fields(list(TEXT_FIELDS.values())))
+    by_term = F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("weights")
+    weights = tfidf(papers, ["pmid"], "text").groupBy("pmid").agg(by_term)
+    lexicon = parse_word_vectors(read_table(spark, data_dir, "lexicon"), LEXICON_VECTOR_SIZE)
+    pooled = VectorTable(lexicon, LEXICON_VECTOR_SIZE).mean(papers, words("text"), "vector")
+    reduced = pooled.withColumn("vector", unit_length("vector")).drop("text", *TEXT_FIELDS.values())
+
+    products = F.map_zip_with("weights", "other_weights", lambda _, a, b: F.coalesce(a * b, F.lit(0.0)))
+    return labelled_pairs(reduced.join(weights, "pmid", "left")).select(
+        *PAIR,
+        "label",
+        F.coalesce(total(F.map_values(products)), F.lit(0.0)).alias("tfidf_cosine"),
+        total(F.zip_with("vector", "other_vector", lambda a, b: a * b)).alias("vector_cosine"),
+    )
+
+
 def most_similar_earlier_papers(papers: DataFrame, quantile: float) -> DataFrame:
     """For each paper, its `n_candidates` and, as `cited` by rising score, those above the score `quantile`.
 
@@ -82,10 +107,10 @@ def most_similar_earlier_papers(papers: DataFrame, quantile: float) -> DataFrame
 
 
 def recommend_citations(
-    spark: SparkSession, papers_path: str, out_dir: str | None = None, quantile: float = 0.99
+    spark: SparkSession, papers_path: str, out_dir: str | None = None, quantile: float = 0.99, multiline: bool = True
 ) -> DataFrame:
     """Predict the references of the papers without a list in tab-separated files; writes `submission`."""
-    papers = read_csv(spark, papers_path, SCHEMAS["papers"], sep="\t")
+    papers = read_csv(spark, papers_path, SCHEMAS["papers"], sep="\t", multiline=multiline)
     recommended = checkpoint(most_similar_earlier_papers(papers.where(F.col("ref_list").isNull()), quantile))
     Workspace(spark, out_dir).export("submission", recommended.select("pmid", as_list_literal("cited")))
     return recommended

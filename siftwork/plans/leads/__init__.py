@@ -24,6 +24,7 @@ from siftwork.plans.leads.rates import (
     blended_rate_regression,
     rate_feature_count_search,
     rate_feature_elimination,
+    rate_forest_tuning,
     rate_grid_search,
     rate_k_best_features,
     rate_partial_dependence,
@@ -49,6 +50,7 @@ __all__ = [
     "loan_approval_prediction",
     "rate_feature_count_search",
     "rate_feature_elimination",
+    "rate_forest_tuning",
     "rate_grid_search",
     "rate_k_best_features",
     "rate_partial_dependence",

@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwork.functions.numbers import flag
 from siftwork.operators.encoding import LevelFlags, OrdinalCodes
 from siftwork.operators.metrics import auc_report, balanced_cutoff, roc_curve, roc_summary
-from siftwork.operators.models import Boosting, fit_on_train, with_features
+from siftwork.operators.models import Boosting, training_examples, with_features
 from siftwork.operators.profiling import profile_columns
 from siftwork.operators.reshaping import numeric_columns
 from siftwork.operators.splits import with_subsets
@@ -23,11 +22,12 @@ MAX_GAIN_PERCENT, EFFORT_SCALE = 20, 5
 MAX_EFFORT, INCENTIVE_SCALE = 10, 400_000
 
 
-def _score_leads(leads: DataFrame, features: Sequence[str], model: Estimator, keep: Sequence[str] = ()) -> DataFrame:
-    """Split the leads, learn approval from the training part, and give every lead a `probability`."""
+def _score_leads(leads: DataFrame, features: Sequence[str], model: Boosting, keep: Sequence[str] = ()) -> DataFrame:
+    """Split the leads, learn approval from the training part, and give every lead a calibrated `probability`."""
     examples = checkpoint(with_features(leads, features).select("lead_id", "approved", *keep, "features"))
     split = with_subsets(examples, ["lead_id"], is_labelled())
-    return checkpoint(fit_on_train(split, "approved", model).score(split).drop("features"))
+    predictor = model.fit_classifier(training_examples(split, "approved", ["lead_id"]), calibrated=True)
+    return checkpoint(predictor.score(split).drop("features"))
 
 
 def _subset(scored: DataFrame, name: str) -> DataFrame:
@@ -44,16 +44,16 @@ def _deliver(workspace: Workspace, scored: DataFrame, submitted: Sequence[str],
 
 
 def loan_approval_prediction(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 15
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 1_820
 ) -> DataFrame:
     """Predict which loan leads are approved, from raw leads to a submission file.
 
     Writes `profile` and `correlated_columns` for both datasets, `features`, `validation` and `submission`.
     """
     workspace, leads = Workspace(spark, out_dir), read_leads(spark, data_dir)
-    table, features = lead_features(leads)
+    table, features = lead_features(leads, workspace)
     boosting = Boosting(depth=3, rate=0.001, rounds=rounds, row_share=0.9, feature_share=0.7)
-    scored = _score_leads(workspace.save("features", table), features, boosting.classifier())
+    scored = _score_leads(table, features, boosting)
 
     datasets = leads.withColumn("dataset", F.when(is_labelled(), "train").otherwise("test"))
     pairs = correlations(datasets, numeric_columns(leads, exclude=["approved"]), by=["dataset"])
@@ -78,17 +78,17 @@ def incentive_for(effort: Column) -> Column:
 
 
 def lead_incentive_prediction(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 10
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 200
 ) -> DataFrame:
     """Predict each lead's chance of success and derive the agent's effort and incentive from it.
 
     Writes `validation` and `submission`.
     """
     leads = read_leads(spark, data_dir)
-    flags = LevelFlags.fit(leads, ["source_category", "city_category", "primary_bank_type"])
+    flags = LevelFlags(leads, ["source_category", "city_category", "primary_bank_type"])
     boosting = Boosting(depth=6, rate=0.087, rounds=rounds, min_leaf_rows=100)
     scored = (
-        _score_leads(flags.apply(spread(leads)), [*AMOUNTS, "var1", *flags.names], boosting.calibrated_classifier())
+        _score_leads(flags.with_vector(spread(leads)), [*AMOUNTS, "var1", "levels"], boosting)
         .withColumn("effort", effort_for(F.col("probability")))
         .withColumn("incentive", incentive_for(F.col("effort")))
     )
@@ -96,7 +96,7 @@ def lead_incentive_prediction(
 
 
 def binary_coded_risk_prediction(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 10
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 35
 ) -> DataFrame:
     """Predict the rare approvals from numbers and categories in binary code, which needs few columns.
 
@@ -108,12 +108,12 @@ def binary_coded_risk_prediction(
     features = [*bits, "monthly_income", "existing_emi", "loan_amount", "interest_rate", "var1"]
     boosting = Boosting(depth=6, rate=0.087, rounds=rounds, min_leaf_rows=100)
     with_bits = coded.withColumn("bits", F.array(*bits))
-    scored = _score_leads(with_bits, features, boosting.calibrated_classifier(), keep=["bits"])
+    scored = _score_leads(with_bits, features, boosting, keep=["bits"])
     return _deliver(Workspace(spark, out_dir), scored, ["probability"])
 
 
 def balanced_cutoff_prediction(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 12, depth: int = 4
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 260, depth: int = 10
 ) -> DataFrame:
     """Decide each lead at the cutoff that balances both error rates on the validation leads.
 
@@ -129,7 +129,7 @@ def balanced_cutoff_prediction(
     coded = OrdinalCodes(leads, categories).apply(spread(leads), codes).withColumns(recoded)
     features = [*recoded, *numeric_columns(leads, exclude=["approved"]), *codes]
     boosting = Boosting(depth=depth, rate=0.09, rounds=rounds, min_leaf_rows=100)
-    scored = _score_leads(coded, features, boosting.classifier(), keep=list(recoded))
+    scored = _score_leads(coded, features, boosting, keep=list(recoded))
 
     curve = checkpoint(roc_curve(_subset(scored, "valid"), "approved", "probability"))
     cutoff = balanced_cutoff(curve)

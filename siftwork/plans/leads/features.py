@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siftwork.functions.columns import named
 from siftwork.functions.dates import parse_day_first_date
 from siftwork.functions.numbers import finite, flag
 from siftwork.operators.encoding import LevelFlags, OrdinalCodes, hot_levels
+from siftwork.session import side_by_side
 from siftwork.sizing import spread
 from siftwork.sources.delimited import read_csv
 from siftwork.sources.tables import SCHEMAS, read_table
-from siftwork.sources.workspace import Workspace, checkpoint
+from siftwork.sources.workspace import Workspace
 
 AMOUNTS = ("monthly_income", "existing_emi", "loan_amount", "loan_period", "interest_rate", "emi")
 CODED_COLUMNS = {"city_code": "city_encoded", "employer_code": "employer_encoded"}
@@ -56,27 +56,35 @@ def _derived(as_of: str) -> dict[str, Column]:
     }
 
 
-def lead_features(leads: DataFrame, as_of: str = AS_OF) -> tuple[DataFrame, list[str]]:
-    """The wide table of `lead_id`, features, `hot_levels` and `approved`, and the features' names."""
-    flags, derived = LevelFlags.fit(leads, FLAGGED_COLUMNS), _derived(as_of)
-    coded = OrdinalCodes(leads, list(CODED_COLUMNS)).apply(spread(leads), list(CODED_COLUMNS.values()))
-    wide = flags.apply(coded).withColumns({**derived, **{amount: finite(amount) for amount in AMOUNTS}})
-    names = [*CODED_COLUMNS.values(), *derived, *AMOUNTS, *flags.names]
-    table = wide.select("lead_id", *map(named, names), hot_levels(FLAGGED_COLUMNS).alias("hot_levels"), "approved")
-    return table, names
+def lead_features(leads: DataFrame, workspace: Workspace, as_of: str = AS_OF) -> tuple[DataFrame, list[str]]:
+    """Save the wide table `features`. Returns the leads with the same features, flags as a vector, and their names."""
+    flags, codes = side_by_side(
+        leads.sparkSession, lambda: LevelFlags(leads, FLAGGED_COLUMNS), lambda: OrdinalCodes(leads, list(CODED_COLUMNS))
+    )
+    numbers = {**_derived(as_of), **{amount: finite(amount) for amount in AMOUNTS}}
+    coded = codes.apply(spread(leads), list(CODED_COLUMNS.values()))
+    table = coded.withColumns({**numbers, "hot_levels": hot_levels(FLAGGED_COLUMNS)})
+    names = [*CODED_COLUMNS.values(), *numbers]
+    for name, wide in flags.wide("features", table, ["lead_id", *names, "hot_levels", "approved"]):
+        workspace.save(name, wide)
+    return flags.with_vector(table), [*names, "levels"]
 
 
 def build_lead_features(
-    spark: SparkSession, train_path: str, test_path: str, out_dir: str | None = None, as_of: str = AS_OF
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    out_dir: str | None = None,
+    as_of: str = AS_OF,
+    multiline: bool = False,
 ) -> DataFrame:
     """Turn train and test CSV of loan leads into codes, ages, ratios and level flags; writes `features`.
 
     The test file has no label column. The result shows the flags in their sparse form.
     """
-    schema = StructType.fromDDL(SCHEMAS["loan_leads"])
+    workspace, schema = Workspace(spark, out_dir), StructType.fromDDL(SCHEMAS["loan_leads"])
     unlabelled = StructType([field for field in schema if field.name != "approved"])
-    train = read_csv(spark, train_path, schema)
-    test = read_csv(spark, test_path, unlabelled)
-    table, _ = lead_features(checkpoint(train.unionByName(test, allowMissingColumns=True)), as_of)
-    saved = Workspace(spark, out_dir).save("features", table)
-    return saved.select("lead_id", *CODED_COLUMNS.values(), *_derived(as_of), "hot_levels")
+    train = read_csv(spark, train_path, schema, multiline=multiline)
+    test = read_csv(spark, test_path, unlabelled, multiline=multiline)
+    lead_features(train.unionByName(test, allowMissingColumns=True), workspace, as_of)
+    return workspace.load("features").select("lead_id", *CODED_COLUMNS.values(), *_derived(as_of), "hot_levels")

@@ -1,6 +1,7 @@
 """Models of the interest rate offered to a lead: selection, tuning, inspection and blending."""
 
-from statistics import fmean
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,16 @@ from pyspark.sql import functions as F
 from siftwork.functions.numbers import finite, flag
 from siftwork.operators.encoding import LevelFlags
 from siftwork.operators.ensembles import blend, compare_with_blend
+from siftwork.operators.forests import RegularisedForest, forest_errors
 from siftwork.operators.inspection import partial_dependence
-from siftwork.operators.models import Boosting, Examples, fit_with_early_stopping, with_features, with_scores
+from siftwork.operators.models import (
+    Boosting,
+    Examples,
+    fit_with_early_stopping,
+    training_examples,
+    with_features,
+    with_scores,
+)
 from siftwork.operators.profiling import varying_columns
 from siftwork.operators.splits import folds, with_subsets
 from siftwork.operators.statistics import (
@@ -18,7 +27,7 @@ from siftwork.operators.statistics import (
     regression_f_scores,
     select_k_best,
 )
-from siftwork.operators.tuning import grid_fold_errors
+from siftwork.operators.tuning import boosting_errors, grid_search, mean_error
 from siftwork.plans.leads.features import read_leads
 from siftwork.sizing import small_table, spread
 from siftwork.sources.delimited import read_csv
@@ -28,6 +37,7 @@ RATE = "interest_rate"
 NUMBERS = ("monthly_income", "existing_emi", "loan_amount", "loan_period", "var1")
 CATEGORIES = ("city_category", "employer_category1")
 FOLDS = 3
+FOREST_GRID = {"max_leaves": (1_000, *range(1_200, 2_001, 100)), "l2": (0.1, 0.2, 0.3), "min_leaf_rows": (5, 10)}
 
 # A linear model with an intercept leaves out one level of each category.
 LINEAR_FLAGS = (
@@ -44,9 +54,14 @@ def _leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_leads(spark, data_dir).withColumn(RATE, finite(RATE))
 
 
-def _with_flags(leads: DataFrame) -> tuple[DataFrame, list[str]]:
-    flags = LevelFlags.fit(leads, CATEGORIES)
-    return flags.apply(spread(leads)), [*NUMBERS, *flags.names]
+def _with_flags(leads: DataFrame, categories: Sequence[str] = CATEGORIES) -> tuple[DataFrame, list[str]]:
+    return LevelFlags(leads, categories).with_vector(spread(leads)), [*NUMBERS, "levels"]
+
+
+def _in_folds(leads: DataFrame, rows: DataFrame) -> Examples:
+    """Those `rows` that have a rate, each with its lead's fold."""
+    fold = folds(leads.dropna(subset=RATE), ["lead_id"], FOLDS)
+    return Examples.of(rows.dropna(subset=RATE).withColumn("fold", fold), RATE, keep=["fold"])
 
 
 def _linear_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -72,7 +87,7 @@ def rate_feature_count_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blended_rate_regression(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 10
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 1_000
 ) -> DataFrame:
     """Fit three differently set boosted regressors of the interest rate and average their predictions.
 
@@ -83,8 +98,11 @@ def blended_rate_regression(
         "rate_b": Boosting(depth=4, rate=0.4, rounds=rounds, row_share=0.8),
         "rate_c": Boosting(depth=3, rate=0.6, rounds=rounds, feature_share=0.7),
     }
-    flagged, candidates = _with_flags(_leads(spark, data_dir))
-    features = varying_columns(flagged, candidates)
+    leads = _leads(spark, data_dir)
+    hashed = leads.withColumns({name: F.xxhash64(name) for name in CATEGORIES})
+    varying = varying_columns(hashed, [*NUMBERS, *CATEGORIES])
+    flagged, candidates = _with_flags(leads, [name for name in CATEGORIES if name in varying])
+    features = [name for name in candidates if name in varying or name not in NUMBERS]
     leads = with_features(with_subsets(flagged, ["lead_id"], F.col(RATE).isNotNull()), features)
     predictors = dict(zip(settings, fit_with_early_stopping(leads, RATE, settings.values())))
     scored = checkpoint(with_scores(leads, predictors).select("lead_id", "subset", RATE, *settings))
@@ -100,27 +118,52 @@ def blended_rate_regression(
     return scored.drop(RATE).withColumn("blended", sum(map(F.col, settings)) / len(settings))
 
 
-def rate_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None, depth: int = 2) -> DataFrame:
+def rate_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None, depth: int = 3) -> DataFrame:
     """Choose a boosted regressor's learning rate and rounds by cross-validation; saves the refitted `model`."""
-    leads, features = _with_flags(_leads(spark, data_dir).dropna(subset=RATE))
-    with_folds = with_features(leads, features).withColumn("fold", folds(leads, ["lead_id"], FOLDS))
-    examples = Examples.of(with_folds, RATE, keep=["fold"])
-    base = Boosting(depth=depth, rate=1.0, rounds=1)
-    errors = grid_fold_errors(examples, FOLDS, base, rates=(0.01, 0.1, 1.0), rounds=(20, 40))
-
-    means = {setting: None if None in by_fold else fmean(by_fold) for setting, by_fold in errors.items()}
-    best = min(errors, key=lambda setting: (means[setting] or 0.0, setting.rounds, setting.rate))
+    leads = _leads(spark, data_dir).dropna(subset=RATE)
+    examples = _in_folds(leads, with_features(*_with_flags(leads)))
+    grid = {"depth": [depth], "rounds": (20, 40), "rate": (0.01, 0.1, 1.0)}
+    trials = [
+        (Boosting(**setting), [error and math.sqrt(error) for error in by_fold])
+        for setting, by_fold in grid_search(examples, FOLDS, grid, boosting_errors, shared=["rounds"])
+    ]
+    best, _ = min(trials, key=lambda trial: mean_error(trial[1]) or 0.0)
     Workspace(spark, out_dir).write("model", examples.fit(best.regressor(), default=0.0).save)
     return small_table(
         spark,
-        [(setting.rate, setting.rounds, errors[setting], means[setting], setting == best) for setting in errors],
+        [(setting.rate, setting.rounds, errors, mean_error(errors), setting == best) for setting, errors in trials],
         "learning_rate double, rounds int, fold_rmse array<double>, mean_rmse double, is_best boolean",
     )
 
 
-def rate_partial_dependence(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
+def rate_forest_tuning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tune a regularised forest's leaf budget, penalty and leaf size together by cross-validation.
+
+    Reports the `best` setting with its RMSE, refits it on all leads with a rate, and writes its predictions for
+    the other leads as `submission`.
+    """
+    leads = _leads(spark, data_dir)
+    rows = with_features(*_with_flags(leads))
+    examples = _in_folds(leads, rows)
+    trials = grid_search(examples, FOLDS, FOREST_GRID, forest_errors, shared=["max_leaves", "l2"])
+    best, _ = min(trials, key=lambda trial: mean_error(trial[1]) or 0.0)
+    table = small_table(
+        spark,
+        [(*setting.values(), errors, mean_error(errors), setting == best) for setting, errors in trials],
+        "max_leaves int, l2 double, min_leaf_rows int, fold_mse array<double>, mean_mse double, is_best boolean",
+    )
+    forest = RegularisedForest(examples, best["max_leaves"], best["min_leaf_rows"])
+    predicted = forest.predict(rows.where(F.col(RATE).isNull()), [(best["max_leaves"], best["l2"])], "predictions")
+    Workspace(spark, out_dir).export_all(
+        best=table.where("is_best").select(*FOREST_GRID, F.sqrt("mean_mse").alias("rmse")).coalesce(1),
+        submission=predicted.select("lead_id", F.col("predictions")[0].alias(RATE)),
+    )
+    return table
+
+
+def rate_partial_dependence(spark: SparkSession, data_dir: str, rounds: int = 1_000) -> DataFrame:
     """Show how the mean predicted interest rate moves as income, loan period or grade sweeps its range."""
     leads, features = _with_flags(_leads(spark, data_dir).dropna(subset=RATE))
-    boosting = Boosting(depth=4, rate=0.3, rounds=rounds)
-    predictor = Examples.of(with_features(leads, features), RATE).fit(boosting.regressor(), default=0.0)
+    examples = training_examples(with_features(leads, features).withColumn("subset", F.lit("train")), RATE, ["lead_id"])
+    predictor = Boosting(depth=4, rate=0.3, rounds=rounds).fit_regressor(examples)
     return partial_dependence(predictor, leads, features, swept=["monthly_income", "loan_period", "var1"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from siftwork.functions.numbers import flag
 from siftwork.functions.vectors import as_dense_vector
-from siftwork.operators.encoding import Scaler
+from siftwork.operators.encoding import LevelFlags, Scaler
 from siftwork.operators.ensembles import majority_vote
 from siftwork.operators.inspection import feature_importances, split_counts
 from siftwork.operators.metrics import auc_report, classification_report, confusion_matrix
@@ -20,11 +20,12 @@ from siftwork.operators.models import (
     fit_on_train,
     forest,
     logistic,
+    training_examples,
     with_features,
     with_scores,
 )
 from siftwork.operators.profiling import varying_columns
-from siftwork.operators.splits import folds, with_subsets
+from siftwork.operators.splits import with_stratified_folds, with_subsets
 from siftwork.operators.statistics import redundant_columns
 from siftwork.operators.tuning import cross_validated_classes, fold_accuracies
 from siftwork.plans.machines.features import (
@@ -38,18 +39,18 @@ from siftwork.plans.machines.features import (
     kept_numbers,
     numeric_features,
     read_machines,
-    with_level_flags,
+    with_collapsed_levels,
 )
-from siftwork.session import in_parallel
+from siftwork.session import side_by_side
 from siftwork.sizing import small_table, spread
 from siftwork.sources.delimited import Paths, read_csv
 from siftwork.sources.workspace import Workspace, checkpoint
 
-HASHED_FEATURES = 1 << 12
+LEVEL_BUCKETS = 1 << 18
 
 
 def malware_detection_models(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 10, depth: int = 5
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 100, depth: int = 12
 ) -> DataFrame:
     """Train and compare logistic, forest and boosted detection models, then score every machine.
 
@@ -57,19 +58,25 @@ def malware_detection_models(
     boosted `model`, and its `submission`.
     """
     workspace, machines = Workspace(spark, out_dir), read_machines(spark, data_dir)
-    flagged, flags = with_level_flags(machines)
-    split = with_subsets(flagged, [KEY], is_labelled(), VALID_SHARE, by=LABEL)
+    collapsed = with_collapsed_levels(machines)
+    flags = LevelFlags(collapsed, CATEGORIES)
+    split = with_subsets(spread(collapsed), [KEY], is_labelled(), VALID_SHARE, by=LABEL)
     is_train, is_test = F.col("subset") == "train", F.col("subset") == "test"
     scaler = Scaler.fit(split.where(is_train), kept_numbers(machines))
     numbers = split.withColumn("numbers", F.concat(scaler.scaled(), scaler.missing_flags()))
-    prepared = as_dense_vector(numbers, "numbers", 2 * len(scaler.moments))
-    rows = checkpoint(with_features(prepared, [*flags, "numbers"]).select(KEY, LABEL, "subset", "features"))
-    names = [*flags, *scaler.moments, *(f"{column}_is_missing" for column in scaler.moments)]
+    prepared = as_dense_vector(flags.with_vector(numbers), "numbers", 2 * len(scaler.moments))
+    rows = checkpoint(with_features(prepared, ["levels", "numbers"]).select(KEY, LABEL, "subset", "features"))
+    levels = [row.name for row in flags.names().collect()] or ["no_levels"]
+    names = [*levels, *scaler.moments, *(f"{column}_is_missing" for column in scaler.moments)]
 
     boosting = Boosting(depth=depth, rate=0.03, rounds=rounds, min_leaf_rows=50)
-    estimators = {"logistic": logistic(), "forest": forest(), "boosted": boosting.classifier()}
-    train = Examples.of(rows.where(is_train), LABEL)
-    predictors = dict(zip(estimators, in_parallel(spark, train.fit, estimators.values())))
+    train = training_examples(rows, LABEL, [KEY])
+    fits = {
+        "logistic": lambda: train.fit(logistic()),
+        "forest": lambda: train.fit(forest()),
+        "boosted": lambda: boosting.fit_classifier(train),
+    }
+    predictors = dict(zip(fits, side_by_side(spark, *fits.values())))
     workspace.write("model", predictors["boosted"].save)
 
     scored = (
@@ -89,7 +96,7 @@ def malware_detection_models(
 
 
 def pruned_model_importance(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 10
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 300
 ) -> DataFrame:
     """Drop redundant numeric columns, fit boosted trees and rank the features by how often they are split on.
 
@@ -102,7 +109,7 @@ def pruned_model_importance(
     features = [column for column in varying_columns(labelled, candidates) if column not in rejected]
     rows = with_features(spread(with_subsets(machines, [KEY], is_labelled())), features)
     boosting = Boosting(depth=6, rate=0.08, rounds=rounds, min_leaf_rows=50)
-    predictor = fit_on_train(rows, LABEL, boosting.classifier())
+    predictor = boosting.fit_classifier(training_examples(rows, LABEL, [KEY]))
     model_path = workspace.write("model", predictor.save)
 
     counts = {} if predictor.is_constant else split_counts(spark, model_path)
@@ -127,7 +134,7 @@ def machine_cross_validation(spark: SparkSession, data_dir: str, trees: int = 40
     labelled = read_machines(spark, data_dir).where(is_labelled())
     screens = {f"screen_{level}": flag(F.col("smart_screen") == level) for level in KEPT_LEVELS["smart_screen"]}
     rows = with_features(spread(labelled).withColumns(screens), [*numeric_features(labelled), *screens])
-    with_folds = rows.withColumn("fold", folds(labelled, [KEY], FOLDS, by=LABEL))
+    with_folds = with_stratified_folds(rows, [KEY], FOLDS, by=LABEL)
     examples = Examples.of(with_folds, LABEL, keep=[KEY, LABEL, "fold"])
     predictions = checkpoint(cross_validated_classes(examples, FOLDS, lambda: forest(trees)))
 
@@ -143,11 +150,11 @@ def machine_cross_validation(spark: SparkSession, data_dir: str, trees: int = 40
     )
 
 
-def fit_portable_detector(machines: DataFrame) -> Predictor:
+def fit_portable_detector(machines: DataFrame, buckets: int = LEVEL_BUCKETS) -> Predictor:
     """A logistic model of the 'train' machines that carries its own encoding, so it scores raw rows.
 
-    Numbers are compressed logarithmically and get a flag for being missing. Levels are hashed, so an
-    unseen one needs no special case.
+    Numbers are compressed logarithmically and get a flag for being missing. Levels are hashed into
+    `buckets` slots, so an unseen one needs no special case.
     """
     numbers = kept_numbers(machines)
     inputs = []
@@ -159,7 +166,7 @@ def fit_portable_detector(machines: DataFrame) -> Predictor:
     encoding = PipelineModel(
         [
             SQLTransformer(statement=f"SELECT *, {', '.join(inputs)} FROM __THIS__"),
-            FeatureHasher(inputCols=hashed, outputCol="features", numFeatures=HASHED_FEATURES),
+            FeatureHasher(inputCols=hashed, outputCol="features", numFeatures=buckets),
         ]
     )
     predictor = fit_on_train(encoding.transform(spread(machines)), LABEL, logistic(penalty=0.01))
@@ -178,4 +185,4 @@ def vote_on_detections(spark: SparkSession, prediction_paths: Paths, out_dir: st
     """Combine CSV files of machine and 0/1 label, one per model, by majority vote; writes `submission`."""
     voted = checkpoint(majority_vote(read_csv(spark, prediction_paths, f"{KEY} string, label int"), [KEY]))
     Workspace(spark, out_dir).export("submission", voted.select(KEY, "label"))
-    return voted
+    return voted.select(KEY, "n_votes", F.coalesce(F.col("votes")[1], F.lit(0)).alias("n_ones"), "label")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from siftwork.functions.columns import named
 from siftwork.operators.encoding import LevelFlags, Scaler, collapse_levels, hot_levels
 from siftwork.operators.reshaping import numeric_columns
-from siftwork.operators.splits import folds, holdout, round_half_up
+from siftwork.operators.splits import with_stratified_folds, with_subsets
 from siftwork.session import in_parallel
 from siftwork.sizing import spread
 from siftwork.sources.tables import read_table
@@ -54,11 +54,9 @@ def kept_numbers(machines: DataFrame) -> list[str]:
     return numeric_columns(machines, exclude=[LABEL, *DROPPED_NUMBERS])
 
 
-def with_level_flags(machines: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Collapse rare levels and add a 0/1 column per remaining level; also return the flags' names."""
-    collapsed = machines.withColumns({name: collapse_levels(name, keep) for name, keep in KEPT_LEVELS.items()})
-    flags = LevelFlags.fit(collapsed, CATEGORIES)
-    return flags.apply(spread(collapsed)), flags.names
+def with_collapsed_levels(machines: DataFrame) -> DataFrame:
+    """Merge the rare levels of each category."""
+    return machines.withColumns({name: collapse_levels(name, keep) for name, keep in KEPT_LEVELS.items()})
 
 
 def check_same_features(train: DataFrame, test: DataFrame) -> None:
@@ -70,12 +68,18 @@ def check_same_features(train: DataFrame, test: DataFrame) -> None:
 
 def machine_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce the telemetry to kept numbers and level flags; writes the wide tables `train` and `test`."""
-    workspace, machines = Workspace(spark, out_dir), read_machines(spark, data_dir)
-    flagged, flags = with_level_flags(machines)
-    wide = flagged.select(KEY, *kept_numbers(machines), *map(named, flags), LABEL)
-    tables = {"train": wide.where(F.col(LABEL).isNotNull()), "test": wide.where(F.col(LABEL).isNull()).drop(LABEL)}
-    check_same_features(*in_parallel(spark, lambda named_table: workspace.save(*named_table), tables.items()))
-    return flagged.select(KEY, hot_levels(CATEGORIES).alias("hot_levels"), F.lit(len(flags)).alias("n_flags"), LABEL)
+    workspace, machines = Workspace(spark, out_dir), with_collapsed_levels(read_machines(spark, data_dir))
+    flags, kept, labelled = LevelFlags(machines, CATEGORIES), [KEY, *kept_numbers(machines)], F.col(LABEL).isNotNull()
+
+    def save(named_table: tuple[str, DataFrame]) -> DataFrame:
+        name, table = named_table
+        label_last = sorted(table.columns, key=lambda column: column == LABEL)
+        return workspace.save(name, table.select(*map(named, label_last)))
+
+    train = flags.wide("train", spread(machines.where(labelled)), [*kept, LABEL])
+    for tables in zip(train, flags.wide("test", spread(machines.where(~labelled)), kept), strict=True):
+        check_same_features(*in_parallel(spark, save, tables))
+    return machines.select(KEY, hot_levels(CATEGORIES).alias("hot_levels"), F.lit(flags.count).alias("n_flags"), LABEL)
 
 
 def machine_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,5 +92,5 @@ def machine_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def machine_stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give labelled machines a hold-out side and a cross-validation fold that keep the class shares."""
     labelled = read_machines(spark, data_dir).where(F.col(LABEL).isNotNull())
-    subset = holdout(labelled, [KEY], VALID_SHARE, by=LABEL, rounding=round_half_up)
-    return labelled.select(KEY, LABEL, subset.alias("subset"), folds(labelled, [KEY], FOLDS, by=LABEL).alias("fold"))
+    split = with_subsets(labelled.select(KEY, LABEL), [KEY], F.lit(True), VALID_SHARE, by=LABEL)
+    return with_stratified_folds(split, [KEY], FOLDS, by=LABEL)

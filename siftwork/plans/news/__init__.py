@@ -4,11 +4,13 @@ from siftwork.plans.news.articles import (
     article_file_repair,
     article_neighbour_vectors,
     article_phrase_tags,
+    article_swapped_vectors,
     article_term_vectors,
     term_nearest_neighbours,
     term_weight_upsert,
 )
 from siftwork.plans.news.clicks import click_feature_table, click_rows_seen_once, click_table_assembly, reduce_click_log
+from siftwork.plans.news.history import click_history_affinity
 from siftwork.plans.news.prediction import article_click_prediction, headline_click_prediction
 
 __all__ = [
@@ -16,8 +18,10 @@ __all__ = [
     "article_file_repair",
     "article_neighbour_vectors",
     "article_phrase_tags",
+    "article_swapped_vectors",
     "article_term_vectors",
     "click_feature_table",
+    "click_history_affinity",
     "click_rows_seen_once",
     "click_table_assembly",
     "headline_click_prediction",

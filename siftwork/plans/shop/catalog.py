@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from siftwork.functions.strings import join_fields
 from siftwork.operators.matching import with_contained_terms
 from siftwork.operators.ordering import top_k
-from siftwork.operators.reshaping import column_headings
+from siftwork.operators.reshaping import wide_tables
 from siftwork.sizing import spread
 from siftwork.sources.tables import read_feed
 from siftwork.sources.workspace import Workspace, checkpoint
 from siftwork.sources.xml_lines import parse_xml_lines
 
 # The child elements of a product in the feed.
-FEED_TAGS = """id g:item_group_id title link description g:google_product_category g:l2_category g:product_type
-    g:image_link g:condition g:size g:color g:availability g:price g:brand g:gender g:shipping g:sale_price
-    g:totaldiscount g:pattern g:adult g:custom_label_3 g:gtin g:custom_label_2 g:custom_label_4
-    g:material""".split()
+FEED_TAGS = (
+    "id", "g:item_group_id", "title", "link", "description", "g:google_product_category", "g:l2_category",
+    "g:product_type", "g:image_link", "g:condition", "g:size", "g:color", "g:availability", "g:price", "g:brand",
+    "g:gender", "g:shipping", "g:sale_price", "g:totaldiscount", "g:pattern", "g:adult", "g:custom_label_3",
+    "g:gtin", "g:custom_label_2", "g:custom_label_4", "g:material",
+)
 AMOUNTS = ("price", "sale_price", "totaldiscount")
 SEARCH_FIELDS = ("title", "description", "product_type", "size", "color", "brand", "gender", "pattern", "material")
 AMOUNT_WITH_CURRENCY = r"(?s)\A([0-9]{1,18}).{4}\z"
@@ -50,7 +52,7 @@ def current_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert the XML product feed into a flat table, written as the CSV `products`."""
-    products = checkpoint(feed_products(spark, data_dir))
+    products = feed_products(spark, data_dir)
     Workspace(spark, out_dir).export("products", products)
     return products
 
@@ -70,8 +72,11 @@ def product_term_flags(spark: SparkSession, data_dir: str, out_dir: str | None =
     products = checkpoint(current_products(spark, data_dir).select("id", "title", "material", "pattern"))
     mentioned = products.select(F.explode(F.array("material", "pattern")).alias("term"))
     terms = checkpoint(mentioned.where(F.col("term") != "").distinct())
-    headings = column_headings(terms, taken=["id"])
-    flagged = with_contained_terms(products, "title", terms, "flagged")
-    flags = [F.array_contains("flagged", term).cast("int").alias(name) for term, name in headings.items()]
-    Workspace(spark, out_dir).save("term_flags", flagged.select("id", *flags))
-    return flagged.select("id", "flagged", F.lit(len(headings)).alias("n_terms"))
+    workspace, flagged = Workspace(spark, out_dir), with_contained_terms(products, "title", terms, "flagged")
+
+    def flags(names: Column) -> Column:
+        return F.transform(names, lambda term: F.array_contains("flagged", term).cast("int"))
+
+    for name, table in wide_tables("term_flags", flagged, ["id"], terms, flags):
+        workspace.save(name, table)
+    return flagged.select("id", "flagged", F.lit(terms.count()).alias("n_terms"))

@@ -12,7 +12,7 @@ from siftwork.sources.workspace import Workspace, checkpoint
 
 CLUSTERS = 30
 TOPICS = 50
-TOPIC_PASSES = 3
+TOPIC_PASSES = 50
 
 
 def _words() -> Column:
@@ -33,7 +33,7 @@ def cluster_products(catalog: DataFrame) -> DataFrame:
 
 def find_topics(catalog: DataFrame, passes: int = TOPIC_PASSES) -> DataFrame:
     """Each product's `id`, most probable `topic` and topic `weights`."""
-    return with_topics(_texts(catalog), _words(), TOPICS, passes).select("id", "topic", "weights")
+    return with_topics(_texts(catalog), ["id"], _words(), TOPICS, passes).select("id", "topic", "weights")
 
 
 def product_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -31,8 +31,8 @@ BUDGET_FLOOR = 0.8
 
 # The words that name each gender.
 GENDER_RULES = (
-    Rule("male man gents he him mens men men's".split(), "male", exact=True),
-    Rule("female woman ladies lady she her women womens women's".split(), "female", exact=True),
+    Rule(["male", "man", "gents", "he", "him", "mens", "men", "men's"], "male", exact=True),
+    Rule(["female", "woman", "ladies", "lady", "she", "her", "women", "womens", "women's"], "female", exact=True),
 )
 EXACT_FACETS = ("size", "color", "availability", "brand", "pattern", "custom_label_2", "material")
 FUZZY_FACET_CUTOFFS = {"l2_category": 0.6, "product_type": 0.8}

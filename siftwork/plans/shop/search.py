@@ -11,7 +11,7 @@ from siftwork.operators.joins import enrich
 from siftwork.operators.ordering import ranked, top_k
 from siftwork.plans.shop import intents
 from siftwork.plans.shop.catalog import AMOUNTS, current_products
-from siftwork.plans.shop.groups import cluster_products, find_topics
+from siftwork.plans.shop.groups import TOPIC_PASSES, cluster_products, find_topics
 from siftwork.session import side_by_side
 from siftwork.sizing import partition_by_key
 from siftwork.sources.workspace import Workspace, checkpoint
@@ -90,18 +90,23 @@ class Search:
             .withColumn("tier", F.when(F.col("n_met") == F.col("n_conditions"), "strict").otherwise("relaxed"))
         )
 
-    def score(self, detected: DataFrame, *product_columns: str) -> DataFrame:
-        """The retrieved products with `base_score`: text similarity plus the bonuses for category and label."""
+    def score(self, matches: DataFrame, *product_columns: str) -> DataFrame:
+        """Retrieved products with `base_score`: text similarity plus the bonuses for category and label."""
         by_id = partition_by_key(self.catalog, "id")
         texts = by_id.select("id", F.lower("search_text").alias("text"), *product_columns)
         base_score = plain_score("query", "text") + F.col("facet_bonus")
-        matches = self.retrieve(detected).join(texts, "id")
-        return matches.select("query", "id", "tier", base_score.alias("base_score"), *product_columns)
+        return matches.join(texts, "id").select("query", "id", "tier", base_score.alias("base_score"), *product_columns)
 
     def best_products(self, phrases: DataFrame, count: int) -> DataFrame:
-        """The `count` best products of each phrase by tier and base score."""
-        asked = intents.with_query(phrases)
-        scored = self.score(self.detect(asked)).withColumnRenamed("base_score", "score")
+        """The `count` best products of each phrase by tier and base score.
+
+        A relaxed match cannot win where there are enough strict ones, so it is not scored.
+        """
+        asked, is_strict = intents.with_query(phrases), F.col("tier") == "strict"
+        matches = self.retrieve(self.detect(asked))
+        strict = checkpoint(matches.groupBy("query").agg(F.count_if(is_strict).alias("n_strict")))
+        contenders = enrich(matches, strict, ["query"], "inner").where(is_strict | (F.col("n_strict") < count))
+        scored = self.score(contenders).withColumnRenamed("base_score", "score")
         best = checkpoint(top_k(scored, ["query"], _best_first("score"), count))
         return enrich(asked, best, ["query"], "inner").select("phrase_id", "place", "id", "tier", "score")
 
@@ -128,7 +133,9 @@ def _with_group_bonuses(scored: DataFrame) -> DataFrame:
     return joined.withColumn("score", F.col("base_score") + BONUS * sum(shared)).drop("best")
 
 
-def product_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def product_search(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, passes: int = TOPIC_PASSES
+) -> DataFrame:
     """Answer all search phrases from the raw feed: detect intents, then retrieve and rank every match.
 
     Keeps `catalog`, `clusters` and `topics`, from which a later run with the same `out_dir` searches
@@ -140,13 +147,13 @@ def product_search(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     clusters, topics, detected = side_by_side(
         spark,
         lambda: workspace.keep("clusters", lambda: cluster_products(catalog).select("id", "cluster")),
-        lambda: workspace.keep("topics", lambda: find_topics(catalog)).select("id", "topic"),
+        lambda: workspace.keep("topics", lambda: find_topics(catalog, passes)).select("id", "topic"),
         lambda: search.detect(asked),
     )
     workspace.export("intents", enrich(asked.select("*", intents.page()), detected, ["query"]))
 
     grouped = checkpoint(catalog.join(clusters, "id", "left").join(topics, "id", "left"))
-    scored = checkpoint(Search(grouped, search.values).score(detected, "cluster", "topic"))
+    scored = checkpoint(Search(grouped, search.values).score(search.retrieve(detected), "cluster", "topic"))
     ranking = ranked(_with_group_bonuses(scored), _best_first("score"), by=["query"])
     results = enrich(ranking, asked, ["query"], "inner")
     return results.select("phrase_id", "id", "tier", "base_score", "cluster", "topic", "score", "place")

@@ -1,5 +1,7 @@
 """Features of labelled texts, each as a job of its own and together as model input."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +11,9 @@ from siftwork.functions.strings import words
 from siftwork.functions.vectors import as_dense_vector, vector_size
 from siftwork.operators import text
 from siftwork.operators.embeddings import WORD_VECTOR_SIZE, train_word_vectors, with_latent_components
-from siftwork.operators.lexicon import (
-    WORD_LIST_COUNTS,
-    lexicon_tags,
-    stop_words,
-    with_tag_counts,
-    with_word_list_counts,
-)
+from siftwork.operators.lexicon import WORD_LIST_COUNTS, stop_words, with_tag_counts, with_word_list_counts
 from siftwork.operators.pooling import VectorTable
-from siftwork.operators.reshaping import expand_array
+from siftwork.operators.reshaping import column_groups, expand_array
 from siftwork.session import side_by_side
 from siftwork.sizing import spread
 from siftwork.sources.tables import read_table
@@ -63,9 +59,9 @@ def passage_lsa(spark: SparkSession, data_dir: str, dimensions: int = 20) -> Dat
     return with_latent_components(matrix, F.unwrap_udt("tfidf"), width, dimensions, "components").drop("tfidf")
 
 
-def text_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_word_vectors(spark: SparkSession, data_dir: str, size: int = WORD_VECTOR_SIZE) -> DataFrame:
     """Learn a vector for every word of all texts from the words up to three places away."""
-    return train_word_vectors(read_texts(spark, data_dir), words("body"))
+    return train_word_vectors(read_texts(spark, data_dir), words("body"), size)
 
 
 def pool_text_vectors(
@@ -108,11 +104,10 @@ def text_word_list_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_tag_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each text's parts of speech; writes `tag_counts` with a column per tag and returns it in long form."""
-    lexicon = read_table(spark, data_dir, "lexicon")
-    tags = lexicon_tags(lexicon, taken=["text_id"])
-    counted = with_tag_counts(read_texts(spark, data_dir), "body", lexicon, list(tags))
-    wide = Workspace(spark, out_dir).save(
-        "tag_counts", counted.select("text_id", *expand_array(F.col("tag_counts"), list(tags.values())))
-    )
-    by_tag = F.map_from_arrays(F.lit(list(tags)), F.array(*map(named, tags.values()))).cast("map<string, int>")
-    return wide.select("text_id", F.explode(by_tag).alias("pos_tag", "n"))
+    workspace, lexicon, parts = Workspace(spark, out_dir), read_table(spark, data_dir, "lexicon"), []
+    for name, tags in column_groups("tag_counts", lexicon.select("pos_tag"), taken=["text_id"]):
+        counted = with_tag_counts(read_texts(spark, data_dir), "body", lexicon, list(tags))
+        wide = workspace.save(name, counted.select("text_id", *expand_array(F.col("tag_counts"), list(tags.values()))))
+        by_tag = F.map_from_arrays(F.lit(list(tags)), F.array(*map(named, tags.values()))).cast("map<string, int>")
+        parts.append(wide.select("text_id", F.explode(by_tag).alias("pos_tag", "n")))
+    return reduce(DataFrame.union, parts)

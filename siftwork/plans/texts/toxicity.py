@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from siftwork.functions.strings import words
 from siftwork.operators.metrics import log_loss_by_class
-from siftwork.operators.models import Examples, hash_buckets, logistic, with_hashed_terms, with_scores
+from siftwork.operators.models import TERM_BUCKETS, Examples, logistic, with_hashed_terms, with_scores
 from siftwork.operators.splits import with_subsets
 from siftwork.session import in_parallel
 from siftwork.sizing import spread
@@ -20,27 +20,35 @@ TEST_SCHEMA = "text_id bigint, body string"
 TRAIN_SCHEMA = ", ".join([TEST_SCHEMA, *(f"{label} int" for label in TOXICITY_LABELS)])
 
 
-def predict_toxicity(spark: SparkSession, train_path: str, test_path: str, out_dir: str | None = None) -> DataFrame:
+def predict_toxicity(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    out_dir: str | None = None,
+    iterations: int = 100,
+    buckets: int = TERM_BUCKETS,
+    multiline: bool = True,
+) -> DataFrame:
     """Give each comment of a train and a test CSV a probability for each of six kinds of toxicity.
 
     A comment can be several kinds at once, so each label has its own logistic model; all six share
-    the hashed words as features. Writes `validation` and `submission`.
+    the words, hashed into `buckets` slots, as features. Writes `validation` and `submission`.
     """
-    train = read_csv(spark, train_path, TRAIN_SCHEMA)
-    test = read_csv(spark, test_path, TEST_SCHEMA)
-    comments = checkpoint(spread(train.unionByName(test, allowMissingColumns=True)))
+    train = read_csv(spark, train_path, TRAIN_SCHEMA, multiline=multiline)
+    test = read_csv(spark, test_path, TEST_SCHEMA, multiline=multiline)
+    comments = spread(train.unionByName(test, allowMissingColumns=True))
+    hashed = checkpoint(with_hashed_terms(comments, words("body"), buckets).drop("body"))
     labelled = reduce(and_, [F.col(label).isin(0, 1) for label in TOXICITY_LABELS])
-    split = with_subsets(comments, ["text_id"], labelled, valid_share=0.1)
-    rows = with_hashed_terms(split, words("body"), hash_buckets(comments, words("body")))
+    rows = with_subsets(hashed, ["text_id"], labelled, valid_share=0.1)
 
     examples = Examples.of(rows.where(F.col("subset") == "train"), TOXICITY_LABELS[0], keep=TOXICITY_LABELS)
     predictors = in_parallel(
         spark,
-        lambda label: examples.relabelled(F.col(label)).fit(logistic(0.003, iterations=15, standardize=False)),
+        lambda label: examples.relabelled(F.col(label)).fit(logistic(0.003, iterations, standardize=False)),
         TOXICITY_LABELS,
     )
     chances = {label: f"p_{label}" for label in TOXICITY_LABELS}
-    scored = checkpoint(with_scores(rows, dict(zip(chances.values(), predictors))).drop("body", "features"))
+    scored = checkpoint(with_scores(rows, dict(zip(chances.values(), predictors))).drop("features"))
 
     of_truth = [F.abs(1 - F.col(label) - F.col(chance)).alias(label) for label, chance in chances.items()]
     outcomes = scored.where(F.col("subset") == "valid").unpivot([], of_truth, "kind", "probability")

@@ -9,7 +9,7 @@ from siftwork.functions.numbers import flag
 from siftwork.functions.vectors import as_dense_vector
 from siftwork.operators.lexicon import SentimentScorer, lexicon_tags, with_tag_counts
 from siftwork.operators.metrics import auc_report, balanced_cutoff, classification_report, roc_curve, roc_summary
-from siftwork.operators.models import Boosting, Examples, fit_on_train, with_features
+from siftwork.operators.models import Boosting, Examples, training_examples, with_features
 from siftwork.operators.splits import folds, with_subsets
 from siftwork.operators.tuning import Range, adaptive_search, cross_validated_classes, fold_accuracies
 from siftwork.plans.texts.features import COMMON_FEATURES, read_texts, with_common_features
@@ -20,7 +20,6 @@ from siftwork.sources.workspace import Workspace, checkpoint
 LABEL = "sentiment_label"
 SCORE_DECIMALS = 9
 SEARCH_FOLDS = 5
-SEARCH_SPACE = {"rate": Range(0.01, 1.0), "depth": Range(1, 4), "min_leaf_rows": Range(1, 50), "rounds": Range(1, 8)}
 TRIALS_SCHEMA = """trial int, learning_rate double, max_depth int, min_leaf_rows int, rounds int,
     mean_accuracy double, best_so_far double, is_best boolean"""
 
@@ -47,7 +46,7 @@ def tweet_polarity_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tweet_sentiment_prediction(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 10
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 600
 ) -> DataFrame:
     """Classify tweets as negative or not from vector, TF-IDF, style and lexicon features.
 
@@ -56,8 +55,8 @@ def tweet_sentiment_prediction(
     """
     workspace = Workspace(spark, out_dir)
     tweets = with_subsets(_tweets_with_features(spark, data_dir, workspace), ["text_id"], _is_labelled())
-    boosting = Boosting(depth=5, rate=0.05, rounds=rounds, feature_share=0.5, bins=16)
-    predictor = fit_on_train(tweets, LABEL, boosting.classifier())
+    boosting = Boosting(depth=5, rate=0.05, rounds=rounds, feature_share=0.5)
+    predictor = boosting.fit_classifier(training_examples(tweets, LABEL, ["text_id"]))
     scored = checkpoint(predictor.score(tweets).select("text_id", "body", LABEL, "subset", "probability"))
 
     is_valid = F.col("subset") == "valid"
@@ -83,9 +82,18 @@ def _trials_table(spark: SparkSession, trials: list[tuple[dict, float]]) -> Data
     return small_table(spark, rows, TRIALS_SCHEMA)
 
 
-def tweet_adaptive_search(spark: SparkSession, data_dir: str, out_dir: str | None = None, trials: int = 6) -> DataFrame:
+def tweet_adaptive_search(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trials: int = 6,
+    max_depth: int = 5,
+    max_rounds: int = 12,
+    max_leaf_rows: int = 50,
+) -> DataFrame:
     """Tune the boosted tweet classifier by a search in which earlier trials guide later ones.
 
+    Depth, rounds and the least rows of a leaf range from 1 to the given limits; a trial costs five fits.
     Writes `trials` after every trial, and the best setting's labels for the test tweets as `submission`.
     """
     if not 6 <= trials <= 100:
@@ -95,19 +103,19 @@ def tweet_adaptive_search(spark: SparkSession, data_dir: str, out_dir: str | Non
     labelled = tweets.where(_is_labelled())
     examples = Examples.of(labelled.withColumn("fold", folds(labelled, ["text_id"], SEARCH_FOLDS)), LABEL, ["fold"])
 
-    def boosting(settings: dict) -> Boosting:
-        return Boosting(**settings, bins=16)
+    limits = {"depth": max_depth, "min_leaf_rows": max_leaf_rows, "rounds": max_rounds}
+    space = {"rate": Range(0.01, 1.0), **{name: Range(1, limit) for name, limit in limits.items()}}
 
     def mean_accuracy(settings: dict) -> float:
-        predictions = cross_validated_classes(examples, SEARCH_FOLDS, boosting(settings).classifier)
+        predictions = cross_validated_classes(examples, SEARCH_FOLDS, Boosting(**settings).classifier)
         return fmean(fold_accuracies(predictions).values() or [0.0])
 
     finished = []
-    for trial in adaptive_search(SEARCH_SPACE, mean_accuracy, trials):
+    for trial in adaptive_search(space, mean_accuracy, trials):
         finished.append(trial)
         workspace.export("trials", _trials_table(spark, finished).coalesce(1))
 
     best, _ = max(finished, key=lambda trial: trial[1])
-    predicted = examples.fit(boosting(best).classifier()).score(tweets.where(~_is_labelled()))
+    predicted = examples.fit(Boosting(**best).classifier()).score(tweets.where(~_is_labelled()))
     workspace.export("submission", predicted.select("text_id", flag(F.col("probability") > 0.5).alias("label")))
     return _trials_table(spark, finished)

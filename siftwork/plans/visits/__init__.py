@@ -1,15 +1,22 @@
 """Visits to a web store: flattening their JSON, grouping their traffic and predicting revenue."""
 
 from siftwork.plans.visits.categories import visit_category_crosses, visit_traffic_buckets
-from siftwork.plans.visits.fields import visit_encoding_routes, visit_json_flatten
+from siftwork.plans.visits.fields import (
+    visit_encoding_routes,
+    visit_json_flatten,
+    visit_schema_drift,
+    visitor_usual_values,
+)
 from siftwork.plans.visits.revenue import visitor_log_revenue, visitor_overlap, visitor_revenue_prediction
 
 __all__ = [
     "visit_category_crosses",
     "visit_encoding_routes",
     "visit_json_flatten",
+    "visit_schema_drift",
     "visit_traffic_buckets",
     "visitor_log_revenue",
     "visitor_overlap",
     "visitor_revenue_prediction",
+    "visitor_usual_values",
 ]

@@ -21,16 +21,20 @@ BROWSER_RULES = (
         exact=True,
     ),
     Rule(
-        """android samsung mini iphone in-app playstation mozilla chrome blackberry nokia browser amazon
-        lunascape netscape konqueror puffin""".split(),
+        [
+            "android", "samsung", "mini", "iphone", "in-app", "playstation", "mozilla", "chrome", "blackberry",
+            "nokia", "browser", "amazon", "lunascape", "netscape", "konqueror", "puffin",
+        ],
         "mobile browser",
     ),
     Rule(["(not set)"]),
 )
 AD_RULES = (Rule(["google"], "google"), Rule(["placement", "placememnt"], "placement"), UNSET, Rule(["ad"], "ad"))
-LEADING_SOURCES = "google youtube".split()
-FURTHER_SOURCES = """yahoo facebook reddit bing quora outlook linkedin pinterest ask search edu mail ad direct
-    partners""".split()
+LEADING_SOURCES = ("google", "youtube")
+FURTHER_SOURCES = (
+    "yahoo", "facebook", "reddit", "bing", "quora", "outlook", "linkedin", "pinterest", "ask", "search", "edu",
+    "mail", "ad", "direct", "partners",
+)
 SOURCE_RULES = (
     *(Rule([word], word) for word in LEADING_SOURCES),
     UNSET,

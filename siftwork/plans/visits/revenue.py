@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siftwork.functions.columns import named, with_computed
+from siftwork.functions.columns import with_computed
 from siftwork.functions.json_text import json_fields
 from siftwork.functions.numbers import log_or_zero, parse_number
-from siftwork.operators.encoding import LevelFlags, OrdinalCodes
+from siftwork.operators.encoding import OrdinalCodes, with_routed_fields
 from siftwork.operators.metrics import regression_errors
-from siftwork.operators.models import Boosting, fit_on_train, with_features
+from siftwork.operators.models import Boosting, training_examples, with_features
 from siftwork.operators.splits import with_subsets
 from siftwork.plans.visits.categories import start_parts, traffic_groups
-from siftwork.plans.visits.fields import REVENUE_FIELD, field_routes, parse_visits, widen
+from siftwork.plans.visits.fields import REVENUE_FIELD, entries, field, field_routes, parse_visits
 from siftwork.sizing import spread
 from siftwork.sources.tables import read_table
 from siftwork.sources.workspace import Workspace, checkpoint
@@ -71,36 +71,28 @@ def visitor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _encoded_visits(parsed: DataFrame, workspace: Workspace) -> tuple[DataFrame, list[str]]:
     """Paying train visits and all test visits with their `revenue` and features, and the features' names."""
-    flat, headings = widen(parsed)
-    routes = dict(field_routes(parsed).select("column_name", "route").collect())
-
-    def field(key: str) -> Column:
-        return named(headings[key]) if key in headings else F.lit(None).cast("string")
-
-    def routed(route: str) -> list[str]:
-        return [name for key, name in headings.items() if routes.get(key) == route]
-
-    groups = traffic_groups(field("device_browser"), field("traffic_source_adContent"), field("traffic_source_source"))
-    numbers = {**start_parts(), **{name: parse_number(name) for name in routed("number")}}
-    flagged, coded = [*routed("flags")], [*routed("codes"), "channel_grouping", *groups]
-    if headings.get(REVENUE_FIELD) in (*numbers, *flagged, *coded):
+    routes = checkpoint(field_routes(parsed).select("column_name", "route"))
+    if not routes.where((F.col("column_name") == REVENUE_FIELD) & (F.col("route") != "target")).isEmpty():
         raise ValueError("revenue must not be a feature")
 
+    groups = traffic_groups(field("device_browser"), field("traffic_source_adContent"), field("traffic_source_source"))
+    derived = {**groups, **start_parts(), "revenue": parse_number(field(REVENUE_FIELD))}
     paying = (F.col("dataset") == "train") & F.col("revenue").isNotNull()
-    with_revenue = flat.withColumn("revenue", parse_number(field(REVENUE_FIELD)))
-    wanted = with_revenue.where(paying | (F.col("dataset") == "test")).withColumns({**groups, **numbers})
-    visits = workspace.save("flat_visits", wanted.drop(*routed("drop"), *routed("target")))
-    flags, codes = LevelFlags.fit(visits, flagged), [f"_code_{number}" for number in range(len(coded))]
-    encoded = OrdinalCodes(visits, coded).apply(flags.apply(visits), codes)
-    return encoded, ["visit_number", *numbers, *flags.names, *codes]
+    visits = workspace.save("flat_visits", parsed.withColumns(derived).where(paying | (F.col("dataset") == "test")))
+
+    coded = ["channel_grouping", *groups]
+    codes = [f"{name}_code" for name in coded]
+    fields = visits.select("row_id", F.inline(entries()))
+    encoded = with_routed_fields(OrdinalCodes(visits, coded).apply(visits, codes), "row_id", fields, routes, "fields")
+    return encoded, ["visit_number", *start_parts(), *codes, "fields"]
 
 
 def visitor_revenue_prediction(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 15
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 6_000
 ) -> DataFrame:
     """Predict each store visitor's log total revenue, from raw visits to a submission file.
 
-    Trees learn a paying visit's revenue on a logarithmic scale, where a few large orders cannot dominate.
+    Trees learn the revenue of a paying visit as it is, so that the sum over a visitor's visits is unbiased.
     Writes `flat_visits`, `model`, `validation` and `submission`.
     """
     workspace = Workspace(spark, out_dir)
@@ -110,14 +102,12 @@ def visitor_revenue_prediction(
     visits = with_subsets(checkpoint(kept), ["row_id"], F.col("dataset") == "train")
 
     boosting = Boosting(depth=5, rate=0.05, rounds=rounds)
-    log_revenue = F.log1p(F.greatest("revenue", F.lit(0.0)))
-    predictor = fit_on_train(visits, log_revenue, boosting.regressor(), default=0.0)
+    predictor = boosting.fit_regressor(training_examples(visits, "revenue", ["row_id"]))
     workspace.write("model", predictor.save)
 
     is_valid = F.col("subset") == "valid"
     visitors = checkpoint(
         predictor.score(visits.where(F.col("subset") != "train"), "predicted")
-        .withColumn("predicted", F.expm1("predicted"))
         .groupBy("subset", "full_visitor_id")
         .agg(
             F.count("*").alias("n_visits"),

@@ -45,13 +45,21 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def _is_plain_scan(table: DataFrame) -> bool:
+    plan = table._jdf.queryExecution().optimizedPlan()
+    return (plan.child() if plan.nodeName() == "Project" else plan).nodeName() == "LogicalRelation"
+
+
 def fits_broadcast(table: DataFrame, growth: int = 1) -> bool:
     """Measure `table` with one aggregation and compare it with the session's broadcast limit.
 
-    `growth` is how many times larger the structure is that executors will build from it.
+    `growth` is how many times larger the structure is that executors will build from it. Unfiltered files
+    whose sizes already exceed the limit are not read.
     """
-    measured = table.agg(F.sum(row_bytes(table))).collect()[0][0] or 0
-    return growth * measured <= broadcast_limit(table.sparkSession)
+    limit = broadcast_limit(table.sparkSession)
+    if _is_plain_scan(table) and estimated_bytes(table) > limit:
+        return False
+    return growth * (table.agg(F.sum(row_bytes(table))).collect()[0][0] or 0) <= limit
 
 
 def collect_bounded(table: DataFrame, limit: int, what: str) -> list[Row]:

@@ -8,7 +8,7 @@ import pytest
 from siftwork.session import build_session
 from siftwork.sources.tables import SCHEMAS
 from tests.odd_rows import ODD_ROWS
-from tests.support import SIZES, read_rows, run_together, settings, write_tables
+from tests.support import SIZES, briefly_trained, read_rows, run_together, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -64,7 +65,7 @@ def trained(request, spark, large_dir, tmp_path_factory):
         job: partial(job, out_dir=folder) if "out_dir" in inspect.signature(job).parameters else job
         for job, folder in folders.items()
     }
-    results = run_together(spark, bound, large_dir)
+    results = run_together(spark, {job: briefly_trained(ready) for job, ready in bound.items()}, large_dir)
     return lambda job: (results[job].result().to_pandas(), folders[job])
 
 

@@ -4,6 +4,7 @@ import inspect
 import math
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -26,6 +27,8 @@ SIZES = {
     },
 }
 
+SHORT_TRAINING = {"rounds": 10, "depth": 4, "iterations": 15, "passes": 3, "max_depth": 4, "max_rounds": 8}
+
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -71,6 +74,13 @@ def exported(out_dir, name, **options):
     return pd.concat([part for part in parts if len(part)] or parts[:1], ignore_index=True)
 
 
+def briefly_trained(job):
+    """The job with those of its training limits lowered that exceed `SHORT_TRAINING`."""
+    parameters = inspect.signature(job).parameters
+    limited = SHORT_TRAINING.keys() & parameters.keys()
+    return partial(job, **{name: min(SHORT_TRAINING[name], parameters[name].default) for name in limited})
+
+
 def run_together(spark, jobs, data_dir):
     """Run many short jobs at once to save time; each future holds a job's Arrow table or its error."""
     with ThreadPoolExecutor(6) as pool:

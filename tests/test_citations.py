@@ -1,3 +1,4 @@
+from collections import Counter
 from difflib import SequenceMatcher
 
 import numpy as np
@@ -27,7 +28,7 @@ def stems(folder):
     }
 
 
-def test_stems(spark, data_dir):
+def test_stems(spark, data_dir, any_size):
     expected = [(pmid, *texts) for pmid, texts in stems(data_dir).items()]
     assert_rows(citations.paper_text_stems(spark, data_dir), expected)
 
@@ -56,6 +57,25 @@ def test_pair_features_on_whole_texts(spark, small_dir, tmp_path):
     assert {"shared_authors", "date_diff", *result.columns} == set(exported(tmp_path, "pair_features").columns)
 
 
+def test_cosines_of_whole_texts(spark, data_dir):
+    papers, vectors = read_rows(data_dir, "papers"), plain.lexicon_vectors(read_rows(data_dir, "lexicon"))
+    texts = {p["pmid"]: [word for column in TEXT_FIELDS.values() for word in plain.words(p[column])] for p in papers}
+    holders = Counter(word for text in texts.values() for word in set(text) if len(word) > 1)
+    terms = [term for term, count in holders.items() if 100 * count >= len(papers)]
+    idf = 1 + np.log([len(papers) / holders[term] for term in terms])
+
+    def views(text):
+        counts = Counter(text)
+        weights = idf * [1 + np.log(counts[term]) if term in counts else 0 for term in terms]
+        pooled = sum((vectors[word] for word in text if word in vectors), np.zeros(40))
+        return [view / (np.linalg.norm(view) or 1) for view in (weights, pooled)]
+
+    reduced = {pmid: views(text) for pmid, text in texts.items()}
+    pairs = rows_of(citations.citation_pair_labels(spark, data_dir))
+    expected = [(a, b, label, *map(np.dot, reduced[a], reduced[b])) for a, b, label, *_ in pairs]
+    assert_rows(citations.citation_cosine_scores(spark, data_dir), expected)
+
+
 def recommendations(folder):
     def score(a, b):
         return sum(plain.ratio((a[field] or "").lower(), (b[field] or "").lower()) for field in COMPARED_FIELDS)

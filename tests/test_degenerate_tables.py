@@ -6,7 +6,7 @@ import pytest
 
 from siftwork.cli import jobs
 from tests.odd_rows import ODD_ROWS
-from tests.support import run_together, sql_file, write_tables
+from tests.support import briefly_trained, run_together, sql_file, write_tables
 
 
 def needs_only_tables(job):
@@ -14,7 +14,9 @@ def needs_only_tables(job):
     return required == ["spark", "data_dir"]
 
 
-JOBS = {name: job for name, job in jobs().items() if needs_only_tables(job) and not sql_file(job).exists()}
+JOBS = {
+    name: briefly_trained(job) for name, job in jobs().items() if needs_only_tables(job) and not sql_file(job).exists()
+}
 
 
 @pytest.fixture(scope="module", params=["no rows", "odd rows"])

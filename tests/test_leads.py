@@ -151,6 +151,7 @@ def test_approval_prediction(trained, large_dir):
     result = checked_predictions(leads.loan_approval_prediction, trained, large_dir, 0.62)
     _, out_dir = trained(leads.loan_approval_prediction)
     assert (result.predicted == (result.probability > 0.5)).all()
+    assert result.probability.mean() == pytest.approx(result.approved.mean(), rel=0.15)
     assert set(exported(out_dir, "profile").dataset) == {"train", "test"}
     assert (exported(out_dir, "correlated_columns").correlation > 0.9).all()
 
@@ -161,6 +162,15 @@ def test_incentive_prediction(trained, large_dir):
     assert (result.effort.isna() == (result.probability <= 1 / 21)).all()
 
 
+def test_validation_labels_change_no_probability(spark, data_dir, tmp_path):
+    before = leads.lead_incentive_prediction(spark, data_dir, rounds=20).toArrow()
+    valid = {row["lead_id"] for row in before.to_pylist() if row["subset"] == "valid"}
+    table = read_rows(data_dir, "loan_leads")
+    flipped = [{**lead, "approved": 1 - lead["approved"]} if lead["lead_id"] in valid else lead for lead in table]
+    after = leads.lead_incentive_prediction(spark, write_tables(tmp_path, loan_leads=flipped), rounds=20)
+    assert_rows(after, rows_of(before))
+
+
 def test_effort_and_incentive(spark):
     chances = small_table(spark, [[1.0], [0.5], [0.04]], "p double").withColumn("effort", effort_for(F.col("p")))
     effort = 5 * math.log(10 / 9.5)
@@ -201,7 +211,7 @@ def test_blend_beats_the_mean_by_far(trained, large_dir):
 
 
 def test_grid_search_picks_the_lowest_error(spark, data_dir, tmp_path):
-    result = frame_of(leads.rate_grid_search(spark, data_dir, tmp_path))
+    result = frame_of(leads.rate_grid_search(spark, data_dir, tmp_path, depth=2))
     assert len(result) == 6
     assert np.allclose(result.mean_rmse, np.stack(result.fold_rmse).mean(axis=1))
     assert result.mean_rmse[result.is_best].tolist() == [result.mean_rmse.min()]
@@ -209,6 +219,19 @@ def test_grid_search_picks_the_lowest_error(spark, data_dir, tmp_path):
     assert Workspace(spark, tmp_path).latest("model")
 
 
+def test_forest_tuning_tries_every_setting_and_predicts_the_rest(spark, data_dir, tmp_path):
+    result, table = frame_of(leads.rate_forest_tuning(spark, data_dir, tmp_path)), read_frame(data_dir, "loan_leads")
+    grid = ["max_leaves", "l2", "min_leaf_rows"]
+    assert len(result.drop_duplicates(grid)) == len(result) == 60
+    assert np.allclose(result.mean_mse, np.stack(result.fold_mse).mean(axis=1))
+    assert result.index[result.is_best].tolist() == [result.sort_values(["mean_mse", *grid]).index[0]]
+    assert result.mean_mse.min() < 0.36 * table.interest_rate.var()
+    for varied in grid:
+        assert result.groupby([name for name in grid if name != varied]).mean_mse.nunique().max() > 1
+    assert exported(tmp_path, "best").rmse.tolist() == pytest.approx([result.mean_mse.min() ** 0.5])
+    assert set(exported(tmp_path, "submission").dropna().lead_id) == set(table.lead_id[table.interest_rate.isna()])
+
+
 def test_partial_dependence_falls_with_the_grade(spark, data_dir):
     rated = read_frame(data_dir, "loan_leads").dropna(subset="interest_rate")
     result = frame_of(leads.rate_partial_dependence(spark, data_dir)).sort_values("point")

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -6,18 +7,20 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from siftwork.operators import matching, splits
+from siftwork.operators import embeddings, matching, splits
+from siftwork.operators.encoding import LevelFlags, with_routed_fields
 from siftwork.operators.ensembles import compare_with_blend, majority_vote
-from siftwork.operators.joins import TILE, enrich, prior_pairs, tile
+from siftwork.operators.joins import TILE, enrich, enrich_all, prior_pairs, tile
 from siftwork.operators.metrics import auc_report, classification_report, log_loss_by_class
-from siftwork.operators.ordering import above_group_quantile, exact_quantiles, ranked, running_totals
+from siftwork.operators.ordering import above_group_quantile, exact_quantiles, ranked, running_totals, top_k
 from siftwork.operators.pooling import VectorTable
 from siftwork.operators.profiling import estimate_quartiles, frequencies
-from siftwork.operators.text import align_embeddings, encode_sequences
+from siftwork.operators.statistics import correlations
+from siftwork.operators.text import align_embeddings, encode_sequences, with_word_counts
 from siftwork.operators.tuning import Range, adaptive_search
 from siftwork.sizing import BROADCAST_LIMIT_SETTING, collect_bounded, small_table
 from tests import plain
-from tests.support import assert_rows, frame_of, rows_of, settings
+from tests.support import SIZES, assert_rows, frame_of, rows_of, settings
 
 
 @pytest.fixture
@@ -35,6 +38,31 @@ def test_enrich_equals_a_plain_join(spark, skewed, any_size, how):
     assert_rows(enrich(left, right, ["key"], how), rows_of(left.join(right, "key", how)))
 
 
+def test_a_chain_of_large_joins_reads_its_input_once_for_keys_and_once_for_rows(spark, skewed, capsys):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    joins = {"a": "id", "b": "key", "c": "key"}
+    lookups = [(spark.range(50).selectExpr(f"id AS {on}", f"-id AS {name}"), [on]) for name, on in joins.items()]
+    with settings(spark, SIZES["large tables"]):
+        joined = enrich_all(skewed.mapInArrow(counted, skewed.schema), lookups)
+        assert len(joined.collect()) == 600 and rows_read.value == 2 * 600
+        joined.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"SortMergeJoin\S* \[key#\w+, _left_stripe", final_plan)) == 2
+
+
+def test_a_large_top_k_is_ranked_in_ranges(spark, capsys):
+    first = top_k(spark.range(9_000).withColumn("side", F.col("id") % 2), ["side"], [F.desc("id")], 2_000)
+    assert_rows(first, [(number, number % 2, (9_001 - number) // 2) for number in range(5_000, 9_000)])
+    first.explain()
+    assert "row_number" not in capsys.readouterr().out
+
+
 def test_tiles_of_a_hot_key_stay_small(skewed):
     for side in tile(skewed, skewed, ["key"], tile_rows=25):
         assert side.groupBy("key", *TILE).count().agg(F.max("count")).first()[0] <= 50
@@ -79,8 +107,57 @@ def test_splits_have_exact_sizes_after_many_passes(spark, monkeypatch, size):
     assert {sizes[fold] for fold in range(4)} <= {size // 4, -(-size // 4)}
 
 
-def test_closest_terms_are_exact_across_tiles(spark, monkeypatch):
-    monkeypatch.setattr(matching, "TERMS_PER_TILE", 16)
+def test_hundreds_of_large_classes_are_each_split_exactly(spark):
+    rows = spark.range(600_000).withColumn("label", F.nullif(F.col("id") % 300, F.lit(0)))
+    split = splits.with_stratified_folds(splits.with_subsets(rows, ["id"], F.lit(True), by="label"), ["id"], 3, "label")
+    sizes = split.groupBy("label").agg(F.count_if(F.col("subset") == "valid"), F.count_if(F.col("fold") == 2))
+    assert Counter(row[1:] for row in rows_of(sizes)) == {(400, 666): 300}
+
+
+def test_any_number_of_levels_become_one_sparse_vector(spark):
+    rows = spark.range(30_000).selectExpr("id", "lpad(id, 5, '0') AS many", "nullif(id % 3, 2) AS few")
+    flagged = LevelFlags(rows, ["many", "few"]).with_vector(rows.where("id IN (4, 29999)")).collect()
+    assert [(row.levels.size, list(row.levels.indices)) for row in flagged] == [(30_002, [1, 6]), (30_002, [30_001])]
+
+
+def test_fields_are_encoded_as_their_routes_say(spark):
+    cells = [(1, "c", "y"), (2, "c", "x"), (1, "f", "a"), (2, "f", "b"), (1, "n", "2.5"), (2, "n", "?"), (1, "t", "9")]
+    routes = small_table(spark, zip("cfnt", ("codes", "flags", "number", "target")), "column_name string, route string")
+    fields = small_table(spark, cells, "id long, column_name string, value string")
+    encoded = sorted(with_routed_fields(spark.range(1, 4), "id", fields, routes, "vector").collect())
+    assert [list(row.vector.toArray()) for row in encoded] == [[2, 1, 0, 2.5], [1, 0, 1, 0], [0, 0, 0, 0]]
+
+
+def test_every_word_is_counted_apart(spark):
+    texts = spark.range(2).selectExpr("id", "transform(sequence(1, 9000), n -> string(n * id)) AS words")
+    counted = sorted(with_word_counts(texts, ["id"], F.col("words"), "counts").collect())
+    assert [(row.counts.size, list(row.counts.values)) for row in counted] == [(9_001, [9_000]), (9_001, [1] * 9_000)]
+
+
+def test_an_svd_that_does_not_settle_says_so(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "MAX_POWER_STEPS", 1)
+    rows = spark.range(9).selectExpr("struct(array(int(id)) AS indices, array(1D) AS values) AS row")
+    with pytest.raises(ArithmeticError):
+        embeddings.with_latent_components(rows, F.col("row"), 3_000, 2, "components")
+
+
+def test_correlations_merge_across_batches_and_tasks(spark):
+    columns = {
+        "far": "1e9 + sin(id)",
+        "gappy": "IF(id % 3 = 0 OR id < 90, NULL, sin(id) + cos(3 * id))",
+        "drifting": "id + sin(id)",
+        "flat_with_gappy": "IF(id % 3 = 0 OR id < 90, 7.3D * id, 0.1D)",
+    }
+    rows = spark.range(900, numPartitions=3).selectExpr(*[f"{sql} AS {name}" for name, sql in columns.items()])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        found = {(row.column_a, row.column_b): row.correlation for row in correlations(rows, list(columns)).collect()}
+    assert found.pop(("gappy", "flat_with_gappy")) is None
+    assert found == pytest.approx({pair: frame_of(rows).corr().loc[pair] for pair in found}, abs=1e-6)
+
+
+@pytest.mark.parametrize("terms_per_tile", [12, 32])
+def test_closest_terms_are_exact_across_tiles_with_and_without_a_first_pass(spark, monkeypatch, terms_per_tile):
+    monkeypatch.setattr(matching, "TERMS_PER_TILE", terms_per_tile)
     generator = random.Random(1)
     lengths = [*range(1, 12)] * 14 + [70, 80, 90]
     words = sorted({"".join(generator.choices("aaab!\N{GRINNING FACE}", k=length)) for length in lengths})
@@ -140,9 +217,12 @@ def test_blend_uses_the_predictions_that_a_key_has(spark):
     )
 
 
-def test_a_tied_vote_is_zero(spark):
-    votes = small_table(spark, [(1, 0), (1, 1), (2, 1), (2, None), (3, None)], "id int, label int")
-    assert_rows(majority_vote(votes, ["id"]), [(1, 2, 1, 0), (2, 1, 1, 1)])
+@pytest.mark.parametrize(("low", "middle", "high", "dtype"), [(0, 1, 10, "int"), ("Z", "a", "b", "string")])
+def test_any_labels_can_be_voted_on_and_the_lowest_wins_a_tie(spark, low, middle, high, dtype):
+    cast = [(1, middle), (1, low), (2, middle), (2, None), (3, None), (4, high), (4, low), (4, high)]
+    voted = majority_vote(small_table(spark, cast, f"id int, label {dtype}"), ["id"])
+    expected = [(1, 2, {low: 1, middle: 1}, low), (2, 1, {middle: 1}, middle), (4, 3, {low: 1, high: 2}, high)]
+    assert sorted(voted.collect()) == expected
 
 
 def test_sequences_drop_unknown_words_and_may_pad_at_the_end(spark):

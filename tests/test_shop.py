@@ -6,15 +6,34 @@ from xml.etree import ElementTree
 import numpy as np
 import pytest
 
+from siftwork.functions.strings import Rule
 from siftwork.plans import shop
-from siftwork.plans.shop.catalog import AMOUNTS, FEED_TAGS, SEARCH_FIELDS
-from siftwork.plans.shop.intents import EXACT_FACETS, FUZZY_FACET_CUTOFFS, GENDER_RULES
 from siftwork.sources.workspace import Workspace
 from tests import plain
 from tests.support import assert_rows, exported, feed_lines, read_rows, rows_of, write_tables
 
 MODEL_JOBS = (shop.product_clusters, shop.product_topics)
 
+# The feed's fields and the search vocabulary, stated apart from the library so that a slip there shows.
+FEED_TAGS = (
+    "id", "g:item_group_id", "title", "link", "description", "g:google_product_category", "g:l2_category",
+    "g:product_type", "g:image_link", "g:condition", "g:size", "g:color", "g:availability", "g:price", "g:brand",
+    "g:gender", "g:shipping", "g:sale_price", "g:totaldiscount", "g:pattern", "g:adult", "g:custom_label_3",
+    "g:gtin", "g:custom_label_2", "g:custom_label_4", "g:material",
+)
+AMOUNTS = ("price", "sale_price", "totaldiscount")
+SEARCH_FIELDS = ("title", "description", "product_type", "size", "color", "brand", "gender", "pattern", "material")
+EXACT_FACETS = ("size", "color", "availability", "brand", "pattern", "custom_label_2", "material")
+FUZZY_FACET_CUTOFFS = {"l2_category": 0.6, "product_type": 0.8}
+GENDER_RULES = (
+    Rule(["male", "man", "gents", "he", "him", "mens", "men", "men's"], "male"),
+    Rule(["female", "woman", "ladies", "lady", "she", "her", "women", "womens", "women's"], "female"),
+)
+
+
+def text_of(element):
+    return "" if element is None else "".join(element.itertext()).strip()
+
 
 def feed_rows(folder):
     for line_id, line in feed_lines(folder, "product_feed").items():
@@ -23,7 +42,7 @@ def feed_rows(folder):
         except ElementTree.ParseError:
             continue
         if [child.tag for child in root] == ["item"] and not root.text and not root[0].tail:
-            texts = {tag.removeprefix("g:"): root[0].findtext(tag, "", {"g": "g"}).strip() for tag in FEED_TAGS}
+            texts = {tag.removeprefix("g:"): text_of(root[0].find(tag, {"g": "g"})) for tag in FEED_TAGS}
             yield {"line_id": line_id, **texts}
 
 
@@ -139,7 +158,7 @@ def test_retrieval(spark, data_dir, any_size):
 
 
 def test_search_ranks_with_bonuses_and_resumes_from_its_stages(spark, small_dir, tmp_path, any_size):
-    result = shop.product_search(spark, small_dir, tmp_path / "out")
+    result = shop.product_search(spark, small_dir, tmp_path / "out", passes=3)
     groups = {product: (cluster, topic) for product, cluster, topic in rows_of(result.select("id", "cluster", "topic"))}
     by_phrase, expected = defaultdict(list), []
     for key, *match in PlainSearch(spark, small_dir).scored():
@@ -201,4 +220,4 @@ def test_a_catalog_without_words_still_gets_clusters_and_topics(spark, tmp_path)
     line = {"line_id": 1, "feed": "product_feed", "raw_line": "<item><id>p-1</id></item>"}
     folder = write_tables(tmp_path, source_lines=[line])
     assert_rows(shop.product_clusters(spark, folder), [("p-1", 0, [0.0] * 40)])
-    assert_rows(shop.product_topics(spark, folder), [("p-1", 0, [0.02] * 50)])
+    assert_rows(shop.product_topics(spark, folder, passes=3), [("p-1", 0, [0.02] * 50)])

@@ -60,6 +60,11 @@ def test_every_word_gets_a_vector(spark, small_dir):
     assert np.allclose(np.linalg.norm(np.stack(result.vector), axis=1), 1)
 
 
+def test_three_hundred_numbers_are_all_alive(spark, small_dir):
+    vectors = np.stack(frame_of(texts.text_word_vectors(spark, small_dir, size=300)).vector)
+    assert np.linalg.matrix_rank(vectors) == 300
+
+
 def test_words_used_alike_end_up_close(trained, large_dir):
     returned, _ = trained(texts.text_word_vectors)
     frequent = returned.query("n >= 100")

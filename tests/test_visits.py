@@ -1,16 +1,30 @@
-from collections import defaultdict
+import json
+from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
+import pandas as pd
 import pytest
 
 from siftwork.operators.models import Predictor
 from siftwork.plans import visits
-from siftwork.plans.visits.categories import AD_RULES, BROWSER_RULES, PLACES, SOURCE_RULES
-from siftwork.plans.visits.fields import JSON_COLUMNS
 from siftwork.sources.workspace import Workspace
 from tests import plain
 from tests.support import assert_rows, exported, frame_of, read_rows, write_tables
 
+# The groups' keywords, stated apart from the library so that a slip there shows.
+JSON_COLUMNS = ("device", "geo_network", "totals", "traffic_source")
+PLACES = ("city", "continent", "country", "metro", "networkDomain", "region", "subContinent")
+DESKTOP = ("chrome", "safari", "firefox", "internet explorer", "edge", "opera", "coc coc", "maxthon", "iron")
+MOBILE = (
+    "android", "samsung", "mini", "iphone", "in-app", "playstation", "mozilla", "chrome", "blackberry", "nokia",
+    "browser", "amazon", "lunascape", "netscape", "konqueror", "puffin",
+)
+SOURCES = (
+    "google", "youtube", "(not set)", "nan", "yahoo", "facebook", "reddit", "bing", "quora", "outlook", "linkedin",
+    "pinterest", "ask", "search", "edu", "mail", "ad", "direct", "partners",
+)
+ADS = ("google", "placement", "placememnt", "(not set)", "nan", "ad")
+
 
 def flat(visit, column):
     values = {}
@@ -20,11 +34,20 @@ def flat(visit, column):
     return {name: value for name, value in values.items() if value is not None}
 
 
-def grouped(text, rules):
-    for rule in rules if text is not None else ():
-        if any(keyword == text.lower() if rule.exact else keyword in text.lower() for keyword in rule.keywords):
-            return rule.label or text.lower()
-    return "others"
+def grouped(text, keywords):
+    text = (text or "").lower()
+    first = next((keyword for keyword in keywords if keyword in text), "others")
+    return {"(not set)": text, "nan": text, "placememnt": "placement"}.get(first, first)
+
+
+def browser_group(text):
+    if (text or "").lower() in DESKTOP:
+        return text.lower()
+    return "mobile browser" if grouped(text, MOBILE) != "others" else grouped(text, ["(not set)"])
+
+
+def fields_of(visit):
+    return {name: value for column in JSON_COLUMNS for name, value in flat(visit, column).items()}
 
 
 def test_flattening_keeps_every_value_as_written(spark, data_dir, tmp_path):
@@ -39,6 +62,43 @@ def test_flattening_keeps_every_value_as_written(spark, data_dir, tmp_path):
     assert fields.notna().sum().sum() == len(expected)
 
 
+def test_more_than_twenty_thousand_keys_lose_nothing(spark, tmp_path):
+    device, paid = json.dumps({f"k{number}": number for number in range(20_001)}), '{"transactionRevenue": 5}'
+    visit = {"dataset": "train", "full_visitor_id": "v", "totals": paid}
+    folder = write_tables(tmp_path, visits=[{**visit, "row_id": 1, "device": device}, {**visit, "row_id": 2}])
+    assert visits.visit_json_flatten(spark, folder, tmp_path / "out").count() == 20_003
+    parts = [pd.read_parquet(part).set_index("row_id") for part in (tmp_path / "out").glob("flat_visits*/v*")]
+    wide = pd.concat(parts, axis=1).filter(regex="^device_")
+    assert wide.loc[1].to_dict() == {f"device_k{number}": str(number) for number in range(20_001)}
+    assert visits.visitor_revenue_prediction(spark, folder).count() == 1
+
+
+def test_schema_drift_counts_each_side(spark, data_dir):
+    counts = Counter()
+    for visit in read_rows(data_dir, "visits"):
+        own = [name for name, value in visit.items() if value is not None and name not in ("dataset", *JSON_COLUMNS)]
+        counts.update((name, visit["dataset"]) for name in [*own, *fields_of(visit)])
+    sides = {name: (counts[name, "train"], counts[name, "test"]) for name, side in counts if side in ("train", "test")}
+    verdicts = {(True, True): "both", (True, False): "train_only", (False, True): "test_only"}
+    expected = [(name, *sizes, verdicts[tuple(map(bool, sizes))]) for name, sizes in sides.items()]
+    assert len({row[-1] for row in expected}) > 1
+    assert_rows(visits.visit_schema_drift(spark, data_dir), expected)
+
+
+def test_usual_values_are_the_lowest_of_the_most_frequent(spark, data_dir):
+    def usual(values):
+        return min(set(values) - {None}, key=lambda value: (-values.count(value), value), default=None)
+
+    votes = defaultdict(list)
+    for visit in read_rows(data_dir, "visits"):
+        seconds, field = visit["visit_start_time"], fields_of(visit).get
+        hour = seconds // 3_600 % 24 if seconds is not None and 0 <= seconds < 253_402_300_800 else None
+        from_json = map(field, ("traffic_source_source", "device_browser", "geo_network_country"))
+        votes[visit["full_visitor_id"]].append((visit["channel_grouping"], *from_json, hour))
+    expected = [(visitor, len(cast), *map(usual, zip(*cast))) for visitor, cast in votes.items()]
+    assert_rows(visits.visitor_usual_values(spark, data_dir), expected)
+
+
 def test_routes_count_absence_as_a_level(spark, data_dir):
     expected = []
     for column in JSON_COLUMNS:
@@ -82,10 +142,10 @@ def test_crosses_are_null_if_either_side_is(spark, data_dir):
 
     expected = []
     for visit in read_rows(data_dir, "visits"):
-        field = {name: value for column in JSON_COLUMNS for name, value in flat(visit, column).items()}.get
-        browser = grouped(field("device_browser"), BROWSER_RULES)
-        ad = grouped(field("traffic_source_adContent"), AD_RULES)
-        source, country = grouped(field("traffic_source_source"), SOURCE_RULES), field("geo_network_country")
+        field = fields_of(visit).get
+        browser = browser_group(field("device_browser"))
+        ad = grouped(field("traffic_source_adContent"), ADS)
+        source, country = grouped(field("traffic_source_source"), SOURCES), field("geo_network_country")
         category, system = field("device_deviceCategory"), field("device_operatingSystem")
         channel, seconds = visit["channel_grouping"], visit["visit_start_time"]
         start = datetime.fromtimestamp(seconds, UTC) if seconds is not None and 0 <= seconds < 2**37 else None
