@@ -70,8 +70,8 @@ def verified_links(
     seats = held.withColumn("probe", F.lit(False)).unionByName(probes.withColumn("probe", F.lit(True)))
     seats = scratch.save(seats.select(F.xxhash64("group", *TILE).alias("tile"), "probe", "node", "component"))
     tiles = bags.join(broadcast_if_small(seats), "node").repartition(shuffle_partitions(bags.sparkSession), "tile")
-    links = tiles.sortWithinPartitions("tile", "probe").mapInArrow(partial(_compare, threshold), "node long, other long")
-    return scratch.save(links)
+    held_first = tiles.sortWithinPartitions("tile", "probe")
+    return scratch.save(held_first.mapInArrow(partial(_compare, threshold), "node long, other long"))
 
 
 def contested(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:

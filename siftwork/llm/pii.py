@@ -26,7 +26,8 @@ def _assign_surrogates(entities: DataFrame, key: str, given_names: NameLists, sc
     proposals that of the first entity wins.
     """
     kind, value, entity = F.col("kind"), F.col("value"), F.struct(*ENTITY, "size").alias("entity")
-    assigned = entities.where(kind == "given_name").withColumn("surrogate", swapped_name(value, key, given_names.values()))
+    swapped = swapped_name(value, key, given_names.values())
+    assigned = entities.where(kind == "given_name").withColumn("surrogate", swapped)
     pending = entities.where(kind != "given_name")
     for attempt in count():
         if pending.isEmpty():
@@ -56,7 +57,8 @@ def replace_personal_data(docs: DataFrame, key: str, given_names: NameLists = GI
         mentions = with_computed(mentions, kind=kind_of(mention, names))
         mentions = scratch.save(mentions.withColumn("value", value_of(mention, kind)))
         entities = scratch.save(mentions.groupBy(ENTITY).agg(F.count("*").alias("size")))
-        mentions = join_groups(mentions, _assign_surrogates(entities, key, given_names, scratch), ENTITY, [*ROW, "place"])
+        surrogates = _assign_surrogates(entities, key, given_names, scratch)
+        mentions = join_groups(mentions, surrogates, ENTITY, [*ROW, "place"])
         written = formatted_like(mention, kind, F.col("value"), F.col("surrogate")).alias("surrogate")
         in_order = F.array_sort(F.collect_set(F.struct("place", F.struct("kind", written).alias("replacement"))))
         replacements = checkpoint(mentions.groupBy(ROW).agg(in_order["replacement"].alias("replacements")))

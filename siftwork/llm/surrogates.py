@@ -36,7 +36,8 @@ SAME_WIDTH_ATTEMPTS, SAME_LENGTH_ATTEMPTS = 4, 8
 def keyed_seed(key: str, message: Column) -> Column:
     """HMAC-SHA256 of `message`, in hex."""
     secret = key.encode()
-    block = (hashlib.sha256(secret).digest() if len(secret) > HMAC_BLOCK_BYTES else secret).ljust(HMAC_BLOCK_BYTES, b"\0")
+    shortened = hashlib.sha256(secret).digest() if len(secret) > HMAC_BLOCK_BYTES else secret
+    block = shortened.ljust(HMAC_BLOCK_BYTES, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (HMAC_INNER, HMAC_OUTER))
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
 
@@ -100,7 +101,8 @@ def _iban(number: Column, seed: Column) -> Column:
 def _ipv4(address: Column, seed: Column, same_widths: bool) -> Column:
     def replace(octet: Column, place: Column) -> Column:
         low, high = (F.lit(ends)[F.length(octet) - 1] for ends in ([0, 10, 100], [10, 100, 256]))
-        return (low + _below(high - low, seed, place) if same_widths else _below(F.lit(256), seed, place)).cast("string")
+        drawn = low + _below(high - low, seed, place) if same_widths else _below(F.lit(256), seed, place)
+        return drawn.cast("string")
 
     return F.array_join(F.transform(F.split(address, r"\."), replace), ".")
 

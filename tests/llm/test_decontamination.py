@@ -62,4 +62,5 @@ def test_report_tells_rows_of_one_id_apart(spark, any_size):
 
 def test_empty_tables(spark):
     assert contamination_report(documents(spark, []), benchmark(spark, [(1, "an item")])).count() == 0
-    assert contamination_report(documents(spark, ODD_DOCUMENTS), benchmark(spark, [])).where("contaminated").count() == 0
+    report = contamination_report(documents(spark, ODD_DOCUMENTS), benchmark(spark, []))
+    assert report.where("contaminated").count() == 0

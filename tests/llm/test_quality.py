@@ -63,7 +63,8 @@ def test_learns_what_only_a_word_and_metadata_tell_together_and_survives_saving(
 
 
 def test_odd_rows_and_labels_with_a_small_sample(spark):
-    docs, known = documents(spark, ODD_DOCUMENTS), [(-1, 0), (-2, 0), (-4, None), (-6, 1), (-8, 1), (-8, 1), (-9, 7), (None, 1)]
+    docs = documents(spark, ODD_DOCUMENTS)
+    known = [(-1, 0), (-2, 0), (-4, None), (-6, 1), (-8, 1), (-8, 1), (-9, 7), (None, 1)]
     model = QualityModel.fit(docs, labels(spark, known), ["lang"], max_train_rows=3, max_train_entries=1_000)
     scored = frame_of(model.score(docs))
     assert len(scored) == len(ODD_DOCUMENTS) and scored.score.between(0, 1).all()

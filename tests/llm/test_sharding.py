@@ -22,12 +22,14 @@ def test_job_balances_rows_and_keeps_equal_texts_together(spark, corpus, corpus_
     assert set(loads(assigned, 40)) == {len(corpus) // 40}
     assert assigned.groupby("text_crc32").shard.nunique().max() == 1
     for doc_id, text in corpus:
-        assert assigned.loc[doc_id, ["size", "text_crc32"]].tolist() == [len(text.encode()) + 16, zlib.crc32(text.encode())]
+        assert assigned.at[doc_id, "size"] == len(text.encode()) + 16
+        assert assigned.at[doc_id, "text_crc32"] == zlib.crc32(text.encode())
 
 
 @pytest.mark.parametrize("slack", [0.0, 0.05])
 def test_one_more_shard_moves_few_keys(spark, slack):
-    before, after = (frame_of(assign_shards(spark.range(20_003), "id", n, slack=slack)).set_index("id") for n in (20, 21))
+    keys = spark.range(20_003)
+    before, after = (frame_of(assign_shards(keys, "id", n, slack=slack)).set_index("id") for n in (20, 21))
     assert max(loads(after, 21)) <= math.ceil((1 + slack) * 20_003 / 21)
     assert slack or min(loads(after, 21)) == 20_003 // 21
     assert (before.shard.sort_index() != after.shard.sort_index()).mean() < 2.5 / 21
