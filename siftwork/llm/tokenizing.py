@@ -13,15 +13,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from siftwork.llm.arrays import flat_bytes, lists, strings
-from siftwork.llm.words import white_space
+from siftwork.llm.words import hash_bytes, white_space
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 ID_BYTES = 4
-CACHE_BYTES = 112 << 20
-CACHE_ENTRY_BYTES = 140
+CACHE_BYTES, CACHE_SLOTS = 80 << 20, 1 << 23
 
 # Tokenizer settings that are known to treat every word on its own.
 WORD_NORMALIZERS = (
@@ -86,21 +86,68 @@ def _punctuation_cuts(settings: dict) -> np.ndarray | None:
     return np.isin(np.arange(256), [ord(mark) for mark in set(string.punctuation) - added]) if wordwise else None
 
 
+class _ByteStrings:
+    """A list of byte strings in one buffer, which starts with the empty string."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    def size(self) -> int:
+        return len(self._data) + self._offsets.itemsize * len(self._offsets)
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = flat_bytes(values)
+        self._offsets.frombytes((len(self._data) + offsets[1:]).tobytes())
+        self._data += data.tobytes()
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(places)
+
+
+class _PieceCache:
+    """Remembers the ids of pieces, and starts afresh beyond `CACHE_BYTES`.
+
+    A slot names the latest entry with its hash. Entries are compared in full, so a clash only costs time.
+    """
+
+    def __init__(self, encode_pieces: EncodePieces):
+        self._encode_pieces = encode_pieces
+        self._clear()
+
+    def _clear(self) -> None:
+        self._slots, self._pieces, self._ids = np.zeros(CACHE_SLOTS, np.int32), _ByteStrings(), _ByteStrings()
+
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        if self._pieces.size() + self._ids.size() > CACHE_BYTES:
+            self._clear()
+        data, offsets = flat_bytes(pieces)
+        slots = hash_bytes(data, offsets[:-1], np.diff(offsets)).view(np.int64) & (CACHE_SLOTS - 1)
+        entries = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._pieces.take(entries), pieces.cast(pa.large_binary())))
+        missing = pieces.take(new)
+        encoded = self._encode_pieces(missing.to_numpy(zero_copy_only=False).tolist())
+        entries[new] = self._slots[slots[new]] = len(self._pieces) + np.arange(len(new))
+        self._pieces.extend(missing)
+        self._ids.extend(pa.array(encoded, pa.large_binary()))
+        return self._ids.take(entries)
+
+
 class TextEncoder:
     """Encodes whole texts with `encode_pieces`, which gives the ids of each string as packed 32-bit integers."""
 
     def __init__(self, definition: str, encode_pieces: EncodePieces):
-        self._encode_pieces = encode_pieces
         self._punctuation = _punctuation_cuts(json.loads(definition))
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
+        self._cache = _PieceCache(encode_pieces)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = flat_bytes(texts)
         cuts = self._cuts(data, bounds)
         pieces = strings(data, cuts).dictionary_encode()
-        distinct = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed, offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(pieces.indices))
+        packed, offsets = flat_bytes(self._cache.encode(pieces.dictionary).take(pieces.indices))
         return lists(packed.view(np.int32), offsets[np.searchsorted(cuts, bounds)] // ID_BYTES)
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -117,19 +164,6 @@ class TextEncoder:
         cut[bounds] = True
         return np.flatnonzero(cut)
 
-    def _look_up(self, pieces: list[str]) -> list[bytes]:
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        found = list(map(self._cache.get, pieces))
-        places = [place for place, ids in enumerate(found) if ids is None]
-        missing = [pieces[place] for place in places]
-        encoded = self._encode_pieces(missing)
-        for place, ids in zip(places, encoded):
-            found[place] = ids
-        self._cache.update(zip(missing, encoded))
-        self._cached_bytes += CACHE_ENTRY_BYTES * len(missing) + sum(map(len, missing)) + sum(map(len, encoded))
-        return found
-
 
 def library_encoder(definition: str) -> TextEncoder:
     """Encodes as the `tokenizers` library does with `add_special_tokens=False`, by calling it."""

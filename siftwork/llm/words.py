@@ -28,6 +28,21 @@ def space_and_punctuation(data: np.ndarray) -> np.ndarray:
     return marked
 
 
+def hash_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of all bytes of each of some non-empty spans of `data`."""
+    padded = np.concatenate([data, np.zeros(CHUNK_BYTES, np.uint8)])
+    chunk_at = np.ndarray(len(data), "<u8", padded, strides=1)
+
+    def chunks(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        return draw(mix(chunk_at[places] & CHUNK_MASKS[np.minimum(remaining, CHUNK_BYTES)]), remaining)
+
+    hashes = chunks(starts, sizes)
+    span, step = ragged((sizes - 1) // CHUNK_BYTES)
+    skipped = (step + 1) * CHUNK_BYTES
+    np.add.at(hashes, span, chunks(starts[span] + skipped, sizes[span] - skipped))
+    return mix(hashes)
+
+
 class Words:
     """All words of some texts in one sequence; text `i` has those from `offsets[i]` up to `offsets[i + 1]`."""
 
@@ -49,18 +64,7 @@ class Words:
         return strings(self._data[self._inside], offsets_of(self.sizes))
 
     def hashes(self) -> np.ndarray:
-        """A hash of all bytes of each word."""
-        padded = np.concatenate([self._data, np.zeros(CHUNK_BYTES, np.uint8)])
-        chunk_at = np.ndarray(len(self._data), "<u8", padded, strides=1)
-
-        def chunks(starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-            return draw(mix(chunk_at[starts] & CHUNK_MASKS[np.minimum(remaining, CHUNK_BYTES)]), remaining)
-
-        hashes = chunks(self._starts, self.sizes)
-        word, place = ragged((self.sizes - 1) // CHUNK_BYTES)
-        skipped = (place + 1) * CHUNK_BYTES
-        np.add.at(hashes, word, chunks(self._starts[word] + skipped, self.sizes[word] - skipped))
-        return mix(hashes)
+        return hash_bytes(self._data, self._starts, self.sizes)
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the hash of every run of `width` words. A shorter text is one shingle, an empty text none."""
