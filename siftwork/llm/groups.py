@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwork.operators.joins import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING, STRIPES_PER_TASK
@@ -10,6 +10,7 @@ from siftwork.sizing import broadcast_limit, fits_broadcast, row_bytes, shuffle_
 
 # A hash table over narrow rows takes several times the bytes of the rows.
 HASH_TABLE_GROWTH = 8
+SAMPLED_ROWS_PER_STRIPE = 32
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -17,21 +18,39 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table, HASH_TABLE_GROWTH) else table
 
 
+def _stripe_rows(spark: SparkSession, total: int) -> int:
+    """A key is hot beyond this many of `total` rows, so at most `STRIPES_PER_TASK` keys per task can be."""
+    fewest = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    return max(fewest, total // (STRIPES_PER_TASK * shuffle_partitions(spark)))
+
+
+def with_stripes(rows: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """Add `stripe`: null for an ordinary key, and for a hot one a number that cuts its rows into even parts.
+
+    A window over key and stripe then holds no large group. Hot keys are told from a hashed share of the rows;
+    that decides only how the work is spread, and a key that has stripes always has several rows.
+    """
+    one_in = max(1, _stripe_rows(rows.sparkSession, rows.count()) // SAMPLED_ROWS_PER_STRIPE)
+    seen = rows.where(F.pmod(F.xxhash64(key, *spread_by), F.lit(one_in)) == 0)
+    stripes = seen.groupBy(key).agg(F.ceil(F.count("*") / SAMPLED_ROWS_PER_STRIPE).alias("stripe"))
+    dealt = rows.join(F.broadcast(stripes.where(F.col("stripe") > 1)), key, "left")
+    return dealt.withColumn("stripe", F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), "stripe"))
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join `rows` to `groups`: a stored table with one row per key, and that key's number of rows as `size`.
 
     The sizes tell which keys are hot, so `rows` is read only once. The rows of a hot key are dealt into
-    stripes by `spread_by`. At most `STRIPES_PER_TASK` keys per task can be hot, which bounds their broadcast.
+    stripes by `spread_by`.
     """
     spark, on = rows.sparkSession, list(on)
     total, largest, measured = groups.agg(F.sum("size"), F.max("size"), F.sum(row_bytes(groups))).first()
     if HASH_TABLE_GROWTH * (measured or 0) <= broadcast_limit(spark):
         return rows.join(F.broadcast(groups), on, how)
 
-    fewest = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    stripe_rows = max(fewest, total // (STRIPES_PER_TASK * shuffle_partitions(spark)))
+    stripe_rows = _stripe_rows(spark, total)
     if largest <= stripe_rows:
         return rows.join(groups, on, how)
 

@@ -1,7 +1,7 @@
 """Removing repeated passages, found through the symbols of a recompression.
 
 Consecutive windows with the same anchor symbol form a stretch. Equal windows have equal anchors, so three
-grouping rounds settle every window, each on far fewer rows than there are words:
+groupings settle every window, each on far fewer rows than there are words; the first two share a shuffle:
 
 1. By symbol. A symbol that occurs once proves all windows of its stretch unique.
 2. By content. Stretches that share a symbol and all their words repeat each other whole.
@@ -15,12 +15,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwork.llm.arrays import flat_lists, lists, map_texts, offsets_of, ragged, run_starts
 from siftwork.llm.documents import ROW, keyed_texts
-from siftwork.llm.groups import join_groups
+from siftwork.llm.groups import with_stripes
 from siftwork.llm.recompression import window_anchors
 from siftwork.llm.words import SpanHashes, Words
 from siftwork.sources.workspace import Scratch, checkpoint
@@ -92,6 +92,21 @@ def _cut(window: int, rows: dict) -> dict:
     }
 
 
+def _shared_stretches(stretches: DataFrame) -> DataFrame:
+    """The stretches whose symbol occurs again.
+
+    Where a symbol's stretches differ, or are too many for one task to tell, one stretch of each content gets
+    `copies`: 2 if that content recurs, else 1.
+    """
+    content, is_hot = F.col("content"), F.col("stripe").isNotNull()
+    in_order = Window.partitionBy("symbol", "stripe").orderBy(content)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_doubt = is_hot | (F.min(content).over(whole) != F.max(content).over(whole))
+    seen, recurs = (content.eqNullSafe(neighbour(content).over(in_order)) for neighbour in (F.lag, F.lead))
+    verdicts = {"shared": in_doubt | seen | recurs, "copies": F.when(in_doubt & ~seen, 1 + recurs.cast("long"))}
+    return with_stripes(stretches, "symbol", [*ROW, "first"]).withColumns(verdicts).where("shared")
+
+
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """Remove every word covered by a run of `window` words that also starts elsewhere, in any document or its own.
 
@@ -105,19 +120,17 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     texts, span = keyed_texts(docs), ("first", "n_windows")
     with Scratch(docs.sparkSession) as scratch:
         stretches = scratch.save(map_texts(texts, partial(_stretches, window), STRETCHES))
-        differ = (F.min("content") != F.max("content")).alias("differ")
-        symbols = stretches.groupBy("symbol").agg(F.count("*").alias("size"), differ).where(F.col("size") > 1)
-        stretches = scratch.save(join_groups(stretches, scratch.save(symbols), ["symbol"], [*ROW, "first"]))
-        shared = checkpoint(stretches.groupBy(ROW).agg(F.collect_set(F.struct(*span)).alias("shared")))
-
-        example, copies = F.min(F.struct(*ROW, *span)).alias("example"), F.count("*").alias("copies")
-        distinct = stretches.where("differ").groupBy("symbol", "content").agg(example, copies)
-        listed = F.collect_list(F.struct("symbol", "copies", *span)).alias("doubtful")
-        doubtful = checkpoint(distinct.select("symbol", "copies", "example.*").groupBy(ROW).agg(listed))
+        doubt = F.when(F.col("copies").isNotNull(), F.struct("symbol", "copies", *span))
+        per_text = _shared_stretches(stretches).groupBy(ROW)
+        per_text = per_text.agg(F.collect_set(F.struct(*span)).alias("spans"), F.collect_list(doubt).alias("doubtful"))
+        per_text = checkpoint(per_text.select(*ROW, "spans.first", "spans.n_windows", "doubtful"))
+    doubtful = per_text.where(F.size("doubtful") > 0).select(*ROW, "doubtful")
 
     # Both joins read the same shuffle of the texts. A unique window has one row, so `min` is that row's value.
     windows = map_texts(texts.join(doubtful, ROW), partial(_doubtful_windows, window), WINDOWS)
     place = [F.min(name).alias(name) for name in (*ROW, "first")]
     once = windows.groupBy("symbol", "content").agg(F.sum("copies").alias("n"), *place).where(F.col("n") == 1)
     unique = once.groupBy(ROW).agg(F.collect_list(F.struct("first", F.lit(1).alias("n_windows"))).alias("unique"))
-    return map_texts(texts.join(shared, ROW, "left").join(unique, ROW, "left"), partial(_cut, window), CLEANED)
+    marked = texts.join(per_text.drop("doubtful"), ROW, "left").join(unique, ROW, "left")
+    marked = marked.withColumn("shared", F.arrays_zip(*span)).drop(*span)
+    return map_texts(marked, partial(_cut, window), CLEANED)
