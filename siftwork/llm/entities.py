@@ -28,9 +28,11 @@ TITLES = (
     "Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Herrn", "Frau", "Monsieur", "Madame", "Mme", "Mlle",
     "Sr", "Sra", "Srta", "Señor", "Señora", "Господин", "Госпожа", "Κύριος", "Κυρία",
 )
+# Function words, which headings capitalise but which are no part of a name.
+NOT_NAMES = ("And", "At", "By", "For", "From", "Has", "In", "Is", "Of", "On", "Or", "The", "To", "Was", "With")
 
 START, END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
-NAME_WORD = r"\p{Lu}\p{Ll}\p{L}*+"
+NAME_WORD = f"(?!(?:{'|'.join(NOT_NAMES)}){END})" + r"\p{Lu}\p{Ll}\p{L}*+"
 OCTET, HEX_GROUP = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])", "[0-9A-Fa-f]{1,4}"
 # Prefixes by which services mark their access keys, and words that introduce a secret value.
 KEY_PREFIX = "AKIA|ASIA|AIza|gh[pousr]_|sk-|[ps]k_(?:live|test)_|xox[abps]-"
