@@ -14,10 +14,12 @@ from siftwork.functions.subsequence import Aligner
 SCORES = ("plain", "partial", "sort", "set")
 
 
-def _numbered(left: pa.Array, right: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """A batch's distinct texts and each pair's two positions among them, so that a text is prepared once."""
+def _distinct_pairs(left: pa.Array, right: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """A batch's distinct texts, the two positions among them of each distinct pair, and each row's pair."""
     encoded = pa.concat_arrays([left, right]).dictionary_encode()
-    return encoded.dictionary.to_pylist(), *np.split(encoded.indices.to_numpy(), 2)
+    first, second = np.split(encoded.indices.to_numpy().astype(np.int64), 2)
+    pairs, pair_of_row = np.unique(first * len(encoded.dictionary) + second, return_inverse=True)
+    return encoded.dictionary.to_pylist(), *np.divmod(pairs, len(encoded.dictionary)), pair_of_row
 
 
 def _score(common: np.ndarray, summed_lengths: np.ndarray) -> np.ndarray:
@@ -47,8 +49,8 @@ def plain_score(first: ColumnOrName, second: ColumnOrName) -> Column:
 
     @F.arrow_udf("int")
     def score_pairs(left: pa.Array, right: pa.Array) -> pa.Array:
-        texts, a, b = _numbered(left, right)
-        return pa.array(_plain_scores(Aligner(texts), a, b))
+        texts, a, b, pair_of_row = _distinct_pairs(left, right)
+        return pa.array(_plain_scores(Aligner(texts), a, b)[pair_of_row])
 
     return score_pairs(or_empty(first), or_empty(second))
 
@@ -67,12 +69,12 @@ def fuzzy_scores(first: ColumnOrName, second: ColumnOrName, exhaustive: bool = T
 
     @F.arrow_udf(", ".join(f"`{name}` int" for name in SCORES))
     def score_pairs(left: pa.Array, right: pa.Array) -> pa.Array:
-        texts, a, b = _numbered(left, right)
+        texts, a, b, pair_of_row = _distinct_pairs(left, right)
         given, in_order = Aligner(texts), Aligner([" ".join(sorted(text.split())) for text in texts])
         window = given.best_window(a, b) if exhaustive else given.anchored_window(a, b)
         partial = _score(window, 2 * np.minimum(given.lengths[a], given.lengths[b]))
         scores = [_plain_scores(given, a, b), partial, _plain_scores(in_order, a, b), _set_scores(texts, a, b)]
-        return pa.StructArray.from_arrays(scores, SCORES)
+        return pa.StructArray.from_arrays(scores, SCORES).take(pair_of_row)
 
     scored = score_pairs(or_empty(first), or_empty(second))
     return {name: scored[name] for name in SCORES}

@@ -1,5 +1,6 @@
 """Spark ML vector columns that state their size, so that assembling them needs no look at the data."""
 
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -25,12 +26,26 @@ def as_dense_vector(rows: DataFrame, name: str, size: int) -> DataFrame:
     return with_vector(rows, name, array_to_vector(named(name).cast("array<double>")), size)
 
 
+def _sparse_layout(entries: ColumnOrName, size: int) -> Column:
+    cells, kind = named(entries).cast("map<int, double>"), F.lit(SPARSE).cast("byte")
+    parts = {"type": kind, "size": F.lit(size), "indices": F.map_keys(cells), "values": F.map_values(cells)}
+    return F.struct(*[part.alias(name) for name, part in parts.items()])
+
+
 def sparse_vector(entries: ColumnOrName, size: int) -> Column:
-    """A sparse vector from a map of rising positions to values.
+    """A sparse vector from a map of rising positions to values, for a constant or a few flags.
 
     Spark has no cast from a struct to its vector type, but its JSON reader builds one without leaving the JVM.
     """
-    cells = named(entries).cast("map<int, double>")
-    parts = {"type": F.lit(SPARSE), "size": F.lit(size), "indices": F.map_keys(cells), "values": F.map_values(cells)}
-    layout = F.struct(*[part.alias(name) for name, part in parts.items()])
-    return F.from_json(F.to_json(F.struct(layout.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+    document = F.to_json(F.struct(_sparse_layout(entries, size).alias("vector")))
+    return F.from_json(document, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def weight_vector(entries: ColumnOrName, size: int) -> Column:
+    """The same for many fractions, which are slow to print: Arrow batches come back unread, under the new type."""
+
+    @F.arrow_udf(VectorUDT())
+    def as_vectors(layouts: pa.Array) -> pa.Array:
+        return layouts
+
+    return as_vectors(_sparse_layout(entries, size))

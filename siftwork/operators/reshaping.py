@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from siftwork.functions.columns import distinct_names, named, with_computed
 from siftwork.functions.numbers import finite
-from siftwork.functions.vectors import sparse_vector, with_vector
+from siftwork.functions.vectors import weight_vector, with_vector
 from siftwork.sizing import partition_by_key
 
 COLUMNS_PER_TABLE = 1_000
@@ -99,4 +99,4 @@ def with_sparse_vector(
     entries = cells.groupBy(*key).agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias(into))
     joined = partition_by_key(rows, *key).join(entries, list(key), "left")
     scaled = F.map_from_arrays(F.map_keys(named(into)), scale(F.map_values(named(into))))
-    return with_vector(joined, into, sparse_vector(F.coalesce(scaled, F.create_map()), size), size)
+    return with_vector(joined, into, weight_vector(F.coalesce(scaled, F.create_map()), size), size)
