@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 SLICE_BYTES = 1 << 20
 ROW_BYTES = 1 << 10
 GOLDEN_RATIO = 0x9E3779B97F4A7C15
@@ -77,6 +78,16 @@ def slices(batch: pa.RecordBatch, row_bytes: np.ndarray) -> Iterator[pa.RecordBa
         yield batch.slice(first, end - first)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches small, unless the session has a limit of its own. No result depends on it.
+
+    By default a batch is 10,000 rows. Of whole texts that is tens of megabytes, which each task holds several
+    times over outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def map_texts(table: DataFrame, work: Callable[[dict[str, pa.Array]], Mapping], schema: str) -> DataFrame:
     """Run `work` on the columns of each slice of rows, sized by `text`; it returns at least the columns of `schema`."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -86,6 +97,7 @@ def map_texts(table: DataFrame, work: Callable[[dict[str, pa.Array]], Mapping],
             for rows in slices(batch, pc.binary_length(batch["text"]).to_numpy()):
                 yield pa.RecordBatch.from_pydict(work(dict(zip(rows.column_names, rows.columns))), arrow_schema)
 
+    limit_batches(table.sparkSession)
     return table.mapInArrow(run, schema)
 
 

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siftwork.llm.arrays import flat_lists, lists, offsets_of, per_worker, slices, strings
+from siftwork.llm.arrays import flat_lists, limit_batches, lists, offsets_of, per_worker, slices, strings
 from siftwork.llm.documents import ROW, keyed_texts
 from siftwork.llm.tokenizing import ID_BYTES, TextEncoder, library_encoder, load_tokenizer, read_definition
 
@@ -149,6 +149,7 @@ class TokenStore:
         dictionary = _train_dictionary(samples, dictionary_bytes, level)
         manifest["dictionary_sha256"] = hashlib.sha256(dictionary).hexdigest()
 
+        limit_batches(spark)
         files.create_dir(f"{root}/shards")
         writer = _shard_writer(folder, manifest, dictionary, level, per_worker(spark, library_encoder, definition))
         ordered = texts.repartitionByRange(*ROW).sortWithinPartitions(*ROW).select("doc_id", "text")
