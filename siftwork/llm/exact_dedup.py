@@ -24,7 +24,7 @@ from siftwork.sources.workspace import checkpoint
 RECORD_BYTES = 128
 MIN_BUCKET_BYTES = 256 << 10
 MIN_BUCKET_RECORDS = 8
-BUCKET_HEADROOM = 4
+BUCKET_HEADROOM = 16
 
 # `copies` counts the rows that a record stands for, and `origin` names the spilled group that it came from.
 RECORD = ["doc_id", "text_hash", "length", "copies", "origin", "content"]
