@@ -9,6 +9,7 @@ import os
 import string
 from array import array
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,11 +17,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from siftwork.llm.arrays import flat_bytes, lists, strings
+from siftwork.llm.arrays import flat_bytes, lists, run_starts, strings
 from siftwork.llm.words import hash_bytes, white_space
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 ID_BYTES = 4
+WORDS_PER_CALL = 128
 CACHE_BYTES, CACHE_SLOTS = 80 << 20, 1 << 23
 
 # Tokenizer settings that are known to treat every word on its own.
@@ -167,10 +169,26 @@ class TextEncoder:
 
 def library_encoder(definition: str) -> TextEncoder:
     """Encodes as the `tokenizers` library does with `add_special_tokens=False`, by calling it."""
-    tokenizer = load_tokenizer(definition)
+    tokenizer, wordwise = load_tokenizer(definition), _punctuation_cuts(json.loads(definition)) is not None
 
-    def encode_pieces(pieces: list[str]) -> list[bytes]:
+    def one_by_one(pieces: list[str]) -> list[bytes]:
         encodings = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [array("i", encoding.ids).tobytes() for encoding in encodings]
 
+    def as_one_text(words: list[str]) -> list[bytes]:
+        # The library spends about as long on starting a text as on encoding a word.
+        encoding = tokenizer.encode("".join(words), add_special_tokens=False)
+        packed, starts = array("i", encoding.ids).tobytes(), ID_BYTES * run_starts(np.array(encoding.word_ids))
+        if len(starts) != len(words):
+            return one_by_one(words)
+        return [packed[start:end] for start, end in pairwise([*starts.tolist(), len(packed)])]
+
+    def encode_pieces(pieces: list[str]) -> list[bytes]:
+        words = [piece for piece in pieces if wordwise and piece[0] == " " and piece[1:].isalpha()]
+        groups = (words[start : start + WORDS_PER_CALL] for start in range(0, len(words), WORDS_PER_CALL))
+        encoded = {word: ids for group in groups for word, ids in zip(group, as_one_text(group))}
+        others = [piece for piece in pieces if piece not in encoded]
+        encoded.update(zip(others, one_by_one(others)))
+        return [encoded[piece] for piece in pieces]
+
     return TextEncoder(definition, encode_pieces)

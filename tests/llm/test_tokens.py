@@ -26,7 +26,7 @@ from tests.support import assert_rows
 # Fragments that sit on the edges of the tokenizers' rules; the special tokens are test input.
 FRAGMENTS = [
     *" \t\n\r\v\f\x1c\x85\xa0    　̸́'.,!=<|aZé7ΣİǅÀ文🙂",
-    *("  ", "'s", "'LL", "the", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
+    *("  ", "'s", "'LL", "the", " word ", " İz ", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 AWKWARD = [(seed, "".join(random.Random(seed).choices(FRAGMENTS, k=seed % 40))) for seed in range(1_500)]
 
@@ -86,7 +86,7 @@ def test_a_tiny_clashing_cache_and_an_unknown_layout_change_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHE_BYTES", 20_000)
     prefixed = json.loads(read_definition(BYTE_BPE))
     prefixed["pre_tokenizer"]["add_prefix_space"] = True
-    for definition in (read_definition(BYTE_BPE), json.dumps(prefixed)):
+    for definition in (read_definition(BYTE_BPE), read_definition(WORD_BPE), json.dumps(prefixed)):
         encoder, tokenizer = library_encoder(definition), Tokenizer.from_str(definition)
         for first in range(0, len(AWKWARD), 50):
             texts = [text for _, text in AWKWARD[first : first + 50]]
