@@ -1,5 +1,6 @@
 """Spark ML vector columns that state their size, so that assembling them needs no look at the data."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
@@ -49,3 +50,16 @@ def weight_vector(entries: ColumnOrName, size: int) -> Column:
         return layouts
 
     return as_vectors(_sparse_layout(entries, size))
+
+
+def flag_vector(numbers: ColumnOrName, known: np.ndarray, size: int) -> Column:
+    """A sparse vector with a 1 at the place that each of some rising `numbers` has in the sorted array `known`."""
+
+    @F.arrow_udf(VectorUDT())
+    def as_flags(lists: pa.Array) -> pa.Array:
+        places = np.searchsorted(known, lists.values.to_numpy()).astype(np.int32)
+        heads = [np.full(len(lists), SPARSE, np.int8), np.full(len(lists), size, np.int32)]
+        entries = [pa.ListArray.from_arrays(lists.offsets, part) for part in (places, np.ones(len(places)))]
+        return pa.StructArray.from_arrays([*heads, *entries], ["type", "size", "indices", "values"])
+
+    return as_flags(named(numbers))

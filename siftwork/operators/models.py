@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -14,17 +15,17 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import HashingTF, SQLTransformer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwork.functions.columns import ColumnOrName, named
+from siftwork.functions.columns import ColumnOrName, named, with_computed
 from siftwork.functions.lists import divided, total
 from siftwork.functions.numbers import finite
-from siftwork.functions.vectors import as_dense_vector, vector_size, with_vector
+from siftwork.functions.vectors import as_dense_vector, flag_vector, vector_size, with_vector
 from siftwork.operators.metrics import auc_report, log_loss, regression_errors
 from siftwork.operators.splits import chance_holdout
 from siftwork.session import in_parallel
@@ -37,7 +38,9 @@ CELLS_PER_LARGE_TASK = 16_000_000
 MIN_GAIN_PER_TREE = 0.001
 TERM_BUCKETS = 1 << 18
 WATCHED_SHARE = 0.15
-FIRST_LENGTH, MIN_GAIN_PER_DOUBLING = 10, 0.005
+FIRST_LENGTH = 10
+MIN_GAIN_PER_DOUBLING = 0.005
+NOISE_DEVIATIONS = 2
 SEED = 7
 OUTPUTS = {"predictionCol": "_prediction", "probabilityCol": "_probabilities", "rawPredictionCol": "_margins"}
 
@@ -59,9 +62,14 @@ def with_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def with_hashed_terms(rows: DataFrame, terms: Column, buckets: int = TERM_BUCKETS) -> DataFrame:
-    """Add the sparse vector `features` of the terms present, hashed so that no vocabulary is collected."""
-    hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=buckets, binary=True)
-    return hashing.transform(rows.withColumn("_terms", terms)).drop("_terms")
+    """Add the sparse vector `features` of the terms present, hashed so that no vocabulary is collected.
+
+    Buckets that no row uses are left out. That changes no model, and makes a generous width cost nothing.
+    """
+    hashed = F.sort_array(F.array_distinct(F.transform(terms, lambda term: F.pmod(F.xxhash64(term), F.lit(buckets)))))
+    used = np.sort(rows.select(F.explode(hashed)).distinct().toArrow()[0].to_numpy())
+    size = max(len(used), 1)
+    return with_vector(with_computed(rows, features=hashed), "features", flag_vector("features", used, size), size)
 
 
 @dataclass(frozen=True)
@@ -256,7 +264,7 @@ def fit_until_converged(
     if not (learning.varied and watched.varied):
         return examples.fit(estimator(length), default)
 
-    enough, fits = 1 - max(MIN_GAIN_PER_DOUBLING, watched.count**-0.5), []
+    enough, fits = 1 - max(MIN_GAIN_PER_DOUBLING, NOISE_DEVIATIONS * watched.count**-0.5), []
     while True:
         predictor = learning.fit(estimator(length))
         fits.append((error(predictor.model.transform(watched.rows)), predictor))
