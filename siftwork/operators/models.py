@@ -26,7 +26,7 @@ from siftwork.functions.columns import ColumnOrName, named, with_computed
 from siftwork.functions.lists import divided, total
 from siftwork.functions.numbers import finite
 from siftwork.functions.vectors import as_dense_vector, flag_vector, vector_size, with_vector
-from siftwork.operators.metrics import auc_report, log_loss, regression_errors
+from siftwork.operators.metrics import auc_report, regression_errors
 from siftwork.operators.splits import chance_holdout
 from siftwork.session import in_parallel
 from siftwork.sources.workspace import checkpoint
@@ -239,9 +239,9 @@ def squared_error(scored: DataFrame) -> float | None:
     return regression_errors(scored, "label", "_prediction").first().mse
 
 
-def class_loss(scored: DataFrame) -> float:
-    """The log loss of a multi-class model's output."""
-    return log_loss(scored, vector_to_array("_probabilities")[F.col("label").cast("int")]).first().log_loss
+def class_error(scored: DataFrame) -> float:
+    """The share of the rows that a model puts into the wrong class."""
+    return scored.agg(F.avg((F.col("_prediction") != F.col("label")).cast("int"))).first()[0]
 
 
 def fit_until_converged(
