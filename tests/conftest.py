@@ -13,9 +13,12 @@ from tests.support import SIZES, briefly_trained, read_rows, run_together, setti
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone has daylight saving, so that any dependence on the zone shows."""
+    """A session whose time zone has daylight saving, so that any dependence on the zone shows.
+
+    A task that fails is tried once more, as on a cluster.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
