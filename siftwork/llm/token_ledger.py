@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from pathlib import PurePath
 
 import pyarrow.compute as pc
@@ -30,6 +30,10 @@ def _net(signed: DataFrame, keys: Sequence[str]) -> DataFrame:
     return signed.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in MEASURES]).where(F.col("n_docs") != 0)
 
 
+def _negated(signed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return signed.select(*keys, *[(-F.col(name)).alias(name) for name in MEASURES])
+
+
 def _grouped_texts(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs, F.col("source").cast("string"), F.col("lang").cast("string")).drop("doc_id")
 
@@ -42,12 +46,18 @@ class TokenLedger:
     Entries, totals and the batch's id go into one folder that a single marker commits. A batch that broke off
     therefore leaves no trace, and one that is sent again changes nothing. One writer may run at a time.
 
+    After `carry_every` batches, the next one also carries the net entries of all earlier ones forward. A batch
+    reads nothing older than that, so its cost follows the size of the corpus and not the length of its history.
+
     An id stands for all rows that have it, null included: they are all counted, and are revised or deleted
     together. A null source or language is a group of its own. A tokenizer's version is its file's name and hash.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None, tokenizers: Sequence[str]):
-        self.spark, self._workspace, self._definitions = spark, Workspace(spark, folder), {}
+    def __init__(self, spark: SparkSession, folder: str | None, tokenizers: Sequence[str], carry_every: int = 32):
+        if carry_every < 1:
+            raise ValueError("carry_every must be positive")
+        self.spark, self._workspace, self._carry_every = spark, Workspace(spark, folder), carry_every
+        self._definitions = {}
         for tokenizer in tokenizers:
             definition = read_definition(tokenizer)
             digest = hashlib.sha256(definition.encode()).hexdigest()
@@ -62,8 +72,14 @@ class TokenLedger:
         """The signed entries of all committed batches."""
         return self._read(self._workspace.finished("commits"), "deltas", DELTAS)
 
+    def discrepancies(self) -> DataFrame:
+        """An audit: by how much each total exceeds the sum of its whole history. No rows if the ledger is sound."""
+        signed = self.totals().unionByName(_negated(self.deltas(), GROUP))
+        surplus = signed.groupBy(GROUP).agg(*[F.sum(name).alias(name) for name in MEASURES])
+        return surplus.where(F.greatest(*map(F.abs, MEASURES)) > 0)
+
     def is_committed(self, batch_id: str) -> bool:
-        batches = self._read(self._workspace.finished("commits"), "batch", BATCH)
+        batches = self._read(self._current_folders(), "batch", BATCH)
         return not batches.where(F.col("batch_id") == batch_id).isEmpty()
 
     def commit(self, batch_id: str, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> bool:
@@ -89,14 +105,13 @@ class TokenLedger:
             return True
         versions = F.explode(F.array(*map(F.lit, self._definitions)))
         wanted = texts.withColumn("tokenizer", versions).select(*ENTRY, F.lit(-1).alias("n_docs"))
-        surplus = wanted.union(self.deltas().select(*ENTRY, "n_docs")).groupBy(ENTRY).agg(F.sum("n_docs").alias("n"))
+        surplus = wanted.union(self._entries().select(*ENTRY, "n_docs")).groupBy(ENTRY).agg(F.sum("n_docs").alias("n"))
         touched = broadcast_if_small(checkpoint(surplus.where(F.col("n") != 0).select("row_id").distinct()))
         self._apply(batch_id, touched, texts.join(touched, "row_id", "left_semi"))
         return True
 
     def _apply(self, batch_id: str, touched: DataFrame, texts: DataFrame | None) -> None:
-        on_record = _net(self.deltas().join(touched, "row_id", "left_semi"), ENTRY)
-        retracted = on_record.select(*ENTRY, *[(-F.col(name)).alias(name) for name in MEASURES])
+        retracted = _negated(_net(self._entries().join(touched, "row_id", "left_semi"), ENTRY), ENTRY)
         counted = [] if texts is None else [self._count(texts, version) for version in self._definitions]
         deltas, before = reduce(DataFrame.unionByName, counted, retracted), self.totals()
 
@@ -105,9 +120,33 @@ class TokenLedger:
             written = self._read([folder], "deltas", DELTAS).select(before.columns)
             _net(before.union(written), GROUP).write.parquet(f"{folder}/totals")
             small_table(self.spark, [(batch_id,)], BATCH).write.parquet(f"{folder}/batch")
+            carried, later = self._since_last_carry()
+            if len(later) >= self._carry_every:
+                Workspace(self.spark, folder).write("carried", partial(self._carry, carried + later))
 
         self._workspace.write("commits", write)
 
+    def _carry(self, earlier: Sequence[str], folder: str) -> None:
+        """Write the net entries and the batch ids of the `earlier` folders as if they were one commit."""
+        _net(self._read(earlier, "deltas", DELTAS), ENTRY).write.parquet(f"{folder}/deltas")
+        self._read(earlier, "batch", BATCH).hint("rebalance").write.parquet(f"{folder}/batch")
+
+    def _since_last_carry(self) -> tuple[list[str], list[str]]:
+        """The newest folder that a committed batch carried forward, if any, and the commits that it lacks."""
+        commits = sorted(self._workspace.finished("commits"), key=lambda commit: (len(commit), commit))
+        carried = {path.rpartition("/carried/")[0]: path for path in self._workspace.finished("commits/*/carried")}
+        for place in reversed(range(len(commits))):
+            if commits[place] in carried:
+                return [carried[commits[place]]], commits[place:]
+        return [], commits
+
+    def _current_folders(self) -> list[str]:
+        carried, later = self._since_last_carry()
+        return carried + later
+
+    def _entries(self) -> DataFrame:
+        return self._read(self._current_folders(), "deltas", DELTAS)
+
     def _count(self, texts: DataFrame, version: str) -> DataFrame:
         encoder = per_worker(self.spark, library_encoder, self._definitions[version])
 

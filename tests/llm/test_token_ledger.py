@@ -68,3 +68,31 @@ def test_sync_touches_only_what_changed_through_odd_rows_and_a_new_tokenizer(spa
     assert_totals(upgraded.totals(), [(*row, None, None) for row in later], [WORD_BPE])
     upgraded.sync("d", documents(spark, []))
     assert upgraded.totals().count() == 0
+
+
+def test_old_batches_are_not_read_once_they_are_carried_forward(spark, tmp_path):
+    ledger, revised = TokenLedger(spark, tmp_path, [BYTE_BPE], carry_every=2), (1, "revised", "books", "en")
+    ledger.commit("a", table(spark, FIRST))
+    ledger.commit("b", table(spark, [revised]))
+    ledger.commit("c", deletes=table(spark, FIRST[1:2]))
+    assert ledger.discrepancies().isEmpty()
+
+    # A made-up loss of the first batch's files.
+    for file in (tmp_path / "commits" / "v000001").glob("*/*.parquet"):
+        file.unlink()
+    assert not ledger.commit("a", table(spark, FIRST))
+    assert ledger.sync("d", table(spark, [revised]))
+    assert_totals(ledger.totals(), [revised])
+    assert ledger.commit("e", table(spark, FIRST[:1])) and ledger.is_committed("a")
+    assert_totals(ledger.totals(), FIRST[:1])
+    assert sorted(path.parent.name for path in tmp_path.glob("commits/*/carried")) == ["v000003", "v000005"]
+    assert_totals(ledger.discrepancies(), FIRST)
+
+
+def test_what_an_unfinished_batch_carried_forward_does_not_count(spark, tmp_path):
+    ledger = TokenLedger(spark, tmp_path, [BYTE_BPE], carry_every=1)
+    ledger.commit("a", table(spark, FIRST[:1]))
+    ledger.commit("b", table(spark, FIRST[1:]))
+    (tmp_path / "commits" / "v000002" / "_SUCCESS").unlink()
+    assert ledger.commit("b", table(spark, FIRST))
+    assert_totals(ledger.totals(), FIRST)
