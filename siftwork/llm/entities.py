@@ -28,11 +28,24 @@ TITLES = (
     "Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Herrn", "Frau", "Monsieur", "Madame", "Mme", "Mlle",
     "Sr", "Sra", "Srta", "Señor", "Señora", "Господин", "Госпожа", "Κύριος", "Κυρία",
 )
+# Phrases with which people introduce themselves.
+INTRODUCTIONS = ("my name is", "mein name ist", "ich heiße", "je m['’]appelle", "me llamo", "меня зовут")
+# Small words that stand inside a name.
+PARTICLES = ("da", "de", "del", "der", "des", "di", "du", "la", "le", "van", "von", "zu")
+# Words for a street, by where they stand in an address.
+STREET_AFTER_NAME = ("Street", "St", "Avenue", "Ave", "Road", "Rd", "Lane", "Boulevard", "Blvd")
+STREET_AFTER_NUMBER = ("rue", "avenue", "boulevard", "allée", "chemin", "impasse", "quai")
+STREET_BEFORE_NAME = ("calle", "avenida", "plaza", "paseo", "улица", r"ул\.", "проспект")
+STREET_ENDINGS = ("straße", "strasse", r"str\.", "gasse", "allee")
 # Function words, which headings capitalise but which are no part of a name.
 NOT_NAMES = ("And", "At", "By", "For", "From", "Has", "In", "Is", "Of", "On", "Or", "The", "To", "Was", "With")
 
 START, END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 NAME_WORD = f"(?!(?:{'|'.join(NOT_NAMES)}){END})" + r"\p{Lu}\p{Ll}\p{L}*+"
+# Initials, particles and the O' or d' before a word of a name.
+NAME_FILLER = rf"(?:\p{{Lu}}\. ?|(?:{'|'.join(PARTICLES)}) |[ODdl]['’]){{0,3}}+"
+HOUSE_NUMBER = "[1-9][0-9]{0,4}+[A-Za-z]?"
+STREET_NAME = f"{NAME_FILLER}{NAME_WORD}(?:[ -]{NAME_FILLER}{NAME_WORD}){{0,2}}"
 OCTET, HEX_GROUP = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])", "[0-9A-Fa-f]{1,4}"
 # Prefixes by which services mark their access keys, and words that introduce a secret value.
 KEY_PREFIX = "AKIA|ASIA|AIza|gh[pousr]_|sk-|[ps]k_(?:live|test)_|xox[abps]-"
@@ -44,6 +57,7 @@ SHAPES = {
     "email": r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,255}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ipv4": rf"(?<![0-9]\.)(?:{OCTET}\.){{3}}{OCTET}(?!\.[0-9])",
     "ipv6": rf"{HEX_GROUP}(?:(?::{HEX_GROUP}){{7}}|(?::{HEX_GROUP}){{1,5}}:(?::{HEX_GROUP}){{1,5}})",
+    "mac": "[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}",
     "iban": "[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?[0-9]{4}){1,6}(?: ?[0-9]{1,3})?",
     "card": "[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
     "ssn": "[0-9]{3}-[0-9]{2}-[0-9]{4}",
@@ -52,6 +66,12 @@ SHAPES = {
         r"|\+[0-9](?:[ -]?[0-9]){7,14}"
     ),
     "secret": f"(?:{KEY_PREFIX}){SECRET_CHARACTER}{{16,}}+",
+    "street": (
+        f"{HOUSE_NUMBER} {STREET_NAME} (?:{'|'.join(STREET_AFTER_NAME)})"
+        f"|{HOUSE_NUMBER},? (?iu:{'|'.join(STREET_AFTER_NUMBER)}) {STREET_NAME}"
+        f"|(?iu:{'|'.join(STREET_BEFORE_NAME)}) {STREET_NAME},? {HOUSE_NUMBER}"
+        rf"|\p{{Lu}}[\p{{L}}-]{{1,40}}?(?:(?<=..er) )?(?iu:{'|'.join(STREET_ENDINGS)}) {HOUSE_NUMBER}"
+    ),
 }
 LABELLED_SECRET = rf"(?<=[=:\"'][ ]{{0,3}})(?<={SECRET_LABEL}){SECRET_CHARACTER}{{16,}}+"
 # Kinds whose spaces, dashes and brackets are layout and no part of their value.
@@ -62,12 +82,14 @@ PHONE_DIGITS = 10
 def mention_pattern(text: Column, given_names: Iterable[str]) -> Column:
     """A regular expression that matches every mention of an entity in this text.
 
-    A person is a title or a known given name with capitalised words after it. Each word of such a name then
-    counts wherever the text uses it, so "Mrs. Weber" and a later "Weber" are both found.
+    A person is a title, an introduction or a known given name with capitalised words after it, unless that is
+    part of an address. Each word of such a name then counts wherever the text uses it, so "Mrs. Weber" and a later
+    "Weber" are both found. Initials and particles are no mentions.
     """
     titles, given = "|".join(TITLES), "|".join(re.escape(name.capitalize()) for name in given_names) or "(?!)"
-    more = f"(?:[ -]{NAME_WORD})"
-    person = rf"(?=\p{{Lu}}){START}(?:(?:(?:{titles})\.? ){{1,3}}+|(?=(?:{given}){more}))({NAME_WORD}{more}{{0,2}})"
+    more = f"(?:[ -]{NAME_FILLER}{NAME_WORD})"
+    announced = rf"(?=\p{{Lu}})(?:(?:(?:{titles})\.? ){{1,3}}+|(?=(?:{given}){more}))|(?iu:{'|'.join(INTRODUCTIONS)}) "
+    person = f"{START}(?:(?:{SHAPES['street']}){END}|(?:{announced}){NAME_FILLER}({NAME_WORD}{more}{{0,2}}))"
     people = F.array_join(F.regexp_extract_all(text, F.lit(person), 1), " ")
     words = F.array_distinct(F.regexp_extract_all(people, F.lit(NAME_WORD), 0))
     names = F.array_join(F.transform(words, lambda word: F.concat(word, F.lit("|"), F.upper(word), F.lit("|"))), "")

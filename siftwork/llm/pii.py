@@ -23,9 +23,9 @@ def _assign_surrogates(entities: DataFrame, key: str, given_names: NameLists, sc
     """Add a `surrogate` that no other entity has and, given names aside, that is no entity's real value.
 
     In each round the entities still without one make a proposal. It fails if the value is taken, and of equal
-    proposals that of the first entity wins.
+    proposals that of the first entity wins. Once the proposals are few, the taken values are scanned, not shuffled.
     """
-    kind, value, entity = F.col("kind"), F.col("value"), F.struct(*ENTITY, "size").alias("entity")
+    kind, value, entity = F.col("kind"), F.col("value"), F.min(F.struct(*ENTITY, "size")).alias("entity")
     swapped = swapped_name(value, key, given_names.values())
     assigned = entities.where(kind == "given_name").withColumn("surrogate", swapped)
     pending = entities.where(kind != "given_name")
@@ -33,15 +33,15 @@ def _assign_surrogates(entities: DataFrame, key: str, given_names: NameLists, sc
         if pending.isEmpty():
             return scratch.save(assigned)
         taken = entities.select(value.alias("surrogate")).union(assigned.select("surrogate"))
-        claims = pending.select(proposal(kind, value, key, attempt).alias("surrogate"), entity)
-        judged = claims.unionByName(taken, allowMissingColumns=True).groupBy("surrogate")
-        judged = judged.agg(F.min("entity").alias("entity"), F.every(F.col("entity").isNotNull()).alias("free"))
-        winners = scratch.save(judged.where("free").select("entity.*", "surrogate"))
+        proposed = pending.withColumn("surrogate", proposal(kind, value, key, attempt))
+        claims = scratch.save(proposed.groupBy("surrogate").agg(entity))
+        refused = taken.join(broadcast_if_small(claims.select("surrogate")), "surrogate", "left_semi")
+        winners = scratch.save(claims.join(refused, "surrogate", "left_anti").select("entity.*", "surrogate"))
         assigned, pending = assigned.unionByName(winners), scratch.save(pending.join(winners, ENTITY, "left_anti"))
 
 
 def replace_personal_data(docs: DataFrame, key: str, given_names: NameLists = GIVEN_NAMES) -> DataFrame:
-    """Rewrite names, e-mail and IP addresses, phone, card, account and social security numbers, and secrets.
+    """Rewrite names, street, e-mail and network addresses, phone, card, account and identity numbers, and secrets.
 
     Returns per row `doc_id`, the new `text`, `n_replaced`, and `replacements`: the kind and surrogate of each
     mention in order. All mentions of an entity, in any document, case or grouping, get the same surrogate, and

@@ -8,7 +8,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from siftwork.functions.columns import bind
-from siftwork.llm.entities import GROUPED_KINDS, KEY_PREFIX, without_layout
+from siftwork.llm.entities import (
+    GROUPED_KINDS,
+    KEY_PREFIX,
+    PARTICLES,
+    START,
+    STREET_AFTER_NAME,
+    STREET_AFTER_NUMBER,
+    STREET_BEFORE_NAME,
+    STREET_ENDINGS,
+    without_layout,
+)
 
 # A character of the first matching class is replaced by one from its pool. Vowels stay vowels, so words stay speakable.
 POOLS = {
@@ -29,6 +39,7 @@ POOLS = {
 HEX_POOLS = {"[0-9]": "0123456789", "[a-f]": "abcdef"}
 # Endings by which a family name shows its bearer's gender.
 GENDERED_ENDING = "(?<=..)(?:[оеё]ва?|ина?|ский|ская|[oe]va?|ová|ski|ska|ος|ου|ης|ας|η)$"
+STREET_WORDS = "|".join([*STREET_AFTER_NAME, *STREET_AFTER_NUMBER, *STREET_BEFORE_NAME, *PARTICLES]).lower()
 HMAC_BLOCK_BYTES, HMAC_INNER, HMAC_OUTER = 64, 0x36, 0x5C
 SAME_WIDTH_ATTEMPTS, SAME_LENGTH_ATTEMPTS = 4, 8
 
@@ -125,6 +136,14 @@ def _family_name(name: Column, seed: Column) -> Column:
     return F.concat(_scramble(stem, seed), F.regexp_extract(name, GENDERED_ENDING, 0))
 
 
+def _street(address: Column, seed: Column) -> Column:
+    """Keeps the word for the kind of street and the particles. No house number starts with a zero."""
+    kept = rf"(?:{START}(?:{STREET_WORDS})|{'|'.join(STREET_ENDINGS)})(?!\p{{L}})"
+    gaps = F.transform(F.split(address, kept), lambda gap, place: _scramble(gap, F.concat(seed, place.cast("string"))))
+    pieces = F.zip_with(gaps, F.regexp_extract_all(address, F.lit(kept), 0), lambda new, old: F.concat_ws("", new, old))
+    return F.regexp_replace(F.array_join(pieces, ""), f"{START}0", "1")
+
+
 def proposal(kind: Column, value: Column, key: str, attempt: int) -> Column:
     """The `attempt`-th stand-in for an entity of any kind but a given name.
 
@@ -140,10 +159,11 @@ def proposal(kind: Column, value: Column, key: str, attempt: int) -> Column:
             F.when(kind == "email", _email(word, seed, key))
             .when(kind == "family_name", _family_name(word, seed))
             .when(kind == "ipv4", F.concat(_ipv4(value, seed, attempt < SAME_WIDTH_ATTEMPTS), _scramble(zeros, seed)))
-            .when(kind == "ipv6", _scramble(number, seed, HEX_POOLS))
+            .when(kind.isin("ipv6", "mac"), _scramble(number, seed, HEX_POOLS))
             .when(kind == "card", _card(number, seed))
             .when(kind == "iban", _iban(number, seed))
             .when(kind == "secret", _secret(number, seed))
+            .when(kind == "street", _street(number, seed))
             .otherwise(_scramble(number, seed))
         )
 
