@@ -4,6 +4,7 @@
     dictionary.zstd  the Zstandard dictionary that all documents share
     shards/*.bin     a header (magic, id width, dictionary hash), then one Zstandard frame per document
     index/           Parquet, a row per document: its file, the offset and length of its frame, its tokens
+    starts/          Parquet, a row per shard: the number of ids in all shards before it
 
 Ids are little-endian and documents lie in ascending order of `doc_id`, across shards too. A short document
 compresses badly alone; the dictionary supplies the context that it lacks.
@@ -29,6 +30,7 @@ from siftwork.llm.tokenizing import ID_BYTES, TextEncoder, library_encoder, load
 
 MAGIC = b"SIFTTOK1"
 INDEX = "doc_id long, shard long, file string, offset long, length long, start_in_shard long, n_tokens long"
+STARTS = "shard long, start long"
 SHORT_DOCUMENT_BYTES = 16 << 10
 
 
@@ -91,6 +93,13 @@ def _shard_writer(folder: str, manifest: dict, dictionary: bytes, level: int, en
     return write
 
 
+def _shard_starts(index: DataFrame) -> DataFrame:
+    # One row per shard passes through the window.
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    shards = index.groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))
+    return shards.select("shard", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("start"))
+
+
 def _frames(folder: str, header: bytes, index: pa.RecordBatch) -> Iterator[bytes]:
     """The frame of each index row. Frames that lie back to back are fetched in one read."""
     files, root = FileSystem.from_uri(folder)
@@ -154,18 +163,19 @@ class TokenStore:
         writer = _shard_writer(folder, manifest, dictionary, level, per_worker(spark, library_encoder, definition))
         ordered = texts.repartitionByRange(*ROW).sortWithinPartitions(*ROW).select("doc_id", "text")
         ordered.mapInArrow(writer, INDEX).write.parquet(f"{folder}/index")
+        _shard_starts(spark.read.schema(INDEX).parquet(f"{folder}/index")).write.parquet(f"{folder}/starts")
         for name, content in (("dictionary.zstd", dictionary), ("manifest.json", json.dumps(manifest).encode())):
             with files.open_output_stream(f"{root}/{name}", compression=None) as file:
                 file.write(content)
         return cls(spark, folder)
 
     def index(self) -> DataFrame:
-        """The index, with `start`: the number of ids in all documents before this one."""
+        """The index, with `start`: the number of ids in all documents before this one.
+
+        Its files are sorted, so a filter on `doc_id` skips the row groups of other ids. A row per shard is broadcast.
+        """
         index = self.spark.read.schema(INDEX).parquet(f"{self.folder}/index")
-        earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-        # One row per shard passes through the window and the broadcast.
-        shards = index.groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))
-        starts = shards.select("shard", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("start"))
+        starts = self.spark.read.schema(STARTS).parquet(f"{self.folder}/starts")
         return index.join(F.broadcast(starts), "shard").withColumn("start", F.col("start") + F.col("start_in_shard"))
 
     def read(self, where: Column | None = None, packed: bool = False) -> DataFrame:

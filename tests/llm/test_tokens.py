@@ -125,5 +125,12 @@ def test_store_keeps_odd_rows_in_order_and_notices_a_foreign_dictionary(spark, t
         TokenStore(spark, str(tmp_path))
 
 
+def test_one_document_is_found_by_a_pushed_filter_without_a_shuffle(spark, tmp_path, capsys):
+    store = TokenStore.write(documents(spark, [(1, "one text"), (2, "another")]), str(tmp_path), BYTE_BPE, end_id=2)
+    store.read(F.col("doc_id") == 2).explain()
+    plan = capsys.readouterr().out
+    assert "EqualTo(doc_id,2)" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_store_of_no_documents(spark, tmp_path):
     assert TokenStore.write(documents(spark, []), str(tmp_path), BYTE_BPE, end_id=2).read().count() == 0
