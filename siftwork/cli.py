@@ -12,7 +12,12 @@ from siftwork.plans import citations, comments, leads, machines, news, shop, tex
 from siftwork.session import build_session
 
 AREAS = (comments, visits, shop, citations, news, leads, machines, texts, timeline, streaming)
-OPTION_KINDS = {int: {"type": int}, float: {"type": float}, bool: {"action": argparse.BooleanOptionalAction}}
+OPTION_KINDS = {
+    int: {"type": int},
+    int | None: {"type": int},
+    float: {"type": float},
+    bool: {"action": argparse.BooleanOptionalAction},
+}
 
 Jobs = Mapping[str, Callable[..., DataFrame]]
 

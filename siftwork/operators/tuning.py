@@ -2,7 +2,7 @@
 
 import random
 from collections import ChainMap
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -121,3 +121,13 @@ def adaptive_search(
             raise ValueError(f"the search space has fewer than {trials} distinct settings")
         history.append((evaluate(settings), positions, settings))
         yield settings, history[-1][0]
+
+
+def until_stalled(trials: Iterable[tuple[dict, float]], patience: int, min_gain: float) -> Iterator[tuple[dict, float]]:
+    """End a search once its last `patience` guided trials have raised the best score by no more than `min_gain`."""
+    scores = []
+    for settings, score in trials:
+        yield settings, score
+        scores.append(score)
+        if len(scores) >= EXPLORING_TRIALS + patience and max(scores) - max(scores[:-patience]) <= min_gain:
+            return

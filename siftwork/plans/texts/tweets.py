@@ -11,7 +11,7 @@ from siftwork.operators.lexicon import SentimentScorer, lexicon_tags, with_tag_c
 from siftwork.operators.metrics import auc_report, balanced_cutoff, classification_report, roc_curve, roc_summary
 from siftwork.operators.models import Boosting, Examples, training_examples, with_features
 from siftwork.operators.splits import folds, with_subsets
-from siftwork.operators.tuning import Range, adaptive_search, cross_validated_classes, fold_accuracies
+from siftwork.operators.tuning import Range, adaptive_search, cross_validated_classes, fold_accuracies, until_stalled
 from siftwork.plans.texts.features import COMMON_FEATURES, read_texts, with_common_features
 from siftwork.sizing import small_table
 from siftwork.sources.tables import read_table
@@ -20,6 +20,7 @@ from siftwork.sources.workspace import Workspace, checkpoint
 LABEL = "sentiment_label"
 SCORE_DECIMALS = 9
 SEARCH_FOLDS = 5
+MIN_TRIALS, MAX_TRIALS, PATIENCE = 6, 100, 3
 TRIALS_SCHEMA = """trial int, learning_rate double, max_depth int, min_leaf_rows int, rounds int,
     mean_accuracy double, best_so_far double, is_best boolean"""
 
@@ -86,7 +87,7 @@ def tweet_adaptive_search(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    trials: int = 6,
+    trials: int | None = None,
     max_depth: int = 5,
     max_rounds: int = 12,
     max_leaf_rows: int = 50,
@@ -94,10 +95,12 @@ def tweet_adaptive_search(
     """Tune the boosted tweet classifier by a search in which earlier trials guide later ones.
 
     Depth, rounds and the least rows of a leaf range from 1 to the given limits; a trial costs five fits.
+    Unless a number of `trials` is given, the search goes on, for at most 100, until three guided trials in a row
+    gain less than the sampling error of an accuracy.
     Writes `trials` after every trial, and the best setting's labels for the test tweets as `submission`.
     """
-    if not 6 <= trials <= 100:
-        raise ValueError("the number of trials must be from 6 to 100")
+    if trials is not None and not MIN_TRIALS <= trials <= MAX_TRIALS:
+        raise ValueError(f"the number of trials must be from {MIN_TRIALS} to {MAX_TRIALS}")
     workspace = Workspace(spark, out_dir)
     tweets = _tweets_with_features(spark, data_dir, workspace)
     labelled = tweets.where(_is_labelled())
@@ -110,8 +113,10 @@ def tweet_adaptive_search(
         predictions = cross_validated_classes(examples, SEARCH_FOLDS, Boosting(**settings).classifier)
         return fmean(fold_accuracies(predictions).values() or [0.0])
 
-    finished = []
-    for trial in adaptive_search(space, mean_accuracy, trials):
+    search, finished = adaptive_search(space, mean_accuracy, trials or MAX_TRIALS), []
+    if trials is None:
+        search = until_stalled(search, PATIENCE, min_gain=0.5 / max(1, examples.count) ** 0.5)
+    for trial in search:
         finished.append(trial)
         workspace.export("trials", _trials_table(spark, finished).coalesce(1))
 
