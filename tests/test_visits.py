@@ -4,9 +4,12 @@ from datetime import UTC, datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from siftwork.functions.json_text import flat_entries
 from siftwork.operators.models import Predictor
 from siftwork.plans import visits
+from siftwork.sizing import small_table
 from siftwork.sources.workspace import Workspace
 from tests import plain
 from tests.support import assert_rows, exported, frame_of, read_rows, write_tables
@@ -62,6 +65,23 @@ def test_flattening_keeps_every_value_as_written(spark, data_dir, tmp_path):
     assert fields.notna().sum().sum() == len(expected)
 
 
+def test_plain_and_awkward_cells_are_flattened_by_the_same_rules(spark):
+    # Made-up values, some of them broken on purpose.
+    values = (
+        "0", "-0", "-7", "01", "1.50", "1e3", "9" * 30, "true", "null", "NaN", '""', '"é 🙂"', r'"\"\\\/\né"',
+        '"{}"', r'"{}"', r'"🙂"', r'"\x"', '"\t"', "'a'", "[1, 2]", "{}", '{"b": 1}', '{"b": 1,}',
+        r'{"b": "é\n🙂", "c": null}', '{"b": 1, "b": 2}', '{"b": {"c": 1.0}}',
+    )
+    shapes = (
+        '{"a":%s}', ' {\n"a" : %s , "" : 1 } ', '{"a": %s, "a": 2}', '{"a": 2, "a": %s}', '{"a_b": 2, "a": %s}',
+        '{"A": {"b": %s}}', '{"a": %s,}', '{"a": %s} x', '{"a": %s', "%s",
+    )
+    cells = list(enumerate([None, "", *[shape % value for shape in shapes for value in values]]))
+    table = small_table(spark, cells, "id long, cell string")
+    found = table.select("id", F.inline(flat_entries("cell", prefix="cell"))).dropna()
+    assert_rows(found, [(number, *entry) for number, cell in cells for entry in flat({"cell": cell}, "cell").items()])
+
+
 def test_more_than_twenty_thousand_keys_lose_nothing(spark, tmp_path):
     device, paid = json.dumps({f"k{number}": number for number in range(20_001)}), '{"transactionRevenue": 5}'
     visit = {"dataset": "train", "full_visitor_id": "v", "totals": paid}
