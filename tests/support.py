@@ -78,7 +78,7 @@ def briefly_trained(job):
     """The job with those of its training limits lowered that exceed `SHORT_TRAINING`."""
     parameters = inspect.signature(job).parameters
     limited = SHORT_TRAINING.keys() & parameters.keys()
-    return partial(job, **{name: min(SHORT_TRAINING[name], parameters[name].default) for name in limited})
+    return partial(job, **{name: min(SHORT_TRAINING[name], parameters[name].default or math.inf) for name in limited})
 
 
 def run_together(spark, jobs, data_dir):
