@@ -22,11 +22,12 @@ from siftwork.llm.arrays import draw, map_texts, per_worker, ragged
 from siftwork.llm.documents import ROW, keyed_texts, row_id, text_hash, whole_text, without_rows
 from siftwork.llm.groups import broadcast_if_small
 from siftwork.llm.words import Words, space_and_punctuation
+from siftwork.operators.joins import enrich
 from siftwork.sources.workspace import checkpoint
 
 SIEVE_SLOTS_PER_KEY = 16
 INDEX_BYTES_PER_ITEM, INDEX_BYTES_PER_TEXT_BYTE = 4 << 10, 32
-MATCHES = "doc_id long, row_id long, text_hash long, item_id long, n_shared long, containment double"
+MATCHES = "doc_id long, row_id long, text_hash long, item_hash long, n_shared long, containment double"
 
 
 def _words(texts: pa.Array) -> Words:
@@ -111,21 +112,25 @@ def _search(texts: DataFrame, items: pa.Table, threshold: float, shingle_words:
             if end > first:
                 by_width.setdefault(min(shingle_words, words.counts[item]), {})[item] = np.unique(shingles[first:end])
         ensembles = [_Ensemble(width, members, threshold, miss_rate) for width, members in by_width.items()]
-        return items["item_id"].combine_chunks(), ensembles
+        return items["item_hash"].combine_chunks(), ensembles
 
     index = per_worker(texts.sparkSession, build, items)
 
     def work(rows: dict) -> dict:
-        (item_ids, ensembles), words = index(), _words(rows["text"])
+        (item_hashes, ensembles), words = index(), _words(rows["text"])
         found = [match for ensemble in ensembles for match in ensemble.matches(words)]
         text, item, shared, size = np.array(found, np.int64).reshape(-1, 4).T
         keys = {name: rows[name].take(text) for name in ("doc_id", *ROW)}
-        return {**keys, "item_id": item_ids.take(item), "n_shared": shared, "containment": shared / size}
+        return {**keys, "item_hash": item_hashes.take(item), "n_shared": shared, "containment": shared / size}
 
     return map_texts(texts, work, MATCHES)
 
 
-def benchmark_matches(
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("long"), text_hash().alias("item_hash"), whole_text().alias("text"))
+
+
+def contained_texts(
     docs: DataFrame,
     benchmark: DataFrame,
     threshold: float = 0.8,
@@ -133,20 +138,20 @@ def benchmark_matches(
     miss_rate: float = 1e-9,
     max_index_bytes: int = 256 << 20,
 ) -> DataFrame:
-    """A row for each document and benchmark item (`item_id`, `text`) whose `containment` reaches `threshold`.
+    """A row for each document and distinct benchmark text (`item_hash`) whose `containment` reaches `threshold`.
 
-    Containment is the share of the item's distinct shingles that occur anywhere in the document, ignoring case
-    and punctuation. An item shorter than a shingle must occur whole; one without words matches nothing. A pair
-    is missed with a probability of at most `miss_rate`. Repeated rows on either side repeat their matches.
-    The benchmark is measured and broadcast in parts that index to about `max_index_bytes`, each with its own
-    scan of the documents, which are never shuffled.
+    Containment is the share of the text's distinct shingles that occur anywhere in the document, ignoring case
+    and punctuation. A text shorter than a shingle must occur whole; one without words matches nothing. A pair
+    is missed with a probability of at most `miss_rate`. Repeated documents repeat their matches.
+    A text is indexed and verified once, however many items have it. The texts are measured and broadcast in parts
+    that index to about `max_index_bytes`, each with its own scan of the documents, which are never shuffled.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    items, texts = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")), keyed_texts(docs)
+    items, texts = checkpoint(_items(benchmark).drop("item_id").distinct()), keyed_texts(docs)
     item_bytes = INDEX_BYTES_PER_ITEM + INDEX_BYTES_PER_TEXT_BYTE * F.octet_length("text").cast("long")
     n_parts = max(1, math.ceil((items.agg(F.sum(item_bytes)).first()[0] or 0) / max_index_bytes))
-    part_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
+    part_of = F.pmod("item_hash", F.lit(n_parts))
     found = [
         checkpoint(_search(texts, items.where(part_of == part).toArrow(), threshold, shingle_words, miss_rate))
         for part in range(n_parts)
@@ -154,11 +159,22 @@ def benchmark_matches(
     return reduce(DataFrame.union, found)
 
 
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """The rows of `contained_texts`, once for every benchmark row (`item_id`, `text`) that has the matched text."""
+    found = contained_texts(docs, benchmark, **options)
+    return enrich(found, checkpoint(_items(benchmark).drop("text")), ["item_hash"], "inner").drop("item_hash")
+
+
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """A row per document: `contaminated`, its `n_items`, the highest `containment` and the smallest such `item_id`."""
-    matches = benchmark_matches(docs, benchmark, **options).distinct()
+    """A row per document: `contaminated`, its `n_items`, the highest `containment` and the smallest such `item_id`.
+
+    Items with one text are counted without a row per pair. Benchmark rows that agree in id and text count once.
+    """
+    per_text = _items(benchmark).drop("text").distinct().groupBy("item_hash")
+    ids = checkpoint(per_text.agg(F.count("*").alias("n_items"), F.min("item_id").alias("item_id")))
+    matches = enrich(contained_texts(docs, benchmark, **options), ids, ["item_hash"], "inner").distinct()
     per_row = matches.groupBy(ROW).agg(
-        F.count("*").alias("n_items"),
+        F.sum("n_items").alias("n_items"),
         F.max("containment").alias("containment"),
         F.min_by("item_id", F.struct(-F.col("containment"), "item_id")).alias("item_id"),
     )
@@ -171,4 +187,4 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> Da
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of `docs`, with all their columns, that match no benchmark item."""
-    return without_rows(docs, benchmark_matches(docs, benchmark, **options))
+    return without_rows(docs, contained_texts(docs, benchmark, **options))

@@ -3,7 +3,7 @@ import re
 import pytest
 
 from siftwork.llm import jobs
-from siftwork.llm.decontamination import benchmark_matches, contamination_report
+from siftwork.llm.decontamination import benchmark_matches, contained_texts, contamination_report
 from siftwork.sizing import small_table
 from tests.llm.support import ODD_DOCUMENTS, documents, prose
 from tests.support import assert_rows, read_rows
@@ -60,6 +60,22 @@ def test_report_tells_rows_of_one_id_apart(spark, any_size):
     assert_rows(report.select("doc_id", "item_id"), [(-9, 1), (-9, None), (None, 2), (None, None)])
 
 
+def test_copies_of_an_item_are_searched_once_and_all_counted(spark, any_size):
+    leaked, other = prose("leaked", 30), prose("other", 30)
+    copies = [(item_id, leaked) for item_id in range(7, 3_007)]
+    items = benchmark(spark, [*copies, *[copies[0]] * 3_000, (9_000, other)])
+    docs = documents(spark, [*[(doc_id, f"{prose(doc_id, 20)} {leaked}") for doc_id in range(200)], (-1, other)])
+    assert contained_texts(docs, items).count() == 201
+    report = contamination_report(docs, items).select("doc_id", "n_items", "item_id")
+    assert_rows(report, [*[(doc_id, 3_000, 7) for doc_id in range(200)], (-1, 1, 9_000)])
+
+
+def test_different_texts_under_one_item_id_each_count(spark):
+    first, second = prose("first", 30), prose("second", 30)
+    docs, items = documents(spark, [(1, f"{first} {second}")]), benchmark(spark, [(5, first), (5, second)])
+    assert_rows(contamination_report(docs, items), [(1, True, 2, 1.0, 5)])
+
+
 def test_empty_tables(spark):
     assert contamination_report(documents(spark, []), benchmark(spark, [(1, "an item")])).count() == 0
     report = contamination_report(documents(spark, ODD_DOCUMENTS), benchmark(spark, []))
