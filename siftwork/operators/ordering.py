@@ -95,10 +95,14 @@ def exact_quantiles(counts: DataFrame, by: Sequence[str], probabilities: Mapping
     return cumulative.groupBy(*by).agg(*[quantile(p).alias(name) for name, p in probabilities.items()])
 
 
-def above_group_quantile(value: str, by: Sequence[str], probability: float) -> Column:
-    """Whether a value lies strictly above its group's linearly interpolated quantile.
+def quantile_cutoffs(rows: DataFrame, value: str, by: Sequence[str], probability: float) -> DataFrame:
+    """Per group, its size `n` and `cutoff`: the least value strictly above its interpolated quantile, or null.
 
-    That is so exactly when more than `probability * (n - 1)` values are smaller, which needs no
-    floating-point interpolation. Each group is sorted by one task, so use it for many similar groups.
+    A value lies above exactly when more than `probability * (n - 1)` values are smaller, which needs no
+    floating-point interpolation. Rows are counted before the shuffle, so a task sorts one count per distinct
+    value however large the group. Use it for values with few levels, such as whole-number scores.
     """
-    return F.percent_rank().over(Window.partitionBy(*by).orderBy(value)) > probability
+    counts, group = rows.groupBy(*by, value).agg(F.count("*").alias("_n")), Window.partitionBy(*by)
+    smaller = F.sum("_n").over(group.orderBy(value)) - F.col("_n")
+    above = F.when(F.try_divide(smaller, F.sum("_n").over(group) - 1) > probability, F.col(value))
+    return counts.withColumn("_above", above).groupBy(*by).agg(F.sum("_n").alias("n"), F.min("_above").alias("cutoff"))

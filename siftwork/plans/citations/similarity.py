@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from siftwork.functions.lists import total, unit_length
 from siftwork.functions.similarity import fuzzy_scores, plain_score
 from siftwork.functions.strings import join_fields, normalize, words
-from siftwork.operators.joins import prior_pairs
+from siftwork.operators.joins import enrich, prior_pairs
 from siftwork.operators.lexicon import with_stems
-from siftwork.operators.ordering import above_group_quantile
+from siftwork.operators.ordering import quantile_cutoffs
 from siftwork.operators.pooling import VectorTable
 from siftwork.operators.text import tfidf
 from siftwork.plans.citations.pairs import PAIR, labelled_pairs
@@ -90,19 +90,21 @@ def most_similar_earlier_papers(papers: DataFrame, quantile: float) -> DataFrame
     """For each paper, its `n_candidates` and, as `cited` by rising score, those above the score `quantile`.
 
     A candidate is an earlier paper of the same set; its score sums the similarities of four whole fields.
+    Each paper's cutoff comes from counts per score, so only the chosen candidates are gathered in one place.
     """
     lowered = [F.lower(field).alias(field) for field in COMPARED_FIELDS]
     stored = checkpoint(papers.select("pmid", "paper_set", "pub_date", *lowered))
     score = sum(plain_score(field, f"other_{field}") for field in COMPARED_FIELDS)
-    chosen = F.when(F.col("chosen"), F.struct("score", "other_pmid"))
+    scored = checkpoint(prior_pairs(stored, ["paper_set"], "pub_date").select(*PAIR, score.alias("score")))
+    cutoffs = checkpoint(quantile_cutoffs(scored, "score", ["pmid"], quantile))
     lists = (
-        prior_pairs(stored, ["paper_set"], "pub_date")
-        .select(*PAIR, score.alias("score"))
-        .withColumn("chosen", above_group_quantile("score", ["pmid"], quantile))
+        enrich(scored, cutoffs.drop("n"), ["pmid"], "inner")
+        .where(F.col("score") >= F.col("cutoff"))
         .groupBy("pmid")
-        .agg(F.count("*").alias("n_candidates"), F.sort_array(F.collect_list(chosen))["other_pmid"].alias("cited"))
+        .agg(F.sort_array(F.collect_list(F.struct("score", "other_pmid")))["other_pmid"].alias("cited"))
     )
-    complete = stored.select("pmid").join(lists, "pmid", "left").fillna(0, "n_candidates")
+    per_paper = cutoffs.select("pmid", F.col("n").alias("n_candidates")).join(lists, "pmid", "left")
+    complete = stored.select("pmid").join(per_paper, "pmid", "left").fillna(0, "n_candidates")
     return complete.withColumn("cited", F.coalesce("cited", F.array()))
 
 

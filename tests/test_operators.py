@@ -12,7 +12,7 @@ from siftwork.operators.encoding import LevelFlags, with_routed_fields
 from siftwork.operators.ensembles import compare_with_blend, majority_vote
 from siftwork.operators.joins import TILE, enrich, enrich_all, prior_pairs, tile
 from siftwork.operators.metrics import auc_report, classification_report, log_loss_by_class
-from siftwork.operators.ordering import above_group_quantile, exact_quantiles, ranked, running_totals, top_k
+from siftwork.operators.ordering import exact_quantiles, quantile_cutoffs, ranked, running_totals, top_k
 from siftwork.operators.pooling import VectorTable
 from siftwork.operators.profiling import estimate_quartiles, frequencies
 from siftwork.operators.statistics import correlations
@@ -93,10 +93,21 @@ def test_exact_quantiles_equal_numpy(skewed, any_size):
 def test_only_values_strictly_above_the_quantile_pass(spark):
     groups = {"spread": [1, 2, 10], "single": [5], "tied": [5, 5], "at the cut": list(range(101))}
     rows = small_table(spark, [(name, v) for name, values in groups.items() for v in values], "name string, v int")
-    passed = rows.withColumn("above", above_group_quantile("v", ["name"], 0.99)).where("above").drop("above")
+    passed = rows.join(quantile_cutoffs(rows, "v", ["name"], 0.99), "name").where("v >= cutoff").select("name", "v")
     assert_rows(passed, [("spread", 10), ("at the cut", 100)])
 
 
+@pytest.mark.parametrize("probability", [0.0, 0.5, 0.75, 1.0])
+def test_cutoffs_of_skewed_groups_with_ties(skewed, probability):
+    rows = rows_of(skewed.select("key", "value"))
+    groups = {key: np.array([value for other, value in rows if other == key]) for key in dict(rows)}
+    expected = [
+        (key, len(values), min(values[values > np.quantile(values, probability)].tolist(), default=None))
+        for key, values in groups.items()
+    ]
+    assert_rows(quantile_cutoffs(skewed, "value", ["key"], probability), expected)
+
+
 @pytest.mark.parametrize("size", [0, 1, 7, 5000])
 def test_splits_have_exact_sizes_after_many_passes(spark, monkeypatch, size):
     monkeypatch.setattr(splits, "BITS_PER_PASS", 3)
