@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from siftwork.functions.columns import ColumnOrName, named
 from siftwork.functions.lists import divided
+from siftwork.functions.matrices import as_lists
 from siftwork.operators.joins import salted_join
 from siftwork.sizing import broadcast_limit, fits_broadcast, row_bytes
 from siftwork.sources.workspace import checkpoint
@@ -21,11 +22,6 @@ from siftwork.sources.workspace import checkpoint
 SUMS = ("total", "weighted")
 
 
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    rows, size = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * size, matrix.ravel())
-
-
 def _pool_batch(vocabulary: pa.Array, dimensions: np.ndarray, words: pa.Array, *weights: pa.Array) -> pa.Array:
     entry = pc.index_in(words.flatten(), vocabulary).fill_null(-1).to_numpy()
     known = entry >= 0
@@ -37,7 +33,7 @@ def _pool_batch(vocabulary: pa.Array, dimensions: np.ndarray, words: pa.Array, *
         for factor in factors
     ]
     counts = pa.array(np.bincount(row, minlength=len(words)), pa.int32())
-    fields = [counts, *(_as_lists(matrix.astype(float)) for matrix in sums)]
+    fields = [counts, *(as_lists(matrix.astype(float)) for matrix in sums)]
     return pa.StructArray.from_arrays(fields, ["n", *SUMS[: len(sums)]])
 
 

@@ -81,6 +81,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
+    """Tasks for an amount of `work`: one per core while each gets at least `least`, and more beyond `most` each."""
+    return max(1, min(work // least, spark.sparkContext.defaultParallelism), -(-work // most))
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's guess: good enough to choose a number of tasks, but never to allow a broadcast."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
