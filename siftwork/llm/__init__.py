@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
-They all read documents from the columns `doc_id` and `text` and ignore any others, whatever their names.
-A null text counts as empty, a null or repeated `doc_id` is carried like any other, texts are never cut
-short, and an empty table gives an empty result. Each operator's docstring says how it settles ties.
+They read documents from the columns `doc_id` and `text`, or vectors from `vec_id` and `vector`, and ignore any
+others, whatever their names. A null text counts as empty, a null or repeated `doc_id` is carried like any other,
+texts are never cut short, and an empty table gives an empty result. Each operator's docstring says how it
+settles ties.
 """

@@ -7,6 +7,7 @@ JOBS = {
     job.__name__: job
     for job in (
         jobs.quality_scores,
+        jobs.toxicity_scores,
         jobs.exact_dedup,
         jobs.near_dedup,
         jobs.substring_dedup,
@@ -16,6 +17,8 @@ JOBS = {
         jobs.token_totals,
         jobs.token_store,
         jobs.ring_sharding,
+        jobs.hard_negatives,
+        jobs.centroid_clusters,
     )
 }
 

@@ -1,4 +1,4 @@
-"""Jobs that apply each operator to the whole table `documents` in `data_dir`."""
+"""Jobs that apply each operator to the whole table `documents`, or `embeddings`, in `data_dir`."""
 
 import logging
 
@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwork.llm.bpe import BpeCodec
+from siftwork.llm.centroids import cluster_vectors, seed_centroids
 from siftwork.llm.decontamination import contamination_report
 from siftwork.llm.documents import keyed_texts, read_corpus
 from siftwork.llm.exact_dedup import exact_duplicates
 from siftwork.llm.near_dedup import near_duplicates
+from siftwork.llm.negatives import mine_hard_negatives
 from siftwork.llm.pii import replace_personal_data
 from siftwork.llm.quality import QualityModel
 from siftwork.llm.sharding import assign_shards
@@ -17,6 +19,9 @@ from siftwork.llm.substring_dedup import remove_repeats
 from siftwork.llm.token_ledger import TokenLedger
 from siftwork.llm.token_store import TokenStore
 from siftwork.llm.tokenizing import BYTE_BPE, ID_BYTES, WORD_BPE
+from siftwork.llm.toxicity import ToxicityModel
+from siftwork.llm.vectors import integer_vectors
+from siftwork.sizing import small_table
 from siftwork.sources.workspace import Workspace
 
 RECORD_HEADER_BYTES = 16
@@ -99,17 +104,34 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return read_corpus(spark, data_dir, "labels").where(~held_out()).select("doc_id", F.col(column).alias("label"))
+
+
+def _decisions(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def fit_quality_model(spark: SparkSession, data_dir: str, **options) -> QualityModel:
     """Learn the column `quality` of the table `labels` from the documents that are not held out."""
-    labels = read_corpus(spark, data_dir, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    labels = _training_labels(spark, data_dir, "quality")
     return QualityModel.fit(read_corpus(spark, data_dir), labels, metadata=[SIZE_CLASS], **options)
 
 
 def quality_scores(spark: SparkSession, data_dir: str, max_train_rows: int = 10_000) -> DataFrame:
     """Train a quality classifier on at most `max_train_rows` labelled documents and score every document."""
-    scores = fit_quality_model(spark, data_dir, max_train_rows=max_train_rows).score(read_corpus(spark, data_dir))
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    model = fit_quality_model(spark, data_dir, max_train_rows=max_train_rows)
+    return _decisions(model.score(read_corpus(spark, data_dir)), 0.5)
+
+
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, threshold: float = 0.7, max_entries: int = 100_000
+) -> DataFrame:
+    """Learn a weighted lexicon from the `toxic` labels that are not held out, and score every document with it."""
+    docs = read_corpus(spark, data_dir)
+    model = ToxicityModel.fit(docs, _training_labels(spark, data_dir, "toxic"), max_entries=max_entries)
+    return _decisions(model.score(docs), threshold)
 
 
 def token_totals(
@@ -143,3 +165,37 @@ def encode_with_digests(docs: DataFrame, tokenizer: str = WORD_BPE) -> DataFrame
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = WORD_BPE) -> DataFrame:
     """Encode every document to BPE ids and decode them again; report the number of ids and digests of both."""
     return encode_with_digests(read_corpus(spark, data_dir), tokenizer).drop("token_ids")
+
+
+def training_triplets(embeddings: DataFrame, anchor_every: int = 50, scale: int = 256) -> DataFrame:
+    """Five positives, each with three hard negatives, for the rows whose id is divisible by `anchor_every`."""
+    return mine_hard_negatives(integer_vectors(embeddings, scale, "label"), F.col("vec_id") % anchor_every == 0)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = 50, scale: int = 256) -> DataFrame:
+    """Mine triplets of anchor, positive and hard negative from all labelled embeddings."""
+    return training_triplets(read_corpus(spark, data_dir, "embeddings"), anchor_every, scale)
+
+
+def centroid_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    clusters: int = 8,
+    rounds: int = 10,
+    dimensions: int = 64,
+    scale: int = 1_024,
+    seed: int = 3,
+) -> DataFrame:
+    """Cluster all complete, finite embeddings of `dimensions` components by exact k-means.
+
+    Returns each one's `cluster` and squared `distance`, the sums of those over its cluster and over all, and the
+    SHA-256 of its centroid as a comma-separated list.
+    """
+    embeddings = read_corpus(spark, data_dir, "embeddings").where(F.array_size("embedding") == dimensions)
+    vectors = integer_vectors(embeddings, scale)
+    centroids, members = cluster_vectors(vectors, seed_centroids(vectors, clusters, seed), rounds)
+    inertias = dict(members.groupBy("cluster").sum("distance").collect())
+    facts = [(n, inertia, sum(inertias.values()), ",".join(map(str, centroids[n]))) for n, inertia in inertias.items()]
+    per_cluster = small_table(spark, facts, "cluster int, cluster_inertia long, inertia long, centroid string")
+    described, digest = members.join(F.broadcast(per_cluster), "cluster"), F.sha2("centroid", 256)
+    return described.select(*members.columns, "cluster_inertia", "inertia", digest.alias("centroid_sha256"))

@@ -10,6 +10,12 @@ from siftwork.llm.arrays import GOLDEN_RATIO, draw, flat_bytes, mix, offsets_of,
 CHUNK_BYTES = 8
 CHUNK_MASKS = np.array([(1 << 8 * size) - 1 for size in range(CHUNK_BYTES + 1)], np.uint64)
 ASCII_SEPARATORS = np.array([byte < 0x80 and not chr(byte).isalnum() for byte in range(256)])
+# Scripts written without spaces: Thai and Lao, Myanmar, Khmer, Kana, and the blocks of Han characters.
+UNSPACED_RANGES = (
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF),
+    (0x20000, 0x323AF),
+)
+UNSPACED_SCRIPTS = "".join(f"{chr(first)}-{chr(last)}" for first, last in UNSPACED_RANGES)
 
 
 def white_space(data: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Small corpora for the tests. All texts are made up."""
 
+import math
 import random
 import re
 
@@ -44,3 +45,17 @@ def documents(spark, rows, partitions=3):
         **{name: pa.array([name] * len(rows), pa.string()) for name in CLASHING},
     }
     return spark.createDataFrame(pa.table(columns)).repartition(partitions)
+
+
+def embeddings(spark, rows, partitions=3):
+    """A table of (`vec_id`, `embedding`, `label`) with clashing extra columns."""
+    types = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
+    columns = {name: pa.array([row[place] for row in rows], types[name]) for place, name in enumerate(types)}
+    clashing = {name: pa.array([name] * len(rows), pa.string()) for name in ("vector", "cluster", "anchor", "tile")}
+    return spark.createDataFrame(pa.table(columns | clashing)).repartition(partitions)
+
+
+def whole_numbers(rows, scale):
+    """The rows whose embedding is complete and finite, with its components scaled and floored."""
+    usable = [row for row in rows if row[1] is not None and all(x is not None and math.isfinite(x) for x in row[1])]
+    return [(vec_id, [math.floor(scale * x) for x in embedding], label) for vec_id, embedding, label in usable]

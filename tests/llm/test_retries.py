@@ -2,11 +2,14 @@
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from siftwork.llm.bpe import BpeCodec
+from siftwork.llm.centroids import cluster_vectors, seed_centroids
 from siftwork.llm.decontamination import contamination_report
 from siftwork.llm.exact_dedup import exact_duplicates
 from siftwork.llm.near_dedup import near_duplicates
+from siftwork.llm.negatives import mine_hard_negatives
 from siftwork.llm.pii import replace_personal_data
 from siftwork.llm.quality import QualityModel
 from siftwork.llm.sharding import assign_shards
@@ -14,6 +17,7 @@ from siftwork.llm.substring_dedup import remove_repeats
 from siftwork.llm.token_ledger import TokenLedger
 from siftwork.llm.token_store import TokenStore
 from siftwork.llm.tokenizing import BYTE_BPE, WORD_BPE
+from siftwork.llm.toxicity import ToxicityModel
 from siftwork.session import in_parallel
 from siftwork.sources.workspace import Workspace
 from tests.llm.support import documents, prose
@@ -36,7 +40,19 @@ def quality_scores(docs):
     return QualityModel.fit(docs, docs.selectExpr("doc_id", "int(doc_id < 200) as label"), buckets=1024).score(docs)
 
 
+def toxicity_scores(docs):
+    return ToxicityModel.fit(docs, docs.selectExpr("doc_id", "int(doc_id >= 200) as label")).score(docs)
+
+
+def vectors_of(docs):
+    vector = "transform(sequence(1, 4), place -> xxhash64(text, place) % 50) AS vector"
+    return docs.selectExpr("doc_id AS vec_id", "doc_id % 2 AS label", vector)
+
+
 OPERATORS = {
+    "toxicity": toxicity_scores,
+    "negatives": lambda docs: mine_hard_negatives(vectors_of(docs), F.col("vec_id") % 5 == 0),
+    "clusters": lambda docs: cluster_vectors(vectors_of(docs), seed_centroids(vectors_of(docs), 3, 0), 2).members,
     "repeats": remove_repeats,
     "exact duplicates": exact_duplicates,
     "near duplicates": near_duplicates,
