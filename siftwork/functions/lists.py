@@ -50,6 +50,11 @@ def zeros(size: int) -> Column:
     return F.array_repeat(F.lit(0.0), size)
 
 
+def summed(name: str, size: int) -> Column:
+    """An aggregate: the sum, element by element, of a column of arrays of this size."""
+    return F.expr(f"array({', '.join(f'sum(`{name}`[{index}])' for index in range(size))})")
+
+
 def divided(vector: ColumnOrName, divisor: Column) -> Column:
     """Every element over `divisor`; the vector itself if the divisor is 0."""
     values = named(vector)
