@@ -8,10 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from siftwork.functions.columns import ColumnOrName
+from siftwork.functions.matrices import owners
 from siftwork.functions.strings import or_empty
 from siftwork.functions.subsequence import Aligner
 
 SCORES = ("plain", "partial", "sort", "set")
+CHARACTER_CLASSES = 128
 
 
 def _distinct_pairs(left: pa.Array, right: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
@@ -44,6 +46,29 @@ def _set_scores(texts: list[str], first: np.ndarray, second: np.ndarray) -> np.n
     return np.maximum(shared_against_side, _score(common, 2 * with_space + rest_a + rest_b))
 
 
+class TextPairs:
+    """The two texts of each row of a batch, for scoring only some of the rows as `plain_score` does."""
+
+    def __init__(self, left: pa.Array, right: pa.Array):
+        texts, self._first, self._second, self._pair_of_row = _distinct_pairs(left, right)
+        self._aligner = Aligner(texts)
+
+    def cost(self) -> int:
+        return self._aligner.lengths[self._first] @ self._aligner.lengths[self._second]
+
+    def upper_bounds(self) -> np.ndarray:
+        """No common subsequence holds a character more often than either text does."""
+        lengths, classes = self._aligner.lengths, min(self._aligner.alphabet_size, CHARACTER_CLASSES) or 1
+        cells = owners(lengths) * classes + self._aligner.symbols % classes
+        counts = np.bincount(cells, minlength=len(lengths) * classes).reshape(-1, classes)
+        shared = np.minimum(counts[self._first], counts[self._second]).sum(axis=1)
+        return _score(shared, lengths[self._first] + lengths[self._second])[self._pair_of_row]
+
+    def scores(self, rows: np.ndarray) -> np.ndarray:
+        pairs, pair_of_row = np.unique(self._pair_of_row[rows], return_inverse=True)
+        return _plain_scores(self._aligner, self._first[pairs], self._second[pairs])[pair_of_row]
+
+
 def plain_score(first: ColumnOrName, second: ColumnOrName) -> Column:
     """200 * longest common subsequence / summed lengths, in code points, rounded half to even."""
 
