@@ -1,15 +1,11 @@
-"""Unsupervised grouping of documents: k-means on dense vectors and latent Dirichlet topics."""
+"""Grouping documents by k-means on dense vectors."""
 
-from collections.abc import Sequence
-
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwork.functions.lists import argmax, total
 from siftwork.operators.models import SEED
-from siftwork.operators.text import with_word_counts
 from siftwork.sources.workspace import checkpoint
 
 
@@ -24,28 +20,3 @@ def with_clusters(rows: DataFrame, vector: str, clusters: int, iterations: int =
         featuresCol="_point", predictionCol="cluster", k=clusters, maxIter=iterations, solver="row", seed=SEED
     )
     return means.fit(points).transform(points).drop("_point")
-
-
-def with_topics(rows: DataFrame, key: Sequence[str], words: Column, topics: int, passes: int) -> DataFrame:
-    """Add each document's topic shares (`weights`) and its first most probable `topic`.
-
-    Every word keeps its own identity, so the fitted model takes 8 bytes per topic and distinct word in each
-    executor. A document without words gets equal shares.
-    """
-    counted = checkpoint(with_word_counts(rows, key, words, "_counts"))
-    weights = equal_shares = F.array_repeat(F.lit(1 / topics), topics)
-    if not counted.isEmpty():
-        # Every pass sees all documents, so early steps need none of the default damping.
-        allocation = LDA(
-            featuresCol="_counts",
-            topicDistributionCol="_shares",
-            k=topics,
-            maxIter=passes,
-            subsamplingRate=1.0,
-            learningOffset=1e-3,
-            optimizeDocConcentration=False,
-            seed=SEED,
-        )
-        counted = allocation.fit(counted).transform(counted).withColumn("_shares", vector_to_array("_shares"))
-        weights = F.when(total("_shares") > 0, F.col("_shares")).otherwise(equal_shares)
-    return counted.withColumn("weights", weights).withColumn("topic", argmax("weights")).drop("_counts", "_shares")

@@ -90,13 +90,13 @@ class LevelFlags:
         coded = _with_codes(rows, self.table, self.columns, codes)
         return with_vector(coded, into, sparse_vector(flags, size), size).drop(*codes)
 
-    def wide(self, table: str, rows: DataFrame, kept: Sequence[str]) -> Iterator[tuple[str, DataFrame]]:
+    def wide(self, rows: DataFrame, kept: Sequence[str]) -> Iterator[DataFrame]:
         """The `kept` columns and a 0/1 column per level, as `wide_tables`."""
 
         def flags(names: Column) -> Column:
             return F.transform(names, lambda name: F.array_contains("_hot", name).cast("int"))
 
-        return wide_tables(table, rows.withColumn("_hot", hot_levels(self.columns)), kept, self.names(), flags)
+        return wide_tables(rows.withColumn("_hot", hot_levels(self.columns)), kept, self.names(), flags)
 
 
 class OrdinalCodes:

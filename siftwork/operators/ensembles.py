@@ -1,12 +1,14 @@
-"""Combining the predictions of several models. Inputs are long: one row per key and model."""
+"""Combining the predictions of several models. Unless said otherwise, inputs have one row per key and model."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.functions.columns import named
 from siftwork.operators.metrics import regression_errors
+from siftwork.operators.statistics import RANK_TOLERANCE, moments
 from siftwork.sizing import small_table
 
 BLEND = "blend"
@@ -22,9 +24,17 @@ def compare_with_blend(
 ) -> DataFrame:
     """The squared error of each `model` and of their blend; a model without predictions has `n` 0."""
     blended = blend(predictions, [*key, actual], value).withColumn("model", F.lit(BLEND))
-    stacked = blended.unionByName(predictions.select(blended.columns))
+    together = blended.unionByName(predictions.select(blended.columns))
     names = small_table(predictions.sparkSession, [[name] for name in (*models, BLEND)], "model string")
-    return names.join(regression_errors(stacked, actual, value, by=["model"]), "model", "left").fillna(0, "n")
+    return names.join(regression_errors(together, actual, value, by=["model"]), "model", "left").fillna(0, "n")
+
+
+def stacked(out_of_fold: DataFrame, models: Sequence[str], actual: str) -> Column:
+    """An intercept plus a weighted sum of the columns `models`, with the least squared error on the given rows."""
+    found = moments(out_of_fold, [*models, actual])
+    weights = np.linalg.pinv(found.covariance[:-1, :-1], RANK_TOLERANCE, hermitian=True) @ found.covariance[:-1, -1]
+    intercept = float(found.mean[-1] - weights @ found.mean[:-1])
+    return sum((weight * named(model) for weight, model in zip(weights.tolist(), models)), F.lit(intercept))
 
 
 def majority_vote(votes: DataFrame, key: Sequence[str], label: str = "label") -> DataFrame:

@@ -4,43 +4,34 @@ Estimators read the columns `features` and `label`. Their own output columns nev
 """
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Protocol
 
 import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.functions.columns import ColumnOrName, named, with_computed
-from siftwork.functions.lists import divided, total
 from siftwork.functions.numbers import finite
 from siftwork.functions.vectors import as_dense_vector, flag_vector, vector_size, with_vector
-from siftwork.operators.metrics import auc_report, regression_errors
+from siftwork.operators.metrics import regression_errors
 from siftwork.operators.splits import chance_holdout
-from siftwork.session import in_parallel
+from siftwork.sizing import task_count
 from siftwork.sources.workspace import checkpoint
 
 # Below every real value, so that a tree can give missing values a branch of their own.
 MISSING = -1e30
-CELLS_PER_SMALL_TASK = 250_000
-CELLS_PER_LARGE_TASK = 16_000_000
-MIN_GAIN_PER_TREE = 0.001
+MIN_TASK_CELLS, MAX_TASK_CELLS = 250_000, 16_000_000
 TERM_BUCKETS = 1 << 18
 WATCHED_SHARE = 0.15
 FIRST_LENGTH = 10
-MIN_GAIN_PER_DOUBLING = 0.005
-NOISE_DEVIATIONS = 2
+FRUITLESS_DOUBLINGS = 2
 SEED = 7
 OUTPUTS = {"predictionCol": "_prediction", "probabilityCol": "_probabilities", "rawPredictionCol": "_margins"}
 
@@ -72,62 +63,6 @@ def with_hashed_terms(rows: DataFrame, terms: Column, buckets: int = TERM_BUCKET
     return with_vector(with_computed(rows, features=hashed), "features", flag_vector("features", used, size), size)
 
 
-@dataclass(frozen=True)
-class Boosting:
-    """Settings of gradient-boosted trees. Spark runs one job per tree level, so cost is depth times rounds."""
-
-    depth: int
-    rate: float
-    rounds: int
-    row_share: float = 1.0
-    feature_share: float = 1.0
-    min_leaf_rows: int = 20
-    bins: int = 32
-
-    def _parameters(self) -> dict:
-        return {
-            "maxDepth": self.depth,
-            "stepSize": self.rate,
-            "maxIter": self.rounds,
-            "subsamplingRate": self.row_share,
-            "featureSubsetStrategy": "all" if self.feature_share == 1 else str(self.feature_share),
-            "minInstancesPerNode": self.min_leaf_rows,
-            "maxBins": self.bins,
-            "predictionCol": OUTPUTS["predictionCol"],
-            "seed": SEED,
-        }
-
-    def classifier(self) -> GBTClassifier:
-        trees = GBTClassifier(**self._parameters())
-        return trees.setProbabilityCol(OUTPUTS["probabilityCol"]).setRawPredictionCol(OUTPUTS["rawPredictionCol"])
-
-    def calibrated_classifier(self) -> Pipeline:
-        """The same ranking, with a logistic curve fitted to its margins (Platt, 1999).
-
-        Spark does not start boosting from the base rate, so a short ensemble overrates a rare class.
-        Use this where the probability itself is used, and not only its order.
-        """
-        trees = GBTClassifier(**{**self._parameters(), "predictionCol": ""}).setProbabilityCol("")
-        curve = logistic(penalty=0.0).setFeaturesCol("_tree_margins")
-        return Pipeline(stages=[trees.setRawPredictionCol("_tree_margins"), curve])
-
-    def regressor(self, stop_on: str | None = None) -> GBTRegressor:
-        """Rows that the boolean column `stop_on` marks are not learned from: boosting ends when they stop gaining."""
-        regressor = GBTRegressor(**self._parameters(), validationTol=MIN_GAIN_PER_TREE)
-        return regressor.setValidationIndicatorCol(stop_on) if stop_on else regressor
-
-    def fit_classifier(self, examples: "Examples", calibrated: bool = False) -> "Predictor":
-        """Boost until the ranking of the watched examples stops improving, for at most `rounds` rounds."""
-        kind = Boosting.calibrated_classifier if calibrated else Boosting.classifier
-        return fit_until_converged(examples, lambda n: kind(replace(self, rounds=n)), self.rounds, ranking_error)
-
-    def fit_regressor(self, examples: "Examples") -> "Predictor":
-        """Boost until the squared error of the watched examples stops falling, for at most `rounds` rounds."""
-        return fit_until_converged(
-            examples, lambda n: replace(self, rounds=n).regressor(), self.rounds, squared_error, default=0.0
-        )
-
-
 def logistic(penalty: float = 0.001, iterations: int = 100, standardize: bool = True) -> LogisticRegression:
     """Logistic regression with a ridge penalty, run until its loss settles; multinomial beyond two classes.
 
@@ -150,6 +85,12 @@ def dense_network(layers: Sequence[int], iterations: int) -> Pipeline:
     return Pipeline(stages=[scaler, network])
 
 
+class Scorer(Protocol):
+    """Any fitted model that adds its prediction to rows with `features`."""
+
+    def score(self, rows: DataFrame, into: str) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class Predictor:
     """A fitted model, or a constant where there was nothing to learn."""
@@ -168,6 +109,11 @@ class Predictor:
     def is_constant(self) -> bool:
         return isinstance(self.model, SQLTransformer)
 
+    @property
+    def importances(self) -> list[float]:
+        """A forest's share of the impurity gain per feature; none for a constant."""
+        return [] if self.is_constant else self.model.featureImportances.toArray().tolist()
+
     def save(self, path: str) -> None:
         PipelineModel([self.model]).save(path)
 
@@ -193,8 +139,7 @@ class Examples:
         """Take `features`, the label and the `keep` columns, in no more tasks than their size is worth."""
         stored = checkpoint(rows.select("features", named(label).cast("double").alias("label"), *keep))
         examples = cls._measured(stored)
-        cells, cores = examples.count * examples.width, rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(cells // CELLS_PER_SMALL_TASK, cores), cells // CELLS_PER_LARGE_TASK)
+        tasks = task_count(rows.sparkSession, examples.count * examples.width, MIN_TASK_CELLS, MAX_TASK_CELLS)
         return replace(examples, rows=stored.coalesce(tasks))
 
     @classmethod
@@ -223,15 +168,15 @@ def fit_on_train(rows: DataFrame, label: ColumnOrName, estimator: Estimator, def
     return Examples.of(rows.where(F.col("subset") == "train"), label).fit(estimator, default)
 
 
-def training_examples(rows: DataFrame, label: ColumnOrName, key: Sequence[str]) -> Examples:
-    """The rows of subset 'train'. Those of a random slice of the keys are `watched`, to judge convergence."""
-    train = rows.where(F.col("subset") == "train")
-    return Examples.of(train.withColumn("watched", chance_holdout(key, WATCHED_SHARE) == "valid"), label, ["watched"])
+def is_watched(key: Sequence[str]) -> Column:
+    """Marks a random slice of the keys, on which the length of training is judged."""
+    return chance_holdout(key, WATCHED_SHARE) == "valid"
 
 
-def ranking_error(scored: DataFrame) -> float:
-    """One minus the AUC of a classifier's output."""
-    return 1 - auc_report(scored.withColumn("probability", vector_to_array("_probabilities")[1]), "label").first().auc
+def training_examples(rows: DataFrame, label: ColumnOrName, key: Sequence[str]) -> Examples:
+    """The rows of subset 'train', some of them `watched`."""
+    train = rows.where(F.col("subset") == "train")
+    return Examples.of(train.withColumn("watched", is_watched(key)), label, ["watched"])
 
 
 def squared_error(scored: DataFrame) -> float | None:
@@ -251,64 +196,31 @@ def fit_until_converged(
     error: Callable[[DataFrame], float],
     default: float = 0.5,
 ) -> Predictor:
-    """The best `estimator(length)` as the length of training doubles, until that stops paying or meets `ceiling`.
+    """Fit `estimator(length)` on all examples, for the length of training up to `ceiling` that generalises best.
 
-    Models learn from the examples that are not `watched` and are judged on the others. Doubling pays if it lowers
-    the `error` by more than their sampling noise. Judging whole doublings, and not single steps, is not misled by
-    one poor tree or a small learning rate; and all the shorter fits together cost less than the last.
+    Trial models learn from the examples that are not `watched` and are judged on the others. The length doubles
+    until two doublings in a row have not lowered the `error`, which one poor step cannot bring about.
     """
-    length = min(FIRST_LENGTH, ceiling)
-    if length == ceiling or not examples.width:
-        return examples.fit(estimator(length), default)
+    length, errors = min(FIRST_LENGTH, ceiling), {}
     learning, watched = examples.where(~F.col("watched")), examples.where(F.col("watched"))
-    if not (learning.varied and watched.varied):
+    if length == ceiling or not (examples.width and learning.varied and watched.count):
         return examples.fit(estimator(length), default)
-
-    enough, fits = 1 - max(MIN_GAIN_PER_DOUBLING, NOISE_DEVIATIONS * watched.count**-0.5), []
     while True:
-        predictor = learning.fit(estimator(length))
-        fits.append((error(predictor.model.transform(watched.rows)), predictor))
-        log.info("error %.5g after training for %d steps", fits[-1][0], length)
-        if length == ceiling or (len(fits) > 1 and fits[-1][0] >= enough * fits[-2][0]):
-            return min(fits, key=lambda fit: fit[0])[1]
+        errors[length] = error(learning.fit(estimator(length)).model.transform(watched.rows))
+        log.info("error %.5g after training for %d steps", errors[length], length)
+        best = min(errors, key=errors.get)
+        if length == ceiling or sum(tried > best for tried in errors) == FRUITLESS_DOUBLINGS:
+            return examples.fit(estimator(best), default)
         length = min(2 * length, ceiling)
 
 
-def fit_with_early_stopping(rows: DataFrame, label: ColumnOrName, settings: Iterable[Boosting]) -> list[Predictor]:
-    """Fit boosted regressors side by side on subset 'train'; subset 'valid' only decides when each stops."""
-    labelled = rows.where(F.col("subset") != "test").withColumn("held_out", F.col("subset") == "valid")
-    examples = Examples.of(labelled, label, keep=["held_out"])
-    train = examples.where(~F.col("held_out"))
-
-    def fit(boosting: Boosting) -> Predictor:
-        if train.varied and train.width and train.count < examples.count:
-            return examples.fit(boosting.regressor(stop_on="held_out"))
-        return train.fit(boosting.regressor(), default=0.0)
-
-    return in_parallel(rows.sparkSession, fit, settings)
-
-
-def with_scores(rows: DataFrame, predictors: Mapping[str, Predictor]) -> DataFrame:
+def with_scores(rows: DataFrame, predictors: Mapping[str, Scorer]) -> DataFrame:
     """Add one column per named model, all in the same pass over the rows."""
     for name, predictor in predictors.items():
         rows = predictor.score(rows, name)
     return rows
 
 
-def one_vs_rest_probabilities(
-    examples: Examples, rows: DataFrame, classes: int, boosting: Boosting, into: str
-) -> DataFrame:
-    """Add an array of class probabilities from one boosted model per class, scaled to sum to 1."""
-
-    def fit(number: int) -> Predictor:
-        return boosting.fit_classifier(examples.relabelled(F.col("label") == number))
-
-    names = [f"_class_{number}" for number in range(classes)]
-    scored = with_scores(rows, dict(zip(names, in_parallel(rows.sparkSession, fit, range(classes)))))
-    scores = F.array(*names).cast("array<double>")
-    return scored.withColumn(into, divided(scores, total(scores))).drop(*names)
-
-
 def multiclass_probabilities(
     examples: Examples, rows: DataFrame, classes: int, fit: Callable[[Examples], Predictor], into: str
 ) -> DataFrame:

@@ -137,9 +137,7 @@ def varying_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     return [column for column, varies in zip(columns, rows.agg(*tests).collect()[0]) if varies]
 
 
-def crosstab(
-    rows: DataFrame, down: str, across: str, means: Sequence[str] = ()
-) -> tuple[DataFrame, dict[str, DataFrame]]:
+def crosstab(rows: DataFrame, down: str, across: str, means: Sequence[str] = ()) -> tuple[DataFrame, list[DataFrame]]:
     """Cross-tabulate two text columns: a long table with `n` and means, and wide `counts` by column group.
 
     Combinations that never occur are included, with a count of 0.
@@ -152,11 +150,11 @@ def crosstab(
         .groupBy(down)
         .agg(F.map_from_entries(F.collect_list(F.struct(across, "cell"))).alias("cells"))
     )
-    cells, long, wide = F.col("cells"), [], {}
-    for table, headings in column_groups("counts", complete.select(across), taken=[down]):
+    cells, long, wide = F.col("cells"), [], []
+    for headings in column_groups(complete.select(across), taken=[down]):
         levels = lines.withColumn(across, F.explode(F.lit(list(headings)).cast("array<string>")))
         long.append(levels.select(down, across, cells[named(across)].alias("cell")).select(down, across, "cell.*"))
-        wide[table] = lines.select(down, *[cells[level]["n"].alias(name) for level, name in headings.items()]).fillna(0)
+        wide.append(lines.select(down, *[cells[level]["n"].alias(name) for level, name in headings.items()]).fillna(0))
     return reduce(DataFrame.union, long).fillna(0, "n"), wide
 
 

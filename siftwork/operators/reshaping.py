@@ -1,7 +1,7 @@
 """Between wide and long tables. In long form, one scan and one shuffle serve any number of columns."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import count, islice
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from siftwork.functions.numbers import finite
 from siftwork.functions.vectors import weight_vector, with_vector
 from siftwork.sizing import partition_by_key
 
-COLUMNS_PER_TABLE = 1_000
+GROUP_WIDTH_SETTING, DEFAULT_GROUP_WIDTH = "spark.siftwork.columnsPerGroup", 1_000
 
 
 def numeric_columns(rows: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -57,28 +57,30 @@ def column_headings(names: DataFrame, taken: Sequence[str] = ()) -> dict[str, st
     return _headings(list(_in_order(names)), taken)
 
 
-def column_groups(table: str, names: DataFrame, taken: Sequence[str] = ()) -> Iterator[tuple[str, dict[str, str]]]:
-    """The `column_headings` in groups of bounded size, for the tables `<table>`, `<table>_2` and so on."""
-    remaining = _in_order(names)
-    yield table, _headings(list(islice(remaining, COLUMNS_PER_TABLE)), taken)
-    for number in count(2):
-        if not (group := list(islice(remaining, COLUMNS_PER_TABLE))):
+def column_groups(names: DataFrame, taken: Sequence[str] = ()) -> Iterator[dict[str, str]]:
+    """The `column_headings` in at least one group, of as many as the session lets one plan or file have."""
+    width = int(names.sparkSession.conf.get(GROUP_WIDTH_SETTING, str(DEFAULT_GROUP_WIDTH)))
+    remaining, taken = _in_order(names), list(taken)
+    group = _headings(list(islice(remaining, width)), taken)
+    while True:
+        yield group
+        taken += group.values()
+        if not (group := _headings(list(islice(remaining, width)), taken)):
             return
-        yield f"{table}_{number}", _headings(group, taken)
 
 
 def wide_tables(
-    table: str, rows: DataFrame, kept: Sequence[str], names: DataFrame, cells: Callable[[Column], Column]
-) -> Iterator[tuple[str, DataFrame]]:
-    """A wide table with a column per name, however many there are, as one named table per column group.
+    rows: DataFrame, kept: Sequence[str], names: DataFrame, cells: Callable[[Column], Column]
+) -> Iterator[DataFrame]:
+    """A wide table with a column per name, however many there are, in the groups that `Workspace.save_wide` takes.
 
-    `cells` turns an array of names into a row's array of values. The first table also has the `kept` columns,
+    `cells` turns an array of names into a row's array of values. The first group also has the `kept` columns,
     and the others have the first of those as their key.
     """
-    for part, headings in column_groups(table, names, kept):
+    for number, headings in enumerate(column_groups(names, kept)):
         values = with_computed(rows, _cells=cells(F.lit(list(headings)).cast("array<string>")))
-        leading = kept if part == table else kept[:1]
-        yield part, values.select(*map(named, leading), *expand_array(F.col("_cells"), list(headings.values())))
+        leading = kept[:1] if number else kept
+        yield values.select(*map(named, leading), *expand_array(F.col("_cells"), list(headings.values())))
 
 
 def expand_array(array: Column, names: Sequence[str]) -> list[Column]:

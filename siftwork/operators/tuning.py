@@ -2,7 +2,7 @@
 
 import random
 from collections import ChainMap
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.functions.numbers import flag
-from siftwork.operators.models import Boosting, Examples, squared_error
+from siftwork.operators.boosting import BinnedRows, Boosting, Ensemble, Fit
+from siftwork.operators.models import Examples
 from siftwork.session import in_parallel
 
-EXPLORING_TRIALS = 3
+TRIALS_PER_WAVE = 4
 STEP_SCALE = 0.25
 
 # Given training examples, held-out examples and some settings, the held-out error under each setting.
@@ -74,14 +75,10 @@ def estimator_errors(estimator: Callable[..., Estimator], error: Callable[[DataF
     return evaluate
 
 
-def boosting_errors(train: Examples, held_out: Examples, settings: list[dict]) -> list[float | None]:
-    """The squared errors of `Boosting` regressors that share all but `rounds`: each is the start of the longest."""
-    if not (train.varied and train.width and held_out.count):
-        one_by_one = estimator_errors(lambda **setting: Boosting(**setting).regressor(), squared_error)
-        return one_by_one(train, held_out, settings)
-    longest = Boosting(**max(settings, key=lambda setting: setting["rounds"]))
-    by_length = train.fit(longest.regressor()).model.evaluateEachIteration(held_out.rows, "squared")
-    return [by_length[setting["rounds"] - 1] for setting in settings]
+def boost_by_fold(table: BinnedRows, settings: Sequence[Boosting], folds: Sequence[int | None]) -> list[list[Ensemble]]:
+    """For each setting, a model per fold that learned from the others, or from all for None. All share their passes."""
+    models = table.fit([Fit(setting, held_out=fold) for setting in settings for fold in folds])
+    return [models[start : start + len(folds)] for start in range(0, len(models), len(folds))]
 
 
 @dataclass(frozen=True)
@@ -99,35 +96,29 @@ class Range:
 
 
 def adaptive_search(
-    space: Mapping[str, Range], evaluate: Callable[[dict], float], trials: int, seed: int = 0
+    space: Mapping[str, Range], evaluate: Callable[[list[dict]], list[float]], trials: int, seed: int = 0
 ) -> Iterator[tuple[dict, float]]:
-    """Yield distinct settings with their scores: random ones first, then steps from the best so far."""
-    generator = random.Random(seed)
-    history: list[tuple[float, list[float], dict]] = []
+    """Yield distinct settings with their scores, in waves that are evaluated together.
 
-    def propose(explore: bool) -> list[float]:
-        if explore:
-            return [generator.random() for _ in space]
-        _, best, _ = max(history, key=lambda trial: trial[0])
-        return [min(max(generator.gauss(position, STEP_SCALE), 0.0), 1.0) for position in best]
+    The first wave is random, and each later one steps out from the best setting so far.
+    """
+    generator, positions_of, scores = random.Random(seed), {}, {}
 
-    for _ in range(trials):
+    def propose() -> tuple:
         for attempt in range(1_000):
-            positions = propose(explore=len(history) < EXPLORING_TRIALS or attempt > 100)
-            settings = {name: values.at(position) for (name, values), position in zip(space.items(), positions)}
-            if all(settings != tried for _, _, tried in history):
-                break
-        else:
-            raise ValueError(f"the search space has fewer than {trials} distinct settings")
-        history.append((evaluate(settings), positions, settings))
-        yield settings, history[-1][0]
-
-
-def until_stalled(trials: Iterable[tuple[dict, float]], patience: int, min_gain: float) -> Iterator[tuple[dict, float]]:
-    """End a search once its last `patience` guided trials have raised the best score by no more than `min_gain`."""
-    scores = []
-    for settings, score in trials:
-        yield settings, score
-        scores.append(score)
-        if len(scores) >= EXPLORING_TRIALS + patience and max(scores) - max(scores[:-patience]) <= min_gain:
-            return
+            if scores and attempt <= 100:
+                best = positions_of[max(scores, key=scores.get)]
+                positions = [min(max(generator.gauss(position, STEP_SCALE), 0.0), 1.0) for position in best]
+            else:
+                positions = [generator.random() for _ in space]
+            setting = tuple(values.at(position) for values, position in zip(space.values(), positions))
+            if setting not in positions_of:
+                positions_of[setting] = positions
+                return setting
+        raise ValueError(f"the search space has fewer than {trials} distinct settings")
+
+    while len(scores) < trials:
+        wave = [propose() for _ in range(min(TRIALS_PER_WAVE, trials - len(scores)))]
+        settings = [dict(zip(space, setting)) for setting in wave]
+        scores.update(zip(wave, evaluate(settings), strict=True))
+        yield from zip(settings, map(scores.get, wave))

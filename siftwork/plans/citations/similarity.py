@@ -1,14 +1,17 @@
 """Similarity between papers, in spelling and in content, and reference lists predicted from it alone."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siftwork.functions.lists import total, unit_length
-from siftwork.functions.similarity import fuzzy_scores, plain_score
+from siftwork.functions.similarity import fuzzy_scores
 from siftwork.functions.strings import join_fields, normalize, words
+from siftwork.operators.best_pairs import best_pairs
 from siftwork.operators.joins import enrich, prior_pairs
 from siftwork.operators.lexicon import with_stems
-from siftwork.operators.ordering import quantile_cutoffs
+from siftwork.operators.ordering import running_totals
 from siftwork.operators.pooling import VectorTable
 from siftwork.operators.text import tfidf
 from siftwork.plans.citations.pairs import PAIR, labelled_pairs
@@ -90,21 +93,23 @@ def most_similar_earlier_papers(papers: DataFrame, quantile: float) -> DataFrame
     """For each paper, its `n_candidates` and, as `cited` by rising score, those above the score `quantile`.
 
     A candidate is an earlier paper of the same set; its score sums the similarities of four whole fields.
-    Each paper's cutoff comes from counts per score, so only the chosen candidates are gathered in one place.
+    The number of candidates follows from the dates alone, and with it the place, from the top, of the last score that
+    is not above the quantile. So each tile looks only for that many, and skips the pairs that cannot be among them.
     """
-    lowered = [F.lower(field).alias(field) for field in COMPARED_FIELDS]
-    stored = checkpoint(papers.select("pmid", "paper_set", "pub_date", *lowered))
-    score = sum(plain_score(field, f"other_{field}") for field in COMPARED_FIELDS)
-    scored = checkpoint(prior_pairs(stored, ["paper_set"], "pub_date").select(*PAIR, score.alias("score")))
-    cutoffs = checkpoint(quantile_cutoffs(scored, "score", ["pmid"], quantile))
+    day, lowered = ["paper_set", "pub_date"], [F.lower(field).alias(field) for field in COMPARED_FIELDS]
+    per_day = running_totals(papers.dropna(subset=day).groupBy(day).count(), ["pub_date"], ["count"], ["paper_set"])
+    earlier = checkpoint(per_day.select(*day, (F.col("count_so_far") - F.col("count")).alias("n_candidates")))
+    counted, n = enrich(papers.select("pmid", *day, *lowered), earlier, day), F.col("n_candidates")
+    wanted = n - F.floor(F.lit(Decimal(str(quantile))) * (n - 1)).cast("long")
+    fields = [(field, f"other_{field}") for field in COMPARED_FIELDS]
+    best = best_pairs(prior_pairs(counted, day[:1], "pub_date"), *PAIR, fields, wanted, carried=["n_candidates"])
     lists = (
-        enrich(scored, cutoffs.drop("n"), ["pmid"], "inner")
-        .where(F.col("score") >= F.col("cutoff"))
+        best.withColumn("at_least_as_good", F.count("*").over(Window.partitionBy("pmid").orderBy(F.desc("score"))))
+        .where(F.col("at_least_as_good") < wanted)
         .groupBy("pmid")
         .agg(F.sort_array(F.collect_list(F.struct("score", "other_pmid")))["other_pmid"].alias("cited"))
     )
-    per_paper = cutoffs.select("pmid", F.col("n").alias("n_candidates")).join(lists, "pmid", "left")
-    complete = stored.select("pmid").join(per_paper, "pmid", "left").fillna(0, "n_candidates")
+    complete = counted.select("pmid", "n_candidates").fillna(0).join(lists, "pmid", "left")
     return complete.withColumn("cited", F.coalesce("cited", F.array()))
 
 

@@ -3,6 +3,7 @@
 from siftwork.plans.leads.approval import (
     balanced_cutoff_prediction,
     binary_coded_risk_prediction,
+    lead_boosted_tree_table,
     lead_incentive_prediction,
     loan_approval_prediction,
 )
@@ -28,6 +29,7 @@ from siftwork.plans.leads.rates import (
     rate_grid_search,
     rate_k_best_features,
     rate_partial_dependence,
+    stacked_rate_regression,
 )
 
 __all__ = [
@@ -36,6 +38,7 @@ __all__ = [
     "blended_rate_regression",
     "build_lead_features",
     "lead_amount_density",
+    "lead_boosted_tree_table",
     "lead_box_stats",
     "lead_counts_by_class",
     "lead_hexbin",
@@ -54,4 +57,5 @@ __all__ = [
     "rate_grid_search",
     "rate_k_best_features",
     "rate_partial_dependence",
+    "stacked_rate_regression",
 ]

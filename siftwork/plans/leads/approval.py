@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwork.functions.numbers import flag
+from siftwork.operators.boosting import BinnedRows, Boosting, Fit, Logistic, boost_on_train
 from siftwork.operators.encoding import LevelFlags, OrdinalCodes
 from siftwork.operators.metrics import auc_report, balanced_cutoff, roc_curve, roc_summary
-from siftwork.operators.models import Boosting, training_examples, with_features
+from siftwork.operators.models import with_features
 from siftwork.operators.profiling import profile_columns
 from siftwork.operators.reshaping import numeric_columns
 from siftwork.operators.splits import with_subsets
@@ -21,13 +22,17 @@ from siftwork.sources.workspace import Workspace, checkpoint
 MAX_GAIN_PERCENT, EFFORT_SCALE = 20, 5
 MAX_EFFORT, INCENTIVE_SCALE = 10, 400_000
 
+RISK_NUMBERS = ("monthly_income", "existing_emi", "loan_amount", "interest_rate", "var1")
 
-def _score_leads(leads: DataFrame, features: Sequence[str], model: Boosting, keep: Sequence[str] = ()) -> DataFrame:
-    """Split the leads, learn approval from the training part, and give every lead a calibrated `probability`."""
+
+def _score_leads(
+    leads: DataFrame, features: Sequence[str], boosting: Boosting, keep: Sequence[str] = (), stop_early: bool = True
+) -> DataFrame:
+    """Split the leads, learn approval from the training part, and give every lead a `probability`."""
     examples = checkpoint(with_features(leads, features).select("lead_id", "approved", *keep, "features"))
     split = with_subsets(examples, ["lead_id"], is_labelled())
-    predictor = model.fit_classifier(training_examples(split, "approved", ["lead_id"]), calibrated=True)
-    return checkpoint(predictor.score(split).drop("features"))
+    model = boost_on_train(split, ["lead_id"], "approved", Logistic(), boosting, stop_early)
+    return checkpoint(model.score(split).drop("features"))
 
 
 def _subset(scored: DataFrame, name: str) -> DataFrame:
@@ -48,12 +53,13 @@ def loan_approval_prediction(
 ) -> DataFrame:
     """Predict which loan leads are approved, from raw leads to a submission file.
 
+    At so small a learning rate no round is too many, so all of them are trained.
     Writes `profile` and `correlated_columns` for both datasets, `features`, `validation` and `submission`.
     """
     workspace, leads = Workspace(spark, out_dir), read_leads(spark, data_dir)
     table, features = lead_features(leads, workspace)
     boosting = Boosting(depth=3, rate=0.001, rounds=rounds, row_share=0.9, feature_share=0.7)
-    scored = _score_leads(table, features, boosting)
+    scored = _score_leads(table, features, boosting, stop_early=False)
 
     datasets = leads.withColumn("dataset", F.when(is_labelled(), "train").otherwise("test"))
     pairs = correlations(datasets, numeric_columns(leads, exclude=["approved"]), by=["dataset"])
@@ -105,13 +111,36 @@ def binary_coded_risk_prediction(
     leads = read_leads(spark, data_dir)
     categories = ["gender", "city_category", "employer_category1", "primary_bank_code", "lead_source"]
     coded, bits = OrdinalCodes(leads.where(is_labelled()), categories).apply_binary(spread(leads))
-    features = [*bits, "monthly_income", "existing_emi", "loan_amount", "interest_rate", "var1"]
     boosting = Boosting(depth=6, rate=0.087, rounds=rounds, min_leaf_rows=100)
     with_bits = coded.withColumn("bits", F.array(*bits))
-    scored = _score_leads(with_bits, features, boosting, keep=["bits"])
+    scored = _score_leads(with_bits, [*bits, *RISK_NUMBERS], boosting, keep=["bits"])
     return _deliver(Workspace(spark, out_dir), scored, ["probability"])
 
 
+def lead_boosted_tree_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 35
+) -> DataFrame:
+    """Learn regularised boosted trees from all labelled leads, and publish them as a table of nodes for review.
+
+    Each tree is finished before the next begins and margins start at 0, so every figure can be recomputed from the
+    leads and the earlier trees: a node's `n` leads, their summed `gradient` p - approved and `cover` p(1 - p), and
+    its split's `gain` or its `leaf_value`. Node k sends values below `threshold` to 2k, others to 2k + 1, and missing
+    ones to 2k if `missing_left`. Writes the CSV `nodes`, and the test leads' probabilities as `submission`.
+    """
+    leads = with_features(spread(read_leads(spark, data_dir)), RISK_NUMBERS)
+    limits = {"min_leaf_rows": 1, "min_cover": 1.0, "min_gain": 0.008, "max_leaves": 25}
+    boosting = Boosting(depth=6, rate=0.087, rounds=rounds, overlap=False, **limits)
+    labelled, loss = is_labelled().eqNullSafe(True), Logistic(from_base_rate=False)
+    with BinnedRows(leads.where(labelled), ["lead_id"], "approved", loss, bins=256) as table:
+        [model] = table.fit([Fit(boosting)])
+
+    readable = {"node": F.col("node").cast("int"), "feature": F.get(F.lit(list(RISK_NUMBERS)), "feature")}
+    nodes = model.node_table(spark).withColumns(readable)
+    submission = model.score(leads.where(~labelled)).select("lead_id", "probability")
+    Workspace(spark, out_dir).export_all(nodes=nodes.coalesce(1), submission=submission)
+    return nodes
+
+
 def balanced_cutoff_prediction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 260, depth: int = 10
 ) -> DataFrame:

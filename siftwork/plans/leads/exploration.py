@@ -56,7 +56,7 @@ def lead_source_crosstab(spark: SparkSession, data_dir: str, out_dir: str | None
     """Cross-tabulate bank type against source category with mean amounts; writes the wide CSV `counts`."""
     means = ["loan_amount", "existing_emi", "emi"]
     cells, wide = crosstab(read_leads(spark, data_dir), "primary_bank_type", "source_category", means)
-    Workspace(spark, out_dir).export_all(**wide)
+    Workspace(spark, out_dir).export_wide("counts", wide)
     return cells
 
 

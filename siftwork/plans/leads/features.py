@@ -65,8 +65,7 @@ def lead_features(leads: DataFrame, workspace: Workspace, as_of: str = AS_OF) ->
     coded = codes.apply(spread(leads), list(CODED_COLUMNS.values()))
     table = coded.withColumns({**numbers, "hot_levels": hot_levels(FLAGGED_COLUMNS)})
     names = [*CODED_COLUMNS.values(), *numbers]
-    for name, wide in flags.wide("features", table, ["lead_id", *names, "hot_levels", "approved"]):
-        workspace.save(name, wide)
+    workspace.save_wide("features", flags.wide(table, ["lead_id", *names, "hot_levels", "approved"]))
     return flags.with_vector(table), [*names, "levels"]
 
 

@@ -1,24 +1,29 @@
-"""Models of the interest rate offered to a lead: selection, tuning, inspection and blending."""
+"""Models of the interest rate offered to a lead: selection, tuning, inspection, blending and stacking."""
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwork.functions.numbers import finite, flag
+from siftwork.operators.boosting import (
+    BinnedRows,
+    Boosting,
+    Ensemble,
+    Fit,
+    Patience,
+    Squared,
+    boost_on_train,
+    predicted_by,
+)
 from siftwork.operators.encoding import LevelFlags
-from siftwork.operators.ensembles import blend, compare_with_blend
+from siftwork.operators.ensembles import blend, compare_with_blend, stacked
 from siftwork.operators.forests import RegularisedForest, forest_errors
 from siftwork.operators.inspection import partial_dependence
-from siftwork.operators.models import (
-    Boosting,
-    Examples,
-    fit_with_early_stopping,
-    training_examples,
-    with_features,
-    with_scores,
-)
+from siftwork.operators.metrics import regression_errors
+from siftwork.operators.models import Examples, with_features, with_scores
 from siftwork.operators.profiling import varying_columns
 from siftwork.operators.splits import folds, with_subsets
 from siftwork.operators.statistics import (
@@ -27,7 +32,7 @@ from siftwork.operators.statistics import (
     regression_f_scores,
     select_k_best,
 )
-from siftwork.operators.tuning import boosting_errors, grid_search, mean_error
+from siftwork.operators.tuning import boost_by_fold, grid_search, mean_error
 from siftwork.plans.leads.features import read_leads
 from siftwork.sizing import small_table, spread
 from siftwork.sources.delimited import read_csv
@@ -37,6 +42,7 @@ RATE = "interest_rate"
 NUMBERS = ("monthly_income", "existing_emi", "loan_amount", "loan_period", "var1")
 CATEGORIES = ("city_category", "employer_category1")
 FOLDS = 3
+GRID_RATES, GRID_ROUNDS = (0.01, 0.1, 1.0), (20, 40)
 FOREST_GRID = {"max_leaves": (1_000, *range(1_200, 2_001, 100)), "l2": (0.1, 0.2, 0.3), "min_leaf_rows": (5, 10)}
 
 # A linear model with an intercept leaves out one level of each category.
@@ -86,6 +92,25 @@ def rate_feature_count_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate_elimination(leads, features, RATE, fold, FOLDS)
 
 
+def _split_leads_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lead with its `subset` and `features`, of which none is constant."""
+    leads = _leads(spark, data_dir)
+    hashed = leads.withColumns({name: F.xxhash64(name) for name in CATEGORIES})
+    varying = varying_columns(hashed, [*NUMBERS, *CATEGORIES])
+    flagged, candidates = _with_flags(leads, [name for name in CATEGORIES if name in varying])
+    features = [name for name in candidates if name in varying or name not in NUMBERS]
+    rows = checkpoint(with_features(flagged, features).select("lead_id", RATE, "features"))
+    return with_subsets(rows, ["lead_id"], F.col(RATE).isNotNull())
+
+
+def _three_regressors(rounds: int) -> dict[str, Boosting]:
+    return {
+        "rate_a": Boosting(depth=4, rate=0.15, rounds=rounds),
+        "rate_b": Boosting(depth=6, rate=0.09, rounds=rounds, row_share=0.8, max_leaves=25),
+        "rate_c": Boosting(depth=2, rate=0.3, rounds=rounds, feature_share=0.7, penalty=10.0),
+    }
+
+
 def blended_rate_regression(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 1_000
 ) -> DataFrame:
@@ -93,18 +118,11 @@ def blended_rate_regression(
 
     Writes each model's test predictions, their blend by id as `submission`, and `validation`.
     """
-    settings = {
-        "rate_a": Boosting(depth=5, rate=0.2, rounds=rounds),
-        "rate_b": Boosting(depth=4, rate=0.4, rounds=rounds, row_share=0.8),
-        "rate_c": Boosting(depth=3, rate=0.6, rounds=rounds, feature_share=0.7),
-    }
-    leads = _leads(spark, data_dir)
-    hashed = leads.withColumns({name: F.xxhash64(name) for name in CATEGORIES})
-    varying = varying_columns(hashed, [*NUMBERS, *CATEGORIES])
-    flagged, candidates = _with_flags(leads, [name for name in CATEGORIES if name in varying])
-    features = [name for name in candidates if name in varying or name not in NUMBERS]
-    leads = with_features(with_subsets(flagged, ["lead_id"], F.col(RATE).isNotNull()), features)
-    predictors = dict(zip(settings, fit_with_early_stopping(leads, RATE, settings.values())))
+    leads, settings = _split_leads_with_features(spark, data_dir), _three_regressors(rounds)
+    labelled, is_valid = leads.where(F.col("subset") != "test"), F.col("subset") == "valid"
+    with BinnedRows(labelled, ["lead_id"], RATE, Squared(), fold=is_valid, unseen=1) as table:
+        models = table.fit([Fit(own, held_out=1, patience=Patience.for_rate(own.rate)) for own in settings.values()])
+    predictors = {name: model.first(model.best_round) for name, model in zip(settings, models)}
     scored = checkpoint(with_scores(leads, predictors).select("lead_id", "subset", RATE, *settings))
 
     workspace, test = Workspace(spark, out_dir), scored.where(F.col("subset") == "test")
@@ -118,20 +136,58 @@ def blended_rate_regression(
     return scored.drop(RATE).withColumn("blended", sum(map(F.col, settings)) / len(settings))
 
 
+def stacked_rate_regression(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 50
+) -> DataFrame:
+    """Stack three boosted regressors of the interest rate, with weights learned from out-of-fold predictions.
+
+    A train lead is predicted by models of the other two folds, and any other lead by models of all train leads; all
+    twelve grow in the same passes. With fewer train leads than folds, predictions are null.
+    Writes `validation` and `submission`.
+    """
+    leads, settings = _split_leads_with_features(spark, data_dir), _three_regressors(rounds)
+    is_train = F.col("subset") == "train"
+    leads = leads.withColumn("fold", F.when(is_train, folds(leads.where(is_train), ["lead_id"], FOLDS)))
+    with BinnedRows(leads.where(is_train), ["lead_id"], RATE, Squared(), F.col("fold")) as table:
+        enough = F.lit(table.moments_without(None)[0] >= FOLDS)
+        models = boost_by_fold(table, list(settings.values()), [*range(FOLDS), None])
+    own_model = F.coalesce("fold", F.lit(FOLDS))
+    predictions = {name: F.when(enough, predicted_by(by_fold, own_model)) for name, by_fold in zip(settings, models)}
+    scored = checkpoint(leads.withColumns(predictions).drop("features"))
+    scored = scored.withColumn("stacked", stacked(scored.where(is_train), list(settings), RATE))
+
+    valid = scored.where(F.col("subset") == "valid").unpivot(RATE, [*settings, "stacked"], "model", "predicted")
+    Workspace(spark, out_dir).export_all(
+        validation=regression_errors(valid, RATE, "predicted", by=["model"]),
+        submission=scored.where(F.col("subset") == "test").select("lead_id", F.col("stacked").alias(RATE)),
+    )
+    return scored.drop(RATE)
+
+
+def _held_out_rmse(model: Ensemble) -> float | None:
+    return model.held_out_losses[-1] and math.sqrt(model.held_out_losses[-1])
+
+
 def rate_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None, depth: int = 3) -> DataFrame:
-    """Choose a boosted regressor's learning rate and rounds by cross-validation; saves the refitted `model`."""
+    """Choose a boosted regressor's learning rate and rounds by cross-validation; saves the refitted `model`.
+
+    A shorter model is the start of a longer one, so each rate is trained once per fold.
+    """
     leads = _leads(spark, data_dir).dropna(subset=RATE)
-    examples = _in_folds(leads, with_features(*_with_flags(leads)))
-    grid = {"depth": [depth], "rounds": (20, 40), "rate": (0.01, 0.1, 1.0)}
-    trials = [
-        (Boosting(**setting), [error and math.sqrt(error) for error in by_fold])
-        for setting, by_fold in grid_search(examples, FOLDS, grid, boosting_errors, shared=["rounds"])
-    ]
-    best, _ = min(trials, key=lambda trial: mean_error(trial[1]) or 0.0)
-    Workspace(spark, out_dir).write("model", examples.fit(best.regressor(), default=0.0).save)
+    fold, settings = folds(leads, ["lead_id"], FOLDS), [Boosting(depth, rate, max(GRID_ROUNDS)) for rate in GRID_RATES]
+    with BinnedRows(with_features(*_with_flags(leads)), ["lead_id"], RATE, Squared(), fold) as table:
+        models = dict(zip(GRID_RATES, boost_by_fold(table, settings, range(FOLDS))))
+        errors = {
+            (rate, rounds): [_held_out_rmse(model.first(rounds)) for model in by_fold]
+            for rounds in GRID_ROUNDS
+            for rate, by_fold in models.items()
+        }
+        best = min(errors, key=lambda setting: mean_error(errors[setting]) or 0.0)
+        [refitted] = table.fit([Fit(Boosting(depth, *best))])
+    Workspace(spark, out_dir).write("model", partial(refitted.save, spark))
     return small_table(
         spark,
-        [(setting.rate, setting.rounds, errors, mean_error(errors), setting == best) for setting, errors in trials],
+        [(*setting, by_fold, mean_error(by_fold), setting == best) for setting, by_fold in errors.items()],
         "learning_rate double, rounds int, fold_rmse array<double>, mean_rmse double, is_best boolean",
     )
 
@@ -164,6 +220,6 @@ def rate_forest_tuning(spark: SparkSession, data_dir: str, out_dir: str | None =
 def rate_partial_dependence(spark: SparkSession, data_dir: str, rounds: int = 1_000) -> DataFrame:
     """Show how the mean predicted interest rate moves as income, loan period or grade sweeps its range."""
     leads, features = _with_flags(_leads(spark, data_dir).dropna(subset=RATE))
-    examples = training_examples(with_features(leads, features).withColumn("subset", F.lit("train")), RATE, ["lead_id"])
-    predictor = Boosting(depth=4, rate=0.3, rounds=rounds).fit_regressor(examples)
-    return partial_dependence(predictor, leads, features, swept=["monthly_income", "loan_period", "var1"])
+    rows = with_features(leads, features).withColumn("subset", F.lit("train"))
+    model = boost_on_train(rows, ["lead_id"], RATE, Squared(), Boosting(depth=4, rate=0.15, rounds=rounds))
+    return partial_dependence(model, leads, features, swept=["monthly_income", "loan_period", "var1"])

@@ -1,5 +1,6 @@
 """Models that predict from telemetry whether malware will be detected on a machine."""
 
+from functools import partial
 from statistics import fmean
 
 from pyspark.ml import PipelineModel
@@ -9,21 +10,12 @@ from pyspark.sql import functions as F
 
 from siftwork.functions.numbers import flag
 from siftwork.functions.vectors import as_dense_vector
+from siftwork.operators.boosting import Boosting, Logistic, boost_on_train
 from siftwork.operators.encoding import LevelFlags, Scaler
 from siftwork.operators.ensembles import majority_vote
-from siftwork.operators.inspection import feature_importances, split_counts
+from siftwork.operators.inspection import feature_importances
 from siftwork.operators.metrics import auc_report, classification_report, confusion_matrix
-from siftwork.operators.models import (
-    Boosting,
-    Examples,
-    Predictor,
-    fit_on_train,
-    forest,
-    logistic,
-    training_examples,
-    with_features,
-    with_scores,
-)
+from siftwork.operators.models import Examples, Predictor, fit_on_train, forest, logistic, with_features, with_scores
 from siftwork.operators.profiling import varying_columns
 from siftwork.operators.splits import with_stratified_folds, with_subsets
 from siftwork.operators.statistics import redundant_columns
@@ -69,15 +61,15 @@ def malware_detection_models(
     levels = [row.name for row in flags.names().collect()] or ["no_levels"]
     names = [*levels, *scaler.moments, *(f"{column}_is_missing" for column in scaler.moments)]
 
-    boosting = Boosting(depth=depth, rate=0.03, rounds=rounds, min_leaf_rows=50)
-    train = training_examples(rows, LABEL, [KEY])
+    boosting = Boosting(depth=depth, rate=0.03, rounds=rounds, min_leaf_rows=50, max_leaves=31)
+    train = Examples.of(rows.where(is_train), LABEL)
     fits = {
         "logistic": lambda: train.fit(logistic()),
         "forest": lambda: train.fit(forest()),
-        "boosted": lambda: boosting.fit_classifier(train),
+        "boosted": lambda: boost_on_train(rows, [KEY], LABEL, Logistic(), boosting),
     }
     predictors = dict(zip(fits, side_by_side(spark, *fits.values())))
-    workspace.write("model", predictors["boosted"].save)
+    workspace.write("model", partial(predictors["boosted"].save, spark))
 
     scored = (
         checkpoint(with_scores(rows, predictors).drop("features"))
@@ -89,7 +81,7 @@ def malware_detection_models(
         confusion=confusion_matrix(judged, LABEL, "predicted", by),
         class_scores=classification_report(judged, LABEL, "predicted", by),
         auc=auc_report(judged, LABEL, "probability", by),
-        importances=feature_importances(spark, predictors["forest"], names),
+        importances=feature_importances(spark, predictors["forest"].importances, names),
         submission=scored.where(is_test & (F.col("model") == "boosted")).select(KEY, "probability"),
     )
     return scored.select(KEY, "model", "subset", "probability", "predicted")
@@ -109,18 +101,17 @@ def pruned_model_importance(
     features = [column for column in varying_columns(labelled, candidates) if column not in rejected]
     rows = with_features(spread(with_subsets(machines, [KEY], is_labelled())), features)
     boosting = Boosting(depth=6, rate=0.08, rounds=rounds, min_leaf_rows=50)
-    predictor = boosting.fit_classifier(training_examples(rows, LABEL, [KEY]))
-    model_path = workspace.write("model", predictor.save)
+    model = boost_on_train(rows, [KEY], LABEL, Logistic(), boosting)
+    workspace.write("model", partial(model.save, spark))
 
-    counts = {} if predictor.is_constant else split_counts(spark, model_path)
-    splits = dict.fromkeys(candidates, 0) | {features[number]: count for number, count in counts.items()}
+    splits = dict.fromkeys(candidates, 0) | dict(zip(features, model.per_feature()))
     total = max(sum(splits.values()), 1)
     importances = small_table(
         spark,
         [(name, name in rejected, n, n / total) for name, n in sorted(splits.items(), key=lambda item: -item[1])],
         "feature string, rejected boolean, n_splits bigint, importance double",
     )
-    scored = predictor.score(rows).withColumn("predicted", flag(F.col("probability") > 0.5))
+    scored = model.score(rows).withColumn("predicted", flag(F.col("probability") > 0.5))
     workspace.export_all(
         importances=importances.coalesce(1),
         validation=auc_report(scored.where(F.col("subset") == "valid"), LABEL),

@@ -71,14 +71,15 @@ def machine_feature_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     workspace, machines = Workspace(spark, out_dir), with_collapsed_levels(read_machines(spark, data_dir))
     flags, kept, labelled = LevelFlags(machines, CATEGORIES), [KEY, *kept_numbers(machines)], F.col(LABEL).isNotNull()
 
-    def save(named_table: tuple[str, DataFrame]) -> DataFrame:
-        name, table = named_table
-        label_last = sorted(table.columns, key=lambda column: column == LABEL)
-        return workspace.save(name, table.select(*map(named, label_last)))
-
-    train = flags.wide("train", spread(machines.where(labelled)), [*kept, LABEL])
-    for tables in zip(train, flags.wide("test", spread(machines.where(~labelled)), kept), strict=True):
-        check_same_features(*in_parallel(spark, save, tables))
+    def label_last(group: DataFrame) -> DataFrame:
+        return group.select(*map(named, sorted(group.columns, key=lambda column: column == LABEL)))
+
+    def save(name: str) -> DataFrame:
+        rows, columns = (labelled, [*kept, LABEL]) if name == "train" else (~labelled, kept)
+        workspace.save_wide(name, map(label_last, flags.wide(spread(machines.where(rows)), columns)))
+        return workspace.load(name)
+
+    check_same_features(*in_parallel(spark, save, ["train", "test"]))
     return machines.select(KEY, hot_levels(CATEGORIES).alias("hot_levels"), F.lit(flags.count).alias("n_flags"), LABEL)
 
 

@@ -2,6 +2,7 @@
 
 from siftwork.plans.shop.catalog import product_catalog, product_feed_ingest, product_term_flags
 from siftwork.plans.shop.groups import product_clusters, product_topics
+from siftwork.plans.shop.history import track_product_changes
 from siftwork.plans.shop.intents import (
     search_amount_ranges,
     search_category_matches,
@@ -22,4 +23,5 @@ __all__ = [
     "search_facet_matches",
     "search_page_routing",
     "search_product_retrieval",
+    "track_product_changes",
 ]

@@ -8,6 +8,7 @@ from siftwork.operators.matching import with_contained_terms
 from siftwork.operators.ordering import top_k
 from siftwork.operators.reshaping import wide_tables
 from siftwork.sizing import spread
+from siftwork.sources.keyed_table import KeyedTable, fingerprint
 from siftwork.sources.tables import read_feed
 from siftwork.sources.workspace import Workspace, checkpoint
 from siftwork.sources.xml_lines import parse_xml_lines
@@ -19,35 +20,50 @@ FEED_TAGS = (
     "g:gender", "g:shipping", "g:sale_price", "g:totaldiscount", "g:pattern", "g:adult", "g:custom_label_3",
     "g:gtin", "g:custom_label_2", "g:custom_label_4", "g:material",
 )
+FEED_FIELDS = tuple(tag.removeprefix("g:") for tag in FEED_TAGS)
 AMOUNTS = ("price", "sale_price", "totaldiscount")
 SEARCH_FIELDS = ("title", "description", "product_type", "size", "color", "brand", "gender", "pattern", "material")
 AMOUNT_WITH_CURRENCY = r"(?s)\A([0-9]{1,18}).{4}\z"
 
 
+def parse_products(lines: DataFrame) -> DataFrame:
+    """One row of the 26 text `FEED_FIELDS` per complete product line."""
+    return parse_xml_lines(spread(lines), "item", FEED_TAGS)
+
+
 def feed_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row of 26 text fields per complete product line of the feed."""
-    return parse_xml_lines(spread(read_feed(spark, data_dir, "product_feed")), "item", FEED_TAGS)
+    return parse_products(read_feed(spark, data_dir, "product_feed"))
+
+
+def last_lines(products: DataFrame) -> DataFrame:
+    """For each id that is not empty, the row with the greatest `line_id`."""
+    return top_k(products.where(F.col("id") != ""), ["id"], [F.desc("line_id")], 1).drop("place")
 
 
 def _amount(field: str) -> Column:
     return F.regexp_extract(field, AMOUNT_WITH_CURRENCY, 1).try_cast("bigint")
 
 
-def merge_products(delivery: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """The catalog after a delivery of feed rows: for each id, the row with the greatest `line_id`.
-
-    Deliveries may overlap, repeat or come out of order.
-    """
+def current_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog of the whole feed, not yet computed."""
     derived = {**{field: _amount(field) for field in AMOUNTS}, "search_text": join_fields(SEARCH_FIELDS)}
-    products = delivery.where(F.col("id") != "").withColumns(derived)
-    if catalog is not None:
-        products = products.unionByName(catalog)
-    return top_k(products, ["id"], [F.desc("line_id")], 1).drop("place")
+    return last_lines(feed_products(spark, data_dir)).withColumns(derived)
 
 
-def current_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog of the whole feed, not yet computed."""
-    return merge_products(feed_products(spark, data_dir))
+def _newer_products(delivered: DataFrame, current: DataFrame | None) -> DataFrame:
+    if current is None:
+        return delivered
+    compared = delivered.join(current.select("id", F.col("line_id").alias("stored")), "id", "left")
+    return compared.where(F.col("stored").isNull() | (F.col("line_id") > F.col("stored"))).drop("stored")
+
+
+def stored_catalog(workspace: Workspace, data_dir: str, update: bool = False) -> DataFrame:
+    """The workspace's `catalog`. The feed is merged into it on `update`, or if there is none yet."""
+    spark, catalog = workspace.spark, KeyedTable(workspace, "catalog", ["id"])
+    if update or not workspace.latest("catalog"):
+        delivery = fingerprint(read_feed(spark, data_dir, "product_feed"))
+        catalog.merge(delivery, current_products(spark, data_dir), _newer_products)
+    return catalog.read()
 
 
 def product_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,10 +76,10 @@ def product_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
 def product_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the feed into the table `catalog`: one current row per product, with amounts and a search text.
 
-    Run it again with the same `out_dir` for each later delivery.
+    Run it again with the same `out_dir` for each later delivery; only the products that it updates are written.
+    An id's greatest `line_id` counts, so deliveries may overlap, repeat or come out of order.
     """
-    workspace = Workspace(spark, out_dir)
-    catalog = workspace.save("catalog", merge_products(feed_products(spark, data_dir), workspace.load("catalog")))
+    catalog = stored_catalog(Workspace(spark, out_dir), data_dir, update=True)
     return catalog.select("id", "line_id", "l2_category", *AMOUNTS, "search_text")
 
 
@@ -77,6 +93,5 @@ def product_term_flags(spark: SparkSession, data_dir: str, out_dir: str | None =
     def flags(names: Column) -> Column:
         return F.transform(names, lambda term: F.array_contains("flagged", term).cast("int"))
 
-    for name, table in wide_tables("term_flags", flagged, ["id"], terms, flags):
-        workspace.save(name, table)
+    workspace.save_wide("term_flags", wide_tables(flagged, ["id"], terms, flags))
     return flagged.select("id", "flagged", F.lit(terms.count()).alias("n_terms"))

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from siftwork.functions.strings import words
-from siftwork.operators.clustering import with_clusters, with_topics
+from siftwork.operators.clustering import with_clusters
 from siftwork.operators.embeddings import WORD_VECTOR_SIZE, train_word_vectors
 from siftwork.operators.pooling import VectorTable
+from siftwork.operators.topics import with_topics
 from siftwork.plans.shop.catalog import current_products
 from siftwork.sizing import partition_by_key
 from siftwork.sources.workspace import Workspace, checkpoint

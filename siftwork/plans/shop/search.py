@@ -1,16 +1,17 @@
 """Retrieving and ranking catalog products for a table of search phrases."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siftwork.functions.numbers import flag
 from siftwork.functions.similarity import plain_score
+from siftwork.operators.best_pairs import best_pairs
 from siftwork.operators.joins import enrich
 from siftwork.operators.ordering import ranked, top_k
 from siftwork.plans.shop import intents
-from siftwork.plans.shop.catalog import AMOUNTS, current_products
+from siftwork.plans.shop.catalog import AMOUNTS, current_products, stored_catalog
 from siftwork.plans.shop.groups import TOPIC_PASSES, cluster_products, find_topics
 from siftwork.session import side_by_side
 from siftwork.sizing import partition_by_key
@@ -20,6 +21,9 @@ ANY = "*"
 POSTING = "struct<facet: string, value: string, amount: bigint>"
 HIGHEST_AMOUNT_BAND = 60
 BONUS = 10
+# More than any score, so that every strict match comes before every relaxed one.
+STRICT_LEAD = 1_000
+MAX_PUSHED_KEYS = 1_000
 BONUS_FACETS = ("l2_category", "custom_label_2")
 
 
@@ -32,17 +36,43 @@ def _best_first(score: str) -> list[Column]:
     return [F.col("tier") != "strict", F.desc(score), F.col("id")]
 
 
+def _postings(catalog: DataFrame) -> DataFrame:
+    """Each product's `id` under every (`facet`, `value`) key that can find it, with the `amount` behind a band."""
+
+    def posting(name: str, value: Column, number: Column | None = None) -> Column:
+        return F.struct(F.lit(name), value, F.lit(number)).cast(POSTING)
+
+    postings = F.array(
+        posting(ANY, F.lit(ANY)),
+        *[posting(name, F.lower(name)) for name in intents.FACETS],
+        *[posting(name, _amount_band(F.col(name)), F.col(name)) for name in AMOUNTS],
+    )
+    return catalog.select("id", F.inline(postings))
+
+
 @dataclass(frozen=True)
 class Search:
     """Answers queries from one catalog, which should be a saved or checkpointed table."""
 
     catalog: DataFrame
     values: DataFrame
+    postings: DataFrame | None = None
 
     @classmethod
     def over(cls, catalog: DataFrame) -> "Search":
         return cls(catalog, intents.facet_values(catalog))
 
+    def indexed(self) -> "Search":
+        """For many small batches of queries: store the postings once, sorted by key, so a batch reads only its own."""
+        by_key = _postings(self.catalog).orderBy("value", "facet", "id")
+        return replace(self, postings=Workspace(self.catalog.sparkSession).save("postings", by_key))
+
+    def _postings_for(self, conditions: DataFrame) -> DataFrame:
+        if self.postings is None:
+            return _postings(partition_by_key(self.catalog, "id"))
+        keys = [row.value for row in conditions.select("value").distinct().limit(MAX_PUSHED_KEYS + 1).collect()]
+        return self.postings.where(F.col("value").isin(keys)) if len(keys) <= MAX_PUSHED_KEYS else self.postings
+
     def detect(self, asked: DataFrame) -> DataFrame:
         """Each product query's intents: a `facet` with a `value`, or a measure as facet with `low` and `high`.
 
@@ -68,19 +98,9 @@ class Search:
         bands = F.sequence(_amount_band(F.coalesce("low", F.lit(0.0))), _amount_band(F.col("high")))
         keys = F.when(facet.isin(*AMOUNTS), bands.cast("array<string>")).otherwise(F.array("value"))
         conditions = detected.fillna(ANY, ["facet", "value"]).withColumn("value", F.explode(keys))
-
-        def posting(name: str, value: Column, number: Column | None = None) -> Column:
-            return F.struct(F.lit(name), value, F.lit(number)).cast(POSTING)
-
-        postings = F.array(
-            posting(ANY, F.lit(ANY)),
-            *[posting(name, F.lower(name)) for name in intents.FACETS],
-            *[posting(name, _amount_band(F.col(name)), F.col(name)) for name in AMOUNTS],
-        )
-        products = partition_by_key(self.catalog, "id").select("id", F.inline(postings))
         within_bounds = amount.between(F.coalesce("low", amount), F.coalesce("high", amount))
         return (
-            enrich(products, conditions, ["facet", "value"], "inner")
+            enrich(self._postings_for(conditions), conditions, ["facet", "value"], "inner")
             .where(~facet.isin(*AMOUNTS) | within_bounds)
             .groupBy("id", "query", "n_conditions")
             .agg(
@@ -100,14 +120,15 @@ class Search:
     def best_products(self, phrases: DataFrame, count: int) -> DataFrame:
         """The `count` best products of each phrase by tier and base score.
 
-        A relaxed match cannot win where there are enough strict ones, so it is not scored.
+        Matches whose bound cannot reach the best so far are never aligned with their phrase.
         """
-        asked, is_strict = intents.with_query(phrases), F.col("tier") == "strict"
-        matches = self.retrieve(self.detect(asked))
-        strict = checkpoint(matches.groupBy("query").agg(F.count_if(is_strict).alias("n_strict")))
-        contenders = enrich(matches, strict, ["query"], "inner").where(is_strict | (F.col("n_strict") < count))
-        scored = self.score(contenders).withColumnRenamed("base_score", "score")
-        best = checkpoint(top_k(scored, ["query"], _best_first("score"), count))
+        asked, lead = intents.with_query(phrases), STRICT_LEAD * flag(F.col("tier") == "strict")
+        matches = checkpoint(self.retrieve(self.detect(asked)))
+        pairs = enrich(self.catalog.select("id", F.lower("search_text").alias("text")), matches, ["id"], "inner")
+        by_query, head_start = pairs.sortWithinPartitions("query"), lead + F.col("facet_bonus")
+        scored = best_pairs(by_query, "query", "id", [("query", "text")], F.lit(count), head_start, carried=["tier"])
+        ranking = top_k(scored, ["query"], [F.desc("score"), "id"], count)
+        best = checkpoint(ranking.withColumn("score", F.col("score") - lead))
         return enrich(asked, best, ["query"], "inner").select("phrase_id", "place", "id", "tier", "score")
 
 
@@ -142,7 +163,7 @@ def product_search(
     without reading the feed. Reports each phrase's page or conditions as `intents`.
     """
     workspace = Workspace(spark, out_dir)
-    catalog = workspace.keep("catalog", lambda: current_products(spark, data_dir))
+    catalog = stored_catalog(workspace, data_dir)
     asked, search = intents.read_phrases(spark, data_dir), Search.over(catalog)
     clusters, topics, detected = side_by_side(
         spark,

@@ -1,11 +1,19 @@
 """Labelled texts: features, and models of sentiment, authorship and toxicity."""
 
-from siftwork.plans.texts.authors import author_dense_network, author_identification, author_sequence_classifier
+from siftwork.plans.texts.authors import (
+    author_boosting_curve,
+    author_convolution_network,
+    author_dense_network,
+    author_identification,
+    author_sequence_classifier,
+)
 from siftwork.plans.texts.features import (
     passage_lsa,
     pool_text_vectors,
+    text_context_tags,
     text_embedding_matrix,
     text_style_features,
+    text_subword_vectors,
     text_tag_counts,
     text_term_counts,
     text_tfidf,
@@ -13,18 +21,24 @@ from siftwork.plans.texts.features import (
     text_word_list_counts,
     text_word_vectors,
 )
+from siftwork.plans.texts.ingest import load_text_csv
 from siftwork.plans.texts.toxicity import predict_toxicity
 from siftwork.plans.texts.tweets import tweet_adaptive_search, tweet_polarity_cutoff, tweet_sentiment_prediction
 
 __all__ = [
+    "author_boosting_curve",
+    "author_convolution_network",
     "author_dense_network",
     "author_identification",
     "author_sequence_classifier",
+    "load_text_csv",
     "passage_lsa",
     "pool_text_vectors",
     "predict_toxicity",
+    "text_context_tags",
     "text_embedding_matrix",
     "text_style_features",
+    "text_subword_vectors",
     "text_tag_counts",
     "text_term_counts",
     "text_tfidf",

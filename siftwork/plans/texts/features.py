@@ -1,8 +1,6 @@
 """Features of labelled texts, each as a job of its own and together as model input."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwork.functions.columns import named
@@ -13,7 +11,9 @@ from siftwork.operators import text
 from siftwork.operators.embeddings import WORD_VECTOR_SIZE, train_word_vectors, with_latent_components
 from siftwork.operators.lexicon import WORD_LIST_COUNTS, stop_words, with_tag_counts, with_word_list_counts
 from siftwork.operators.pooling import VectorTable
-from siftwork.operators.reshaping import column_groups, expand_array
+from siftwork.operators.reshaping import column_groups, expand_array, wide_tables
+from siftwork.operators.subwords import fit_piece_vectors, with_subword_vectors
+from siftwork.operators.tagging import context_tags
 from siftwork.session import side_by_side
 from siftwork.sizing import spread
 from siftwork.sources.tables import read_table
@@ -64,6 +64,26 @@ def text_word_vectors(spark: SparkSession, data_dir: str, size: int = WORD_VECTO
     return train_word_vectors(read_texts(spark, data_dir), words("body"), size)
 
 
+def text_subword_vectors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = WORD_VECTOR_SIZE, min_count: int = 5
+) -> DataFrame:
+    """Learn vectors for pieces of words, and give one to every word of the texts and of the forum's comments.
+
+    Only words that the texts hold `min_count` times teach, by their contexts up to five places away; `n` is 0 for a
+    word that the texts lack. Keeps `piece_vectors`, so a run with the same `out_dir` serves new words without learning.
+    """
+    texts, comments = read_texts(spark, data_dir), spread(read_table(spark, data_dir, "forum_comments"))
+
+    def learn() -> DataFrame:
+        whole_words = train_word_vectors(texts, words("body"), size, window=5)
+        return fit_piece_vectors(whole_words.where(F.col("n") >= min_count), size)
+
+    word = F.explode(words("body")).alias("word")
+    mentions = texts.select(word, F.lit(1).alias("n")).union(comments.select(word, F.lit(0)))
+    pieces = Workspace(spark, out_dir).keep("piece_vectors", learn)
+    return with_subword_vectors(mentions.groupBy("word").agg(F.sum("n").alias("n")), pieces, size)
+
+
 def pool_text_vectors(
     spark: SparkSession, data_dir: str, vectors_path: str, size: int = LEXICON_VECTOR_SIZE
 ) -> DataFrame:
@@ -104,10 +124,30 @@ def text_word_list_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_tag_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each text's parts of speech; writes `tag_counts` with a column per tag and returns it in long form."""
-    workspace, lexicon, parts = Workspace(spark, out_dir), read_table(spark, data_dir, "lexicon"), []
-    for name, tags in column_groups("tag_counts", lexicon.select("pos_tag"), taken=["text_id"]):
+    workspace, lexicon = Workspace(spark, out_dir), read_table(spark, data_dir, "lexicon")
+
+    def counts_of(tags: dict[str, str]) -> DataFrame:
         counted = with_tag_counts(read_texts(spark, data_dir), "body", lexicon, list(tags))
-        wide = workspace.save(name, counted.select("text_id", *expand_array(F.col("tag_counts"), list(tags.values()))))
-        by_tag = F.map_from_arrays(F.lit(list(tags)), F.array(*map(named, tags.values()))).cast("map<string, int>")
-        parts.append(wide.select("text_id", F.explode(by_tag).alias("pos_tag", "n")))
-    return reduce(DataFrame.union, parts)
+        return counted.select("text_id", *expand_array(F.col("tag_counts"), list(tags.values())))
+
+    groups = list(column_groups(lexicon.select("pos_tag"), taken=["text_id"]))
+    workspace.save_wide("tag_counts", map(counts_of, groups))
+    tags = {tag: heading for group in groups for tag, heading in group.items()}
+    by_tag = F.map_from_arrays(F.lit(list(tags)), F.array(*map(named, tags.values()))).cast("map<string, int>")
+    return workspace.load("tag_counts").select("text_id", F.explode(by_tag).alias("pos_tag", "n"))
+
+
+def text_context_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give every word a part of speech, inferring those that the lexicon lacks from neighbours and endings.
+
+    Writes `tag_counts` with a column per tag.
+    """
+    lexicon = read_table(spark, data_dir, "lexicon")
+    tagged = checkpoint(context_tags(read_texts(spark, data_dir), "text_id", "body", lexicon))
+
+    def counts(names: Column) -> Column:
+        return F.transform(names, lambda name: F.size("tags") - F.size(F.array_remove("tags", name)))
+
+    wide = wide_tables(tagged, ["text_id"], lexicon.select("pos_tag"), counts)
+    Workspace(spark, out_dir).save_wide("tag_counts", wide)
+    return tagged

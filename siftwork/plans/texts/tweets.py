@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from siftwork.functions.numbers import flag
 from siftwork.functions.vectors import as_dense_vector
+from siftwork.operators.boosting import BinnedRows, Boosting, Ensemble, Fit, Logistic, boost_on_train, predicted_by
 from siftwork.operators.lexicon import SentimentScorer, lexicon_tags, with_tag_counts
 from siftwork.operators.metrics import auc_report, balanced_cutoff, classification_report, roc_curve, roc_summary
-from siftwork.operators.models import Boosting, Examples, training_examples, with_features
+from siftwork.operators.models import with_features
 from siftwork.operators.splits import folds, with_subsets
-from siftwork.operators.tuning import Range, adaptive_search, cross_validated_classes, fold_accuracies, until_stalled
+from siftwork.operators.tuning import Range, adaptive_search, boost_by_fold, fold_accuracies
 from siftwork.plans.texts.features import COMMON_FEATURES, read_texts, with_common_features
 from siftwork.sizing import small_table
 from siftwork.sources.tables import read_table
@@ -20,7 +21,7 @@ from siftwork.sources.workspace import Workspace, checkpoint
 LABEL = "sentiment_label"
 SCORE_DECIMALS = 9
 SEARCH_FOLDS = 5
-MIN_TRIALS, MAX_TRIALS, PATIENCE = 6, 100, 3
+MIN_TRIALS, MAX_TRIALS = 6, 100
 TRIALS_SCHEMA = """trial int, learning_rate double, max_depth int, min_leaf_rows int, rounds int,
     mean_accuracy double, best_so_far double, is_best boolean"""
 
@@ -57,8 +58,8 @@ def tweet_sentiment_prediction(
     workspace = Workspace(spark, out_dir)
     tweets = with_subsets(_tweets_with_features(spark, data_dir, workspace), ["text_id"], _is_labelled())
     boosting = Boosting(depth=5, rate=0.05, rounds=rounds, feature_share=0.5)
-    predictor = boosting.fit_classifier(training_examples(tweets, LABEL, ["text_id"]))
-    scored = checkpoint(predictor.score(tweets).select("text_id", "body", LABEL, "subset", "probability"))
+    model = boost_on_train(tweets, ["text_id"], LABEL, Logistic(), boosting)
+    scored = checkpoint(model.score(tweets).select("text_id", "body", LABEL, "subset", "probability"))
 
     is_valid = F.col("subset") == "valid"
     curve = checkpoint(roc_curve(scored.where(is_valid), LABEL, "probability"))
@@ -87,40 +88,42 @@ def tweet_adaptive_search(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    trials: int | None = None,
+    trials: int = 8,
     max_depth: int = 5,
-    max_rounds: int = 12,
+    max_rounds: int = 100,
     max_leaf_rows: int = 50,
 ) -> DataFrame:
     """Tune the boosted tweet classifier by a search in which earlier trials guide later ones.
 
-    Depth, rounds and the least rows of a leaf range from 1 to the given limits; a trial costs five fits.
-    Unless a number of `trials` is given, the search goes on, for at most 100, until three guided trials in a row
-    gain less than the sampling error of an accuracy.
+    Depth, rounds and the least rows of a leaf range from 1 to the given limits. Trials come in waves of four, whose
+    five folds each are all trained in the same passes.
     Writes `trials` after every trial, and the best setting's labels for the test tweets as `submission`.
     """
-    if trials is not None and not MIN_TRIALS <= trials <= MAX_TRIALS:
+    if not MIN_TRIALS <= trials <= MAX_TRIALS:
         raise ValueError(f"the number of trials must be from {MIN_TRIALS} to {MAX_TRIALS}")
     workspace = Workspace(spark, out_dir)
     tweets = _tweets_with_features(spark, data_dir, workspace)
     labelled = tweets.where(_is_labelled())
-    examples = Examples.of(labelled.withColumn("fold", folds(labelled, ["text_id"], SEARCH_FOLDS)), LABEL, ["fold"])
-
+    labelled = labelled.withColumns({"fold": folds(labelled, ["text_id"], SEARCH_FOLDS), "label": F.col(LABEL)})
     limits = {"depth": max_depth, "min_leaf_rows": max_leaf_rows, "rounds": max_rounds}
-    space = {"rate": Range(0.01, 1.0), **{name: Range(1, limit) for name, limit in limits.items()}}
+    space, finished = {"rate": Range(0.01, 1.0), **{name: Range(1, limit) for name, limit in limits.items()}}, []
 
-    def mean_accuracy(settings: dict) -> float:
-        predictions = cross_validated_classes(examples, SEARCH_FOLDS, Boosting(**settings).classifier)
+    def mean_accuracy(by_fold: list[Ensemble]) -> float:
+        predictions = labelled.withColumn("predicted", flag(predicted_by(by_fold, F.col("fold")) > 0.5))
         return fmean(fold_accuracies(predictions).values() or [0.0])
 
-    search, finished = adaptive_search(space, mean_accuracy, trials or MAX_TRIALS), []
-    if trials is None:
-        search = until_stalled(search, PATIENCE, min_gain=0.5 / max(1, examples.count) ** 0.5)
-    for trial in search:
-        finished.append(trial)
-        workspace.export("trials", _trials_table(spark, finished).coalesce(1))
+    with BinnedRows(labelled, ["text_id"], LABEL, Logistic(), F.col("fold")) as table:
+
+        def evaluate(wave: list[dict]) -> list[float]:
+            settings = [Boosting(**setting) for setting in wave]
+            return list(map(mean_accuracy, boost_by_fold(table, settings, range(SEARCH_FOLDS))))
+
+        for trial in adaptive_search(space, evaluate, trials):
+            finished.append(trial)
+            workspace.export("trials", _trials_table(spark, finished).coalesce(1))
+        best, _ = max(finished, key=lambda trial: trial[1])
+        [model] = table.fit([Fit(Boosting(**best))])
 
-    best, _ = max(finished, key=lambda trial: trial[1])
-    predicted = examples.fit(Boosting(**best).classifier()).score(tweets.where(~_is_labelled()))
+    predicted = model.score(tweets.where(~_is_labelled()))
     workspace.export("submission", predicted.select("text_id", flag(F.col("probability") > 0.5).alias("label")))
     return _trials_table(spark, finished)

@@ -1,14 +1,17 @@
 """Revenue per store visitor: observed, and predicted from the properties of their visits."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siftwork.functions.columns import with_computed
 from siftwork.functions.json_text import json_fields
 from siftwork.functions.numbers import log_or_zero, parse_number
+from siftwork.operators.boosting import Boosting, Squared, boost_on_train
 from siftwork.operators.encoding import OrdinalCodes, with_routed_fields
 from siftwork.operators.metrics import regression_errors
-from siftwork.operators.models import Boosting, training_examples, with_features
+from siftwork.operators.models import with_features
 from siftwork.operators.splits import with_subsets
 from siftwork.plans.visits.categories import start_parts, traffic_groups
 from siftwork.plans.visits.fields import REVENUE_FIELD, entries, field, field_routes, parse_visits
@@ -101,13 +104,12 @@ def visitor_revenue_prediction(
     kept = with_features(encoded, features).select("row_id", "dataset", "full_visitor_id", "revenue", "features")
     visits = with_subsets(checkpoint(kept), ["row_id"], F.col("dataset") == "train")
 
-    boosting = Boosting(depth=5, rate=0.05, rounds=rounds)
-    predictor = boosting.fit_regressor(training_examples(visits, "revenue", ["row_id"]))
-    workspace.write("model", predictor.save)
+    model = boost_on_train(visits, ["row_id"], "revenue", Squared(), Boosting(depth=5, rate=0.05, rounds=rounds))
+    workspace.write("model", partial(model.save, spark))
 
     is_valid = F.col("subset") == "valid"
     visitors = checkpoint(
-        predictor.score(visits.where(F.col("subset") != "train"), "predicted")
+        model.score(visits.where(F.col("subset") != "train"), "predicted")
         .groupBy("subset", "full_visitor_id")
         .agg(
             F.count("*").alias("n_visits"),

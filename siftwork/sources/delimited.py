@@ -4,34 +4,38 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from siftwork.functions.columns import named
 from siftwork.functions.numbers import parse_integer
+from siftwork.sources.csv_output import QUOTED_FORMAT
+from siftwork.sources.multiline import read_records
 
 Paths = str | Sequence[str]
 
-# RFC 4180 quoting. Spark's defaults would escape with a backslash and trim values on writing.
-QUOTED_FORMAT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 # A Unicode noncharacter, for reader options that cannot be switched off and must match no real text.
 NEVER_IN_TEXT = chr(0xFFFF)
+INFERRED_TYPES = ("int", "bigint", "double", "timestamp")
 
 
 def _as_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def write_csv(table: DataFrame, path: str, sep: str = ",") -> None:
-    """Write a new folder of CSV files with a header. Null is an empty field and '' a quoted one."""
-    table.write.options(**QUOTED_FORMAT, sep=sep, lineSep="\n").csv(path)
+def _read_multiline(spark: SparkSession, paths: list[str], schema: StructType | str | None, sep: str) -> DataFrame:
+    if schema is not None:
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return read_records(spark, paths, declared, sep).select("record.*")
+    texts = _read_multiline(spark, paths, spark.read.options(**QUOTED_FORMAT, sep=sep).csv(paths).schema, sep)
+
+    def narrowest(value: Column) -> Column:
+        reads_as = [F.bool_and(F.when(value != "", value.try_cast(kind).isNotNull())) for kind in INFERRED_TYPES]
+        return F.coalesce(*map(F.when, reads_as, INFERRED_TYPES), F.lit("string"))
+
+    kinds = texts.agg(*[narrowest(named(name)) for name in texts.columns]).first()
+    return texts.select(*[named(name).try_cast(kind).alias(name) for name, kind in zip(texts.columns, kinds)])
 
 
 def read_csv(
@@ -39,12 +43,14 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files or shards with a header as one table; types are inferred without a `schema`.
 
-    Each line is a record, whatever ends it, and large files are split among tasks. Set `multiline` if quoted
-    values may hold line breaks; a file is then read by one task and must keep to one kind of line end.
-    A malformed record, or a header that disagrees with the schema, is an error whichever columns are used.
+    Each line is a record, whatever ends it. Set `multiline` if quoted values may hold line breaks; the files are then
+    parsed at once by `read_records`. Either way large files are split among tasks, and a malformed record, or a
+    header that disagrees with the schema, is an error whichever columns are used.
     """
+    if multiline:
+        return _read_multiline(spark, _as_list(paths), schema, sep)
     strict = {"mode": "FAILFAST", "columnPruning": False, "enforceSchema": False}
-    reader = spark.read.options(**QUOTED_FORMAT, **strict, sep=sep, multiLine=multiline, nullValue=NEVER_IN_TEXT)
+    reader = spark.read.options(**QUOTED_FORMAT, **strict, sep=sep, nullValue=NEVER_IN_TEXT)
     return reader.csv(_as_list(paths), schema=schema, inferSchema=schema is None)
 
 

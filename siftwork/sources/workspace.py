@@ -1,30 +1,33 @@
 """Durable checkpoints and versioned job outputs on storage that all executors share."""
 
 import logging
-import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import closing
+from functools import reduce
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siftwork.session import in_parallel
-from siftwork.sources.delimited import write_csv
+from siftwork.sources.csv_output import write_csv
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 VERSION_DIGITS = 6
+COLUMN_GROUP = "columns_"
 ANY_VERSION = "v" + "[0-9]" * VERSION_DIGITS + "*"
 
 log = logging.getLogger(__name__)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
+    """The shared folder named by `spark.checkpoint.dir`. A local session without one uses its warehouse."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="siftwork-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/_siftwork"
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -60,6 +63,17 @@ class Workspace:
         file_system, path = _on_file_system(self.spark, f"{folder}/{marker}")
         file_system.createNewFile(path)
 
+    def write_text(self, file: str, text: str) -> None:
+        """Write a small new file, such as a manifest."""
+        file_system, path = _on_file_system(self.spark, file)
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, file: str) -> str:
+        file_system, path = _on_file_system(self.spark, file)
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
     def finished(self, name: str) -> list[str]:
         """The finished versions of `name`, which may be a glob pattern."""
         return [marker.removesuffix("/_SUCCESS") for marker in self._glob(f"{name}/{ANY_VERSION}/_SUCCESS")]
@@ -81,29 +95,36 @@ class Workspace:
         """Write `table` as Parquet and return it as read from there."""
         return self.spark.read.schema(table.schema).parquet(self.write(name, table.write.parquet))
 
+    def _write_groups(self, name: str, groups: Iterable[DataFrame], write: Callable[[DataFrame, str], None]) -> None:
+        groups = iter(groups)
+        first = list(islice(groups, 2))
+
+        def write_all(folder: str) -> None:
+            for number, group in enumerate(chain(first, groups), 1):
+                write(group, folder if len(first) == 1 else f"{folder}/{COLUMN_GROUP}{number:0{VERSION_DIGITS}d}")
+
+        self.write(name, write_all)
+
+    def save_wide(self, name: str, groups: Iterable[DataFrame]) -> None:
+        """Write groups of columns, which all begin with the same unique key, as one version of one table."""
+        self._write_groups(name, groups, lambda group, folder: group.write.parquet(folder))
+
+    def export_wide(self, name: str, groups: Iterable[DataFrame]) -> None:
+        """The same as CSV. Several groups lie in numbered subfolders."""
+        self._write_groups(name, groups, write_csv)
+
     def load(self, name: str) -> DataFrame | None:
-        """The newest saved version of a table, if there is one."""
-        folder = self.latest(name)
-        return self.spark.read.parquet(folder) if folder else None
+        """The newest saved version of a table with all its columns, if there is one."""
+        if not (folder := self.latest(name)):
+            return None
+        parts = sorted(self._glob(f"{name}/{folder.rpartition('/')[2]}/{COLUMN_GROUP}*")) or [folder]
+        return reduce(lambda left, right: left.join(right, left.columns[0]), map(self.spark.read.parquet, parts))
 
     def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A resumable stage: the saved table if it exists, else `build()`, saved."""
         saved = self.load(name)
         return self.save(name, build()) if saved is None else saved
 
-    def merge_once(self, name: str, delivery: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
-        """Replace the table `name` by `merge(table)`, unless a finished version already holds this `delivery`."""
-        marker = f"_MERGED_{delivery}"
-        holders = {path.removesuffix(f"/{marker}") for path in self._glob(f"{name}/{ANY_VERSION}/{marker}")}
-
-        def write(folder: str) -> None:
-            merge(self.load(name)).write.parquet(folder)
-            self._mark(folder, marker)
-
-        if holders.isdisjoint(self.finished(name)):
-            self.write(name, write)
-        return self.load(name)
-
     def export(self, name: str, table: DataFrame) -> str:
         """Write `table` as CSV with a header and return its folder."""
         return self.write(name, lambda folder: write_csv(table, folder))
@@ -126,17 +147,43 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession):
-        self._workspace = Workspace(spark)
+        self._workspace, self._folders, self._cached = Workspace(spark), {}, set()
 
     def save(self, table: DataFrame) -> DataFrame:
-        return self._workspace.save(uuid.uuid4().hex, table)
+        folder = self._workspace.path(uuid.uuid4().hex)
+        table.write.parquet(folder)
+        saved = self._workspace.spark.read.schema(table.schema).parquet(folder)
+        self._folders[saved] = folder
+        return saved
+
+    def cache(self, table: DataFrame) -> DataFrame:
+        """Let executors keep a saved table, or one made from it, until the block ends. Lost parts are read again."""
+        self._cached.add(table)
+        return table.persist()
+
+    def discard(self, saved: DataFrame) -> None:
+        """Remove a table that `save` returned, before the block ends."""
+        if saved in self._cached:
+            self._cached.remove(saved.unpersist())
+        self._remove(self._folders.pop(saved))
+
+    def replace(self, saved: DataFrame, table: DataFrame) -> DataFrame:
+        """Save the next state of an iteration and discard the last, which it may read."""
+        following = self.save(table)
+        self.discard(saved)
+        return following
+
+    def _remove(self, own_folder: str) -> None:
+        file_system, path = _on_file_system(self._workspace.spark, own_folder)
+        file_system.delete(path, True)
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *error) -> None:
-        file_system, own_folder = _on_file_system(self._workspace.spark, self._workspace.root)
-        file_system.delete(own_folder, True)
+        for table in self._cached:
+            table.unpersist()
+        self._remove(self._workspace.root)
 
 
 def _on_file_system(spark: SparkSession, location: str) -> tuple:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftwork.plans.shop.catalog import current_products
+from siftwork.plans.shop.catalog import stored_catalog
 from siftwork.plans.shop.search import Search
 from siftwork.sources.tables import SCHEMAS
 from siftwork.sources.workspace import Workspace
@@ -19,7 +19,7 @@ def answer_arriving_phrases(
     Searches the `catalog` in `out_dir`, which is built from the feed in `data_dir` if it is not there yet.
     """
     workspace = Workspace(spark, out_dir)
-    search = Search.over(workspace.keep("catalog", lambda: current_products(spark, data_dir)))
+    search = Search.over(stored_catalog(workspace, data_dir)).indexed()
 
     def answer(phrases: DataFrame, batch_id: int) -> None:
         append_once(workspace, "answers", batch_id, lambda: search.best_products(phrases, best))

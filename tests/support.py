@@ -27,7 +27,7 @@ SIZES = {
     },
 }
 
-SHORT_TRAINING = dict(rounds=10, depth=4, iterations=15, passes=3, max_depth=4, max_rounds=8, trials=6)
+SHORT_TRAINING = dict(rounds=10, depth=4, iterations=15, passes=3, batches=1, max_depth=4, max_rounds=8, trials=6)
 
 ARROW_TYPES = {
     "string": pa.string(),

@@ -6,7 +6,7 @@ import numpy as np
 from siftwork.functions.stemming import porter_stem
 from siftwork.plans import citations
 from siftwork.plans.citations.similarity import COMPARED_FIELDS, TEXT_FIELDS
-from siftwork.sources.delimited import write_csv
+from siftwork.sources.csv_output import write_csv
 from siftwork.sources.tables import read_table
 from tests import plain
 from tests.support import assert_rows, auc, exported, frame_of, read_rows, rows_of, write_tables

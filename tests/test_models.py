@@ -6,14 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from siftwork.operators.forests import RegularisedForest
-from siftwork.operators.models import (
-    Boosting,
-    Examples,
-    fit_until_converged,
-    squared_error,
-    training_examples,
-    with_features,
-)
+from siftwork.operators.models import Examples, fit_until_converged, squared_error, training_examples, with_features
 from siftwork.operators.tuning import estimator_errors, grid_search, mean_error
 
 
@@ -26,9 +19,9 @@ def line(spark):
 
 @pytest.mark.parametrize(
     ("errors", "lengths", "best"),
-    [([8, 4, 3.99], [10, 20, 40], 40), ([8, 4, 5], [10, 20, 40], 20), ([8, 4, 2, 1], [10, 20, 40, 70], 70)],
+    [([8, 9, 8], [10, 20, 40], 10), ([8, 9, 7.99, 9], [10, 20, 40, 70], 40), ([8, 4, 2, 1], [10, 20, 40, 70], 70)],
 )
-def test_training_doubles_while_that_pays(line, errors, lengths, best):
+def test_training_doubles_until_that_fails_twice_and_then_fits_every_row(line, errors, lengths, best):
     tried, remaining = [], iter(errors)
 
     def estimator(length):
@@ -36,13 +29,7 @@ def test_training_doubles_while_that_pays(line, errors, lengths, best):
         return LinearRegression(maxIter=length)
 
     predictor = fit_until_converged(training_examples(line, "y", ["id"]), estimator, 70, lambda _: next(remaining))
-    assert tried == lengths and predictor.model.getMaxIter() == best
-
-
-def test_boosting_goes_on_while_there_is_more_to_learn_and_stops_on_noise(line):
-    boosting = Boosting(depth=1, rate=0.1, rounds=40)
-    assert boosting.fit_regressor(training_examples(line, "y", ["id"])).model.getNumTrees == 40
-    assert boosting.fit_regressor(training_examples(line, F.hash("id") % 9, ["id"])).model.getNumTrees <= 20
+    assert tried == [*lengths, best] and predictor.model.summary.numInstances == 2_000
 
 
 def test_a_grid_can_tune_any_estimator(line):

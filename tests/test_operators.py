@@ -17,7 +17,7 @@ from siftwork.operators.pooling import VectorTable
 from siftwork.operators.profiling import estimate_quartiles, frequencies
 from siftwork.operators.statistics import correlations
 from siftwork.operators.text import align_embeddings, encode_sequences, with_word_counts
-from siftwork.operators.tuning import Range, adaptive_search, until_stalled
+from siftwork.operators.tuning import Range, adaptive_search
 from siftwork.sizing import BROADCAST_LIMIT_SETTING, collect_bounded, small_table
 from tests import plain
 from tests.support import SIZES, assert_rows, frame_of, rows_of, settings
@@ -253,21 +253,13 @@ def test_unknown_words_can_get_normal_noise(spark):
 
 def test_later_trials_follow_earlier_scores():
     space = {"rate": Range(0.01, 1.0), "depth": Range(1, 9)}
-    rising = [trial for trial, _ in adaptive_search(space, lambda trial: trial["rate"], 30)]
-    falling = [trial for trial, _ in adaptive_search(space, lambda trial: -trial["rate"], 30)]
+    rising = [trial for trial, _ in adaptive_search(space, lambda wave: [trial["rate"] for trial in wave], 30)]
+    falling = [trial for trial, _ in adaptive_search(space, lambda wave: [-trial["rate"] for trial in wave], 30)]
     assert len({tuple(trial.values()) for trial in rising}) == 30
     assert np.median([t["rate"] for t in rising]) > 0.3
     assert np.median([t["rate"] for t in falling]) < 0.05
 
 
-@pytest.mark.parametrize(
-    ("scores", "n_trials"),
-    [([5] * 20, 6), ([1, 2, 3, 3, 9, 9, 10, 9, 99], 8), (range(0, 40, 2), 20)],
-)
-def test_a_search_goes_on_while_it_gains_more_than_noise(scores, n_trials):
-    assert len(list(until_stalled((({}, score) for score in scores), patience=3, min_gain=1))) == n_trials
-
-
 def test_collecting_too_much_fails_and_never_truncates(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="more than 3 rows"):

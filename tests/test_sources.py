@@ -2,11 +2,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from siftwork.cli import main
+from siftwork.operators.reshaping import wide_tables
 from siftwork.session import with_settings
 from siftwork.sizing import small_table
-from siftwork.sources.delimited import read_csv, write_csv
+from siftwork.sources.csv_output import write_csv
+from siftwork.sources.delimited import read_csv
 from siftwork.sources.workspace import Scratch, Workspace, shared_root
 from siftwork.sources.xml_lines import parse_xml_lines
 from tests.support import assert_rows, settings
@@ -40,13 +43,12 @@ def test_stray_quotes_do_not_hide_a_quoted_line_break(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("text", "multiline"),
-    [('a,b,c\n1,"x\ny",z\n', False), ("a,b,c\n1,x,y,z\n", False), ("a,b,c\r\n1,x,y\r\n2,x,y\n3,x,y\n", True)],
+    [('a,b,c\n1,"x\ny",z\n', False), ("a,b,c\n1,x,y,z\n", False), ('a,b,c\n1,x,"y\n2,x,y\n', True)],
 )
 def test_a_malformed_record_fails_whichever_columns_are_used(spark, tmp_path, text, multiline):
     (tmp_path / "in.csv").write_text(text, newline="")
-    table = read_csv(spark, str(tmp_path / "in.csv"), "a int, b string, c string", multiline=multiline)
-    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
-        table.select("b").collect()
+    with pytest.raises(Exception, match="(?i)malformed|FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path), "a int, b string, c string", multiline=multiline).select("b").collect()
 
 
 def test_xml_text_loses_nested_tags_but_keeps_escaped_ones(spark):
@@ -74,6 +76,17 @@ def test_an_unfinished_version_is_neither_read_nor_touched(spark, tmp_path):
     assert workspace.latest("stage").endswith("v000003")
 
 
+def test_a_wide_table_loads_with_all_its_columns_and_only_those_of_its_version(spark, tmp_path):
+    def cells(names):
+        return F.transform(names, lambda name: name.cast("int") + F.col("id"))
+
+    workspace = Workspace(spark, tmp_path)
+    for width in (2_500, 3):
+        names = spark.range(width).select(F.format_string("%04d", "id"))
+        workspace.save_wide("wide", wide_tables(spark.range(2, numPartitions=1), ["id"], names, cells))
+        assert sorted(workspace.load("wide").collect()) == [(key, *range(key, key + width)) for key in range(2)]
+
+
 def test_scratch_tables_are_removed_and_nothing_else(spark):
     kept = Workspace(spark).save("kept", spark.range(1))
     with Scratch(spark) as scratch:

@@ -12,7 +12,6 @@ from tests.support import assert_rows, auc, exported, frame_of, read_frame, read
 MODEL_JOBS = (
     texts.tweet_adaptive_search,
     texts.tweet_sentiment_prediction,
-    texts.author_identification,
     texts.author_dense_network,
     texts.author_sequence_classifier,
     texts.text_word_vectors,
@@ -74,6 +73,12 @@ def test_words_used_alike_end_up_close(trained, large_dir):
     assert cosines[agreement == 1].mean() > cosines[agreement == -1].mean()
 
 
+@pytest.fixture
+def fully_trained(spark, large_dir, tmp_path):
+    """Like `trained`, but at a job's default settings."""
+    return lambda job: (frame_of(job(spark, large_dir, tmp_path)), tmp_path)
+
+
 def author_probabilities(job, trained, folder):
     """The validation passages' probabilities by author, their true authors, and the log loss."""
     passages, (result, out_dir) = corpus(folder, "passage"), trained(job)
@@ -85,17 +90,22 @@ def author_probabilities(job, trained, folder):
     valid = table.loc["valid"]
     truth = passages.author[valid.index]
     loss = -np.mean([np.log(max(valid.at[text, author], 1e-15)) for text, author in truth.items()])
-    assert exported(out_dir, "validation").log_loss[0] == pytest.approx(loss)
+    assert exported(out_dir, "validation").log_loss.iloc[-1] == pytest.approx(loss)
     return valid, truth, loss
 
 
-def test_boosted_author_identification(trained, large_dir):
-    valid, _, loss = author_probabilities(texts.author_identification, trained, large_dir)
+def test_boosted_author_identification(fully_trained, large_dir):
+    valid, _, loss = author_probabilities(texts.author_identification, fully_trained, large_dir)
     known = corpus(large_dir, "passage").author.count()
-    assert loss < 0.95
+    assert loss < 0.52
     assert len(valid) == known - known * 4 // 5
 
 
+def test_convolution_network_identifies_authors(fully_trained, large_dir):
+    valid, truth, _ = author_probabilities(texts.author_convolution_network, fully_trained, large_dir)
+    assert (valid.idxmax(axis=1) == truth).mean() >= 0.6
+
+
 def test_dense_network_identifies_authors(trained, large_dir):
     valid, truth, _ = author_probabilities(texts.author_dense_network, trained, large_dir)
     assert (valid.idxmax(axis=1) == truth).mean() >= 0.55

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siftwork.functions.json_text import flat_entries
-from siftwork.operators.models import Predictor
+from siftwork.operators.boosting import Ensemble
 from siftwork.plans import visits
 from siftwork.sizing import small_table
 from siftwork.sources.workspace import Workspace
@@ -87,7 +87,7 @@ def test_more_than_twenty_thousand_keys_lose_nothing(spark, tmp_path):
     visit = {"dataset": "train", "full_visitor_id": "v", "totals": paid}
     folder = write_tables(tmp_path, visits=[{**visit, "row_id": 1, "device": device}, {**visit, "row_id": 2}])
     assert visits.visit_json_flatten(spark, folder, tmp_path / "out").count() == 20_003
-    parts = [pd.read_parquet(part).set_index("row_id") for part in (tmp_path / "out").glob("flat_visits*/v*")]
+    parts = [pd.read_parquet(part).set_index("row_id") for part in (tmp_path / "out").glob("flat_visits/v*/columns_*")]
     wide = pd.concat(parts, axis=1).filter(regex="^device_")
     assert wide.loc[1].to_dict() == {f"device_k{number}": str(number) for number in range(20_001)}
     assert visits.visitor_revenue_prediction(spark, folder).count() == 1
@@ -198,4 +198,4 @@ def test_revenue_prediction_ranks_held_out_visitors(spark, large_dir, tmp_path):
     assert submission.predicted_log_revenue.notna().all()
     errors = valid.predicted_log_revenue - valid.actual_log_revenue
     assert exported(tmp_path, "validation").rmse[0] == pytest.approx((errors**2).mean() ** 0.5)
-    assert not Predictor.load(Workspace(spark, tmp_path).latest("model")).is_constant
+    assert Ensemble.load(spark, Workspace(spark, tmp_path).latest("model")).rounds > 0
