@@ -267,13 +267,15 @@ def boost_on_train(
     """Boost on all rows of subset 'train', for the `rounds` of the settings or as many fewer as generalise best.
 
     To find that length, a scout grows in the same passes on all but a watched slice of the keys, and is judged on it.
+    The rounds of the first full step are always kept, so that one odd watched row cannot leave a constant model.
     """
     with BinnedRows(rows.where(F.col("subset") == "train"), key, label, loss, is_watched(key)) as table:
         if not stop_early:
             return table.fit([Fit(settings)])[0]
         patience = Patience.for_rate(settings.rate)
         for model, scout in table.boost([Fit(settings), Fit(settings, held_out=1, patience=patience)]):
-            if patience.is_spent(scout.held_out_losses) and model.rounds >= scout.best_round:
+            length = max(scout.best_round, patience.rounds)
+            if patience.is_spent(scout.held_out_losses) and model.rounds >= length:
                 break
-    log.info("keeping %d of %d rounds, at a ceiling of %d", scout.best_round, scout.rounds, settings.rounds)
-    return model.first(scout.best_round)
+    log.info("keeping %d of %d rounds, at a ceiling of %d", min(length, model.rounds), model.rounds, settings.rounds)
+    return model.first(length)

@@ -25,7 +25,7 @@ from siftwork.sizing import small_table
 from siftwork.sources.workspace import Scratch, checkpoint
 
 VALID, OTHER = -1, -2
-MOMENTUM, SQUARE_MOMENTUM, ADAM_FLOOR = 0.8, 0.99, 1e-8
+MOMENTUM, SQUARE_MOMENTUM, ADAM_FLOOR = 0.6, 0.99, 1e-8
 # The last bits of a matrix product depend on a row's place in it. Logits are rounded so that equal texts agree.
 LOGIT_DECIMALS = 8
 
@@ -157,13 +157,14 @@ def train_convolution(
     network: Network,
     passes: int = 5,
     batches: int = 4,
-    rate: float = 0.02,
+    rate: float = 0.015,
 ) -> Trained:
     """Learn the `label` of the texts of `subset` 'train' from all their `token_ids`, and score every text.
 
     `vectors` gives every `token_id` its starting `vector`. A pass takes one step for each of `batches` random parts
-    of the train texts. Scores are `probabilities` by class, and `reversed_probabilities` for the words backwards,
-    which shows how much the order matters. Texts of subset 'valid' are judged after each pass and decide nothing.
+    of the train texts, and the `rate` fades out over the second half of all steps. Scores are `probabilities` by class,
+    and `reversed_probabilities` for the words backwards, which shows how much the order matters. Texts of subset
+    'valid' are judged after each pass and decide nothing.
     """
     spark, kept, subset = texts.sparkSession, [*key, "subset", "label"], F.col("subset")
     batch = F.pmod(F.xxhash64(F.lit(SEED), *map(named, key)), F.lit(batches))
@@ -181,7 +182,8 @@ def train_convolution(
         state, report = scratch.save(start.withColumns(dict.fromkeys(("mean", "square"), zeros(network.size)))), []
         for step in range(1, passes * batches + 1):
             gradients = blocks.map(state, learn, "id int, gradient array<double>", step % batches)
-            state = scratch.replace(state, _after_adam_step(state, gradients, network.size, rate, step))
+            fading = rate * min(1.0, 2 - 2 * (step - 1) / (passes * batches))
+            state = scratch.replace(state, _after_adam_step(state, gradients, network.size, fading, step))
             if step % batches == 0:
                 report.append((step // batches, *blocks.map(state, predict, schema, VALID).agg(*figures).first()))
         scores = reduce(DataFrame.union, [blocks.map(state, predict, schema, n) for n in range(OTHER, batches)])

@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.functions.columns import named
@@ -75,12 +75,12 @@ def _fit_counts(blocks: Blocks, topics: int, passes: int, scratch: Scratch) -> D
     sums = summed("vector", topics).alias("vector"), F.sum("log_chance").alias("log_chance")
     for number in range(passes if n_words > 0 else 0):
         updates = blocks.map(counts, partial(_recount, topics=topics), COUNTS)
-        recounted, fit = updates.groupBy("id").agg(*sums).withColumn("vector", with_priors), Observation()
-        counts = scratch.replace(counts, recounted.observe(fit, F.sum("log_chance").alias("log_chance")))
-        log.info("log likelihood %.6g in pass %d", fit.get["log_chance"], number + 1)
-        if fit.get["log_chance"] < previous * (1 - MIN_GAIN_PER_PASS):
+        counts = scratch.replace(counts, updates.groupBy("id").agg(*sums).withColumn("vector", with_priors))
+        likelihood = counts.agg(F.sum("log_chance")).first()[0]
+        log.info("log likelihood %.6g in pass %d", likelihood, number + 1)
+        if likelihood < previous * (1 - MIN_GAIN_PER_PASS):
             break
-        previous = fit.get["log_chance"]
+        previous = likelihood
     return counts
 
 
