@@ -4,6 +4,7 @@ The logit of a row x is  bias + sum_i w_i x_i + sum_{i<j} <v_i, v_j> x_i x_j.  F
 equals half of (sum_i v_i x_i)^2 - sum_i (v_i x_i)^2, so all pairs are scored in time linear in the row's entries.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,7 @@ from siftwork.llm.arrays import offsets_of, ragged
 
 INITIAL_SPREAD = 0.01
 ADAGRAD_FLOOR = 0.1
+LEAST_CHANCE = 1e-15
 
 
 class SparseRows(NamedTuple):
@@ -51,23 +53,29 @@ class FactorisationMachine(NamedTuple):
         labels: np.ndarray,
         n_features: int,
         rank: int = 8,
-        steps: int = 1_000,
+        min_steps: int = 1_000,
+        tolerance: float = 0.002,
         batch_rows: int = 32,
         rate: float = 0.1,
         decay: float = 0.003,
         seed: int = 0,
     ) -> "FactorisationMachine":
-        """Minimise the log loss by AdaGrad on seeded mini-batches. Without rows, every probability is one half."""
+        """Minimise the log loss by AdaGrad, in whole shuffled epochs. Without rows, every probability is one half.
+
+        Training ends with the first epoch that lowers the mean loss by less than `tolerance`, but not within the
+        `min_steps` batches that the factors need to grow from their small start.
+        """
         random, weights = np.random.default_rng(seed), np.zeros((n_features, 1 + rank), np.float32)
         if not len(labels):
             return cls(0.0, weights)
         weights[:, 1:] = random.normal(0, INITIAL_SPREAD, (n_features, rank))
         bias, bias_history, history = 0.0, ADAGRAD_FLOOR**2, np.full_like(weights, ADAGRAD_FLOOR**2)
-        for _ in range(steps):
-            chosen = random.integers(len(labels), size=batch_rows)
+
+        def learn(chosen: np.ndarray) -> float:
+            nonlocal bias, bias_history
             batch = rows.take(chosen)
             probabilities, terms, sums = cls(bias, weights)._forward(batch)
-            errors, sizes = (probabilities - labels[chosen]) / batch_rows, np.diff(batch.offsets)
+            errors, sizes = (probabilities - labels[chosen]) / len(chosen), np.diff(batch.offsets)
 
             slopes = np.repeat(sums, sizes, axis=0) - terms
             slopes[:, 0] = 1
@@ -78,6 +86,11 @@ class FactorisationMachine(NamedTuple):
             weights[touched] -= rate * gradient / np.sqrt(history[touched])
             bias_history += errors.sum() ** 2
             bias -= float(rate * errors.sum() / np.sqrt(bias_history))
+            return -np.log(np.abs(1 - labels[chosen] - probabilities).clip(LEAST_CHANCE)).sum()
+
+        n_batches, losses = math.ceil(len(labels) / batch_rows), []
+        while len(losses) < max(2, min_steps / n_batches) or losses[-2] - losses[-1] >= tolerance:
+            losses.append(sum(map(learn, np.array_split(random.permutation(len(labels)), n_batches))) / len(labels))
         # A feature that training never met must not keep its random start.
         weights[(history == history.min()).all(axis=1)] = 0
         return cls(bias, weights)

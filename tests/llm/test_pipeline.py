@@ -4,6 +4,7 @@ import pytest
 import corpus_pipeline
 from siftwork.cli import main
 from siftwork.llm.__main__ import JOBS
+from siftwork.llm.jobs import fit_quality_model
 from tests.llm.support import CLASHING, ODD_DOCUMENTS, documents
 from tests.llm.test_decontamination import plain_matches
 from tests.llm.test_exact_dedup import plain_verdicts
@@ -34,7 +35,10 @@ def test_each_stage_decides_on_all_that_the_one_before_kept(spark, corpus_dir, t
 def test_stages_take_odd_rows_clashing_columns_and_empty_tables(spark, corpus_dir, name, stage):
     docs = documents(spark, ODD_DOCUMENTS)
     result = stage(spark, docs, corpus_dir).toArrow()
-    assert len(result) == LEFT_OF_ODD_ROWS.get(name, len(result))
+    if name == "quality_filter":
+        assert len(result) == fit_quality_model(spark, corpus_dir).score(docs).where("score >= 0.5").count()
+    else:
+        assert len(result) == LEFT_OF_ODD_ROWS[name]
     if name != "bpe_encoding":
         assert result.column_names[-len(CLASHING) :] == list(CLASHING) and set(rows_of(result)) <= set(rows_of(docs))
     assert stage(spark, documents(spark, []), corpus_dir).count() == 0

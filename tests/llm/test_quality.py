@@ -62,6 +62,13 @@ def test_learns_what_only_a_word_and_metadata_tell_together_and_survives_saving(
     assert_rows(QualityModel.load(spark, f"{tmp_path}/model").score(docs.where("doc_id >= 400")), rows_of(scored))
 
 
+def test_every_row_of_the_sample_is_learned_equally_often(monkeypatch):
+    rows, seen, take = SparseRows(np.arange(40_001), np.arange(40_000) % 2, np.ones(40_000)), [], SparseRows.take
+    monkeypatch.setattr(SparseRows, "take", lambda self, chosen: seen.append(chosen) or take(self, chosen))
+    FactorisationMachine.fit(rows, rows.features, 2)
+    assert len(set(np.bincount(np.concatenate(seen), minlength=40_000))) == 1
+
+
 def test_odd_rows_and_labels_with_a_small_sample(spark):
     docs = documents(spark, ODD_DOCUMENTS)
     known = [(-1, 0), (-2, 0), (-4, None), (-6, 1), (-8, 1), (-8, 1), (-9, 7), (None, 1)]
