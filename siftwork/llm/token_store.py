@@ -12,6 +12,8 @@ compresses badly alone; the dictionary supplies the context that it lacks.
 
 import hashlib
 import json
+import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, pairwise
 
@@ -31,7 +33,14 @@ from siftwork.llm.tokenizing import ID_BYTES, TextEncoder, library_encoder, load
 MAGIC = b"SIFTTOK1"
 INDEX = "doc_id long, shard long, file string, offset long, length long, start_in_shard long, n_tokens long"
 STARTS = "shard long, start long"
-SHORT_DOCUMENT_BYTES = 16 << 10
+SAMPLED_CHARACTERS = 8_192
+HADOOP_S3_SCHEMES = r"\As3[an]://"
+
+
+def _file_system(folder: str) -> tuple[FileSystem, str]:
+    """PyArrow's way to a folder as Spark names it."""
+    location = re.sub(HADOOP_S3_SCHEMES, "s3://", folder) if ":/" in folder else os.path.abspath(folder)
+    return FileSystem.from_uri(location)
 
 
 def _serialise(encoder: TextEncoder, texts: pa.Array, manifest: dict) -> list[bytes]:
@@ -40,19 +49,21 @@ def _serialise(encoder: TextEncoder, texts: pa.Array, manifest: dict) -> list[by
     return [ended[first:end].tobytes() for first, end in pairwise(offsets + np.arange(len(offsets)))]
 
 
-def _sample_of_short_texts(texts: DataFrame, size: int) -> pa.Array:
-    """At most `size` short texts, chosen by hash. Thinning first keeps each task's share of the top small."""
+def _sampled_stretches(texts: DataFrame, size: int) -> pa.Array:
+    """At most `size` texts chosen by hash, and of a long one a random stretch. Thinning keeps each task's top small."""
     draw, one_in = F.xxhash64(*ROW), max(1, texts.count() // (2 * size))
-    thinned = texts.where((F.pmod(draw, F.lit(one_in)) == 0) & (F.octet_length("text") <= SHORT_DOCUMENT_BYTES))
-    return thinned.orderBy(draw).limit(size).select("text").toArrow()["text"].combine_chunks()
+    start = 1 + F.pmod(F.xxhash64(draw), F.greatest(F.length("text") - SAMPLED_CHARACTERS, F.lit(1))).cast("int")
+    stretch = F.substr("text", start, F.lit(SAMPLED_CHARACTERS)).alias("text")
+    thinned = texts.where(F.pmod(draw, F.lit(one_in)) == 0).select(draw.alias("draw"), stretch)
+    return thinned.orderBy("draw").limit(size).toArrow()["text"].combine_chunks()
 
 
-def _train_dictionary(samples: list[bytes], size: int, level: int) -> bytes:
+def _train_dictionary(samples: list[bytes], size: int, level: int) -> tuple[bytes, bool]:
     try:
-        return zstandard.train_dictionary(size, samples, k=256, d=6, level=level).as_bytes()
+        return zstandard.train_dictionary(size, samples, k=256, d=6, level=level).as_bytes(), True
     except zstandard.ZstdError:
         # Too little to train on. Zstandard takes any bytes as a dictionary, so the samples serve as they are.
-        return (MAGIC + b"".join(samples))[:size]
+        return (MAGIC + b"".join(samples))[:size], False
 
 
 def _header(manifest: dict) -> bytes:
@@ -65,7 +76,7 @@ def _shard_writer(folder: str, manifest: dict, dictionary: bytes, level: int, en
         if (first := next(parts, None)) is None:
             return
         # Each attempt has its own file. Spark commits one attempt's index rows, and only those name a file.
-        task, (files, root) = TaskContext.get(), FileSystem.from_uri(folder)
+        task, (files, root) = TaskContext.get(), _file_system(folder)
         name = f"part-{task.partitionId():05d}-{task.taskAttemptId()}.bin"
         compressor = zstandard.ZstdCompressor(
             level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True, write_dict_id=False
@@ -102,7 +113,7 @@ def _shard_starts(index: DataFrame) -> DataFrame:
 
 def _frames(folder: str, header: bytes, index: pa.RecordBatch) -> Iterator[bytes]:
     """The frame of each index row. Frames that lie back to back are fetched in one read."""
-    files, root = FileSystem.from_uri(folder)
+    files, root = _file_system(folder)
     shard, offset, length = (index[name].to_numpy() for name in ("shard", "offset", "length"))
     gaps = np.flatnonzero((shard[1:] != shard[:-1]) | (offset[1:] != (offset + length)[:-1])) + 1
     for first, end in pairwise([0, *gaps, len(index)]):
@@ -115,11 +126,11 @@ def _frames(folder: str, header: bytes, index: pa.RecordBatch) -> Iterator[bytes
 
 
 class TokenStore:
-    """A finished store in `folder`: an absolute path or a URI that both Spark and PyArrow can open everywhere."""
+    """A finished store in `folder`: a shared path, or a URI of HDFS, S3 or another file system of PyArrow's."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        files, root = FileSystem.from_uri(folder)
+        files, root = _file_system(folder)
         with files.open_input_file(f"{root}/manifest.json") as file:
             self.manifest = json.loads(file.read())
         with files.open_input_file(f"{root}/dictionary.zstd") as file:
@@ -140,11 +151,11 @@ class TokenStore:
     ) -> "TokenStore":
         """Encode every whole text, append `end_id`, and write a store to the new `folder`.
 
-        The dictionary is trained on at most `sample_documents` texts of up to 16 KiB. A null or empty text is
-        stored as the end id alone. Repeated rows are all stored, rows with equal ids in the order of their
-        texts' hashes, and null ids come last.
+        The dictionary is trained on stretches of up to 8,192 characters from at most `sample_documents` texts; the
+        manifest says if they were too few to train on. A null or empty text is stored as the end id alone. Repeated
+        rows are all stored, rows with equal ids in the order of their texts' hashes, and null ids come last.
         """
-        spark, (files, root) = docs.sparkSession, FileSystem.from_uri(folder)
+        spark, (files, root) = docs.sparkSession, _file_system(folder)
         if files.get_file_info(f"{root}/shards").type != FileType.NotFound:
             raise FileExistsError(f"{folder} already holds a token store")
         definition, texts = read_definition(tokenizer), keyed_texts(docs)
@@ -154,8 +165,8 @@ class TokenStore:
             "end_id": end_id,
             "tokenizer_sha256": hashlib.sha256(definition.encode()).hexdigest(),
         }
-        samples = _serialise(library_encoder(definition), _sample_of_short_texts(texts, sample_documents), manifest)
-        dictionary = _train_dictionary(samples, dictionary_bytes, level)
+        samples = _serialise(library_encoder(definition), _sampled_stretches(texts, sample_documents), manifest)
+        dictionary, manifest["dictionary_trained"] = _train_dictionary(samples, dictionary_bytes, level)
         manifest["dictionary_sha256"] = hashlib.sha256(dictionary).hexdigest()
 
         limit_batches(spark)

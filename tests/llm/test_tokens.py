@@ -1,5 +1,6 @@
 import hashlib
 import json
+import os
 import random
 import zlib
 from itertools import accumulate, product
@@ -133,4 +134,11 @@ def test_one_document_is_found_by_a_pushed_filter_without_a_shuffle(spark, tmp_p
 
 
 def test_store_of_no_documents(spark, tmp_path):
-    assert TokenStore.write(documents(spark, []), str(tmp_path), BYTE_BPE, end_id=2).read().count() == 0
+    store = TokenStore.write(documents(spark, []), str(tmp_path), BYTE_BPE, end_id=2)
+    assert store.read().count() == 0 and not store.manifest["dictionary_trained"]
+
+
+def test_long_texts_alone_train_a_dictionary_under_a_relative_path(spark, corpus, tmp_path):
+    rows = [(number, " ".join(text for _, text in corpus[number::50])) for number in range(50)]
+    store = TokenStore.write(documents(spark, rows), os.path.relpath(tmp_path), BYTE_BPE, end_id=2)
+    assert store.manifest["dictionary_trained"] and len(store.dictionary) > 50_000 and store.read().count() == 50
