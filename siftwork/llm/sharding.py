@@ -2,7 +2,7 @@
 
 Every shard has many virtual nodes on a ring of 64-bit hashes, and a key belongs to the next node clockwise.
 If that node's shard is full, the key continues clockwise to the first node whose shard has room. Keys between
-the same two nodes (an arc) take the same way, so the overflow is worked out on one count per arc, and a row
+the same two nodes (an arc) take the same way, so the overflow is worked out on a few counts per arc, and a row
 finds its shard from its rank. The ring's size bounds all that is collected or broadcast.
 """
 
@@ -22,13 +22,15 @@ from siftwork.operators.ordering import ranked
 from siftwork.sources.workspace import checkpoint
 
 FIRST_POSITION, LAST_POSITION = -(1 << 63), (1 << 63) - 1
+# An arc's groups of at least this many rows travel as one, so that the ring's size bounds the number of runs.
+LARGE_GROUP = 32
 
 
 class Run(NamedTuple):
-    """`size` rows of one arc with consecutive ranks from `first`; `shared` if each shares its key with another."""
+    """`size` rows of one arc with consecutive ranks from `first`, in groups of `unit` rows with one key."""
 
     arc: int
-    shared: bool
+    unit: int
     first: int
     size: int
 
@@ -65,30 +67,44 @@ def _capacities(rows: int, shards: int, slack: float) -> list[int]:
     return [rows // shards + (shard < rows % shards) for shard in range(shards)]
 
 
-def _walk_clockwise(waiting: list[Run], owners: list[int], room: list[int]) -> Iterator[tuple[int, Run]]:
-    """Move all runs round the ring, a node per step, leaving at each node what its shard has `room` for."""
+def _walk_clockwise(waiting: list[Run], owners: list[int], room: list[int], whole: bool) -> list[tuple[int, Run]]:
+    """Move runs round the ring, a node per step, leaving at each node what its shard has `room` for.
+
+    With `whole`, no group is cut. What fits nowhere stays in `waiting`.
+    """
+
+    def piece(run: Run) -> int:
+        return 1 if not whole else run.size if run.unit == LARGE_GROUP else run.unit
+
+    parts = []
     for step in count():
-        if not waiting:
-            return
-        arrived, waiting = waiting, []
+        if min(map(piece, waiting), default=math.inf) > max(room):
+            return parts
+        arrived, waiting[:] = list(waiting), []
         for run in arrived:
             shard = owners[(run.arc + step) % len(owners)]
-            taken = min(run.size, room[shard])
-            if run.shared and 0 < taken < run.size <= max(room):
-                taken = 0
-            if taken:
+            if taken := min(run.size, room[shard] - room[shard] % piece(run)):
                 room[shard] -= taken
-                yield shard, run._replace(size=taken)
+                parts.append((shard, run._replace(size=taken)))
             if taken < run.size:
                 waiting.append(run._replace(first=run.first + taken, size=run.size - taken))
 
 
-def _segments(runs: list[Run], owners: list[int], room: list[int]) -> Iterator[tuple[int, ...]]:
-    """Per part of a run: its arc, first and last rank, shard and first slot. Rows with shared keys choose first."""
-    parts = [
-        *_walk_clockwise([run for run in runs if run.shared], owners, room),
-        *_walk_clockwise([run for run in runs if not run.shared], owners, room),
-    ]
+def _place(runs: list[Run], owners: list[int], room: list[int]) -> Iterator[tuple[int, Run]]:
+    """Larger groups choose first. Each size of group is bounded to its even share too, which leaves no odd gaps."""
+    for unit in sorted({run.unit for run in runs}, reverse=True):
+        waiting = [run for run in runs if run.unit == unit]
+        if 1 < unit < LARGE_GROUP:
+            share = unit * math.ceil(sum(run.size for run in waiting) / unit / len(room))
+            for shard, part in _walk_clockwise(waiting, owners, [min(share, free) for free in room], whole=True):
+                room[shard] -= part.size
+                yield shard, part
+        for whole in (True, False):
+            yield from _walk_clockwise(waiting, owners, room, whole)
+
+
+def _segments(parts: Iterable[tuple[int, Run]]) -> Iterator[tuple[int, ...]]:
+    """Per part of a run: its arc, first and last rank, shard and first slot."""
     filled = Counter()
     for shard, run in sorted(parts):
         yield run.arc, run.first, run.first + run.size - 1, shard, filled[shard]
@@ -102,8 +118,8 @@ def assign_shards(
 
     No shard gets more than `1 + slack` times the mean number of rows, rounded up; without slack, counts are at
     most one apart. Another shard moves the keys that its nodes claim and some that overflowed; slack means
-    fewer of those. Rows with equal keys, null included, stay together unless no shard has room for all such
-    rows of their arc. Repeated rows each get a slot, and the result does not depend on the input's order.
+    fewer of those. Rows with equal keys, null included, stay together unless no shard has room left for them;
+    groups of 32 or more count as one per arc. Repeated rows each get a slot, and the input's order does not matter.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack must not be negative")
@@ -112,13 +128,14 @@ def assign_shards(
     placed = rows.select(F.xxhash64(named(key)).alias("position"), F.struct("*").alias("row"))
     placed = placed.withColumns({"tie": F.xxhash64(F.col("row").cast("string")), "task": F.spark_partition_id()})
     shared = checkpoint(placed.groupBy("position").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-    placed = join_groups(placed, shared, ["position"], ["tie"], "left").withColumn("shared", F.col("size").isNotNull())
-    in_order = ranked(_with_arc(placed, positions), ["arc", "shared", "position", "tie", "task"], into="rank")
+    placed = join_groups(placed, shared, ["position"], ["tie"], "left")
+    placed = placed.withColumn("unit", F.least(F.coalesce("size", F.lit(1)), F.lit(LARGE_GROUP)))
+    in_order = ranked(_with_arc(placed, positions), ["arc", "unit", "position", "tie", "task"], into="rank")
 
-    counted = in_order.groupBy("arc", "shared").agg(F.min("rank"), F.count("*")).collect()
+    counted = in_order.groupBy("arc", "unit").agg(F.min("rank"), F.count("*")).collect()
     runs = sorted(Run(*run) for run in counted)
-    room = _capacities(sum(run.size for run in runs), shards, slack)
-    segments = _integer_table(spark, _segments(runs, owners, room), "arc", "first", "last", "shard", "first_slot")
+    parts = _place(runs, owners, _capacities(sum(run.size for run in runs), shards, slack))
+    segments = _integer_table(spark, _segments(parts), "arc", "first", "last", "shard", "first_slot")
     rank = F.col("rank")
     assigned = in_order.join(F.broadcast(segments), "arc").where(rank.between(F.col("first"), F.col("last")))
     return assigned.select(

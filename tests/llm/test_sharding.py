@@ -1,5 +1,7 @@
 import math
 import zlib
+from bisect import bisect_left
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +37,29 @@ def test_one_more_shard_moves_few_keys(spark, slack):
     assert (before.shard.sort_index() != after.shard.sort_index()).mean() < 2.5 / 21
 
 
+def test_shards_equal_walking_each_key_clockwise(spark):
+    nodes = sorted(spark.range(7 * 4).selectExpr("xxhash64(id div 4, id % 4)", "id div 4").collect())
+    keys = spark.range(1_000).selectExpr("xxhash64(id)", "id").collect()
+    waiting = sorted((bisect_left(nodes, (position,)) % len(nodes), position, key) for position, key in keys)
+    room, expected = [143] * 6 + [142], {}
+    for step, (node, _, key) in product(range(len(nodes)), waiting):
+        shard = nodes[(node + step) % len(nodes)][1]
+        if key not in expected and room[shard]:
+            expected[key], room[shard] = shard, room[shard] - 1
+    assert_rows(assign_shards(spark.range(1_000), "id", 7, virtual_nodes=4).drop("slot"), expected.items())
+
+
+def test_pairs_and_triples_stay_whole_without_any_single_row_to_fill_gaps(spark):
+    rows = spark.range(20_000).selectExpr("IF(id < 8000, -1 - id div 2, (id - 8000) div 3) AS key")
+    assigned = frame_of(assign_shards(rows, "key", 40))
+    assert set(loads(assigned, 40)) == {500} and assigned.groupby("key").shard.nunique().max() == 1
+
+
+def test_job_takes_a_null_text_as_empty(spark, tmp_path):
+    documents(spark, [(1, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_rows(jobs.ring_sharding(spark, str(tmp_path)).select("size", "text_crc32", "slot"), [(16, 0, 0)])
+
+
 def test_a_key_with_a_third_of_the_rows_overflows_and_order_does_not_matter(spark, any_size):
     rows = spark.range(3_001).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
     assigned = assign_shards(rows, "key", 12)
