@@ -5,6 +5,9 @@ partitioned by size, in powers of two, and for each partition the documents are
 size. If a document holds a share t of an item's q shingles, however scattered, then each hash function gives the
 item the same minimum as one of the blocks of b shingles with a probability of at least t q / (q + b - 1). That
 sets how many functions each partition needs. Candidates are then verified against the whole document.
+
+A phrase that many items share, such as a question's template, would make all of them candidates at once. So it is
+left out of their sketches, and t becomes the share of the other shingles that a match must still hold.
 """
 
 import math
@@ -21,17 +24,31 @@ from pyspark.sql import functions as F
 from siftwork.llm.arrays import draw, map_texts, per_worker, ragged
 from siftwork.llm.documents import ROW, keyed_texts, row_id, text_hash, whole_text, without_rows
 from siftwork.llm.groups import broadcast_if_small
-from siftwork.llm.words import Words, space_and_punctuation
+from siftwork.llm.words import UNSPACED_SCRIPTS, Words, space_and_punctuation
 from siftwork.operators.joins import enrich
 from siftwork.sources.workspace import checkpoint
 
 SIEVE_SLOTS_PER_KEY = 16
+TEMPLATE_ITEMS = 8
+MIN_SKETCH_PER_MISSING = 1.5
 INDEX_BYTES_PER_ITEM, INDEX_BYTES_PER_TEXT_BYTE = 4 << 10, 32
 MATCHES = "doc_id long, row_id long, text_hash long, item_hash long, n_shared long, containment double"
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words(pc.utf8_lower(texts), space_and_punctuation)
+    """In a script without spaces, every character is a word."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), f"[{UNSPACED_SCRIPTS}]", r" \0 ")
+    return Words(spaced, space_and_punctuation)
+
+
+def _sketched(items: dict[int, np.ndarray], threshold: float) -> Iterator[tuple[int, np.ndarray, float]]:
+    """Each item, its shingles without as much of the templates as it can spare, and the share that a match holds."""
+    distinct, n_items = np.unique(np.concatenate(list(items.values())), return_counts=True)
+    for item, shingles in items.items():
+        holders, may_lack = n_items[np.searchsorted(distinct, shingles)], len(shingles) * (1 - threshold)
+        size = max(np.sum(holders < TEMPLATE_ITEMS), int(MIN_SKETCH_PER_MISSING * may_lack) + 1)
+        rarest = shingles[np.argsort(holders, kind="stable")[:size]]
+        yield item, rarest, 1 - may_lack / len(rarest)
 
 
 def _multipliers(count: int) -> np.ndarray:
@@ -71,10 +88,11 @@ class _Ensemble:
 
     def __init__(self, width: int, items: dict[int, np.ndarray], threshold: float, miss_rate: float):
         self._width, self._shingles, self._threshold = width, items, threshold
-        by_size = {}
-        for item, shingles in items.items():
-            by_size.setdefault(len(shingles).bit_length(), {})[item] = shingles
-        self._partitions = [_Partition(by_size[size], threshold, miss_rate) for size in sorted(by_size)]
+        by_size, least_share = {}, {}
+        for item, shingles, share in _sketched(items, threshold):
+            size = len(shingles).bit_length()
+            by_size.setdefault(size, {})[item], least_share[size] = shingles, min(share, least_share.get(size, 1))
+        self._partitions = [_Partition(by_size[size], least_share[size], miss_rate) for size in sorted(by_size)]
 
     def _hits(self, shingles: np.ndarray) -> set[tuple[int, int, int]]:
         """The first shingle and size of each block that shares a minimum with an item, and that item."""

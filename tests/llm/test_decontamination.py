@@ -1,8 +1,9 @@
 import re
 
+import pyarrow as pa
 import pytest
 
-from siftwork.llm import jobs
+from siftwork.llm import decontamination, jobs
 from siftwork.llm.decontamination import benchmark_matches, contained_texts, contamination_report
 from siftwork.sizing import small_table
 from tests.llm.support import ODD_DOCUMENTS, documents, prose
@@ -54,6 +55,25 @@ def test_items_of_all_sizes_cut_scattered_and_respelt(spark, max_index_bytes):
     assert_rows(matches.select("doc_id", "item_id", "containment"), plain_matches(rows, items))
 
 
+def test_a_template_that_all_items_share_makes_no_candidates_and_hides_no_match(spark):
+    template = "read the passage and say which of the following is true"
+    items = [(number, f"{template} {prose(number, 12)}") for number in range(2_000)]
+    rows = [(number, f"{prose(str(number), 50)} {template} {'and so on ' * 9}") for number in range(1, 20)]
+    owner, hashes = decontamination._words(pa.array([text for _, text in items])).shingles(5)
+    index = decontamination._Ensemble(5, {number: hashes[owner == number] for number, _ in items}, 0.8, 1e-9)
+    assert not index._hits(decontamination._words(pa.array([text for _, text in rows])).shingles(5)[1])
+
+    rows += [(100 + cut, items[cut][1].rsplit(" ", cut)[0]) for cut in range(6)]
+    matches = benchmark_matches(documents(spark, rows), benchmark(spark, items))
+    assert_rows(matches.select("doc_id", "item_id", "containment"), plain_matches(rows, items))
+
+
+def test_an_item_in_a_script_without_spaces_is_found_inside_a_sentence(spark):
+    item = "下列哪一项是光合作用的主要产物"
+    docs = documents(spark, [(1, f"老师问我们{item}但是没有人回答"), (2, "光合作用的产物很多")])
+    assert_rows(benchmark_matches(docs, benchmark(spark, [(7, item)])).select("doc_id", "item_id"), [(1, 7)])
+
+
 def test_report_tells_rows_of_one_id_apart(spark, any_size):
     items = benchmark(spark, [(1, prose("first text of an id", 20)), (2, prose("no id", 20))])
     report = contamination_report(documents(spark, ODD_DOCUMENTS[-4:]), items)
