@@ -12,7 +12,7 @@ JOBS = {
         jobs.near_dedup,
         jobs.substring_dedup,
         jobs.decontamination,
-        jobs.pii_surrogates,
+        jobs.protect_personal_data,
         jobs.bpe_round_trip,
         jobs.token_totals,
         jobs.token_store,

@@ -1,12 +1,14 @@
 """Finding personal data in text, as column expressions."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Given names by script and gender. A name's surrogate comes from its own list.
+NameLists = Mapping[tuple[str, str], Sequence[str]]
+
+# Given names by Unicode script and gender. A name's surrogate comes from its own list.
 GIVEN_NAMES = {
     ("latin", "female"): (
         "alice", "anna", "barbara", "camille", "carmen", "charlotte", "claire", "claudia", "elena", "elizabeth",
@@ -23,11 +25,14 @@ GIVEN_NAMES = {
     ("greek", "female"): ("αικατερίνη", "βασιλική", "δήμητρα", "ελένη", "μαρία", "σοφία"),
     ("greek", "male"): ("γεώργιος", "δημήτριος", "ιωάννης", "κωνσταντίνος", "νικόλαος", "παναγιώτης"),
 }
-# Forms of address that announce a name.
-TITLES = (
-    "Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Herrn", "Frau", "Monsieur", "Madame", "Mme", "Mlle",
-    "Sr", "Sra", "Srta", "Señor", "Señora", "Господин", "Госпожа", "Κύριος", "Κυρία",
-)
+# Forms of address that announce a name, by the gender that they tell.
+GENDERED_TITLES = {
+    "female": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mlle", "Sra", "Srta", "Señora", "Госпожа", "Κυρία"),
+    "male": ("Mr", "Herr", "Herrn", "Monsieur", "Sr", "Señor", "Господин", "Κύριος"),
+}
+TITLES = (*GENDERED_TITLES["female"], *GENDERED_TITLES["male"], "Dr", "Prof")
+# Names that are also ordinary words, though those are capitalised too.
+CALENDAR_NAMES = ("april", "august", "june", "march", "may")
 # Phrases with which people introduce themselves.
 INTRODUCTIONS = ("my name is", "mein name ist", "ich heiße", "je m['’]appelle", "me llamo", "меня зовут")
 # Small words that stand inside a name.
@@ -40,10 +45,15 @@ STREET_ENDINGS = ("straße", "strasse", r"str\.", "gasse", "allee")
 # Function words, which headings capitalise but which are no part of a name.
 NOT_NAMES = ("And", "At", "By", "For", "From", "Has", "In", "Is", "Of", "On", "Or", "The", "To", "Was", "With")
 
-START, END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
+# Scripts that put no space around a number or a foreign word: Thai and Lao, Kana and Han, and Hangul.
+UNSPACED = r"[\u0E00-\u0EFF\u3040-\u9FFF\uAC00-\uD7AF]"
+WORD_CHARACTER = rf"[\p{{L}}\p{{N}}_&&[^{UNSPACED}]]"
+START, END = f"(?<![a-z])(?<!{WORD_CHARACTER})", f"(?!{WORD_CHARACTER})"
 NAME_WORD = f"(?!(?:{'|'.join(NOT_NAMES)}){END})" + r"\p{Lu}\p{Ll}\p{L}*+"
 # Initials, particles and the O' or d' before a word of a name.
 NAME_FILLER = rf"(?:\p{{Lu}}\. ?|(?:{'|'.join(PARTICLES)}) |[ODdl]['’]){{0,3}}+"
+TITLE, INTRODUCTION = rf"(?:{'|'.join(TITLES)})\.? ", f"(?iu:{'|'.join(INTRODUCTIONS)}) "
+CAPITALISED = rf"\p{{Lu}}[\p{{L}}&&[^{UNSPACED}]]++"
 HOUSE_NUMBER = "[1-9][0-9]{0,4}+[A-Za-z]?"
 STREET_NAME = f"{NAME_FILLER}{NAME_WORD}(?:[ -]{NAME_FILLER}{NAME_WORD}){{0,2}}"
 OCTET, HEX_GROUP = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])", "[0-9A-Fa-f]{1,4}"
@@ -52,18 +62,24 @@ KEY_PREFIX = "AKIA|ASIA|AIza|gh[pousr]_|sk-|[ps]k_(?:live|test)_|xox[abps]-"
 SECRET_LABEL = r"(?i:token|secret|password|passwd|key)[\"']?[ ]{0,3}[=:][ ]{0,3}[\"']?"
 SECRET_CHARACTER = "[A-Za-z0-9_/+-]"
 
+# The two parts of an e-mail address are entities of their own.
+MAILBOX = rf"(?:{WORD_CHARACTER}[{WORD_CHARACTER}.%+-]{{0,255}}+|{UNSPACED}{{1,8}}+)@"
+DOMAIN = rf"(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,8}}(?:[\p{{L}}&&[^{UNSPACED}]]{{2,24}}|{UNSPACED}{{2}})"
+
 # Entities that their shape gives away, in order of precedence.
 SHAPES = {
-    "email": r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,255}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ipv4": rf"(?<![0-9]\.)(?:{OCTET}\.){{3}}{OCTET}(?!\.[0-9])",
-    "ipv6": rf"{HEX_GROUP}(?:(?::{HEX_GROUP}){{7}}|(?::{HEX_GROUP}){{1,5}}:(?::{HEX_GROUP}){{1,5}})",
+    "ipv6": (
+        rf"{HEX_GROUP}(?:(?::{HEX_GROUP}){{7}}|(?::{HEX_GROUP}){{1,5}}:(?::{HEX_GROUP}){{1,5}}"
+        rf"|(?<=[0-9]):(?::{HEX_GROUP}){{1,6}})"
+    ),
     "mac": "[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}",
-    "iban": "[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?[0-9]{4}){1,6}(?: ?[0-9]{1,3})?",
-    "card": "[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
+    "iban": "[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?(?![A-Z]{4})[A-Z0-9]{4}){1,6}(?: ?(?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?",
+    "card": "[0-9]{16}|[3-6][0-9]{12,18}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
     "ssn": "[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "phone": (
         r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
-        r"|\+[0-9](?:[ -]?[0-9]){7,14}"
+        r"|\+[0-9](?:[ -]?[0-9]){7,14}|0[1-9][0-9]{1,2} [0-9]{3,4} [0-9]{4}|0[1-9](?: [0-9]{2}){4}"
     ),
     "secret": f"(?:{KEY_PREFIX}){SECRET_CHARACTER}{{16,}}+",
     "street": (
@@ -77,32 +93,58 @@ LABELLED_SECRET = rf"(?<=[=:\"'][ ]{{0,3}})(?<={SECRET_LABEL}){SECRET_CHARACTER}
 # Kinds whose spaces, dashes and brackets are layout and no part of their value.
 GROUPED_KINDS = ("iban", "card", "ssn", "phone")
 PHONE_DIGITS = 10
+NAME_WORDS = "array<struct<word: string, role: string>>"
 
 
-def mention_pattern(text: Column, given_names: Iterable[str]) -> Column:
-    """A regular expression that matches every mention of an entity in this text.
+def mention_pattern(with_names: bool) -> str:
+    """A regular expression for all entities with a shape and, `with_names`, for every other capitalised word."""
+    shapes = "|".join([*SHAPES.values(), LABELLED_SECRET, *[CAPITALISED] * with_names])
+    return rf"{START}(?:{MAILBOX}(?={DOMAIN}{END})|(?:(?<=[\p{{L}}\p{{N}}_.%+-]@){DOMAIN}|{shapes}){END})"
 
-    A person is a title, an introduction or a known given name with capitalised words after it, unless that is
-    part of an address. Each word of such a name then counts wherever the text uses it, so "Mrs. Weber" and a later
-    "Weber" are both found. Initials and particles are no mentions.
+
+def announced_names(text: Column, given_names: Iterable[str]) -> Column:
+    """The `word`s of the people that a text announces, each with its `role`.
+
+    A person is a title, an introduction or a known given name with capitalised words after it, unless that is part of
+    an address. The role is the gender that the title tells for a word before the last, and else `family`.
     """
-    titles, given = "|".join(TITLES), "|".join(re.escape(name.capitalize()) for name in given_names) or "(?!)"
-    more = f"(?:[ -]{NAME_FILLER}{NAME_WORD})"
-    announced = rf"(?=\p{{Lu}})(?:(?:(?:{titles})\.? ){{1,3}}+|(?=(?:{given}){more}))|(?iu:{'|'.join(INTRODUCTIONS)}) "
-    person = f"{START}(?:(?:{SHAPES['street']}){END}|(?:{announced}){NAME_FILLER}({NAME_WORD}{more}{{0,2}}))"
-    people = F.array_join(F.regexp_extract_all(text, F.lit(person), 1), " ")
-    words = F.array_distinct(F.regexp_extract_all(people, F.lit(NAME_WORD), 0))
-    names = F.array_join(F.transform(words, lambda word: F.concat(word, F.lit("|"), F.upper(word), F.lit("|"))), "")
-    shapes = "|".join([*SHAPES.values(), LABELLED_SECRET])
-    return F.concat(F.lit(rf"{START}(?:{shapes}|(?=\p{{Lu}})(?:"), names, F.lit(f"(?!))){END}"))
-
-
-def kind_of(mention: Column, given_names: Iterable[str]) -> Column:
-    """A key of `SHAPES`, `given_name` or `family_name`."""
-    kind = F.when(F.lower(mention).isin(list(given_names)), "given_name")
-    for name, shape in SHAPES.items():
+    given = "|".join(re.escape(name.capitalize()) for name in given_names) or "(?!)"
+    more = f"(?:[ -](?!{TITLE}){NAME_FILLER}{NAME_WORD})"
+    announced = rf"(?=\p{{Lu}})(?:(?:{TITLE})++|(?=(?:{given}){more}))|{INTRODUCTION}"
+    person = f"{START}(?:(?:{SHAPES['street']}){END}|((?:{announced}){NAME_FILLER}{NAME_WORD}{more}*+))"
+
+    def words_of(one: Column) -> Column:
+        name = F.regexp_replace(one, f"^(?:(?:{TITLE})++|{INTRODUCTION})", "")
+        titled = {gender: one.rlike(rf"{START}(?:{'|'.join(own)})\.? ") for gender, own in GENDERED_TITLES.items()}
+        told = [F.when(has_title, gender) for gender, has_title in titled.items()]
+
+        def with_role(part: Column, role: Column) -> Column:
+            found = F.regexp_extract_all(part, F.lit(NAME_WORD), 0)
+            return F.arrays_zip(found, F.array_repeat(role, F.size(found))).cast(NAME_WORDS)
+
+        leading = with_role(F.regexp_extract(name, "^.* ", 0), F.coalesce(*told, F.lit("family")))
+        return F.concat(leading, with_role(F.substring_index(name, " ", -1), F.lit("family")))
+
+    return F.flatten(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(person), 1)), words_of))
+
+
+def continues_a_name(before: Column) -> Column:
+    """Whether a capitalised word is part of a name, judged by the text just `before` it."""
+    return before.rlike(rf"{START}(?:{TITLE}|{INTRODUCTION}|{NAME_WORD}[ -]){NAME_FILLER}\z")
+
+
+def kind_of(mention: Column) -> Column:
+    """A key of `SHAPES`, `mailbox` or `domain`, for a mention that is no plain word."""
+    kind = F.when(mention.endswith("@"), "mailbox")
+    for name, shape in {**SHAPES, "domain": DOMAIN}.items():
         kind = kind.when(mention.rlike(f"^(?:{shape})$"), name)
-    return kind.when(mention.rlike(rf"^(?!{SECRET_CHARACTER}{{16}})\p{{L}}+$"), "family_name").otherwise("secret")
+    return kind.otherwise("secret")
+
+
+def is_plain_word(mention: Column, before: Column) -> Column:
+    """Whether a match is just a capitalised word, and not a secret that happens to have only letters."""
+    labelled = mention.rlike(f"^{SECRET_CHARACTER}{{16}}") & before.rlike(rf"{SECRET_LABEL}\z")
+    return mention.rlike(rf"^(?!{SHAPES['secret']})\p{{L}}+$") & ~labelled
 
 
 def without_layout(mention: Column) -> Column:

@@ -64,6 +64,7 @@ def ring_sharding(spark: SparkSession, data_dir: str, shards: int = 40) -> DataF
     """Give every document a shard and a slot, with equal texts together and shard sizes at most one row apart.
 
     `law` names that guarantee. `grown_shard` is null, as a shard under bounded loads depends on the other rows too.
+    `size` is the text's UTF-8 bytes plus 16, and `text_crc32` their checksum; a null text has 16 and 0.
     """
     records = keyed_texts(read_corpus(spark, data_dir)).select(
         "doc_id",
@@ -99,6 +100,13 @@ def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_personal_data(read_corpus(spark, data_dir), key)
 
 
+def protect_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the personal data in every document, keyed by the required setting `spark.siftwork.surrogates.secret`."""
+    if spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_SURROGATE_KEY) in ("", PUBLIC_SURROGATE_KEY):
+        raise ValueError(f"set {SURROGATE_KEY_SETTING} to a secret key")
+    return pii_surrogates(spark, data_dir)
+
+
 def held_out() -> Column:
     """The third of the ids whose labels are kept for judging a model."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
@@ -119,9 +127,14 @@ def fit_quality_model(spark: SparkSession, data_dir: str, **options) -> QualityM
     return QualityModel.fit(read_corpus(spark, data_dir), labels, metadata=[SIZE_CLASS], **options)
 
 
-def quality_scores(spark: SparkSession, data_dir: str, max_train_rows: int = 10_000) -> DataFrame:
-    """Train a quality classifier on at most `max_train_rows` labelled documents and score every document."""
-    model = fit_quality_model(spark, data_dir, max_train_rows=max_train_rows)
+def quality_scores(
+    spark: SparkSession, data_dir: str, max_train_rows: int = 10_000, max_train_entries: int = 10_000_000
+) -> DataFrame:
+    """Train a quality classifier on a sample of the labelled documents and score every document.
+
+    The sample has at most `max_train_rows` documents, whose distinct words number at most `max_train_entries` in all.
+    """
+    model = fit_quality_model(spark, data_dir, max_train_rows=max_train_rows, max_train_entries=max_train_entries)
     return _decisions(model.score(read_corpus(spark, data_dir)), 0.5)
 
 

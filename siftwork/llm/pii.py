@@ -1,26 +1,38 @@
 """Replacing personal data by surrogates, in built-in DataFrame functions only."""
 
-from collections.abc import Mapping, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.functions.columns import with_computed
+from siftwork.functions.strings import matches
 from siftwork.llm.documents import ROW, row_id, text_hash
-from siftwork.llm.entities import GIVEN_NAMES, kind_of, mention_pattern, value_of
+from siftwork.llm.entities import (
+    CALENDAR_NAMES,
+    END,
+    GIVEN_NAMES,
+    START,
+    NameLists,
+    announced_names,
+    continues_a_name,
+    is_plain_word,
+    kind_of,
+    mention_pattern,
+    value_of,
+)
 from siftwork.llm.groups import broadcast_if_small, join_groups
 from siftwork.llm.surrogates import formatted_like, proposal, swapped_name
+from siftwork.operators.joins import enrich
 from siftwork.sizing import spread
 from siftwork.sources.workspace import Scratch, checkpoint
 
 ENTITY = ["kind", "value"]
-
-NameLists = Mapping[tuple[str, str], Sequence[str]]
+CONTEXT_CHARACTERS = 60
 
 
 def _assign_surrogates(entities: DataFrame, key: str, given_names: NameLists, scratch: Scratch) -> DataFrame:
-    """Add a `surrogate` that no other entity has and, given names aside, that is no entity's real value.
+    """Add a `surrogate` that no other entity has and, listed given names aside, that is no entity's real value.
 
     In each round the entities still without one make a proposal. It fails if the value is taken, and of equal
     proposals that of the first entity wins. Once the proposals are few, the taken values are scanned, not shuffled.
@@ -33,41 +45,91 @@ def _assign_surrogates(entities: DataFrame, key: str, given_names: NameLists, sc
         if pending.isEmpty():
             return scratch.save(assigned)
         taken = entities.select(value.alias("surrogate")).union(assigned.select("surrogate"))
-        proposed = pending.withColumn("surrogate", proposal(kind, value, key, attempt))
+        proposed = pending.withColumn("surrogate", proposal(kind, value, key, given_names, attempt))
         claims = scratch.save(proposed.groupBy("surrogate").agg(entity))
         refused = taken.join(broadcast_if_small(claims.select("surrogate")), "surrogate", "left_semi")
         winners = scratch.save(claims.join(refused, "surrogate", "left_anti").select("entity.*", "surrogate"))
         assigned, pending = assigned.unionByName(winners), scratch.save(pending.join(winners, ENTITY, "left_anti"))
 
 
-def replace_personal_data(docs: DataFrame, key: str, given_names: NameLists = GIVEN_NAMES) -> DataFrame:
+def _corpus_names(texts: DataFrame, listed: list[str], known: DataFrame | None, scratch: Scratch) -> DataFrame | None:
+    """Each `word` that is announced as a name anywhere, its kind as `name_kind`, and whether it is `ordinary` too.
+
+    A word is ordinary if more texts have it in lower case than announce it. None if there is no name at all.
+    """
+    announced = texts.select(F.inline(announced_names(F.col("text"), listed)))
+    announced = announced if known is None else announced.union(known.select("word", "role"))
+    gender = F.mode(F.nullif("role", F.lit("family")), deterministic=True).alias("gender")
+    names = scratch.save(announced.groupBy(F.lower("word").alias("word")).agg(gender, F.count("*").alias("announced")))
+    if names.isEmpty():
+        return None
+    small_words = texts.select(F.explode(F.array_distinct(matches("text", rf"{START}\p{{Ll}}++{END}"))).alias("word"))
+    counted, word = names.join(small_words.groupBy("word").count(), "word", "left"), F.col("word")
+    role = F.when(word.isin(listed), "given").otherwise(F.coalesce("gender", F.lit("family")))
+    ordinary = word.isin(*CALENDAR_NAMES) | (F.coalesce("count", F.lit(0)) > F.col("announced"))
+    kind = F.concat(role, F.lit("_name"))
+    return scratch.save(counted.select("word", kind.alias("name_kind"), ordinary.alias("ordinary")))
+
+
+def _mentions(texts: DataFrame, pattern: str, names: DataFrame | None) -> DataFrame:
+    """Each `mention` of an entity, with its `kind` and its `place` among the text's matches of the pattern."""
+    found, mention = F.posexplode(matches("text", pattern)).alias("place", "mention"), F.col("mention")
+    if names is None:
+        return with_computed(texts.select(*ROW, found), kind=kind_of(mention))
+
+    def with_context(word: Column, place: Column) -> Column:
+        before = F.concat_ws("", F.get("found", place - 1), F.col("gaps")[place])
+        return F.struct(place.alias("place"), word.alias("mention"), F.right(before, F.lit(CONTEXT_CHARACTERS)))
+
+    cut = with_computed(texts, found=matches("text", pattern), gaps=F.split("text", pattern))
+    candidates = cut.select(*ROW, F.inline(F.transform("found", with_context)).alias("place", "mention", "before"))
+    looked_up = enrich(candidates.withColumn("word", F.lower(mention)), names, ["word"])
+    is_name = F.col("name_kind").isNotNull() & (~F.col("ordinary") | continues_a_name(F.col("before")))
+    has_shape = ~is_plain_word(mention, F.col("before"))
+    kind = F.when(has_shape, kind_of(mention)).otherwise(F.col("name_kind"))
+    return with_computed(looked_up.where(has_shape | is_name), kind=kind).select(*ROW, "place", "mention", "kind")
+
+
+def _rewritten(pattern: str) -> Column:
+    """The `text` with the surrogates of its `replaced` matches; the other matches stay."""
+    originals = F.map_from_entries(F.transform(matches("text", pattern), lambda word, place: F.struct(place, word)))
+    chosen = F.map_zip_with(originals, "replaced", lambda _, old, new: F.coalesce(new["surrogate"], old))
+    pieces = F.zip_with(F.split("text", pattern), F.map_values(chosen), lambda gap, word: F.concat_ws("", gap, word))
+    return F.array_join(pieces, "")
+
+
+def replace_personal_data(
+    docs: DataFrame, key: str, given_names: NameLists = GIVEN_NAMES, known_names: DataFrame | None = None
+) -> DataFrame:
     """Rewrite names, street, e-mail and network addresses, phone, card, account and identity numbers, and secrets.
 
     Returns per row `doc_id`, the new `text`, `n_replaced`, and `replacements`: the kind and surrogate of each
     mention in order. All mentions of an entity, in any document, case or grouping, get the same surrogate, and
     different entities get different ones. The choice depends only on `key` and on which entities occur.
+
+    A word that any text announces as a name, or that `known_names` (`word`, and `role` as female, male or family)
+    lists, is replaced wherever it is capitalised. If it is an ordinary word too, it must follow a title or a name.
+
     A text without entities is returned unchanged, a null text as null, and repeated rows alike.
     The key can be recovered from the query plan, so guard the session's logs as you guard the key.
     """
-    names = [name.lower() for names in given_names.values() for name in names]
-    texts = spread(docs).select("doc_id", row_id(), text_hash(), "text")
-    pattern, mention, kind = mention_pattern(F.col("text"), names), F.col("mention"), F.col("kind")
+    listed = [name.lower() for names in given_names.values() for name in names]
+    texts, mention, kind = spread(docs).select("doc_id", row_id(), text_hash(), "text"), F.col("mention"), F.col("kind")
     with Scratch(docs.sparkSession) as scratch:
-        mentions = texts.select(*ROW, F.posexplode(F.regexp_extract_all("text", pattern, 0)).alias("place", "mention"))
-        mentions = with_computed(mentions, kind=kind_of(mention, names))
-        mentions = scratch.save(mentions.withColumn("value", value_of(mention, kind)))
+        names = _corpus_names(texts, listed, known_names, scratch)
+        pattern = mention_pattern(with_names=names is not None)
+        mentions = scratch.save(_mentions(texts, pattern, names).withColumn("value", value_of(mention, kind)))
         entities = scratch.save(mentions.groupBy(ENTITY).agg(F.count("*").alias("size")))
         surrogates = _assign_surrogates(entities, key, given_names, scratch)
         mentions = join_groups(mentions, surrogates, ENTITY, [*ROW, "place"])
         written = formatted_like(mention, kind, F.col("value"), F.col("surrogate")).alias("surrogate")
         in_order = F.array_sort(F.collect_set(F.struct("place", F.struct("kind", written).alias("replacement"))))
-        replacements = checkpoint(mentions.groupBy(ROW).agg(in_order["replacement"].alias("replacements")))
+        replaced = checkpoint(mentions.groupBy(ROW).agg(F.map_from_entries(in_order).alias("replaced")))
 
-    found = F.col("replacements")
-    pieces = F.zip_with(F.split("text", pattern), found["surrogate"], lambda gap, new: F.concat_ws("", gap, new))
-    return texts.join(broadcast_if_small(replacements), ROW, "left").select(
+    replacements = F.coalesce(F.map_values("replaced"), F.array())
+    return texts.join(broadcast_if_small(replaced), ROW, "left").select(
         "doc_id",
-        F.when(found.isNull(), F.col("text")).otherwise(F.array_join(pieces, "")).alias("text"),
-        F.coalesce(F.array_size(found), F.lit(0)).alias("n_replaced"),
-        F.coalesce(found, F.array()).alias("replacements"),
+        F.when(F.col("replaced").isNull(), F.col("text")).otherwise(_rewritten(pattern)).alias("text"),
+        F.size(replacements).alias("n_replaced"),
+        replacements.alias("replacements"),
     )

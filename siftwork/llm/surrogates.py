@@ -17,6 +17,7 @@ from siftwork.llm.entities import (
     STREET_AFTER_NUMBER,
     STREET_BEFORE_NAME,
     STREET_ENDINGS,
+    NameLists,
     without_layout,
 )
 
@@ -118,10 +119,19 @@ def _ipv4(address: Column, seed: Column, same_widths: bool) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), replace), ".")
 
 
-def _email(address: Column, seed: Column, key: str) -> Column:
-    """Keeps the top-level domain. Addresses of one domain get one stand-in domain."""
-    local, domain, top = (F.regexp_extract(address, r"^(.*@)(.*)(\.[^.]*)$", group) for group in (1, 2, 3))
-    return F.concat(_scramble(local, seed), bind(keyed_seed(key, domain), lambda own: _scramble(domain, own)), top)
+def _domain(name: Column, seed: Column) -> Column:
+    """Keeps the top-level domain."""
+    return F.concat(_scramble(F.regexp_extract(name, r"^.*\.", 0), seed), F.substring_index(name, ".", -1))
+
+
+def _double_name(name: Column, gender: Column, seed: Column, given_names: NameLists, parts: int) -> Column:
+    """Listed given names of the same script and gender, joined into one; null if there is no such list."""
+    pools = [
+        F.when((gender == own) & name.rlike(rf"^\p{{Is{script}}}"), F.lit([known.lower() for known in names]))
+        for (script, own), names in given_names.items()
+    ]
+    pool = F.coalesce(*pools, F.lit(None).cast("array<string>"))
+    return bind(pool, lambda names: F.concat(*[names[_below(F.size(names), seed, F.lit(n))] for n in range(parts)]))
 
 
 def _secret(secret: Column, seed: Column) -> Column:
@@ -144,8 +154,8 @@ def _street(address: Column, seed: Column) -> Column:
     return F.regexp_replace(F.array_join(pieces, ""), f"{START}0", "1")
 
 
-def proposal(kind: Column, value: Column, key: str, attempt: int) -> Column:
-    """The `attempt`-th stand-in for an entity of any kind but a given name.
+def proposal(kind: Column, value: Column, key: str, given_names: NameLists, attempt: int) -> Column:
+    """The `attempt`-th stand-in for an entity of any kind but a listed given name.
 
     A format can run out of free values. Later attempts therefore loosen it: IPv4 octets may change their width,
     and then each attempt adds a character, so that every entity finds a free value in the end.
@@ -155,8 +165,11 @@ def proposal(kind: Column, value: Column, key: str, attempt: int) -> Column:
     number, word = F.concat(value, zeros), F.concat(F.repeat(value.substr(1, 1), extra), value)
 
     def of_kind(seed: Column) -> Column:
+        double = _double_name(value, F.substring_index(kind, "_", 1), seed, given_names, 2 + extra)
         return (
-            F.when(kind == "email", _email(word, seed, key))
+            F.when(kind == "mailbox", _scramble(word, seed))
+            .when(kind == "domain", _domain(word, seed))
+            .when(kind.isin("female_name", "male_name"), F.coalesce(double, _scramble(word, seed)))
             .when(kind == "family_name", _family_name(word, seed))
             .when(kind == "ipv4", F.concat(_ipv4(value, seed, attempt < SAME_WIDTH_ATTEMPTS), _scramble(zeros, seed)))
             .when(kind.isin("ipv6", "mac"), _scramble(number, seed, HEX_POOLS))
