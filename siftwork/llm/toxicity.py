@@ -122,12 +122,10 @@ def _stems(words: DataFrame, telling: Column) -> DataFrame:
     A telling word vouches for its stems as if seen only twice, so that it takes several words to make a stem.
     """
     counts = [F.when(telling, VOUCHED_TEXTS).otherwise(F.col(name)).alias(name) for name in ("n", "toxic")]
-    shortest = min(STEM_LENGTHS)
-    stems = words.where(F.length("entry") >= shortest).select("entry", *counts)
-    stems = stems.withColumn("head", F.substring("entry", 1, shortest)).repartition("head")
+    stems = words.where(F.length("entry") >= min(STEM_LENGTHS)).select("entry", *counts)
     for length in STEM_LENGTHS:
         entry = F.when(telling, F.col("entry")).otherwise(F.substring("entry", 1, length))
-        stems = _totals(stems, "head", entry.alias("entry"))
+        stems = _totals(stems, entry.alias("entry"))
     return stems.where(telling).select(F.concat("entry", F.lit(ANY_ENDING)).alias("entry"), "n", "toxic")
 
 
