@@ -30,7 +30,8 @@ from siftwork.operators.sums import tree_sum
 from siftwork.sizing import task_count
 from siftwork.sources.workspace import Scratch, checkpoint
 
-MIN_TASK_VALUES, MAX_TASK_VALUES = 50_000, 8_000_000
+MIN_TASK_VALUES, MAX_TASK_VALUES = 20_000, 8_000_000
+MIN_TASK_UPDATES = 500_000
 MAX_HISTOGRAM_CELLS = 2_000_000
 PASSES_PER_STORE = 32
 # Of a double's 53 bits, sums are planned to fill this many. The others are room for rows far from the usual size.
@@ -189,7 +190,7 @@ class BinnedRows(AbstractContextManager):
         self._moments = {fold: sums for fold, *sums in sorted(moments.collect())}
         shaping, n_rows = rows.where(~F.col("fold").eqNullSafe(unseen)), self.moments_without(unseen)[0]
         cuts, n_values = quantile_bins(shaping, n_rows, bins)
-        self.bins, self._tasks = cuts, task_count(spark, n_rows + n_values, MIN_TASK_VALUES, MAX_TASK_VALUES)
+        self.bins, self._size = cuts, n_rows + n_values
 
         @F.arrow_udf("binary")
         def cells(positions: pa.Array, values: pa.Array) -> pa.Array:
@@ -197,7 +198,8 @@ class BinnedRows(AbstractContextManager):
 
         self._scratch = Scratch(spark)
         binned = rows.select(*facts, cells(*vector_parts()).alias("cells"))
-        self._rows = self._scratch.cache(self._scratch.save(binned.repartition(self._tasks)))
+        parts = task_count(spark, self._size, MIN_TASK_VALUES, MAX_TASK_VALUES)
+        self._rows = self._scratch.cache(self._scratch.save(binned.repartition(parts)))
 
     def __exit__(self, *error) -> None:
         self._scratch.__exit__(*error)
@@ -208,7 +210,9 @@ class BinnedRows(AbstractContextManager):
 
     def _pass(self, rows: DataFrame, models: list[_Progress]) -> None:
         """Add a level to all growing trees. Histograms too large for one sweep over the rows take several."""
-        cells = sum(len(sapling.open) * sapling.usable.sum() for model in models for sapling in model.saplings())
+        growing = [sapling for model in models for sapling in model.saplings()]
+        cells = sum(len(sapling.open) * sapling.usable.sum() for sapling in growing)
+        tasks = task_count(rows.sparkSession, self._size, 1 + MIN_TASK_UPDATES // max(len(growing), 1), MAX_TASK_VALUES)
         bins, sweeps = self.bins, max(1, math.ceil(cells / MAX_HISTOGRAM_CELLS))
         for surveys in [[model.survey(sweep, sweeps) for model in models] for sweep in range(sweeps)]:
 
@@ -216,7 +220,7 @@ class BinnedRows(AbstractContextManager):
                 for block in blocks(batch, bins, surveys):
                     yield (sums for survey in surveys for sums in survey.answer(block))
 
-            answers = iter(tree_sum(rows, self._tasks, answer) or [np.zeros((1, 2))] * len(models))
+            answers = iter(tree_sum(rows, tasks, answer) or [np.zeros((1, 2))] * len(models))
             for model, survey in zip(models, surveys):
                 model.absorb(survey, answers)
         for model in models:

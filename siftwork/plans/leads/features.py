@@ -11,7 +11,7 @@ from siftwork.functions.numbers import finite, flag
 from siftwork.operators.encoding import LevelFlags, OrdinalCodes, hot_levels
 from siftwork.session import side_by_side
 from siftwork.sizing import spread
-from siftwork.sources.delimited import read_csv
+from siftwork.sources.delimited import read_csv_tables
 from siftwork.sources.tables import SCHEMAS, read_table
 from siftwork.sources.workspace import Workspace
 
@@ -83,7 +83,6 @@ def build_lead_features(
     """
     workspace, schema = Workspace(spark, out_dir), StructType.fromDDL(SCHEMAS["loan_leads"])
     unlabelled = StructType([field for field in schema if field.name != "approved"])
-    train = read_csv(spark, train_path, schema, multiline=multiline)
-    test = read_csv(spark, test_path, unlabelled, multiline=multiline)
+    train, test = read_csv_tables(spark, (train_path, schema), (test_path, unlabelled), multiline=multiline)
     lead_features(train.unionByName(test, allowMissingColumns=True), workspace, as_of)
     return workspace.load("features").select("lead_id", *CODED_COLUMNS.values(), *_derived(as_of), "hot_levels")

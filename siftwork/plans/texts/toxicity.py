@@ -12,7 +12,7 @@ from siftwork.operators.models import TERM_BUCKETS, Examples, logistic, with_has
 from siftwork.operators.splits import with_subsets
 from siftwork.session import in_parallel
 from siftwork.sizing import spread
-from siftwork.sources.delimited import read_csv
+from siftwork.sources.delimited import read_csv_tables
 from siftwork.sources.workspace import Workspace, checkpoint
 
 TOXICITY_LABELS = ("toxic", "severe_toxic", "obscene", "threat", "insult", "identity_hate")
@@ -34,8 +34,7 @@ def predict_toxicity(
     A comment can be several kinds at once, so each label has its own logistic model; all six share
     the words, hashed into `buckets` slots, as features. Writes `validation` and `submission`.
     """
-    train = read_csv(spark, train_path, TRAIN_SCHEMA, multiline=multiline)
-    test = read_csv(spark, test_path, TEST_SCHEMA, multiline=multiline)
+    train, test = read_csv_tables(spark, (train_path, TRAIN_SCHEMA), (test_path, TEST_SCHEMA), multiline=multiline)
     comments = spread(train.unionByName(test, allowMissingColumns=True))
     hashed = checkpoint(with_hashed_terms(comments, words("body"), buckets).drop("body"))
     labelled = reduce(and_, [F.col(label).isin(0, 1) for label in TOXICITY_LABELS])

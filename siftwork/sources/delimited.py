@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from siftwork.functions.columns import named
 from siftwork.functions.numbers import parse_integer
+from siftwork.session import in_parallel
 from siftwork.sources.csv_output import QUOTED_FORMAT
 from siftwork.sources.multiline import read_records
 
@@ -54,6 +55,13 @@ def read_csv(
     return reader.csv(_as_list(paths), schema=schema, inferSchema=schema is None)
 
 
+def read_csv_tables(
+    spark: SparkSession, *tables: tuple[Paths, StructType | str], multiline: bool = False
+) -> list[DataFrame]:
+    """`read_csv` for several tables, each given as its paths and schema, side by side."""
+    return in_parallel(spark, lambda table: read_csv(spark, *table, multiline=multiline), tables)
+
+
 def read_well_formed_csv(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
     """Read unquoted CSV, dropping records with a wrong field count or a value that is not of its type.
 

@@ -12,17 +12,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from siftwork.functions.columns import with_computed
-from siftwork.session import with_settings
 from siftwork.sources.workspace import Workspace
 
 QUOTE = '"'
 UP_TO_CLOSING_QUOTE = '[^"]*+(?:""[^"]*+)*+'
-MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+RECUT = "the files were split differently by the second scan"
+SCAN_ATTEMPTS = 5
 SUMMARY = "file string, start long, if_outside array<long>, if_inside array<long>"
 PIECES = "file string, record_no long, first_line long, text binary, whole boolean"
 
@@ -106,6 +108,8 @@ def _pieces(lines: DataFrame) -> DataFrame:
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached = {}
         for split, part in _by_split(batches):
+            if split not in starts:
+                raise LookupError(RECUT)
             at = reached.get(split, starts[split])
             inside, begins, reached[split] = _follow(part, at)
             first = np.flatnonzero(np.append(True, ~inside[1:-1]))
@@ -155,6 +159,18 @@ def _with_record(pieces: DataFrame, schema: StructType, sep: str) -> DataFrame:
     )
 
 
+def _saved_records(
+    workspace: Workspace, paths: Sequence[str], schema: StructType, sep: str, attempts: int = SCAN_ATTEMPTS
+) -> DataFrame:
+    """Split sizes follow the number of cores, so both scans start again if executors come or go between them."""
+    try:
+        return workspace.save("records", _with_record(_pieces(_lines(workspace.spark, paths, sep)), schema, sep))
+    except (Py4JJavaError, PySparkException) as error:
+        if attempts == 1 or RECUT not in str(error):
+            raise
+        return _saved_records(workspace, paths, schema, sep, attempts - 1)
+
+
 def read_records(spark: SparkSession, paths: Sequence[str], schema: StructType, sep: str = ",") -> DataFrame:
     """Every `record` of CSV files with a header, as a struct, with its `file`, `record_no` and `first_line` from 1.
 
@@ -162,10 +178,8 @@ def read_records(spark: SparkSession, paths: Sequence[str], schema: StructType,
     the empty text. The files are parsed here and now, into the shared folder. An unclosed or misplaced quote, a wrong
     number of fields, a value not of its type, or a header that disagrees with the schema is an error.
     """
-    # Both scans must cut the files alike, even if executors come or go between them.
-    splits = spark.conf.get(MIN_SPLITS_SETTING, None) or str(spark.sparkContext.defaultParallelism)
-    lines, workspace = _lines(with_settings(spark, {MIN_SPLITS_SETTING: splits}), paths, sep), Workspace(spark)
-    parsed = workspace.save("records", _with_record(_pieces(lines), schema, sep))
+    workspace = Workspace(spark)
+    parsed = _saved_records(workspace, paths, schema, sep)
     crossing = parsed.where(F.col("text").isNotNull())
     if not crossing.isEmpty():
         text = F.array_join(F.sort_array(F.collect_list(F.struct("first_line", "text")))["text"], "\n")

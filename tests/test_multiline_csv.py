@@ -51,6 +51,19 @@ def test_every_split_size_equals_a_strict_sequential_reader(spark, tmp_path, mon
     assert_rows(records.select("record_no", "first_line", "record.*"), expected)
 
 
+def test_splits_that_change_between_the_scans_lose_nothing(spark, tmp_path, monkeypatch):
+    def scan_then_recut(lines, scan=multiline._split_positions):
+        starts = scan(lines)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+        return starts
+
+    (tmp_path / "in.csv").write_bytes(awkward_csv(5).encode())
+    monkeypatch.setattr(multiline, "_split_positions", scan_then_recut)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        table = read_csv(spark, str(tmp_path), SCHEMA, multiline=True)
+    assert_rows(table, [record[2:] for record in plain_records(awkward_csv(5))])
+
+
 @pytest.mark.parametrize(
     ("records", "problem"),
     [
