@@ -28,6 +28,7 @@ from siftwork.sizing import shuffle_partitions
 from siftwork.sources.workspace import Scratch, checkpoint
 
 TILE_ROWS = 128
+MIN_PIVOT_TILE_ROWS, TILES_PER_TASK = 16, 16
 # Two independent sums over a bag's shingles: a 128-bit fingerprint that ignores their order.
 BAG = ["bag_sum", "bag_check"]
 SKETCHES = "doc_id long, row_id long, text_hash long, bag_sum long, bag_check long, buckets array<long>"
@@ -81,8 +82,8 @@ def _links_to_pivots(members: DataFrame, bags: DataFrame, threshold: float, scra
         return table.select(F.col("pivot").alias("group"), F.col(node).alias("node"), F.col(node).alias("component"))
 
     pairs = scratch.save(members.select("pivot", "node").distinct())
-    # Only the pivot is held in memory, so a tile may be as large as a task's fair share.
-    tile_rows = max(TILE_ROWS, pairs.count() // shuffle_partitions(bags.sparkSession))
+    # Only the pivot is held in memory, so tiles need only be small enough to even out among the tasks.
+    tile_rows = max(MIN_PIVOT_TILE_ROWS, pairs.count() // (TILES_PER_TASK * shuffle_partitions(bags.sparkSession)))
     return verified_links(seats(pairs, "pivot").distinct(), seats(pairs, "node"), bags, threshold, tile_rows, scratch)
 
 
