@@ -27,7 +27,7 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/_siftwork"
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/siftwork-shared"
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
