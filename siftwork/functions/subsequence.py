@@ -4,15 +4,20 @@ The recurrence is the bit-parallel one of H. Hyyrö, "Bit-parallel LCS-length co
 revisited", 2004: one bit per character of the shorter text, one step per character of the longer.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 
+from siftwork.functions.matrices import owners
+
 LIMB_BITS = 63
 FULL_LIMB = np.uint64((1 << LIMB_BITS) - 1)
 MIN_PAIRS_TOGETHER = 64
 MAX_STEPS_TOGETHER = 8_192
+MIN_LIMBS_IN_WAVE = 1_024
+MAX_LIMBS_IN_WAVE = 16_384
+MAX_MASKS_IN_WAVE = 1 << 22
 MASKS_CACHED = 512
 
 
@@ -23,6 +28,16 @@ def _position_masks(text: str) -> dict[str, int]:
     return masks
 
 
+def _limbs(lengths: np.ndarray) -> np.ndarray:
+    return -(-lengths // LIMB_BITS)
+
+
+def _members(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For groups of these sizes laid end to end, each member's group and its place in it."""
+    group = owners(sizes)
+    return group, np.arange(len(group)) - (np.cumsum(sizes) - sizes)[group]
+
+
 def _anchor(short: str, long: str) -> int:
     """Where to lay `short` on `long` so that their longest common substring lines up."""
     start = anchor = size = 0
@@ -77,7 +92,7 @@ class Aligner:
         return np.where(in_order, first, second), np.where(in_order, second, first)
 
     def _common(self, short: np.ndarray, long: np.ndarray, offset: np.ndarray, width: np.ndarray) -> np.ndarray:
-        """Many pairs of modest length step together in NumPy; the others use Python's unbounded integers."""
+        """Pairs step together in NumPy, short ones limb by limb and long ones in waves, unless they are too few."""
         result = self.lengths[short]
         undecided = (result > 0) & (short != long)
         together = np.flatnonzero(undecided & ((result // LIMB_BITS + 1) * width <= MAX_STEPS_TOGETHER))
@@ -85,6 +100,9 @@ class Aligner:
             pairs = together[np.argsort(-width[together])]
             result[pairs] = self._step_together(short[pairs], self.starts[long[pairs]] + offset[pairs], width[pairs])
             undecided[pairs] = False
+        for pairs in self._waves(np.flatnonzero(undecided), _limbs(self.lengths[short]), width):
+            result[pairs] = self._step_in_wave(short[pairs], self.starts[long[pairs]] + offset[pairs], width[pairs])
+            undecided[pairs] = False
         for pair in np.flatnonzero(undecided):
             stretch = self.texts[long[pair]][offset[pair] : offset[pair] + width[pair]]
             result[pair] = self._step_alone(self.texts[short[pair]], stretch)
@@ -124,3 +142,49 @@ class Aligner:
         cells = row * self.alphabet_size + self.symbols[self.starts[texts][row] + first_bit + bit]
         np.add.at(masks, cells, np.uint64(1) << bit.astype(np.uint64))
         return masks, row_of_pair * self.alphabet_size
+
+    def _waves(self, pairs: np.ndarray, limbs: np.ndarray, width: np.ndarray) -> Iterator[np.ndarray]:
+        """Groups of `pairs`, longest first, whose limbs fit the cache and keep an average step busy enough."""
+        pairs = pairs[np.argsort(-(width + limbs)[pairs])]
+        capacity = min(MAX_LIMBS_IN_WAVE, MAX_MASKS_IN_WAVE // (self.alphabet_size + 1))
+        for wave in np.split(pairs, np.flatnonzero(np.diff(np.cumsum(limbs[pairs]) // capacity)) + 1):
+            if len(wave) and limbs[wave] @ width[wave] >= MIN_LIMBS_IN_WAVE * width[wave[0]]:
+                yield wave
+
+    def _step_in_wave(self, short: np.ndarray, cursors: np.ndarray, width: np.ndarray) -> np.ndarray:
+        """All limbs of all pairs at once. Each limb runs one character behind the one below, whose carry it needs.
+
+        Before a pair's first character and after its last, a limb reads a blank, which changes nothing.
+        """
+        limbs, blank = _limbs(self.lengths[short]), self.alphabet_size
+        ends, steps = np.cumsum(limbs), width + limbs - 1
+        lowest, (masks, rows) = ends - limbs, self._wave_masks(short)
+        state, carries = np.full(ends[-1], FULL_LIMB), np.zeros(ends[-1] + 1, np.uint64)
+        # The window onto this tape slides down by one a step, which hands every character to the next limb up.
+        tape = np.full(steps[0] + ends[-1], blank)
+        for step, active in enumerate(np.searchsorted(-steps, -np.arange(steps[0])).tolist()):
+            size, heads = ends[active - 1], lowest[:active]
+            live, window = state[:size], tape[steps[0] - step :][:size]
+            arriving = self.symbols.take(cursors[:active] + step, mode="clip")
+            window[heads], carries[heads] = np.where(step < width[:active], arriving, blank), 0
+            hits = masks.take(rows[:size] + window)
+            hits &= live
+            summed = live + hits
+            summed += carries[:size]
+            np.right_shift(summed, LIMB_BITS, out=carries[1 : size + 1])
+            summed &= FULL_LIMB
+            live ^= hits
+            live |= summed
+        return np.add.reduceat(LIMB_BITS - np.bitwise_count(state).astype(np.int64), lowest)
+
+    def _wave_masks(self, short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A flat table of where each symbol stands in every limb of each text, and the row of each pair's limbs."""
+        texts, text_of_pair = np.unique(short, return_inverse=True)
+        limbs, columns = _limbs(self.lengths[texts]), self.alphabet_size + 1
+        first_row, (text, position) = np.cumsum(limbs) - limbs, _members(self.lengths[texts])
+        limb, bit = np.divmod(position, LIMB_BITS)
+        masks = np.zeros(limbs.sum() * columns, np.uint64)
+        cells = (first_row[text] + limb) * columns + self.symbols[self.starts[texts][text] + position]
+        np.add.at(masks, cells, np.uint64(1) << bit.astype(np.uint64))
+        pair, limb = _members(limbs[text_of_pair])
+        return masks, (first_row[text_of_pair[pair]] + limb) * columns
