@@ -10,35 +10,32 @@ A phrase that many items share, such as a question's template, would make all of
 left out of their sketches, and t becomes the share of the other shingles that a match must still hold.
 """
 
-import math
 from collections.abc import Iterator
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwork.llm.arrays import draw, map_texts, per_worker, ragged
+from siftwork.llm.arrays import map_texts, per_worker, ragged
+from siftwork.llm.block_minhash import (
+    MIN_SKETCH_PER_MISSING,
+    TEMPLATE_ITEMS,
+    Shape,
+    block_minima,
+    folded_words,
+    multipliers,
+)
+from siftwork.llm.containment_join import MATCHES, joined_matches
 from siftwork.llm.documents import ROW, keyed_texts, row_id, text_hash, whole_text, without_rows
 from siftwork.llm.groups import broadcast_if_small
-from siftwork.llm.words import UNSPACED_SCRIPTS, Words, space_and_punctuation
+from siftwork.llm.words import Words
 from siftwork.operators.joins import enrich
 from siftwork.sources.workspace import checkpoint
 
 SIEVE_SLOTS_PER_KEY = 16
-TEMPLATE_ITEMS = 8
-MIN_SKETCH_PER_MISSING = 1.5
 INDEX_BYTES_PER_ITEM, INDEX_BYTES_PER_TEXT_BYTE = 4 << 10, 32
-MATCHES = "doc_id long, row_id long, text_hash long, item_hash long, n_shared long, containment double"
-
-
-def _words(texts: pa.Array) -> Words:
-    """In a script without spaces, every character is a word."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), f"[{UNSPACED_SCRIPTS}]", r" \0 ")
-    return Words(spaced, space_and_punctuation)
 
 
 def _sketched(items: dict[int, np.ndarray], threshold: float) -> Iterator[tuple[int, np.ndarray, float]]:
@@ -51,24 +48,15 @@ def _sketched(items: dict[int, np.ndarray], threshold: float) -> Iterator[tuple[
         yield item, rarest, 1 - may_lack / len(rarest)
 
 
-def _multipliers(count: int) -> np.ndarray:
-    """The hash functions: multiplying by an odd number permutes the 64-bit shingle hashes."""
-    return draw(np.zeros(count, np.uint64), np.arange(1, count + 1)) | 1
-
-
 class _Partition:
     """The MinHash signatures of items of similar size, as a table from minimum to item."""
 
     def __init__(self, items: dict[int, np.ndarray], threshold: float, miss_rate: float):
-        smallest = min(map(len, items.values()))
-        self.block = 1 << smallest.bit_length()
-        jaccard = threshold * smallest / (smallest + self.block - 1)
-        self.n_hashes = math.ceil(math.log(miss_rate) / math.log1p(-jaccard))
-
-        multipliers = _multipliers(self.n_hashes)[:, None]
-        minima = np.concatenate([(multipliers * shingles).min(axis=1) for shingles in items.values()])
+        self.shape = Shape.for_items(min(map(len, items.values())), threshold, miss_rate)
+        functions = multipliers(self.shape.n_hashes)[:, None]
+        minima = np.concatenate([(functions * shingles).min(axis=1) for shingles in items.values()])
         order = np.argsort(minima)
-        self._minima, self._items = minima[order], np.repeat(list(items), self.n_hashes)[order]
+        self._minima, self._items = minima[order], np.repeat(list(items), self.shape.n_hashes)[order]
         self._sieve = np.zeros(1 << (SIEVE_SLOTS_PER_KEY * len(minima)).bit_length(), bool)
         self._sieve[self._slots(minima)] = True
 
@@ -96,14 +84,10 @@ class _Ensemble:
 
     def _hits(self, shingles: np.ndarray) -> set[tuple[int, int, int]]:
         """The first shingle and size of each block that shares a minimum with an item, and that item."""
-        padded, hits = np.pad(shingles, (0, -len(shingles) % self._partitions[-1].block), "edge"), set()
-        for function, multiplier in enumerate(_multipliers(max(part.n_hashes for part in self._partitions))):
-            minima, block = padded * multiplier, 1
-            for partition in (part for part in self._partitions if function < part.n_hashes):
-                while block < partition.block:
-                    minima, block = np.minimum(minima[::2], minima[1::2]), 2 * block
-                places, items = partition.look_up(minima)
-                hits.update((place * block, block, item) for place, item in zip(places.tolist(), items.tolist()))
+        shapes, hits = [partition.shape for partition in self._partitions], set()
+        for number, minima in block_minima(shingles, shapes):
+            (places, items), block = self._partitions[number].look_up(minima), shapes[number].block
+            hits.update((place * block, block, item) for place, item in zip(places.tolist(), items.tolist()))
         return hits
 
     def matches(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
@@ -124,7 +108,7 @@ class _Ensemble:
 
 def _search(texts: DataFrame, items: pa.Table, threshold: float, shingle_words: int, miss_rate: float) -> DataFrame:
     def build(items: pa.Table) -> tuple[pa.Array, list[_Ensemble]]:
-        words, by_width = _words(items["text"].combine_chunks()), {}
+        words, by_width = folded_words(items["text"].combine_chunks()), {}
         item_of, shingles = words.shingles(shingle_words)
         for item, (first, end) in enumerate(pairwise(np.searchsorted(item_of, np.arange(len(items) + 1)))):
             if end > first:
@@ -135,7 +119,7 @@ def _search(texts: DataFrame, items: pa.Table, threshold: float, shingle_words:
     index = per_worker(texts.sparkSession, build, items)
 
     def work(rows: dict) -> dict:
-        (item_hashes, ensembles), words = index(), _words(rows["text"])
+        (item_hashes, ensembles), words = index(), folded_words(rows["text"])
         found = [match for ensemble in ensembles for match in ensemble.matches(words)]
         text, item, shared, size = np.array(found, np.int64).reshape(-1, 4).T
         keys = {name: rows[name].take(text) for name in ("doc_id", *ROW)}
@@ -161,20 +145,17 @@ def contained_texts(
     Containment is the share of the text's distinct shingles that occur anywhere in the document, ignoring case
     and punctuation. A text shorter than a shingle must occur whole; one without words matches nothing. A pair
     is missed with a probability of at most `miss_rate`. Repeated documents repeat their matches.
-    A text is indexed and verified once, however many items have it. The texts are measured and broadcast in parts
-    that index to about `max_index_bytes`, each with its own scan of the documents, which are never shuffled.
+    A text is indexed and verified once, however many items have it, and the documents are scanned once. If the
+    texts index to at most `max_index_bytes`, they are broadcast and nothing is shuffled. Otherwise only a filter
+    within that size is broadcast, and the documents that pass it are joined to the texts.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     items, texts = checkpoint(_items(benchmark).drop("item_id").distinct()), keyed_texts(docs)
     item_bytes = INDEX_BYTES_PER_ITEM + INDEX_BYTES_PER_TEXT_BYTE * F.octet_length("text").cast("long")
-    n_parts = max(1, math.ceil((items.agg(F.sum(item_bytes)).first()[0] or 0) / max_index_bytes))
-    part_of = F.pmod("item_hash", F.lit(n_parts))
-    found = [
-        checkpoint(_search(texts, items.where(part_of == part).toArrow(), threshold, shingle_words, miss_rate))
-        for part in range(n_parts)
-    ]
-    return reduce(DataFrame.union, found)
+    if (items.agg(F.sum(item_bytes)).first()[0] or 0) <= max_index_bytes:
+        return checkpoint(_search(texts, items.toArrow(), threshold, shingle_words, miss_rate))
+    return checkpoint(joined_matches(texts, items, threshold, shingle_words, miss_rate, max_index_bytes))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -1,13 +1,16 @@
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from siftwork.llm import decontamination, jobs
+from siftwork.llm.block_minhash import folded_words
+from siftwork.llm.bloom import BloomFilter
 from siftwork.llm.decontamination import benchmark_matches, contained_texts, contamination_report
 from siftwork.sizing import small_table
 from tests.llm.support import ODD_DOCUMENTS, documents, prose
-from tests.support import assert_rows, read_rows
+from tests.support import SIZES, assert_rows, read_rows, settings
 
 
 def shingles(text, width):
@@ -37,7 +40,7 @@ def test_job_matches_testing_every_item_in_every_document(spark, corpus, corpus_
     assert_rows(report, [(doc_id, doc_id in found, found.count(doc_id)) for doc_id, _ in corpus])
 
 
-@pytest.mark.parametrize("max_index_bytes", [256 << 20, 64 << 10])
+@pytest.mark.parametrize("max_index_bytes", [256 << 20, 64 << 10, 0])
 def test_items_of_all_sizes_cut_scattered_and_respelt(spark, max_index_bytes):
     items = [(size, prose(size, size, 10**9)) for size in (1, 3, 5, 6, 9, 14, 29, 64, 500)]
     rows = [(0, f"{prose('long', 60_000)} {items[5][1]} {prose('longer', 60_000)}"), *ODD_DOCUMENTS]
@@ -59,13 +62,38 @@ def test_a_template_that_all_items_share_makes_no_candidates_and_hides_no_match(
     template = "read the passage and say which of the following is true"
     items = [(number, f"{template} {prose(number, 12)}") for number in range(2_000)]
     rows = [(number, f"{prose(str(number), 50)} {template} {'and so on ' * 9}") for number in range(1, 20)]
-    owner, hashes = decontamination._words(pa.array([text for _, text in items])).shingles(5)
+    owner, hashes = folded_words(pa.array([text for _, text in items])).shingles(5)
     index = decontamination._Ensemble(5, {number: hashes[owner == number] for number, _ in items}, 0.8, 1e-9)
-    assert not index._hits(decontamination._words(pa.array([text for _, text in rows])).shingles(5)[1])
+    assert not index._hits(folded_words(pa.array([text for _, text in rows])).shingles(5)[1])
 
     rows += [(100 + cut, items[cut][1].rsplit(" ", cut)[0]) for cut in range(6)]
-    matches = benchmark_matches(documents(spark, rows), benchmark(spark, items))
-    assert_rows(matches.select("doc_id", "item_id", "containment"), plain_matches(rows, items))
+    expected = list(plain_matches(rows, items))
+    for max_index_bytes in (256 << 20, 4 << 20):
+        matches = benchmark_matches(documents(spark, rows), benchmark(spark, items), max_index_bytes=max_index_bytes)
+        assert_rows(matches.select("doc_id", "item_id", "containment"), expected)
+
+
+def test_documents_are_read_once_for_a_benchmark_of_many_times_the_index(spark):
+    items = [(number, prose(number, 10 + number % 50)) for number in range(300)]
+    rows = [(number, f"{prose(str(number), 80)} {items[number][1] * (number % 2)}") for number in range(40)]
+    docs, rows_read = documents(spark, rows).select("doc_id", "text"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    with settings(spark, SIZES["large tables"]):
+        watched = docs.mapInArrow(counted, docs.schema)
+        matches = benchmark_matches(watched, benchmark(spark, items), max_index_bytes=256 << 10)
+        assert_rows(matches.select("doc_id", "item_id", "containment"), plain_matches(rows, items))
+    assert rows_read.value == len(rows)
+
+
+def test_the_filter_passes_all_its_keys_and_hardly_any_other(spark):
+    known = BloomFilter(spark.range(20_000), 1 << 20)
+    assert len(known.passing(np.arange(20_000, dtype=np.uint64))) == 20_000
+    assert len(known.passing(np.arange(20_000, 1_020_000, dtype=np.uint64))) < 20
 
 
 def test_an_item_in_a_script_without_spaces_is_found_inside_a_sentence(spark):
@@ -100,3 +128,8 @@ def test_empty_tables(spark):
     assert contamination_report(documents(spark, []), benchmark(spark, [(1, "an item")])).count() == 0
     report = contamination_report(documents(spark, ODD_DOCUMENTS), benchmark(spark, []))
     assert report.where("contaminated").count() == 0
+
+
+@pytest.mark.parametrize(("rows", "item"), [([], "an item"), ([(1, None), (2, "")], "an item"), ([(1, "?!")], "?!")])
+def test_a_joined_search_without_words_on_one_side(spark, rows, item):
+    assert contained_texts(documents(spark, rows), benchmark(spark, [(1, item)]), max_index_bytes=0).isEmpty()
