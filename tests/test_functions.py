@@ -65,3 +65,23 @@ def test_fuzzy_scores_of_awkward_pairs(spark):
 
 def test_names_that_differ_only_in_case_are_told_apart():
     assert distinct_names(["a", "A", "a__2", "id"], taken=["ID"]) == ["a", "A__2", "a__2__2", "id__2"]
+
+
+def common_by_table(first, second):
+    """The textbook table of common subsequences, a row at a time."""
+    row, letters = np.zeros(len(second) + 1, int), np.array(list(second))
+    for letter in first:
+        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (letters == letter)))
+    return row[-1]
+
+
+def test_long_texts_are_aligned_in_waves(monkeypatch):
+    generator, letters = np.random.default_rng(1), list("aaabc \N{GRINNING FACE}")
+    texts = ["".join(generator.choice(letters, size)) for size in (755, 756, 757, 819, 900, 1_260, 1_261, 2_000)]
+    texts += ["a" * 1_500, "z" * 800, "z" + "a" * 1_000 + "z", texts[0][::-1]]
+    first, second = np.nonzero(~np.eye(len(texts), dtype=bool))
+    aligner = Aligner(texts)
+    anchored_alone = [aligner.anchored_window(first[[pair]], second[[pair]])[0] for pair in range(len(first))]
+    monkeypatch.delattr(Aligner, "_step_alone")
+    assert list(aligner.whole(first, second)) == [common_by_table(texts[a], texts[b]) for a, b in zip(first, second)]
+    assert list(aligner.anchored_window(first, second)) == anchored_alone
