@@ -4,8 +4,11 @@ Beside each vector lies its approximation: the few-bit number of its cell in eve
 approximation into an interval for the distance to each centroid. If one interval lies below all others, and did so
 in the round before, the vector has not moved and adds nothing to the clusters' running sums. Only the other
 vectors are fetched in full. A round is one scan and shuffles no vector.
+
+Cells are narrow where a sample of the vectors is dense, so neither long tails nor outliers blur the other vectors.
 """
 
+import heapq
 import logging
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -44,19 +47,45 @@ def _row_ranges(rows: int, centroids: np.ndarray) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
+def _edges(sampled: np.ndarray, count: int) -> np.ndarray:
+    """Where the `count` cells of one dimension begin, and where the last one ends. Cells that are not needed are empty.
+
+    Each step makes the cut that most narrows the cells of the sampled values, summed over those values.
+    """
+    cuts = np.union1d(sampled, sampled + 1)
+    below = np.searchsorted(np.sort(sampled), cuts)
+
+    def with_best_cut(first: int, end: int) -> tuple[int, int, int, int]:
+        at, n = cuts[first:end], below[first:end]
+        gains = (n - below[first]) * (cuts[end] - at) + (below[end] - n) * (at - cuts[first])
+        return -gains.max(), first, first + gains.argmax(), end
+
+    cells = [with_best_cut(0, len(cuts) - 1)]
+    while len(cells) < count and cells[0][0] < 0:
+        _, first, cut, end = cells[0]
+        heapq.heapreplace(cells, with_best_cut(first, cut))
+        heapq.heappush(cells, with_best_cut(cut, end))
+    return cuts[sorted(first for _, first, _, _ in cells) + [-1] * (count + 1 - len(cells))]
+
+
 class Grid(NamedTuple):
-    """In each dimension, `2 ** bits` cells of equal `width`, the first of which begins at `low`."""
+    """In each dimension, `2 ** bits` cells. Cell `c` reaches from `edges[c]` to just below `edges[c + 1]`."""
 
-    low: np.ndarray
-    width: np.ndarray
+    edges: np.ndarray
     bits: int
 
+    @classmethod
+    def fit(cls, sample: np.ndarray, bits: int) -> "Grid":
+        """Cells for all vectors that lie within the range of the `sample`."""
+        return cls(np.array([_edges(values, 1 << bits) for values in sample.T]), bits)
+
     def approximate(self, vectors: np.ndarray) -> pa.Array:
-        cells = ((vectors - self.low) // self.width).astype(np.uint8)
+        by_dimension = [np.searchsorted(edges[1:], values, "right") for edges, values in zip(self.edges, vectors.T)]
+        cells = np.stack(by_dimension, axis=1).astype(np.uint8)
         return _pack(cells[:, None, :] >> np.arange(self.bits, dtype=np.uint8)[:, None] & 1)
 
     def cells(self, approximations: pa.Array) -> np.ndarray:
-        planes = _unpack(approximations, self.bits, len(self.low))
+        planes = _unpack(approximations, self.bits, len(self.edges))
         return sum(planes[:, bit] << bit for bit in range(self.bits))
 
     def intervals(self, centroids: np.ndarray) -> np.ndarray:
@@ -65,8 +94,7 @@ class Grid(NamedTuple):
         Distances are taken less that to the centroids' mean. This changes no comparison, but cancels most of what
         a cell leaves open, so the intervals are several times narrower.
         """
-        first = self.low[:, None] + self.width[:, None] * np.arange(1 << self.bits)
-        ends = np.stack([first, first + self.width[:, None] - 1], axis=2)[..., None]
+        ends = np.stack([self.edges[:, :-1], self.edges[:, 1:] - 1], axis=2)[..., None]
         own = centroids.T[:, None, None, :]
         mean = own.sum(axis=3, keepdims=True) // len(centroids)
         return np.sort((ends - own) ** 2 - (ends - mean) ** 2, axis=2)
@@ -96,15 +124,17 @@ def _nearest(vectors: np.ndarray, centroids: np.ndarray, contenders: np.ndarray)
 class _VaFile:
     """The stored vectors, each with its `approximation`."""
 
-    def __init__(self, vectors: DataFrame, start: np.ndarray, bits: int, scratch: Scratch):
+    def __init__(self, vectors: DataFrame, start: np.ndarray, bits: int, max_fit_rows: int, scratch: Scratch):
         self.size = size = start.shape[1]
         components = vectors.select(F.posexplode("vector"))
         ranges = sorted(components.groupBy("pos").agg(F.min("col"), F.max("col"), F.count("col")).collect())
         _, low, high, counts = np.array(ranges or [(0, 0, 0, 0)] * size).T
-        spans = np.maximum(high, start.max(axis=0)).astype(float) - np.minimum(low, start.min(axis=0)) + (1 << bits)
+        spans = np.maximum(high, start.max(axis=0)).astype(float) - np.minimum(low, start.min(axis=0)) + 1
         if max(spans @ spans, np.abs([low, high], dtype=float).max() * counts[0]) >= LARGEST:
             raise OverflowError("distances or sums of these vectors do not fit 64 bits; lower the scale")
-        self.grid = grid = Grid(low, (high - low >> bits) + 1, bits)
+        drawn = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(max(int(counts[0]), 1))) < max_fit_rows
+        sample = vectors.where(drawn).select("vector").limit(max_fit_rows).toArrow()["vector"]
+        self.grid = grid = Grid.fit(np.vstack([low, high, as_matrix(sample, size)]), bits)
         self.tasks = task_count(vectors.sparkSession, int(counts[0]), MIN_TASK_ROWS, MAX_TASK_ROWS)
 
         @F.arrow_udf("binary")
@@ -168,20 +198,23 @@ def seed_centroids(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
     return np.array([row.vector for row in first.collect()], np.int64)
 
 
-def cluster_vectors(vectors: DataFrame, start: np.ndarray, rounds: int = 10, bits: int = 6) -> Clustering:
+def cluster_vectors(
+    vectors: DataFrame, start: np.ndarray, rounds: int = 10, bits: int = 6, max_fit_rows: int = 10_000
+) -> Clustering:
     """Run Lloyd's algorithm from the centroids `start` on the integer `vector` of every row, then assign once more.
 
     A vector goes to the nearest centroid, on a tie to the first. A centroid becomes the floor of its vectors' mean,
     or stays if it has none. Repeated rows count each time, and ids are only carried. Vectors that are null or not
-    of the centroids' length are left out, as are all if there is no centroid. `bits`, from 1 to 8, decides only
-    how many vectors are fetched. Numbers too large for exact 64-bit results are an error.
+    of the centroids' length are left out, as are all if there is no centroid. Other columns are ignored.
+    `bits`, from 1 to 8, and the sample of at most `max_fit_rows` vectors that places the cells decide only how many
+    vectors are fetched. Numbers too large for exact 64-bit results are an error.
     """
     if not 1 <= bits <= 8:
         raise ValueError("a cell number has 1 to 8 bits")
     if not start.size:
         return Clustering(start, vectors.limit(0).selectExpr("vec_id", "0 AS cluster", "0L AS distance"))
     with Scratch(vectors.sparkSession) as scratch:
-        stored = _VaFile(vectors.where(F.array_size("vector") == start.shape[1]), start, bits, scratch)
+        stored = _VaFile(vectors.where(F.array_size("vector") == start.shape[1]), start, bits, max_fit_rows, scratch)
         before, now, totals = None, start, np.zeros((len(start), stored.size + 1), np.int64)
         for _ in range(rounds):
             totals += stored.moves(before, now)

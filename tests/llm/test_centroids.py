@@ -60,12 +60,36 @@ def test_no_vectors_give_no_rows(spark, tmp_path):
 def test_the_nearest_centroid_is_always_a_contender(bits):
     random = np.random.default_rng(bits)
     vectors, centroids = random.integers(-500, 500, (2_000, 5)), random.integers(-500, 500, (20, 5))
-    grid = Grid(vectors.min(axis=0), (np.ptp(vectors, axis=0) >> bits) + 1, bits)
+    grid = Grid.fit(vectors, bits)
     distances = ((vectors[:, None] - centroids) ** 2).sum(axis=2)
     contenders = grid.contenders(grid.cells(grid.approximate(vectors)), centroids)
     assert contenders[distances == distances.min(axis=1, keepdims=True)].all()
 
 
+@pytest.mark.parametrize("bits", [1, 4, 8])
+def test_every_value_lies_in_its_cell_though_few_were_sampled(bits):
+    vectors = np.random.default_rng(bits).standard_cauchy((3_000, 4)).astype(np.int64) * [0, 1, 7, 1_000]
+    grid = Grid.fit(np.vstack([vectors.min(axis=0), vectors.max(axis=0), vectors[:40]]), bits)
+    cells, dimension = grid.cells(grid.approximate(vectors)).astype(int), np.arange(4)
+    assert (grid.edges[dimension, cells] <= vectors).all() and (vectors < grid.edges[dimension, cells + 1]).all()
+
+
+def test_far_outliers_leave_the_other_vectors_decided():
+    random = np.random.default_rng(2)
+    centroids = random.integers(-500, 500, (8, 16))
+    vectors = centroids[np.arange(4_000) % 8] + random.integers(-100, 100, (4_000, 16))
+    vectors[:2] = [[10**7], [-(10**7)]]
+    grid = Grid.fit(vectors, 6)
+    assert (grid.contenders(grid.cells(grid.approximate(vectors)), centroids).sum(axis=1) == 1).mean() > 0.8
+
+
+def test_the_sample_that_places_the_cells_changes_no_result(spark):
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(np.random.default_rng(3).standard_cauchy((300, 4)))]
+    vectors, start = integer_vectors(embeddings(spark, rows), 1_024), 1_024 * np.eye(4, dtype=np.int64)
+    unsampled, sampled = (cluster_vectors(vectors, start, 3, max_fit_rows=most).members for most in (0, 300))
+    assert_rows(unsampled, sampled.collect())
+
+
 def test_well_separated_vectors_are_fetched_only_once(spark, caplog):
     random = np.random.default_rng(1)
     centres = random.normal(0, 1, (4, 8))
