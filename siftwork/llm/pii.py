@@ -22,7 +22,7 @@ from siftwork.llm.entities import (
     value_of,
 )
 from siftwork.llm.groups import broadcast_if_small, join_groups
-from siftwork.llm.surrogates import formatted_like, proposal, swapped_name
+from siftwork.llm.surrogates import formatted_like, is_other_number, proposal, swapped_name
 from siftwork.operators.joins import enrich
 from siftwork.sizing import spread
 from siftwork.sources.workspace import Scratch, checkpoint
@@ -118,7 +118,9 @@ def replace_personal_data(
     with Scratch(docs.sparkSession) as scratch:
         names = _corpus_names(texts, listed, known_names, scratch)
         pattern = mention_pattern(with_names=names is not None)
+        personal = F.when((kind == "card") & mention.rlike("^[0-9]+$"), ~is_other_number(mention)).otherwise(True)
         mentions = scratch.save(_mentions(texts, pattern, names).withColumn("value", value_of(mention, kind)))
+        mentions = mentions.where(personal)
         entities = scratch.save(mentions.groupBy(ENTITY).agg(F.count("*").alias("size")))
         surrogates = _assign_surrogates(entities, key, given_names, scratch)
         mentions = join_groups(mentions, surrogates, ENTITY, [*ROW, "place"])

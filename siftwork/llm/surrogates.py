@@ -43,6 +43,7 @@ GENDERED_ENDING = "(?<=..)(?:[оеё]ва?|ина?|ский|ская|[oe]va?|ov
 STREET_WORDS = "|".join([*STREET_AFTER_NAME, *STREET_AFTER_NUMBER, *STREET_BEFORE_NAME, *PARTICLES]).lower()
 HMAC_BLOCK_BYTES, HMAC_INNER, HMAC_OUTER = 64, 0x36, 0x5C
 SAME_WIDTH_ATTEMPTS, SAME_LENGTH_ATTEMPTS = 4, 8
+USUAL_CARD_DIGITS = 16
 
 
 def keyed_seed(key: str, message: Column) -> Column:
@@ -93,6 +94,14 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(_characters(F.reverse(digits)), term), F.lit(0), lambda total, more: total + more)
 
 
+def is_other_number(digits: Column) -> Column:
+    """Whether digits of a card's shape are rather a barcode or a serial number: unusually few, and failing Luhn.
+
+    Longer numbers are always replaced, since they may be a mistyped card, an account or a labelled secret.
+    """
+    return (F.length(digits) < USUAL_CARD_DIGITS) & (_luhn_sum(digits) % 10 != 0)
+
+
 def _card(number: Column, seed: Column) -> Column:
     """Keeps the first digit, which tells the network, and the Luhn remainder, so a valid number stays valid."""
     body = F.concat(number.substr(1, 1), _scramble(F.substring(number, 2, F.length(number) - 2), seed))
