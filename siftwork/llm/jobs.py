@@ -78,7 +78,10 @@ def ring_sharding(spark: SparkSession, data_dir: str, shards: int = 40) -> DataF
 
 
 def near_dedup(spark: SparkSession, data_dir: str, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
-    """Give every document its class of near duplicates, and mark the one that stays of each class."""
+    """Give every document its class of near duplicates, and mark the one that stays of each class.
+
+    Rows that repeat both the id and the text of that document are marked with it.
+    """
     return near_duplicates(read_corpus(spark, data_dir), threshold, shingle_words).drop("text_hash")
 
 

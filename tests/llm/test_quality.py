@@ -1,16 +1,19 @@
 import zlib
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from siftwork.llm import jobs
 from siftwork.llm.factorisation import FactorisationMachine, SparseRows
-from siftwork.llm.quality import QualityModel
+from siftwork.llm.quality import BYTE_KINDS, N_STATISTICS, QualityModel
+from siftwork.llm.words import Words
 from siftwork.sizing import small_table
-from tests.llm.support import ODD_DOCUMENTS, documents, prose
+from tests.llm.support import ODD_DOCUMENTS, documents, prose, words_of
 from tests.support import assert_rows, frame_of, rows_of
 
 
@@ -51,6 +54,36 @@ def test_the_sum_of_squares_identity_equals_the_sum_over_pairs():
     assert FactorisationMachine(0.2, weights).probabilities(rows) == pytest.approx(expected)
 
 
+def plain_score(model, text, metadata_bucket, buckets):
+    """Count one text's words and bytes, then add up its linear terms and all its pairs."""
+    data, words = (text or "").encode(), words_of((text or "").lower())
+    sizes, pairs, n = [len(word.encode()) for word in words], list(pairwise(words)), max(len(words), 1)
+    counts = Counter(int(Words(pa.array([word])).hashes()[0]) % buckets for word in words)
+    shares = [sum(byte in kind for byte in data) / max(len(data), 1) for kind in BYTE_KINDS] + [
+        sum(size <= 3 for size in sizes) / n,
+        (len(words) - len(counts)) / n,
+        sum(count * (count - 1) for count in counts.values()) / n**2,
+        (len(pairs) - len(set(pairs))) / n,
+        sum(first == second for first, second in pairs) / n,
+    ]
+    statistics = np.array([*np.sqrt(shares), np.log1p(len(words)), np.log1p(sum(sizes) / n)])
+    entries = [*enumerate(np.clip((statistics - model.centre) / model.scale, -4, 4))]
+    entries += [(N_STATISTICS + bucket, (count / n) ** 0.5) for bucket, count in counts.items()]
+    entries.append((N_STATISTICS + metadata_bucket, 1))
+    terms = [model.machine.weights[feature].astype(float) * value for feature, value in entries]
+    logit = model.machine.bias + sum(term[0] for term in terms) + sum(a[1:] @ b[1:] for a, b in combinations(terms, 2))
+    return 1 / (1 + np.exp(-logit))
+
+
+def test_scores_equal_counting_each_text_and_summing_all_its_pairs(spark, corpus):
+    rows, buckets = [*corpus[:60], *ODD_DOCUMENTS[:5], (-10, "BUY buy now $$ buy now\n42!")], 128
+    docs = documents(spark, rows).withColumn("source", (F.col("doc_id") % 3).cast("string"))
+    model = QualityModel.fit(docs, labels(spark, [(doc_id, doc_id % 2) for doc_id, _ in rows]), ["source"], buckets)
+    bucket_of = dict(docs.select("doc_id", F.pmod(F.xxhash64(F.lit("source"), "source"), F.lit(buckets))).collect())
+    expected = {doc_id: plain_score(model, text, bucket_of[doc_id], buckets) for doc_id, text in rows}
+    assert dict(model.score(docs).select("doc_id", "score").collect()) == pytest.approx(expected, abs=1e-5)
+
+
 def test_learns_what_only_a_word_and_metadata_tell_together_and_survives_saving(spark, tmp_path):
     rows = [(number, f"{('left', 'rite')[number % 2]} {prose(number, 2, 9)}") for number in range(600)]
     docs = documents(spark, rows).withColumn("source", F.col("doc_id") % 4 < 2)
