@@ -145,9 +145,13 @@ def as_other(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return records.toDF(*[name if name in keep else f"other_{name}" for name in records.columns])
 
 
-def prior_pairs(records: DataFrame, group: Sequence[str], time: str) -> DataFrame:
+def prior_pairs(
+    records: DataFrame, group: Sequence[str], time: str, asks: Column | bool = True, offered: Column | bool = True
+) -> DataFrame:
     """Pair each record with every strictly earlier one (`other_...`) of its group. Nulls pair with nothing.
 
+    A pair's later record must meet the condition `asks`, and its earlier one `offered`.
+
     The result is quadratic in a group's size by definition. So each group is cut into stripes in order of time,
     and a stripe meets only itself and those before it; the number of tasks follows the number of pairs. Only
     records are shuffled: pairs flow from the join straight into whatever scores or writes them.
@@ -162,8 +166,11 @@ def prior_pairs(records: DataFrame, group: Sequence[str], time: str) -> DataFram
     own, last = (F.floor(rows / stripe_rows) for rows in (F.col("_place"), F.col("_size") - 1))
     placed, on = enrich(records, sizes, group, "inner"), [*group, *TILE]
     later, earlier = (
-        placed.withColumns(dict(zip(TILE, stripes))).drop("_place", "_size").repartition(tasks, *on)
-        for stripes in ((own, F.explode(F.sequence(F.lit(0), own))), (F.explode(F.sequence(own, last)), own))
+        side.withColumns(dict(zip(TILE, stripes))).drop("_place", "_size").repartition(tasks, *on)
+        for side, *stripes in (
+            (placed.where(F.lit(asks)), own, F.explode(F.sequence(F.lit(0), own))),
+            (placed.where(F.lit(offered)), F.explode(F.sequence(own, last)), own),
+        )
     )
     paired = later.join(as_other(earlier, keep=on).hint("merge"), on)
     return paired.where(named(f"other_{time}") < named(time)).drop(*TILE)

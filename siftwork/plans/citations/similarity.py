@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siftwork.functions.lists import total, unit_length
 from siftwork.functions.similarity import fuzzy_scores
 from siftwork.functions.strings import join_fields, normalize, words
-from siftwork.operators.best_pairs import best_pairs
+from siftwork.operators.best_pairs import best_pairs, likely_floors
 from siftwork.operators.joins import enrich, prior_pairs
 from siftwork.operators.lexicon import with_stems
 from siftwork.operators.ordering import running_totals
@@ -23,6 +23,8 @@ from siftwork.sources.workspace import Workspace, checkpoint
 
 TEXT_FIELDS = {"abstract": "abstract", "title": "article_title", "full_text": "full_text"}
 COMPARED_FIELDS = ("abstract", "article_title", "author_str", "full_text")
+COMPARED_PAIRS = [(field, f"other_{field}") for field in COMPARED_FIELDS]
+MIN_PROBES = 50
 
 
 def stemmed_papers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,27 +91,53 @@ def citation_cosine_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def most_similar_earlier_papers(papers: DataFrame, quantile: float) -> DataFrame:
+def _cited_lists(
+    papers: DataFrame, quantile: float, asks: Column | bool = True, floor: Column | None = None
+) -> DataFrame:
+    """`cited` for each paper that `asks` and has contenders; `certain` if enough of them reached its `floor`."""
+    n, as_good = F.col("n_candidates"), F.count("*").over(Window.partitionBy("pmid").orderBy(F.desc("score")))
+    wanted = n - F.floor(F.lit(Decimal(str(quantile))) * (n - 1)).cast("long")
+    pairs = prior_pairs(papers, ["paper_set"], "pub_date", asks)
+    best = best_pairs(pairs, *PAIR, COMPARED_PAIRS, wanted, carried=["n_candidates"], floor=floor)
+    above = F.when(F.col("at_least_as_good") < wanted, F.struct("score", "other_pmid"))
+    cited, certain = F.sort_array(F.collect_list(above))["other_pmid"], F.count("*") >= F.max(wanted)
+    placed = best.withColumn("at_least_as_good", as_good)
+    return placed.groupBy("pmid").agg(cited.alias("cited"), certain.alias("certain"))
+
+
+def _cited_above_floors(papers: DataFrame, quantile: float, crowded: Column, probe_every: int) -> DataFrame:
+    """The same lists, with a floor for each `crowded` paper. One whose floor proves too high is searched again."""
+    is_probe = F.pmod(F.xxhash64("pmid"), F.lit(probe_every)) == 0
+    sample = prior_pairs(papers, ["paper_set"], "pub_date", crowded, is_probe)
+    floors = checkpoint(likely_floors(sample, "pmid", COMPARED_PAIRS, 1 - quantile))
+    found = _cited_lists(papers.join(floors, "pmid", "left"), quantile, floor=F.col("floor"))
+    certain = checkpoint(found.where("certain"))
+    unsettled = checkpoint(floors.join(certain, "pmid", "left_anti"))
+    if unsettled.isEmpty():
+        return certain
+    return certain.union(_cited_lists(papers.join(unsettled, "pmid", "left"), quantile, F.col("floor").isNotNull()))
+
+
+def most_similar_earlier_papers(papers: DataFrame, quantile: float, probe_every: int = 32) -> DataFrame:
     """For each paper, its `n_candidates` and, as `cited` by rising score, those above the score `quantile`.
 
     A candidate is an earlier paper of the same set; its score sums the similarities of four whole fields.
     The number of candidates follows from the dates alone, and with it the place, from the top, of the last score that
     is not above the quantile. So each tile looks only for that many, and skips the pairs that cannot be among them.
+
+    In a large set that many are more than a tile holds. There, one candidate in `probe_every` is scored first, which
+    gives each paper a floor for all its tiles. Floors are verified, so they change the cost and never the result.
     """
     day, lowered = ["paper_set", "pub_date"], [F.lower(field).alias(field) for field in COMPARED_FIELDS]
     per_day = running_totals(papers.dropna(subset=day).groupBy(day).count(), ["pub_date"], ["count"], ["paper_set"])
     earlier = checkpoint(per_day.select(*day, (F.col("count_so_far") - F.col("count")).alias("n_candidates")))
-    counted, n = enrich(papers.select("pmid", *day, *lowered), earlier, day), F.col("n_candidates")
-    wanted = n - F.floor(F.lit(Decimal(str(quantile))) * (n - 1)).cast("long")
-    fields = [(field, f"other_{field}") for field in COMPARED_FIELDS]
-    best = best_pairs(prior_pairs(counted, day[:1], "pub_date"), *PAIR, fields, wanted, carried=["n_candidates"])
-    lists = (
-        best.withColumn("at_least_as_good", F.count("*").over(Window.partitionBy("pmid").orderBy(F.desc("score"))))
-        .where(F.col("at_least_as_good") < wanted)
-        .groupBy("pmid")
-        .agg(F.sort_array(F.collect_list(F.struct("score", "other_pmid")))["other_pmid"].alias("cited"))
-    )
-    complete = counted.select("pmid", "n_candidates").fillna(0).join(lists, "pmid", "left")
+    counted = enrich(papers.select("pmid", *day, *lowered), earlier, day)
+    crowded = F.col("n_candidates") >= MIN_PROBES * probe_every
+    if earlier.where(crowded).isEmpty():
+        lists = _cited_lists(counted, quantile)
+    else:
+        lists = _cited_above_floors(counted, quantile, crowded, probe_every)
+    complete = counted.select("pmid", "n_candidates").fillna(0).join(lists.drop("certain"), "pmid", "left")
     return complete.withColumn("cited", F.coalesce("cited", F.array()))
 
 

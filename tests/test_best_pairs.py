@@ -1,12 +1,19 @@
 import random
+from datetime import date, timedelta
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from siftwork.functions.similarity import TextPairs
-from siftwork.operators.best_pairs import bound_and_verify
+from siftwork.operators.best_pairs import best_pairs, bound_and_verify, likely_floors
+from siftwork.operators.joins import prior_pairs
+from siftwork.plans.citations import similarity
+from siftwork.sources.tables import read_table
 from tests import plain
+from tests.support import assert_rows, settings, write_tables
+from tests.test_citations import recommendations
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -25,3 +32,40 @@ def test_skipping_pairs_changes_no_winner(seed):
     assert (scores[in_full] == truth[in_full]).all() and (scores <= truth).all() and in_full.mean() < 0.75
     for row in range(400):
         assert in_full[row] or (truth[groups == groups[row]] > truth[row]).sum() >= wanted[row]
+
+
+@pytest.fixture(scope="module")
+def large_set(tmp_path_factory):
+    """Made-up papers, nearly all of one set, with tied dates and scores; and what scoring all their pairs gives."""
+    generator = random.Random(0)
+
+    def text():
+        return "".join(generator.choices("abcdef ", k=generator.randint(3, 9)))
+
+    days = enumerate(date(2020, 1, 1) + timedelta(n // 2) for n in range(260))
+    papers = [dict(pmid=n, paper_set=int(n < 8), pub_date=day, abstract=text(), author_str=text()) for n, day in days]
+    folder = write_tables(tmp_path_factory.mktemp("large_set"), papers=[*papers, dict(pmid=-1)])
+    return folder, list(recommendations(folder))
+
+
+@pytest.mark.parametrize("raised_by", [0, 15, 1_000])
+def test_floors_change_no_recommendation_even_if_too_high(spark, large_set, monkeypatch, raised_by):
+    (folder, expected), estimates = large_set, []
+
+    def raised(*arguments):
+        estimates.append(likely_floors(*arguments))
+        return estimates[0].withColumn("floor", F.col("floor") + raised_by)
+
+    monkeypatch.setattr(similarity, "likely_floors", raised)
+    assert_rows(similarity.most_similar_earlier_papers(read_table(spark, folder, "papers"), 0.99, 2), expected)
+    assert len(estimates) == 1
+
+
+def test_floors_keep_few_pairs_where_a_batch_holds_fewer_than_are_wanted(spark, large_set):
+    papers, fields = read_table(spark, large_set[0], "papers"), similarity.COMPARED_PAIRS
+    pairs = prior_pairs(papers, ["paper_set"], "pub_date", F.col("pmid") >= 250)
+    floors = likely_floors(pairs.where("other_pmid % 2 = 0"), "pmid", fields, 0.01)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        kept = best_pairs(pairs.join(floors, "pmid"), "pmid", "other_pmid", fields, F.lit(4), floor=F.col("floor"))
+        counts = dict(kept.groupBy("pmid").count().collect())
+    assert sorted(counts) == list(range(250, 260)) and all(4 <= count <= 30 for count in counts.values())
