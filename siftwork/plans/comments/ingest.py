@@ -9,7 +9,7 @@ from siftwork.functions.numbers import parse_integer
 from siftwork.session import side_by_side
 from siftwork.sizing import spread
 from siftwork.sources.delimited import read_lines, read_well_formed_csv
-from siftwork.sources.workspace import Workspace
+from siftwork.sources.workspace import Workspace, checkpoint
 
 COMMENT_FIELDS = {
     "author": "string",
@@ -71,10 +71,10 @@ def scrubbed(comments: DataFrame) -> DataFrame:
 def convert_comment_dump(spark: SparkSession, dump_path: str, out_dir: str | None = None) -> DataFrame:
     """Convert a JSON-lines comment dump to ten-column CSV, setting unreadable lines aside unchanged.
 
-    Writes `comments` and `rejected`, and returns the comments.
+    Writes `comments` and `rejected`, and returns the comments. Each line is parsed once for all three.
     """
     workspace = Workspace(spark, out_dir)
-    parsed = parse_dump(spread(read_lines(spark, dump_path)))
+    parsed = checkpoint(parse_dump(spread(read_lines(spark, dump_path))))
     rejected = parsed.where(~F.col("accepted")).select("raw_line")
     comments = scrubbed(parsed.where("accepted").select(*COMMENT_FIELDS))
     side_by_side(
