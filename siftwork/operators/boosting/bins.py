@@ -45,6 +45,11 @@ class Bins(NamedTuple):
     feature: np.ndarray
     edge: np.ndarray
 
+    @property
+    def starts(self) -> np.ndarray:
+        """Each feature's first cell, and after them the number of all cells."""
+        return np.append(np.flatnonzero(np.isnan(self.edge)), len(self.edge))
+
     def cells_of(self, rows: SparseRows) -> np.ndarray:
         scale = np.unique(self.edge[~np.isnan(self.edge)])
 

@@ -1,18 +1,20 @@
 """What a task does in one pass: bring its rows' margins up to date, and sum their gradients by node and cell."""
 
-from collections.abc import Iterator, Sequence
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from siftwork.functions.matrices import elements, owners
 from siftwork.operators.boosting.bins import Bins, SparseRows
+from siftwork.operators.boosting.columns import Columns, Route
 from siftwork.operators.boosting.losses import Loss
-from siftwork.operators.boosting.trees import Forest
 
 CELL = np.dtype("<u4")
+BLOCK_ROWS, BLOCK_BYTES = 40_000, 16 << 20
+MAX_PICKED_SHARE = 0.7
 
 
 def packed_cells(rows: SparseRows, bins: Bins) -> pa.Array:
@@ -29,87 +31,162 @@ def on_grid(values: np.ndarray | float, step: float) -> np.ndarray:
     return np.rint(values / step) * step
 
 
-class Block:
-    """Some stored rows. Each value is the edge of its cell, which every threshold treats as it does the true one."""
+class Block(NamedTuple):
+    """Some rows, stored together as one binary value, so that a pass spends nothing on laying them out."""
 
-    def __init__(self, batch: pa.RecordBatch, bins: Bins):
-        self.cells = np.frombuffer(b"".join(batch["cells"].to_numpy(zero_copy_only=False)), CELL).astype(np.intp)
-        self.sizes = pc.binary_length(batch["cells"]).to_numpy() // CELL.itemsize
-        self.rows = SparseRows(len(batch), owners(self.sizes), bins.feature[self.cells], bins.edge[self.cells])
-        self.draws, self.labels, self.folds = (batch[name].to_numpy() for name in ("draw", "label", "fold"))
-        self.margins = elements(batch["margins"]).reshape(len(batch), -1).T.copy()
+    columns: Columns
+    draws: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+
+
+def packed_blocks(batches: Iterable[pa.RecordBatch], bins: Bins) -> Iterator[pa.RecordBatch]:
+    """Gather rows with `packed_cells` into blocks, each closed once it has `BLOCK_ROWS` or `BLOCK_BYTES`."""
+
+    def packed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(parts)
+        cells = np.frombuffer(b"".join(rows["cells"].to_numpy()), CELL)
+        columns = Columns.of(cells, pc.binary_length(rows["cells"]).to_numpy() // CELL.itemsize, bins)
+        # Plain arrays only: executors need not be able to import the classes.
+        block = vars(columns), *(rows[name].to_numpy() for name in ("draw", "label", "fold"))
+        return pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
+
+    waiting = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= BLOCK_ROWS or sum(part.nbytes for part in waiting) >= BLOCK_BYTES:
+            yield packed(waiting)
+            waiting = []
+    if waiting:
+        yield packed(waiting)
+
+
+def blocks(batch: pa.RecordBatch) -> Iterator[tuple[Block, np.ndarray]]:
+    """Each stored block with its margins by output and row. One column of margins stands for all rows."""
+    for stored in zip(batch["block"], batch["margins"]):
+        (columns, *facts), margins = (pickle.loads(value.as_buffer()) for value in stored)
+        block = Block(Columns(**columns), *facts)
+        yield block, np.broadcast_to(margins, (len(margins), block.columns.count)).astype(float, order="C")
 
 
 class Probe(NamedTuple):
-    """What a growing tree of `size` nodes asks for: all nodes' sums, and histograms of the `usable` cells in `nodes`.
+    """What a growing tree asks for: its leaves' sums, and histograms of the `usable` cells in `nodes`.
 
     It sees the rows whose hash, times its odd `multiplier`, is at most `limit`.
     """
 
     output: int
-    size: int
+    route: Route
     nodes: np.ndarray
     usable: np.ndarray
     multiplier: int
     limit: int
 
-    def answer(self, block: Block, learning: np.ndarray, node: np.ndarray, derivatives: np.ndarray) -> Iterator:
-        seen = learning & (block.draws.view(np.uint64) * np.uint64(self.multiplier) <= self.limit)
-        node = np.where(seen, node, self.size)
-        yield _sums(node, derivatives, self.size + 1)[:, :-1]
-        if len(self.nodes):
-            # All other rows fall into one more slot, which is cheaper to throw away than they are to leave out.
-            slots, width = np.full(self.size + 1, len(self.nodes)), len(self.usable)
-            slots[self.nodes] = np.arange(len(self.nodes))
-            cells = np.repeat((slots * width).take(node), block.sizes) + block.cells
-            sums = _sums(cells, np.repeat(derivatives, block.sizes), (len(self.nodes) + 1) * width)
-            yield sums.reshape(3, -1, width)[:, :-1].compress(self.usable, axis=2)
 
-
-def _sums(groups: np.ndarray, derivatives: np.ndarray, count: int) -> np.ndarray:
+class _Sums:
     """Rows, gradient and cover by group. Both derivatives travel as one complex number, which halves the work."""
-    totals = np.zeros(count, complex)
-    np.add.at(totals, groups, derivatives)
-    return np.stack([np.bincount(groups, minlength=count), totals.real, totals.imag])
+
+    def __init__(self, size: int):
+        self._rows, self._derivatives = np.zeros(size, np.int64), np.zeros(size, complex)
+
+    def add(self, groups: np.ndarray, derivatives: np.ndarray, first: int = 0) -> None:
+        np.add.at(self._derivatives[first:], groups, derivatives)
+        np.add.at(self._rows[first:], groups, 1)
+
+    def stacked(self) -> np.ndarray:
+        return np.stack([self._rows, self._derivatives.real, self._derivatives.imag])
+
+
+class Tally:
+    """The answer to a probe, as it adds up over a task's blocks."""
+
+    def __init__(self, probe: Probe, bins: Bins):
+        self.probe, self._width, firsts = probe, int(probe.usable.sum()), bins.starts[:-1]
+        self._place_of = probe.usable.cumsum() - 1
+        self._drawn, self._first = probe.usable[firsts], self._place_of[firsts]
+        # Leaves count from 1 here, after the unseen rows. Those and the rows of all other nodes fall into slot 0.
+        self._size = 2 * len(probe.route.leaves) - 1
+        slots = np.zeros(self._size, np.intp)
+        slots[probe.nodes] = 1 + np.arange(len(probe.nodes))
+        self._offsets = np.append(0, slots[probe.route.leaves]) * self._width
+        self._by_leaf, self._by_cell = _Sums(len(self._offsets)), _Sums((len(probe.nodes) + 1) * self._width)
+
+    def add(self, block: Block, seen: np.ndarray, derivatives: np.ndarray) -> None:
+        probe = self.probe
+        if probe.limit < 2**64 - 1:
+            seen = seen & (block.draws.view(np.uint64) * np.uint64(probe.multiplier) <= probe.limit)
+        leaf = ((probe.route.follow(block.columns) + 1) * seen.view(np.uint8)).astype(np.intp)
+        self._by_leaf.add(leaf, derivatives)
+        if len(probe.nodes):
+            offsets = self._offsets.take(leaf)
+            self._add_sparse(block.columns, offsets, derivatives)
+            self._add_dense(block.columns, offsets, derivatives)
+
+    def _add_sparse(self, columns: Columns, offsets: np.ndarray, derivatives: np.ndarray) -> None:
+        drawn = np.repeat(self._drawn, np.diff(columns.starts))
+        row = columns.row[drawn].astype(np.intp)
+        self._by_cell.add(offsets.take(row) + self._place_of.take(columns.cell[drawn]), derivatives.take(row))
+
+    def _add_dense(self, columns: Columns, offsets: np.ndarray, derivatives: np.ndarray) -> None:
+        # A few rows in slot 0 are cheaper to throw away than they are to leave out.
+        picked = np.flatnonzero(offsets) if np.count_nonzero(offsets) < MAX_PICKED_SHARE * len(offsets) else slice(None)
+        offsets, derivatives = offsets[picked], derivatives[picked]
+        groups = np.empty_like(offsets)
+        for feature, codes in columns.dense.items():
+            if self._drawn[feature]:
+                self._by_cell.add(np.add(offsets, codes[picked], out=groups), derivatives, self._first[feature])
+
+    def sums(self) -> list[np.ndarray]:
+        """Rows, gradient and cover: by node, where only leaves have any, and by the probe's node and usable cell."""
+        by_node = np.zeros((3, self._size))
+        by_node[:, self.probe.route.leaves] = self._by_leaf.stacked()[:, 1:]
+        return [by_node, self._by_cell.stacked().reshape(3, len(self.probe.nodes) + 1, self._width)[:, 1:]]
 
 
 class Survey(NamedTuple):
     """What one model asks of a pass.
 
-    Its `forest` holds `pending` rounds that the stored margins lack, then a growing tree per probe. Losses are
-    wanted from the `measure_from`-th of those rounds on. `steps` are the grids of gradients, covers and losses.
+    `pending` are the trees of the rounds that the stored margins lack, and losses are wanted from the
+    `measure_from`-th of those rounds on. `steps` are the grids of gradients, covers and losses.
     """
 
     loss: Loss
     margins: slice
     held_out: int | None
-    forest: Forest
-    pending: int
+    pending: list[Route]
     measure_from: int
     steps: tuple[float, float, float]
     probes: list[Probe]
 
-    def catch_up(self, block: Block, leaves: np.ndarray) -> np.ndarray:
+    def _is_held_out(self, block: Block) -> np.ndarray:
+        return np.zeros(len(block.folds), bool) if self.held_out is None else block.folds == self.held_out
+
+    def catch_up(self, block: Block, all_margins: np.ndarray) -> np.ndarray:
         """Add the pending rounds to the block's margins. Returns the summed train and held-out losses by round."""
-        margins, outputs, losses = block.margins[self.margins], self.loss.outputs, []
-        for done in range(self.pending + 1):
+        margins, outputs, losses = all_margins[self.margins], self.loss.outputs, []
+        for done in range(len(self.pending) // outputs + 1):
             if done:
-                margins += self.forest.values.take(leaves[(done - 1) * outputs : done * outputs])
+                for margin, route in zip(margins, self.pending[(done - 1) * outputs : done * outputs]):
+                    margin += route.outputs(block.columns)
             if done >= self.measure_from:
                 values = on_grid(self.loss.values(margins, block.labels), self.steps[2])
-                losses.append(np.bincount(block.folds == self.held_out, values, 2))
+                losses.append(np.bincount(self._is_held_out(block), values, 2))
         return np.array(losses).reshape(-1, 2)
 
-    def answer(self, block: Block) -> Iterator[np.ndarray]:
-        leaves, learning = self.forest.leaves(block.rows), block.folds != self.held_out
-        yield self.catch_up(block, leaves)
-        gradients, covers = map(on_grid, self.loss.derivatives(block.margins[self.margins], block.labels), self.steps)
-        derivatives = gradients + 1j * covers
-        for tree, probe in enumerate(self.probes, self.pending * self.loss.outputs):
-            yield from probe.answer(block, learning, leaves[tree] - self.forest.roots[tree], derivatives[probe.output])
-
-
-def blocks(batch: pa.RecordBatch, bins: Bins, surveys: Sequence[Survey]) -> Iterator[Block]:
-    """The batch in parts small enough for every forest to route at once."""
-    step = min(survey.forest.rows_at_once for survey in surveys)
-    return (Block(batch.slice(start, step), bins) for start in range(0, len(batch), step))
+    def tally(self, block: Block, all_margins: np.ndarray, tallies: Sequence[Tally]) -> None:
+        margins, learning = all_margins[self.margins], ~self._is_held_out(block)
+        derivatives = np.empty(margins.shape, complex)
+        derivatives.real, derivatives.imag = map(on_grid, self.loss.derivatives(margins, block.labels), self.steps)
+        for tally in tallies:
+            tally.add(block, learning, derivatives[tally.probe.output])
+
+
+def answers(batches: Iterable[pa.RecordBatch], bins: Bins, surveys: Sequence[Survey]) -> list[list[np.ndarray]]:
+    """For each survey its losses and then each probe's sums, over all the stored blocks; nothing without any."""
+    tallies, losses = [[Tally(probe, bins) for probe in survey.probes] for survey in surveys], {}
+    for batch in batches:
+        for block, margins in blocks(batch):
+            for number, survey in enumerate(surveys):
+                losses[number] = losses.get(number, 0) + survey.catch_up(block, margins)
+                survey.tally(block, margins, tallies[number])
+    return [sums for number, own in losses.items() for sums in ([own], *map(Tally.sums, tallies[number]))]
