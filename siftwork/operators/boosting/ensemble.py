@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from siftwork.functions.matrices import as_lists, owners
 from siftwork.operators.boosting.bins import SparseRows, vector_parts
 from siftwork.operators.boosting.losses import LOSSES, Loss, Softmax
-from siftwork.operators.boosting.trees import LEAF, NODE, Forest
+from siftwork.operators.boosting.trees import LEAF, NODE, SPLIT, Forest
 from siftwork.sizing import small_table
 
 SUMS = ("n", "gradient", "cover")
-SPLIT = ("feature", "threshold", "missing_left", "gain")
 HEADER = "loss string, outputs int, base double, width int, train_losses array<double>, held_out_losses array<double>"
 
 

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from siftwork.operators.boosting.bins import Bins, SparseRows
 from siftwork.operators.boosting.columns import Columns, Route
 from siftwork.operators.boosting.losses import Loss
+from siftwork.operators.boosting.trees import OFFER, Boosting, best_splits
 
 CELL = np.dtype("<u4")
 BLOCK_ROWS, BLOCK_BYTES = 40_000, 16 << 20
@@ -70,11 +71,12 @@ def blocks(batch: pa.RecordBatch) -> Iterator[tuple[Block, np.ndarray]]:
 
 
 class Probe(NamedTuple):
-    """What a growing tree asks for: its leaves' sums, and histograms of the `usable` cells in `nodes`.
+    """What a growing tree asks for: its leaves' sums, and the best splits of its `nodes` among the `usable` cells.
 
     It sees the rows whose hash, times its odd `multiplier`, is at most `limit`.
     """
 
+    settings: Boosting
     output: int
     route: Route
     nodes: np.ndarray
@@ -82,6 +84,13 @@ class Probe(NamedTuple):
     multiplier: int
     limit: int
 
+    def settle(self, bins: Bins, by_node: np.ndarray, histograms: np.ndarray) -> list[np.ndarray]:
+        """Reduce the sums of all tallies to what the tree needs, which is far smaller than the histograms."""
+        if not len(self.nodes):
+            return [by_node, np.zeros(0, OFFER)]
+        usable = Bins(bins.feature[self.usable], bins.edge[self.usable])
+        return [by_node, best_splits(self.settings, usable, by_node[:, self.nodes], histograms)]
+
 
 class _Sums:
     """Rows, gradient and cover by group. Both derivatives travel as one complex number, which halves the work."""

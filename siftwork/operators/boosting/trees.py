@@ -24,6 +24,8 @@ NODE = np.dtype(
         ("leaf_value", float),
     ]
 )
+SPLIT = ("feature", "threshold", "missing_left", "gain")
+OFFER = np.dtype([*((name, NODE[name]) for name in SPLIT), ("left", float, 3)])
 ROWS, GRADIENT, COVER = range(3)
 LEAF = -1
 MAX_DEPTH = 62
@@ -86,11 +88,41 @@ def _leaves(numbers: np.ndarray, sums: np.ndarray) -> np.ndarray:
     return nodes
 
 
+def _sums_below(bins: Bins, histograms: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """By node and cell, the sums of the values below the cell's edge: without the missing ones, then with them."""
+    is_first = np.isnan(bins.edge)
+    first = np.flatnonzero(is_first)
+    histograms[:, :, bins.edge == 0] = 0
+    histograms[:, :, bins.edge == 0] = totals - np.add.reduceat(histograms, first, axis=2)
+    steps = np.concatenate([np.zeros_like(totals), histograms[:, :, :-1]], axis=2)
+    steps[:, :, first[1:]] -= totals
+    below = steps.cumsum(axis=2)
+    return np.concatenate([below - histograms[:, :, first[is_first.cumsum() - 1]], below], axis=2)
+
+
+def best_splits(settings: Boosting, bins: Bins, sums: np.ndarray, histograms: np.ndarray) -> np.ndarray:
+    """An `OFFER` for each node, from its `sums` and those by cell. A cell of 0 gets whatever the others leave."""
+    worth, edge, totals = settings.worth, bins.edge, sums[:, :, None]
+    options = _sums_below(bins, histograms, totals)
+    worths = np.where(np.tile(np.isfinite(edge), 2), worth(options) + worth(totals - options), -np.inf)
+    best, each = worths.argmax(axis=1), np.arange(len(worths))
+    gain, cell = worths[each, best] - np.maximum(worth(sums), 0), best % len(edge)
+    left, right = options[:, each, best], sums - options[:, each, best]
+    # Where no value was missing, later ones follow the heavier side.
+    none_missing = options[ROWS, each, cell] == options[ROWS, each, cell + len(edge)]
+    missing_left = np.where(none_missing, left[COVER] >= right[COVER], best >= len(edge))
+
+    offers = np.zeros(len(best), OFFER)
+    for name, values in zip(OFFER.names, (bins.feature[cell], edge[cell], missing_left, gain, left.T)):
+        offers[name] = values
+    return offers
+
+
 class Sapling:
     """A tree that is still growing. It sees the cells that `usable` marks, and its `open` nodes may yet be split."""
 
-    def __init__(self, settings: Boosting, bins: Bins, usable: np.ndarray):
-        self.settings, self.usable, self._bins = settings, usable, Bins(bins.feature[usable], bins.edge[usable])
+    def __init__(self, settings: Boosting, usable: np.ndarray):
+        self.settings, self.usable = settings, usable
         self.nodes, self.open = _leaves(np.ones(1), np.zeros((3, 1))), np.flatnonzero([usable.any()])
         self._level, self._children = 0, []
 
@@ -99,34 +131,14 @@ class Sapling:
         is_leaf = self.nodes["feature"] == LEAF
         self.nodes["sums"][is_leaf] = sums.T[is_leaf]
 
-    def _sums_below(self, histograms: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        """By node and cell, the sums of the values below the cell's edge: without the missing ones, then with them."""
-        is_first = np.isnan(self._bins.edge)
-        first = np.flatnonzero(is_first)
-        histograms[:, :, self._bins.edge == 0] = totals - np.add.reduceat(histograms, first, axis=2)
-        steps = np.concatenate([np.zeros_like(totals), histograms[:, :, :-1]], axis=2)
-        steps[:, :, first[1:]] -= totals
-        below = steps.cumsum(axis=2)
-        return np.concatenate([below - histograms[:, :, first[is_first.cumsum() - 1]], below], axis=2)
-
-    def split(self, positions: np.ndarray, histograms: np.ndarray) -> None:
-        """Give open nodes their best split, from their sums by node and cell; the cells of 0 are left empty there."""
-        worth, edge, totals = self.settings.worth, self._bins.edge, self.nodes["sums"][positions].T[:, :, None]
-        options = self._sums_below(histograms, totals)
-        worths = np.where(np.tile(np.isfinite(edge), 2), worth(options) + worth(totals - options), -np.inf)
-        best, each = worths.argmax(axis=1), np.arange(len(positions))
-        gain, cell = worths[each, best] - np.maximum(worth(totals[:, :, 0]), 0), best % len(edge)
-        left, right = options[:, each, best], totals[:, :, 0] - options[:, each, best]
-        # Where no value was missing, later ones follow the heavier side.
-        none_missing = options[ROWS, each, cell] == options[ROWS, each, cell + len(edge)]
-        missing_left = np.where(none_missing, left[COVER] >= right[COVER], best >= len(edge))
-
-        made = gain > self.settings.min_gain
-        found = {"feature": self._bins.feature[cell], "threshold": edge[cell], "missing_left": missing_left}
-        for name, values in {**found, "gain": gain}.items():
-            self.nodes[name][positions[made]] = values[made]
-        parents = self.nodes["node"][positions[made]]
-        self._children += [_leaves(2 * parents, left[:, made]), _leaves(2 * parents + 1, right[:, made])]
+    def split(self, positions: np.ndarray, offers: np.ndarray) -> None:
+        """Make those of the open nodes' `best_splits` that gain enough."""
+        made = offers["gain"] > self.settings.min_gain
+        for name in SPLIT:
+            self.nodes[name][positions[made]] = offers[name][made]
+        parents, left = self.nodes[positions[made]], offers["left"][made]
+        for side, sums in enumerate((left, parents["sums"] - left)):
+            self._children.append(_leaves(2 * parents["node"] + side, sums.T))
 
     def _keep_best_splits(self) -> None:
         """Replay the splits, always the most gainful one on offer, for as long as the leaf budget lasts."""

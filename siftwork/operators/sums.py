@@ -2,17 +2,18 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
 FAN_IN = 16
 CODEC = "lz4"
 SUBTOTAL = StructType().add("size", LongType()).add("packed", BinaryType())
+NUMBERED_SUBTOTAL = StructType(list(SUBTOTAL)).add("number", IntegerType())
 
 Arrays = list[np.ndarray]
 
@@ -57,3 +58,44 @@ def tree_sum(table: DataFrame, tasks: int, work: Callable[[pa.RecordBatch], Iter
         dealt = subtotals.withColumn("target", F.spark_partition_id() % tasks).repartitionById(tasks, "target")
         subtotals = dealt.drop("target").mapInArrow(merge, SUBTOTAL)
     return _added(_unpacked(subtotals.toArrow().to_batches()))
+
+
+def finished_sums(
+    table: DataFrame,
+    tasks: int,
+    work: Callable[[Iterable[pa.RecordBatch]], Sequence[Arrays]],
+    groups: Sequence[Sequence[int]],
+    finish: Callable[[int, Arrays], Arrays],
+) -> list[Arrays]:
+    """Add up the list of terms that `work` makes of each task's batches, and return what `finish` makes of each total.
+
+    The terms are numbered from 0, and each of the `groups` of numbers is added and finished in a task of its own, so
+    no total reaches the driver. `work` gives no terms without rows; if no task has any, the result is empty.
+    """
+
+    def subtotal(batches: Iterable[pa.RecordBatch]) -> Iterable[tuple[int, Arrays]]:
+        return enumerate(work(batches))
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterable[tuple[int, Arrays]]:
+        totals = {}
+        for batch in batches:
+            for number, arrays in zip(batch["number"].to_pylist(), _unpacked([batch.drop_columns("number")])):
+                totals[number] = _added([totals[number], arrays]) if number in totals else arrays
+        return totals.items()
+
+    def step(rows: DataFrame, add: Callable, is_last: bool) -> DataFrame:
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, arrays in add(batches):
+                for batch in _packed(finish(number, arrays) if is_last else arrays):
+                    yield batch.append_column("number", pa.array([number], pa.int32()))
+
+        return rows.mapInArrow(run, NUMBERED_SUBTOTAL)
+
+    group_of = {number: group for group, numbers in enumerate(groups) for number in numbers}
+    group = f"array({', '.join(str(group_of[number]) for number in range(len(group_of)))})[number]"
+    totals = step(table.coalesce(tasks), subtotal, tasks == 1)
+    while tasks > 1:
+        tasks = math.ceil(tasks / (FAN_IN * len(groups)))
+        dealt = totals.selectExpr("*", f"{group} * {tasks} + spark_partition_id() % {tasks} AS target")
+        totals = step(dealt.repartitionById(tasks * len(groups), "target").drop("target"), merge, tasks == 1)
+    return list(_unpacked(totals.toArrow().sort_by("number").drop_columns("number").to_batches()))

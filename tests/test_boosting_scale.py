@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from siftwork.operators.boosting import BinnedRows, Boosting, Fit, Logistic, histograms
+from siftwork.operators.boosting import BinnedRows, Boosting, Fit, Logistic, Softmax, histograms, training
 from siftwork.operators.boosting.bins import Bins, SparseRows
 from siftwork.operators.boosting.columns import Columns, Route
 from siftwork.operators.boosting.trees import LEAF, NODE
@@ -66,3 +66,36 @@ def test_rows_are_stored_in_bounded_blocks_whose_size_changes_no_model(spark, mo
     monkeypatch.setattr(histograms, "BLOCK_ROWS", 800)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         assert sizes == [3_000] and fitted() == ([800, 800, 800, 600], losses)
+
+
+@pytest.fixture
+def collected(spark, monkeypatch):
+    """The size in bytes of every Arrow table that reaches the driver."""
+    sizes, frame = [], type(spark.range(0))
+
+    def to_arrow(table, collect=frame.toArrow):
+        result = collect(table)
+        sizes.append(result.nbytes)
+        return result
+
+    monkeypatch.setattr(frame, "toArrow", to_arrow)
+    return sizes
+
+
+TRAININGS = {
+    "joint classes": (Softmax(3), np.digitize(TARGET, [-50, 50]), [Fit(Boosting(3, 0.04, 2))]),
+}
+
+
+@pytest.mark.parametrize("case", TRAININGS)
+def test_more_tasks_send_the_driver_no_more_and_grow_the_same_trees(spark, monkeypatch, collected, case):
+    def fitted(loss, labels, fits):
+        rows = examples(spark, labels)
+        with BinnedRows(rows, ["id"], "y", loss, rows.id % 2) as table:
+            collected.clear()
+            return [tree.tobytes() for model in table.fit(fits) for tree in model.trees], sum(collected)
+
+    trees, from_one_task = fitted(*TRAININGS[case])
+    monkeypatch.setattr(training, "MAX_TASK_VALUES", 3_000)
+    same_trees, from_several = fitted(*TRAININGS[case])
+    assert same_trees == trees and 0 < from_several < 1.1 * from_one_task
