@@ -45,6 +45,15 @@ class Bins(NamedTuple):
     feature: np.ndarray
     edge: np.ndarray
 
+    @classmethod
+    def cut_at(cls, width: int, feature: np.ndarray, edge: np.ndarray) -> "Bins":
+        """The cells of `width` features, with one more for each of some distinct, finite edges other than 0."""
+        fixed = [np.nan, -np.inf, 0.0]
+        feature = np.concatenate([np.repeat(np.arange(width), len(fixed)), feature])
+        edge = np.concatenate([np.tile(fixed, width), edge])
+        order = np.lexsort((edge, ~np.isnan(edge), feature))
+        return cls(feature[order], edge[order])
+
     @property
     def starts(self) -> np.ndarray:
         """Each feature's first cell, and after them the number of all cells."""
@@ -73,8 +82,5 @@ def quantile_bins(rows: DataFrame, n_rows: int, per_feature: int) -> tuple[Bins,
     cell = F.when(F.col("kinds_total") <= per_feature, F.col("kinds_so_far")).otherwise(quantile)
     found = placed.groupBy("feature", cell, F.col("value") > 0).agg(F.min("value"), F.sum("count")).toArrow()
 
-    width, fixed = vector_size(rows, "features"), [np.nan, -np.inf, 0.0]
-    feature = np.concatenate([np.repeat(np.arange(width), len(fixed)), found[0].to_numpy()])
-    edge = np.concatenate([np.tile(fixed, width), found[3].to_numpy()])
-    order = np.lexsort((edge, ~np.isnan(edge), feature))
-    return Bins(feature[order], edge[order]), int(found[4].to_numpy().sum())
+    bins = Bins.cut_at(vector_size(rows, "features"), found[0].to_numpy(), found[3].to_numpy())
+    return bins, int(found[4].to_numpy().sum())

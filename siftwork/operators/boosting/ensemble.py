@@ -8,13 +8,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwork.functions.matrices import as_lists, owners
-from siftwork.operators.boosting.bins import SparseRows, vector_parts
+from siftwork.functions.matrices import as_lists, lengths, owners
+from siftwork.operators.boosting.bins import Bins, SparseRows, vector_parts
+from siftwork.operators.boosting.columns import Columns, Route
 from siftwork.operators.boosting.losses import LOSSES, Loss, Softmax
-from siftwork.operators.boosting.trees import LEAF, NODE, SPLIT, Forest
+from siftwork.operators.boosting.trees import LEAF, NODE, SPLIT
 from siftwork.sizing import small_table
 
 SUMS = ("n", "gradient", "cover")
+SCORED_VALUES = 1 << 20
 HEADER = "loss string, outputs int, base double, width int, train_losses array<double>, held_out_losses array<double>"
 
 
@@ -54,6 +56,13 @@ class Ensemble:
     def _nodes(self) -> np.ndarray:
         return np.concatenate([np.zeros(0, NODE), *self.trees], dtype=NODE)
 
+    def routes(self) -> tuple[Bins, list[Route]]:
+        """Bins that are cut at the trees' thresholds, and each tree as a route through those."""
+        nodes = self._nodes()
+        cuts = np.unique(nodes[["feature", "threshold"]][(nodes["feature"] != LEAF) & (nodes["threshold"] != 0)])
+        bins = Bins.cut_at(self.width, cuts["feature"], cuts["threshold"])
+        return bins, [Route.of(tree, bins) for tree in self.trees]
+
     def per_feature(self, measure: str | None = None) -> list:
         """How often each feature is split on or, with the `measure` 'gain', what those splits gain together."""
         nodes = self._nodes()
@@ -99,18 +108,21 @@ class Ensemble:
 
 def predicted_by(models: Sequence[Ensemble], choice: Column) -> Column:
     """The prediction from each row's `features` by the model that `choice` numbers. All have the same loss."""
-    loss, forests = models[0].loss, [(model.base, Forest(model.trees, model.width)) for model in models]
+    loss, forests = models[0].loss, [(model.base, *model.routes()) for model in models]
     per_class = isinstance(loss, Softmax)
 
     @F.arrow_udf("array<double>" if per_class else "double")
     def predict(chosen: pa.Array, positions: pa.Array, values: pa.Array) -> pa.Array:
         margins = np.full((loss.outputs, len(chosen)), np.nan)
-        for number, (base, forest) in enumerate(forests):
+        for number, (base, bins, routes) in enumerate(forests):
             own = np.flatnonzero(chosen.to_numpy(zero_copy_only=False) == number)
-            for start in range(0, len(own), forest.rows_at_once):
-                part = own[start : start + forest.rows_at_once]
-                reached = forest.values.take(forest.leaves(SparseRows.of(positions.take(part), values.take(part))))
-                margins[:, part] = sum(reached.reshape(-1, loss.outputs, len(part)), base)
+            slices = lengths(values)[own].cumsum() // SCORED_VALUES
+            for part in filter(len, np.split(own, 1 + np.flatnonzero(np.diff(slices)))):
+                cells = bins.cells_of(SparseRows.of(positions.take(part), values.take(part)))
+                columns, sums = Columns.of(cells, lengths(values)[part], bins), np.full((loss.outputs, len(part)), base)
+                for tree, route in enumerate(routes):
+                    sums[tree % loss.outputs] += route.outputs(columns)
+                margins[:, part] = sums
         predictions = loss.predictions(margins)
         return as_lists(predictions.T) if per_class else pa.array(predictions[0])
 

@@ -6,12 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from siftwork.operators.boosting import BinnedRows, Boosting, Fit, Logistic, Softmax, histograms, training
+from siftwork.operators.boosting import BinnedRows, Boosting, Ensemble, Fit, Logistic, Softmax, Squared, histograms, training
 from siftwork.operators.boosting.bins import Bins, SparseRows
 from siftwork.operators.boosting.columns import Columns, Route
 from siftwork.operators.boosting.trees import LEAF, NODE
 from siftwork.operators.models import with_features
-from tests.support import settings
+from tests.support import frame_of, settings
 
 RANDOM = np.random.default_rng(0)
 VALUES = RANDOM.integers(-150, 150, (3_000, 6)) * (RANDOM.random((3_000, 6)) < [1, 1, 0.6, 0.3, 0.1, 0]).astype(float)
@@ -99,3 +99,11 @@ def test_more_tasks_send_the_driver_no_more_and_grow_the_same_trees(spark, monke
     monkeypatch.setattr(training, "MAX_TASK_VALUES", 3_000)
     same_trees, from_several = fitted(*TRAININGS[case])
     assert same_trees == trees and 0 < from_several < 1.1 * from_one_task
+
+
+def test_scoring_by_columns_cut_at_the_thresholds_equals_following_the_values(spark):
+    trees, reached = zip(*(random_tree(depth, 10, seed) for seed, depth in enumerate([0, 3, 6, 10])))
+    model = Ensemble(Squared(), 0.5, VALUES.shape[1], trees)
+    scored = frame_of(model.score(examples(spark, TARGET), "predicted").select("id", "predicted")).sort_values("id")
+    assert scored.predicted.tolist() == sum((tree["leaf_value"][at] for tree, at in zip(trees, reached)), 0.5).tolist()
+    assert len(model.first(1).routes()[0].edge) == 3 * VALUES.shape[1]
