@@ -107,3 +107,17 @@ def test_scoring_by_columns_cut_at_the_thresholds_equals_following_the_values(sp
     scored = frame_of(model.score(examples(spark, TARGET), "predicted").select("id", "predicted")).sort_values("id")
     assert scored.predicted.tolist() == sum((tree["leaf_value"][at] for tree, at in zip(trees, reached)), 0.5).tolist()
     assert len(model.first(1).routes()[0].edge) == 3 * VALUES.shape[1]
+
+
+@pytest.mark.parametrize(
+    ("loss", "labels", "boosting"),
+    [
+        pytest.param(Softmax(30), np.abs(TARGET).astype(int) % 30, Boosting(1, 0.04, 8), id="many classes"),
+    ],
+)
+def test_margins_are_stored_sooner_when_a_pass_adds_many_trees(spark, monkeypatch, loss, labels, boosting):
+    replayed, sweep = [], BinnedRows._sweep
+    monkeypatch.setattr(BinnedRows, "_sweep", lambda *own: replayed.append(len(own[-1][0].pending)) or sweep(*own))
+    with BinnedRows(examples(spark, labels), ["id"], "y", loss) as table:
+        [model] = table.fit([Fit(boosting)])
+    assert model.rounds == boosting.rounds and max(replayed) < 0.7 * len(model.trees)
