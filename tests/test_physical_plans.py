@@ -5,7 +5,8 @@ import re
 import pytest
 
 from siftwork.cli import jobs
-from tests.support import settings
+from siftwork.operators import text
+from tests.support import assert_rows, rows_of, settings, write_tables
 
 
 def plan_of(table, capsys):
@@ -47,3 +48,13 @@ def test_scans_read_only_what_is_used(spark, large_dir, capsys):
         plan = plan_of(jobs()["text_token_sequences"](spark, large_dir), capsys)
     assert "EqualTo(corpus,talk)" in plan
     assert "ReadSchema: struct<text_id:bigint,corpus:string,body:string>" in plan
+
+
+def test_terms_are_counted_in_more_tasks_as_the_text_grows(spark, tmp_path, capsys, monkeypatch):
+    rows = [{"text_id": n, "corpus": "talk", "body": f"word{n % 7} and " * 100} for n in range(100)]
+    folder, job = write_tables(tmp_path, labelled_texts=rows), jobs()["text_tfidf"]
+    expected = rows_of(job(spark, folder))
+    monkeypatch.setattr(text, "MAX_TASK_TEXT_BYTES", 8_000)
+    weights = text.tfidf(spark.read.parquet(f"{folder}/labelled_texts.parquet"), ["text_id"], "body", ["corpus"])
+    assert re.search(r"hashpartitioning\(text_id#\d+L, 13\)", plan_of(weights, capsys))
+    assert_rows(weights, expected)
