@@ -85,6 +85,7 @@ def collected(spark, monkeypatch):
 TRAININGS = {
     "joint classes": (Softmax(3), np.digitize(TARGET, [-50, 50]), [Fit(Boosting(3, 0.04, 2))]),
     "settings by fold": (Logistic(), TARGET > 0, [Fit(Boosting(d, 0.1, 1), fold) for d in (1, 3) for fold in (0, 1)]),
+    "drawn features": (Logistic(), TARGET > 0, [Fit(Boosting(3, 0.05, 2, feature_share=0.5))]),
 }
 
 
