@@ -87,6 +87,7 @@ TRAININGS = {
     "settings by fold": (Logistic(), TARGET > 0, [Fit(Boosting(d, 0.1, 1), fold) for d in (1, 3) for fold in (0, 1)]),
     "drawn features": (Logistic(), TARGET > 0, [Fit(Boosting(3, 0.05, 2, feature_share=0.5))]),
     "large amounts": (Squared(), np.rint(TARGET) * 1e6, [Fit(Boosting(3, 0.05, 2))]),
+    "deep trees": (Logistic(), TARGET > 0, [Fit(Boosting(10, 0.09, 1, min_leaf_rows=50))]),
 }
 
 
