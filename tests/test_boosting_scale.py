@@ -117,6 +117,7 @@ def test_scoring_by_columns_cut_at_the_thresholds_equals_following_the_values(sp
     ("loss", "labels", "boosting"),
     [
         pytest.param(Softmax(30), np.abs(TARGET).astype(int) % 30, Boosting(1, 0.04, 8), id="many classes"),
+        pytest.param(Logistic(), TARGET > 0, Boosting(1, 0.001, 400, row_share=0.9), id="tiny rate"),
     ],
 )
 def test_margins_are_stored_sooner_when_a_pass_adds_many_trees(spark, monkeypatch, loss, labels, boosting):
