@@ -6,7 +6,17 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from siftwork.operators.boosting import BinnedRows, Boosting, Ensemble, Fit, Logistic, Softmax, Squared, histograms, training
+from siftwork.operators.boosting import (
+    BinnedRows,
+    Boosting,
+    Ensemble,
+    Fit,
+    Logistic,
+    Softmax,
+    Squared,
+    histograms,
+    training,
+)
 from siftwork.operators.boosting.bins import Bins, SparseRows
 from siftwork.operators.boosting.columns import Columns, Route
 from siftwork.operators.boosting.trees import LEAF, NODE
@@ -125,4 +135,6 @@ def test_margins_are_stored_sooner_when_a_pass_adds_many_trees(spark, monkeypatc
     monkeypatch.setattr(BinnedRows, "_sweep", lambda *own: replayed.append(len(own[-1][0].pending)) or sweep(*own))
     with BinnedRows(examples(spark, labels), ["id"], "y", loss) as table:
         [model] = table.fit([Fit(boosting)])
-    assert model.rounds == boosting.rounds and max(replayed) < 0.7 * len(model.trees)
+        assert model.rounds == boosting.rounds and max(replayed) < 0.7 * len(model.trees)
+        monkeypatch.setattr(training, "REPLAYS_PER_STORE", 10**9)
+        assert model.train_losses == table.fit([Fit(boosting)])[0].train_losses
