@@ -138,3 +138,37 @@ def test_margins_are_stored_sooner_when_a_pass_adds_many_trees(spark, monkeypatc
         assert model.rounds == boosting.rounds and max(replayed) < 0.7 * len(model.trees)
         monkeypatch.setattr(training, "REPLAYS_PER_STORE", 10**9)
         assert model.train_losses == table.fit([Fit(boosting)])[0].train_losses
+
+
+@pytest.mark.parametrize("changed_row", [0, 5, 9, 2_999])
+def test_a_feature_is_shared_only_if_it_varies_in_no_group(changed_row):
+    (bins, cells, _), keys = binned(10), np.arange(len(VALUES)) // 10
+    for feature in range(VALUES.shape[1]):
+        joined = cells[keys]
+        joined[changed_row, feature] = bins.starts[feature] + 1
+        listed = bins.edge[joined] != 0
+        columns = Columns.of(joined[listed], listed.sum(axis=1), bins).grouped(keys)
+        assert np.flatnonzero(~columns.is_shared).tolist() == [feature]
+        assert (np.column_stack([columns.ranks(own, 0) for own in range(6)]) + columns.first == joined).all()
+
+
+def test_joined_features_are_stored_once_per_key_and_grow_the_same_trees(spark, monkeypatch):
+    # One key has half of the rows, and only the second and the fifth feature belong to the row itself.
+    ids = np.arange(len(VALUES))
+    keys = ids % 2 * (ids % 199)
+    values = np.where([False, True, False, False, True, False], VALUES, VALUES[keys])
+    columns = {f"x{number}": column for number, column in enumerate(values.T)}
+    table = pa.table({"id": ids, "key": keys, "y": TARGET + TARGET[keys] > 0, **columns})
+    rows = with_features(spark.createDataFrame(table), list(columns))
+    monkeypatch.setattr(training, "MAX_TASK_VALUES", 3_000)
+
+    def fitted(**options):
+        with BinnedRows(rows, ["id"], "y", Logistic(), rows.id % 3, **options) as table:
+            [model] = table.fit([Fit(Boosting(4, 0.1, 2, row_share=0.8, feature_share=0.8), held_out=1)])
+            blocks = [pickle.loads(row.block)[0] for row in table._rows.collect()]
+            return [tree.tobytes() for tree in model.trees], blocks
+
+    (trees, _), (same_trees, blocks) = fitted(), fitted(joined_on=["key"])
+    assert same_trees == trees and max(block["count"] for block in blocks) < len(ids) / 2
+    assert sum(block["shared"]["count"] for block in blocks) < 199 + len(blocks)
+    assert all(block["is_shared"][[0, 2, 3]].all() and list(block["dense"]) == [1] for block in blocks)
