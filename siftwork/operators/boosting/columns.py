@@ -88,6 +88,15 @@ class Columns:
             is_constant[feature] = (leads[1:] | (codes[1:] == codes[:-1])).all()
         return is_constant
 
+    def where(self, kept: np.ndarray) -> "Columns":
+        """Only the rows that `kept` marks."""
+        rows, place = np.flatnonzero(kept), np.empty(self.count, self.row.dtype)
+        place[rows] = np.arange(len(rows))
+        own = self._entries(np.flatnonzero(kept.take(self.row)))
+        dense = {feature: codes.take(rows) for feature, codes in self.dense.items()}
+        group = self.shared and self.group.take(rows)
+        return replace(own, count=len(rows), row=place.take(own.row), dense=dense, group=group)
+
     def _entries(self, kept: np.ndarray) -> "Columns":
         starts = np.searchsorted(kept, self.starts)
         return replace(self, starts=starts, row=self.row.take(kept), cell=self.cell.take(kept), _expanded={})
@@ -142,6 +151,14 @@ class Route(NamedTuple):
         visit(1)
         return cls(_narrowed(np.array(splits, int)), _narrowed(np.array(leaves)), tree["leaf_value"][leaves])
 
+    def paths(self) -> dict[int, frozenset]:
+        """For each of the `leaves`, the answers that lead to it. Equal answers select equal rows in any tree."""
+        below = []
+        for *question, n_left, n_right in self.splits.tolist():
+            right, left = (below.pop() if size > 1 else [frozenset()] for size in (n_right, n_left))
+            below.append([path | {(*question, side)} for side, paths in enumerate((left, right)) for path in paths])
+        return dict(zip(self.leaves.tolist(), below.pop() if below else [frozenset()]))
+
     def follow(self, columns: Columns) -> np.ndarray:
         """Each row's place in `leaves`. Comparing whole columns of bytes is much faster than looking up row by row."""
         below = []

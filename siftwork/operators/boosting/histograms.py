@@ -17,6 +17,7 @@ from siftwork.operators.boosting.trees import OFFER, Boosting, best_splits
 CELL = np.dtype("<u4")
 BLOCK_ROWS, BLOCK_BYTES = 40_000, 16 << 20
 MAX_PICKED_SHARE = 0.7
+MIN_POOLED_ROUNDS, MIN_POOLED_ROW_SHARE = 8, 0.75
 
 
 def packed_cells(rows: SparseRows, bins: Bins) -> pa.Array:
@@ -89,6 +90,9 @@ class Probe(NamedTuple):
     multiplier: int
     limit: int
 
+    def samples(self, block: Block) -> np.ndarray:
+        return block.draws.view(np.uint64) * np.uint64(self.multiplier) <= self.limit
+
     def settle(self, bins: Bins, by_node: np.ndarray, histograms: np.ndarray) -> list[np.ndarray]:
         """Reduce the sums of all tallies to what the tree needs, which is far smaller than the histograms."""
         if not len(self.nodes):
@@ -126,18 +130,16 @@ class Tally:
         self._offsets = self._slots * self._width
         self._by_leaf, self._by_cell = _Sums(len(self._offsets)), _Sums((len(probe.nodes) + 1) * self._width)
 
-    def add(self, block: Block, seen: np.ndarray, derivatives: np.ndarray) -> None:
+    def add(self, columns: Columns, seen: np.ndarray, derivatives: np.ndarray) -> None:
         probe = self.probe
-        if probe.limit < 2**64 - 1:
-            seen = seen & (block.draws.view(np.uint64) * np.uint64(probe.multiplier) <= probe.limit)
-        leaf = ((probe.route.follow(block.columns) + 1) * seen.view(np.uint8)).astype(np.intp)
+        leaf = ((probe.route.follow(columns) + 1) * seen.view(np.uint8)).astype(np.intp)
         self._by_leaf.add(leaf, derivatives)
         if len(probe.nodes):
             offsets = self._offsets.take(leaf)
-            self._add_sparse(block.columns, offsets, derivatives)
-            self._add_dense(block.columns, offsets, derivatives)
-            if block.columns.shared:
-                self._add_shared(block.columns, self._slots.take(leaf), derivatives)
+            self._add_sparse(columns, offsets, derivatives)
+            self._add_dense(columns, offsets, derivatives)
+            if columns.shared:
+                self._add_shared(columns, self._slots.take(leaf), derivatives)
 
     def _add_sparse(self, columns: Columns, offsets: np.ndarray, derivatives: np.ndarray) -> None:
         drawn = np.repeat(self._drawn, np.diff(columns.starts))
@@ -179,6 +181,65 @@ class Tally:
         return [by_node, self._by_cell.stacked().reshape(3, len(self.probe.nodes) + 1, self._width)[:, 1:]]
 
 
+class Tallies:
+    """The answers to one model's probes, each summed over the rows that it samples."""
+
+    def __init__(self, probes: Sequence[Probe], bins: Bins):
+        self._own = [Tally(probe, bins) for probe in probes]
+
+    def add(self, block: Block, learning: np.ndarray, derivatives: np.ndarray) -> None:
+        for tally in self._own:
+            seen = learning & tally.probe.samples(block) if tally.probe.limit < 2**64 - 1 else learning
+            tally.add(block.columns, seen, derivatives[tally.probe.output])
+
+    def sums(self) -> Iterator[list[np.ndarray]]:
+        return map(Tally.sums, self._own)
+
+
+class PooledTallies:
+    """The same answers for many trees that sample most rows, and so tend to have the same nodes.
+
+    Each distinct node is summed once over all rows, and a probe takes off the few that it leaves out. Sums are exact,
+    so the difference is too.
+    """
+
+    def __init__(self, probes: Sequence[Probe], bins: Bins):
+        self._left_out, self._whole, wanted, weighed = [], [], {}, set()
+        for probe in probes:
+            keys = {leaf: (probe.output, path) for leaf, path in probe.route.paths().items()}
+            wanted |= {keys[node]: probe.usable | wanted.get(keys[node], False) for node in probe.nodes}
+            self._left_out.append((Tally(probe, bins), keys))
+        for probe, (_, keys) in zip(probes, self._left_out):
+            nodes = np.array([node for node in probe.nodes if keys[node] in wanted], np.intp)
+            if len(nodes) or not weighed.issuperset(keys.values()):
+                usable = np.any([probe.usable, *(wanted.pop(keys[node]) for node in nodes)], axis=0)
+                self._whole.append((Tally(probe._replace(nodes=nodes, usable=usable), bins), keys))
+                weighed.update(keys.values())
+
+    def add(self, block: Block, learning: np.ndarray, derivatives: np.ndarray) -> None:
+        for tally, _ in self._whole:
+            tally.add(block.columns, learning, derivatives[tally.probe.output])
+        for tally, _ in self._left_out:
+            missed = learning & ~tally.probe.samples(block)
+            own = derivatives[tally.probe.output].compress(missed)
+            tally.add(block.columns.where(missed), np.ones(len(own), bool), own)
+
+    def sums(self) -> Iterator[list[np.ndarray]]:
+        of_leaf, of_cells = {}, {}
+        for tally, keys in self._whole:
+            probe, (by_node, histograms) = tally.probe, tally.sums()
+            of_leaf |= {key: by_node[:, leaf] for leaf, key in keys.items()}
+            of_cells |= {keys[node]: (probe.usable, histograms[:, slot]) for slot, node in enumerate(probe.nodes)}
+        for tally, keys in self._left_out:
+            probe, (by_node, histograms) = tally.probe, tally.sums()
+            for leaf, key in keys.items():
+                by_node[:, leaf] = of_leaf[key] - by_node[:, leaf]
+            for slot, node in enumerate(probe.nodes):
+                summed, whole = of_cells[keys[node]]
+                histograms[:, slot] = whole[:, probe.usable[summed]] - histograms[:, slot]
+            yield [by_node, histograms]
+
+
 class Survey(NamedTuple):
     """What one model asks of a pass.
 
@@ -209,20 +270,25 @@ class Survey(NamedTuple):
                 losses.append(np.bincount(self._is_held_out(block), values, 2))
         return np.array(losses).reshape(-1, 2)
 
-    def tally(self, block: Block, all_margins: np.ndarray, tallies: Sequence[Tally]) -> None:
+    def tallies(self, bins: Bins) -> Tallies | PooledTallies:
+        settings = self.probes and self.probes[0].settings
+        together = settings and settings.first_pass(MIN_POOLED_ROUNDS - 1) == 0
+        kind = PooledTallies if together and settings.row_share >= MIN_POOLED_ROW_SHARE else Tallies
+        return kind(self.probes, bins)
+
+    def tally(self, block: Block, all_margins: np.ndarray, tallies: Tallies | PooledTallies) -> None:
         margins, learning = all_margins[self.margins], ~self._is_held_out(block)
         derivatives = np.empty(margins.shape, complex)
         derivatives.real, derivatives.imag = map(on_grid, self.loss.derivatives(margins, block.labels), self.steps)
-        for tally in tallies:
-            tally.add(block, learning, derivatives[tally.probe.output])
+        tallies.add(block, learning, derivatives)
 
 
 def answers(batches: Iterable[pa.RecordBatch], bins: Bins, surveys: Sequence[Survey]) -> list[list[np.ndarray]]:
     """For each survey its losses and then each probe's sums, over all the stored blocks; nothing without any."""
-    tallies, losses = [[Tally(probe, bins) for probe in survey.probes] for survey in surveys], {}
+    tallies, losses = [survey.tallies(bins) for survey in surveys], {}
     for batch in batches:
         for block, margins in blocks(batch):
             for number, survey in enumerate(surveys):
                 losses[number] = losses.get(number, 0) + survey.catch_up(block, margins)
                 survey.tally(block, margins, tallies[number])
-    return [sums for number, own in losses.items() for sums in ([own], *map(Tally.sums, tallies[number]))]
+    return [sums for number, own in losses.items() for sums in ([own], *tallies[number].sums())]

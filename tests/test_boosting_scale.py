@@ -172,3 +172,27 @@ def test_joined_features_are_stored_once_per_key_and_grow_the_same_trees(spark,
     assert same_trees == trees and max(block["count"] for block in blocks) < len(ids) / 2
     assert sum(block["shared"]["count"] for block in blocks) < 199 + len(blocks)
     assert all(block["is_shared"][[0, 2, 3]].all() and list(block["dense"]) == [1] for block in blocks)
+
+
+def one_pass(loss, labels, boosting, depths):
+    """The sums that a task finds for a tree of each of these depths, which samples its own rows and features."""
+    (bins, _, columns), random, probes = binned(10), np.random.default_rng(1), []
+    for number, depth in enumerate(depths):
+        route, usable = Route.of(random_tree(depth, 10, 2)[0], bins), (random.permutation(6) < 4)[bins.feature]
+        sample = int(random.integers(2**63)) | 1, int(boosting.row_share * 2**64) - 1
+        nodes = route.leaves[int(number % 5 == 0) :]
+        probes.append(histograms.Probe(boosting, number % loss.outputs, route, nodes, usable, *sample))
+    block = columns.plain(), random.integers(2**63, size=len(labels)), labels, np.arange(len(labels)) % 7
+    stored = pa.record_batch({"block": [pickle.dumps(block)], "margins": [pickle.dumps(np.zeros((loss.outputs, 1)))]})
+    survey = histograms.Survey(loss, slice(None), 1, [], 0, (2.0**-20,) * 3, probes)
+    return [array.tolist() for sums in histograms.answers([stored], bins, [survey]) for array in sums]
+
+
+@pytest.mark.parametrize("row_share", [0.9, 1.0])
+@pytest.mark.parametrize("loss", [Logistic(), Softmax(2)])
+def test_trees_that_grow_together_sum_their_common_nodes_once(monkeypatch, loss, row_share):
+    counted, add = [], histograms.Tally.add
+    monkeypatch.setattr(histograms.Tally, "add", lambda *own: counted.append(len(own[-1])) or add(*own))
+    together = one_pass(loss, TARGET > 0, Boosting(3, 0.001, 50, row_share), [0, 1, 2] * 30)
+    assert sum(counted) < 0.25 * 90 * len(VALUES)
+    assert together == one_pass(loss, TARGET > 0, Boosting(3, 0.1, 50, row_share), [0, 1, 2] * 30)
