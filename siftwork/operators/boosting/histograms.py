@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from siftwork.functions.matrices import places
 from siftwork.operators.boosting.bins import Bins, SparseRows
 from siftwork.operators.boosting.columns import Columns, Route
-from siftwork.operators.boosting.losses import Loss
+from siftwork.operators.boosting.losses import Loss, Squared
 from siftwork.operators.boosting.trees import OFFER, Boosting, best_splits
 
 CELL = np.dtype("<u4")
@@ -102,14 +103,19 @@ class Probe(NamedTuple):
 
 
 class _Sums:
-    """Rows, gradient and cover by group. Both derivatives travel as one complex number, which halves the work."""
+    """Rows, gradient and cover by group. Both derivatives travel as one complex number, which halves the work.
 
-    def __init__(self, size: int):
-        self.rows, self.derivatives = np.zeros(size, np.int64), np.zeros(size, complex)
+    If every row has a `unit_cover` of 1, the covers count the rows too.
+    """
+
+    def __init__(self, size: int, unit_cover: bool):
+        self.derivatives, self._unit_cover = np.zeros(size, complex), unit_cover
+        self.rows = self.derivatives.imag if unit_cover else np.zeros(size, np.int64)
 
     def add(self, groups: np.ndarray, derivatives: np.ndarray, first: int = 0, rows: np.ndarray | int = 1) -> None:
         np.add.at(self.derivatives[first:], groups, derivatives)
-        np.add.at(self.rows[first:], groups, rows)
+        if not self._unit_cover:
+            np.add.at(self.rows[first:], groups, rows)
 
     def stacked(self) -> np.ndarray:
         return np.stack([self.rows, self.derivatives.real, self.derivatives.imag])
@@ -118,7 +124,7 @@ class _Sums:
 class Tally:
     """The answer to a probe, as it adds up over a task's blocks."""
 
-    def __init__(self, probe: Probe, bins: Bins):
+    def __init__(self, probe: Probe, bins: Bins, loss: Loss):
         self.probe, self._width, firsts = probe, int(probe.usable.sum()), bins.starts[:-1]
         self._place_of = probe.usable.cumsum() - 1
         self._drawn, self._first = probe.usable[firsts], self._place_of[firsts]
@@ -128,7 +134,8 @@ class Tally:
         slots[probe.nodes] = 1 + np.arange(len(probe.nodes))
         self._slots = np.append(0, slots[probe.route.leaves])
         self._offsets = self._slots * self._width
-        self._by_leaf, self._by_cell = _Sums(len(self._offsets)), _Sums((len(probe.nodes) + 1) * self._width)
+        self._zeros = partial(_Sums, unit_cover=isinstance(loss, Squared))
+        self._by_leaf, self._by_cell = self._zeros(len(self._slots)), self._zeros((len(probe.nodes) + 1) * self._width)
 
     def add(self, columns: Columns, seen: np.ndarray, derivatives: np.ndarray) -> None:
         probe = self.probe
@@ -162,7 +169,7 @@ class Tally:
         is_used[keys] = True
         used, bundle_of = np.flatnonzero(is_used), np.empty(len(is_used), np.intp)
         bundle_of[used] = np.arange(len(used))
-        bundles, group, offsets = _Sums(len(used)), used // n_slots, used % n_slots * self._width
+        bundles, group, offsets = self._zeros(len(used)), used // n_slots, used % n_slots * self._width
         bundles.add(bundle_of.take(keys), derivatives)
         for feature, codes in shared.dense.items():
             if self._drawn[feature]:
@@ -184,8 +191,8 @@ class Tally:
 class Tallies:
     """The answers to one model's probes, each summed over the rows that it samples."""
 
-    def __init__(self, probes: Sequence[Probe], bins: Bins):
-        self._own = [Tally(probe, bins) for probe in probes]
+    def __init__(self, probes: Sequence[Probe], bins: Bins, loss: Loss):
+        self._own = [Tally(probe, bins, loss) for probe in probes]
 
     def add(self, block: Block, learning: np.ndarray, derivatives: np.ndarray) -> None:
         for tally in self._own:
@@ -203,17 +210,17 @@ class PooledTallies:
     so the difference is too.
     """
 
-    def __init__(self, probes: Sequence[Probe], bins: Bins):
+    def __init__(self, probes: Sequence[Probe], bins: Bins, loss: Loss):
         self._left_out, self._whole, wanted, weighed = [], [], {}, set()
         for probe in probes:
             keys = {leaf: (probe.output, path) for leaf, path in probe.route.paths().items()}
             wanted |= {keys[node]: probe.usable | wanted.get(keys[node], False) for node in probe.nodes}
-            self._left_out.append((Tally(probe, bins), keys))
+            self._left_out.append((Tally(probe, bins, loss), keys))
         for probe, (_, keys) in zip(probes, self._left_out):
             nodes = np.array([node for node in probe.nodes if keys[node] in wanted], np.intp)
             if len(nodes) or not weighed.issuperset(keys.values()):
                 usable = np.any([probe.usable, *(wanted.pop(keys[node]) for node in nodes)], axis=0)
-                self._whole.append((Tally(probe._replace(nodes=nodes, usable=usable), bins), keys))
+                self._whole.append((Tally(probe._replace(nodes=nodes, usable=usable), bins, loss), keys))
                 weighed.update(keys.values())
 
     def add(self, block: Block, learning: np.ndarray, derivatives: np.ndarray) -> None:
@@ -274,7 +281,7 @@ class Survey(NamedTuple):
         settings = self.probes and self.probes[0].settings
         together = settings and settings.first_pass(MIN_POOLED_ROUNDS - 1) == 0
         kind = PooledTallies if together and settings.row_share >= MIN_POOLED_ROW_SHARE else Tallies
-        return kind(self.probes, bins)
+        return kind(self.probes, bins, self.loss)
 
     def tally(self, block: Block, all_margins: np.ndarray, tallies: Tallies | PooledTallies) -> None:
         margins, learning = all_margins[self.margins], ~self._is_held_out(block)

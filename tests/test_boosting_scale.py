@@ -196,3 +196,12 @@ def test_trees_that_grow_together_sum_their_common_nodes_once(monkeypatch, loss,
     together = one_pass(loss, TARGET > 0, Boosting(3, 0.001, 50, row_share), [0, 1, 2] * 30)
     assert sum(counted) < 0.25 * 90 * len(VALUES)
     assert together == one_pass(loss, TARGET > 0, Boosting(3, 0.1, 50, row_share), [0, 1, 2] * 30)
+
+
+def test_regression_trees_count_their_rows_by_their_covers(monkeypatch):
+    made, kind, task = [], histograms._Sums, (Squared(), TARGET, Boosting(6, 0.09, 1, row_share=0.8), [0, 0, 2, 5])
+    monkeypatch.setattr(histograms, "_Sums", lambda size, **options: made.append(kind(size, **options)) or made[-1])
+    by_cover = one_pass(*task)
+    assert made and all(np.shares_memory(sums.rows, sums.derivatives) for sums in made)
+    monkeypatch.setattr(histograms, "_Sums", lambda size, **_: kind(size, unit_cover=False))
+    assert by_cover == one_pass(*task)
