@@ -24,6 +24,7 @@ from siftwork.sources.workspace import Scratch, checkpoint
 ALL_WORDS = ""
 COUNTS = "id string, vector array<double>, log_chance double"
 STEPS_PER_TEXT = 20
+COUNTS_AT_ONCE = 2_000
 MIN_GAIN_PER_PASS = 1e-3
 
 log = logging.getLogger(__name__)
@@ -35,13 +36,22 @@ def _exp_digamma(x: np.ndarray) -> np.ndarray:
     return (shifted + 1 / (24 * shifted) - 37 / (5760 * shifted**3)) * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2))
 
 
+def _word_chances(counts: pa.Table, topics: int) -> np.ndarray:
+    """Each word's chance in each topic. Words are taken a few at a time, as the series needs several copies of them."""
+    of_all = _exp_digamma(counts["vector"][pc.index(counts["id"], ALL_WORDS).as_py()].values.to_numpy())
+    chances = np.empty((len(counts), topics))
+    for first in range(0, len(counts), COUNTS_AT_ONCE):
+        own = slice(first, first + COUNTS_AT_ONCE)
+        chances[own] = _exp_digamma(as_matrix(counts["vector"][own], topics) + 1 / topics) / of_all
+    return chances
+
+
 def _infer(texts: pa.Table, counts: pa.Table, topics: int) -> Iterator[tuple[np.ndarray, ...]]:
     """For runs of texts: their topic shares, and each of their distinct words' row, topic counts and log chance."""
-    prior, table = 1 / topics, as_matrix(counts["vector"], topics)
-    chances = _exp_digamma(table + prior) / _exp_digamma(table[pc.index(counts["id"], ALL_WORDS).as_py()])
+    prior, chances = 1 / topics, _word_chances(counts, topics)
     for _, sizes, words in text_slices(texts, counts):
-        entries, repeats = np.unique(owners(sizes) * len(table) + words, return_counts=True)
-        text, word = np.divmod(entries, len(table))
+        entries, repeats = np.unique(owners(sizes) * len(counts) + words, return_counts=True)
+        text, word = np.divmod(entries, len(counts))
         starts, of_word, weights = np.searchsorted(text, np.arange(len(sizes))), chances[word], np.ones((len(sizes), 1))
         for _ in range(STEPS_PER_TEXT):
             expected = _exp_digamma(weights)[text] * of_word
