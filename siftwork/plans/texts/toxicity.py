@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from siftwork.functions.strings import words
 from siftwork.operators.metrics import log_loss_by_class
-from siftwork.operators.models import TERM_BUCKETS, Examples, logistic, with_hashed_terms, with_scores
+from siftwork.operators.models import TERM_BUCKETS, Examples, with_hashed_terms, with_scores
+from siftwork.operators.multilabel import logistic_per_label
 from siftwork.operators.splits import with_subsets
-from siftwork.session import in_parallel
 from siftwork.sizing import spread
 from siftwork.sources.delimited import read_csv_tables
 from siftwork.sources.workspace import Workspace, checkpoint
@@ -41,11 +41,7 @@ def predict_toxicity(
     rows = with_subsets(hashed, ["text_id"], labelled, valid_share=0.1)
 
     examples = Examples.of(rows.where(F.col("subset") == "train"), TOXICITY_LABELS[0], keep=TOXICITY_LABELS)
-    predictors = in_parallel(
-        spark,
-        lambda label: examples.relabelled(F.col(label)).fit(logistic(0.003, iterations, standardize=False)),
-        TOXICITY_LABELS,
-    )
+    predictors = logistic_per_label(examples, TOXICITY_LABELS, 0.003, iterations)
     chances = {label: f"p_{label}" for label in TOXICITY_LABELS}
     scored = checkpoint(with_scores(rows, dict(zip(chances.values(), predictors))).drop("features"))
 
