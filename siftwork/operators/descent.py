@@ -36,13 +36,17 @@ class Block(NamedTuple):
     value: np.ndarray
     labels: np.ndarray
 
+    @classmethod
+    def of(cls, block: "Block") -> "Block":
+        return block
 
-def _packed_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _packed_blocks(batches: Iterable[pa.RecordBatch], layout: type) -> Iterator[pa.RecordBatch]:
     def packed(rows: pa.Table) -> pa.RecordBatch:
         positions, values, *labels = (column.combine_chunks() for column in rows.columns)
         feature = SparseRows.of(positions, values).feature.astype(np.int32)
-        block = lengths(values), feature, elements(values), np.array([label.to_numpy() for label in labels])
-        return pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
+        block = Block(lengths(values), feature, elements(values), np.array([label.to_numpy() for label in labels]))
+        return pa.record_batch({"block": [pickle.dumps(tuple(layout.of(block)), pickle.HIGHEST_PROTOCOL)]})
 
     waiting = []
     for batch in batches:
@@ -55,20 +59,24 @@ def _packed_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 class StoredRows(Scratch):
-    """The `features` and `labels` of some rows, kept by the executors for the many passes of one `with` block."""
+    """The `features` and `labels` of some rows, kept by the executors for the many passes of one `with` block.
+
+    Each block is stored as the named tuple of arrays that `layout.of` makes of it, so no pass has to rearrange it.
+    """
 
-    def __init__(self, rows: DataFrame, labels: Sequence[str]):
+    def __init__(self, rows: DataFrame, labels: Sequence[str], layout: type = Block):
         super().__init__(with_settings(rows.sparkSession, BLOCK_SETTINGS))
         parts = rows.select(*vector_parts(), *[named(label).cast("double") for label in labels])
         numbered = parts.toDF(*map(str, range(len(parts.columns))))
-        saved = self.save(numbered.mapInArrow(_packed_blocks, "block binary"))
-        self._tasks, self._blocks = len(saved.inputFiles()), self.cache(saved)
+        saved = self.save(numbered.mapInArrow(lambda batches: _packed_blocks(batches, layout), "block binary"))
+        self._tasks, self._blocks, self._layout = len(saved.inputFiles()), self.cache(saved), layout
 
-    def summed(self, term: Callable[[Block], np.ndarray], finish: Callable[[np.ndarray], Arrays]) -> Arrays:
+    def summed(self, term: Callable[[tuple], np.ndarray], finish: Callable[[np.ndarray], Arrays]) -> Arrays:
         """What `finish` makes of the sum of every block's `term`. Only that reaches the driver."""
+        layout = self._layout
 
         def subtotal(batches: Iterable[pa.RecordBatch]) -> list[Arrays]:
-            blocks = (Block(*pickle.loads(stored.as_buffer())) for batch in batches for stored in batch["block"])
+            blocks = (layout(*pickle.loads(stored.as_buffer())) for batch in batches for stored in batch["block"])
             total = sum(map(term, blocks))
             return [[total]] if np.ndim(total) else []
 

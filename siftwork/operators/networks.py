@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import cache, partial
 from itertools import islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel
@@ -20,6 +21,11 @@ from siftwork.operators.models import OUTPUTS, SEED
 from siftwork.sizing import small_table
 
 STACK_ROWS = 128
+# So many rows go through the later layers together, which keeps their signals in a core's cache.
+SLICE_ROWS = 512
+MIN_DENSE_SHARE = 0.1
+
+Lines = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _by_layer(weights: np.ndarray, layers: Sequence[int]) -> list[np.ndarray]:
@@ -28,34 +34,99 @@ def _by_layer(weights: np.ndarray, layers: Sequence[int]) -> list[np.ndarray]:
     return [part.reshape(-1, outputs) for part, outputs in zip(np.split(weights, ends[:-1]), layers[1:])]
 
 
-def _add_gradient(inputs: np.ndarray, labels: np.ndarray, weights: list[np.ndarray], sums: list[np.ndarray]) -> float:
-    """Add the gradient of some rows' mean log loss to `sums`, and return that loss."""
-    signals = [inputs]
+def _padded_lines(line: np.ndarray, other: np.ndarray, value: np.ndarray) -> Lines:
+    """The entries of a sparse matrix by `line`, in groups of lines that are padded to the same power of two."""
+    order, (lines, counts) = np.argsort(line, kind="stable"), np.unique(line, return_counts=True)
+    starts, widths, groups = counts.cumsum() - counts, 2 ** np.ceil(np.log2(counts)).astype(int), []
+    for width in np.unique(widths):
+        own = widths == width
+        is_real = np.arange(width) < counts[own, None]
+        entries = order[starts[own, None] + np.arange(width) * is_real]
+        groups.append((lines[own], other[entries].astype(np.int32), value[entries] * is_real))
+    return groups
+
+
+def _add_product(sparse: Lines, matrix: np.ndarray, total: np.ndarray) -> None:
+    for lines, others, values in sparse:
+        total[lines] += (values[:, None] @ matrix.take(others, axis=0))[:, 0]
+
+
+class _Inputs(NamedTuple):
+    """A block's `common` features as a `dense` matrix, and the entries of the others `by_row` and `by_feature`."""
+
+    common: np.ndarray
+    dense: np.ndarray
+    by_row: Lines
+    by_feature: Lines
+    labels: np.ndarray
+
+    @classmethod
+    def of(cls, block: Block) -> "_Inputs":
+        row, is_common = owners(block.sizes), np.bincount(block.feature) >= MIN_DENSE_SHARE * len(block.sizes)
+        dense, kept = np.zeros((len(block.sizes), is_common.sum())), is_common[block.feature]
+        dense[row[kept], (is_common.cumsum() - 1)[block.feature[kept]]] = block.value[kept]
+        row, feature, value = row[~kept], block.feature[~kept], block.value[~kept]
+        rare = _padded_lines(row, feature, value), _padded_lines(feature, row, value)
+        return cls(np.flatnonzero(is_common), dense, *rare, block.labels[0])
+
+
+def _squashed(margins: np.ndarray) -> np.ndarray:
+    """The logistic function, in place."""
     with np.errstate(over="ignore"):
-        for layer in weights[:-1]:
-            signals.append(1 / (1 + np.exp(-layer[-1] - signals[-1] @ layer[:-1])))
-    margins = (signals[-1] @ weights[-1][:-1] + weights[-1][-1]).T
-    loss = Softmax(len(margins))
-    errors = loss.derivatives(margins, labels)[0].T / len(labels)
+        np.exp(np.negative(margins, out=margins), out=margins)
+    return np.reciprocal(np.add(margins, 1, out=margins), out=margins)
+
+
+def _add_gradient(
+    margins: np.ndarray, labels: np.ndarray, shares: np.ndarray, weights: list[np.ndarray], sums: list[np.ndarray]
+) -> tuple[float, np.ndarray]:
+    """Add the gradient of the layers after the first to `sums`, for rows whose log losses count by their `shares`.
+
+    Takes the first layer's `margins`, which it overwrites, and returns the loss and its derivatives by those.
+    """
+    signals = []
+    for layer in weights:
+        signals.append(_squashed(margins))
+        margins = signals[-1] @ layer[:-1]
+        margins += layer[-1]
+    loss, margins = Softmax(margins.shape[1]), margins.T.copy()
+    errors = (loss.derivatives(margins, labels)[0] * shares).T
     for layer, total, signal in zip(weights[::-1], sums[::-1], signals[::-1]):
         total[:-1] += signal.T @ errors
         total[-1] += errors.sum(axis=0)
-        if signal is not inputs:
-            errors = errors @ layer[:-1].T * signal * (1 - signal)
-    return loss.values(margins, labels).mean()
+        errors = errors @ layer[:-1].T
+        errors *= signal
+        errors *= np.subtract(1, signal, out=signal)
+    return loss.values(margins, labels) @ shares, errors
 
 
 def _block_sums(
-    block: Block, weights: np.ndarray, layers: Sequence[int], mean: np.ndarray, scale: np.ndarray
+    inputs: _Inputs, weights: np.ndarray, layers: Sequence[int], mean: np.ndarray, scale: np.ndarray
 ) -> np.ndarray:
-    """The number of the block's stacks, their summed loss and its gradient. As in Spark ML, stacks weigh the same."""
-    sums, row, starts = np.zeros(2 + len(weights)), owners(block.sizes), np.append(0, block.sizes.cumsum())
-    matrices, totals = _by_layer(weights, layers), _by_layer(sums[2:], layers)
-    for first in range(0, len(block.sizes), STACK_ROWS):
-        labels = block.labels[0, first : first + STACK_ROWS]
-        inputs, own = np.zeros((len(labels), layers[0])), slice(starts[first], starts[first + len(labels)])
-        inputs[row[own] - first, block.feature[own]] = block.value[own]
-        sums[:2] += 1, _add_gradient((inputs - mean) * scale, labels, matrices, totals)
+    """The number of the block's stacks, their summed loss and its gradient. As in Spark ML, stacks weigh the same.
+
+    The z-scores of a rare feature are never formed, as none of them is 0. Its scale goes into the first layer's
+    weights and its mean into the biases, so a row costs only as much as the values that it has.
+    """
+    sums, stack = np.zeros(2 + len(weights)), np.arange(len(inputs.labels)) // STACK_ROWS
+    (first, *later), (first_total, *later_totals) = _by_layer(weights, layers), _by_layer(sums[2:], layers)
+    scaled, centred, rare_mean = first[:-1] * scale[:, None], inputs.dense - mean[inputs.common], mean.copy()
+    rare_mean[inputs.common] = 0
+    margins = centred @ scaled[inputs.common]
+    margins += first[-1] - rare_mean @ scaled
+    _add_product(inputs.by_row, scaled, margins)
+
+    sums[0], shares, errors = stack[-1] + 1, 1 / np.bincount(stack)[stack], np.empty_like(margins)
+    for start in range(0, len(stack), SLICE_ROWS):
+        own = slice(start, start + SLICE_ROWS)
+        loss, errors[own] = _add_gradient(margins[own], inputs.labels[own], shares[own], later, later_totals)
+        sums[1] += loss
+
+    first_total[-1] = errors.sum(axis=0)
+    first_total[:-1] = np.outer(-rare_mean, first_total[-1])
+    first_total[inputs.common] = centred.T @ errors
+    _add_product(inputs.by_feature, errors, first_total)
+    first_total[:-1] *= scale[:, None]
     return sums
 
 
@@ -104,5 +175,9 @@ def dense_network(layers: Sequence[int]) -> Iterator[Callable[[int], Estimator]]
     one takes only the steps that the shorter ones have not.
     """
     with ExitStack() as stack:
-        run_on = cache(lambda rows: _Run(rows, list(layers), stack.enter_context(StoredRows(rows, ["label"]))))
+
+        @cache
+        def run_on(rows: DataFrame) -> _Run:
+            return _Run(rows, list(layers), stack.enter_context(StoredRows(rows, ["label"], _Inputs)))
+
         yield partial(_Network, run_on)

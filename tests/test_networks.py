@@ -1,12 +1,19 @@
 """The dense network against Spark ML's own training of it."""
 
+import threading
+import tracemalloc
+from itertools import pairwise
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.sql import functions as F
 
-from siftwork.operators.descent import StoredRows
-from siftwork.operators.models import SEED, with_features
+from siftwork.operators import networks
+from siftwork.operators.descent import Block, StoredRows
+from siftwork.operators.models import SEED, fit_until_converged, training_examples, with_features
 from siftwork.operators.networks import dense_network
 from siftwork.sources.workspace import checkpoint
 
@@ -32,3 +39,61 @@ def test_a_longer_fit_repeats_no_pass_and_reaches_the_weights_of_spark_ml(spark,
 
     plain = MultilayerPerceptronClassifier(featuresCol="_scaled", layers=LAYERS, maxIter=8, seed=SEED)
     assert long[1].weights.toArray() == pytest.approx(plain.fit(long[0].transform(rows)).weights.toArray(), abs=1e-8)
+
+
+def one_block(values, layers):
+    """The arguments of a task's sums over these rows, with random labels and weights."""
+    random, (row, feature) = np.random.default_rng(1), np.nonzero(values)
+    labels = random.integers(layers[-1], size=(1, len(values))).astype(float)
+    block = Block(np.bincount(row, minlength=len(values)), feature, values[row, feature], labels)
+    weights = random.normal(0, 0.1, sum((inputs + 1) * outputs for inputs, outputs in pairwise(layers)))
+    return networks._Inputs.of(block), weights, layers, values.mean(axis=0), 1 / (0.1 + values.std(axis=0))
+
+
+@pytest.mark.parametrize("layers", [[40, 3], [40, 6, 8, 3]])
+@pytest.mark.parametrize("filled", [0, 0.03, np.geomspace(0.001, 1, 40), 1], ids=["empty", "rare", "mixed", "full"])
+def test_a_block_has_the_loss_and_slope_of_its_z_scores(layers, filled):
+    random = np.random.default_rng(0)
+    values = random.normal(2, 1, (700, 40)) * (random.random((700, 40)) < filled)
+    inputs, weights, _, mean, scale = arguments = one_block(values, layers)
+
+    def loss(weights):
+        signal = (values - mean) * scale
+        for layer in networks._by_layer(weights, layers):
+            margins = signal @ layer[:-1] + layer[-1]
+            signal = 1 / (1 + np.exp(-margins))
+        by_row = np.log(np.exp(margins).sum(axis=1)) - margins[np.arange(700), inputs.labels.astype(int)]
+        return sum(stack.mean() for stack in np.split(by_row, range(128, 700, 128)))
+
+    sums, step = networks._block_sums(*arguments), random.normal(0, 1e-6, len(weights))
+    assert sums[:2] == pytest.approx([6, loss(weights)], rel=1e-12)
+    assert sums[2:] @ step == pytest.approx((loss(weights + step) - loss(weights - step)) / 2, rel=1e-6)
+
+
+def test_a_pass_never_spells_out_the_zeros_of_rare_features():
+    values = (np.random.default_rng(0).random((128, 20_000)) < 0.001).astype(float)
+    arguments = one_block(values, [20_000, 4, 3])
+    tracemalloc.start()
+    networks._block_sums(*arguments)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < values.nbytes / 4
+
+
+def test_a_resumable_final_model_trains_beside_the_trials_while_they_improve(spark):
+    table = spark.range(200).select("id", (F.col("id") % 2).alias("y"), F.lit("train").alias("subset"))
+    examples, fits, meeting = training_examples(with_features(table, ["id"]), "y", ["id"]), [], threading.Barrier(2)
+
+    def estimator(length):
+        def fit(rows):
+            fits.append((length, rows is examples.rows))
+            if length <= 40 and len(fits) <= 6:
+                meeting.wait(timeout=60)
+            return SimpleNamespace(transform=lambda _: length, length=length)
+
+        return SimpleNamespace(fit=fit)
+
+    errors = {10: 0.5, 20: 0.3, 40: 0.4, 80: 0.4}
+    assert fit_until_converged(examples, estimator, 320, errors.get, resumable=True).model.length == 20
+    assert [length for length, is_final in fits if is_final] == [10, 20, 40, 20]
+    assert [length for length, is_final in fits if not is_final] == [10, 20, 40, 80]
